@@ -1,0 +1,30 @@
+"""Inputs shared by the linear models."""
+
+from collections.abc import Mapping
+
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tripflow.functions import ColumnOrName, as_column
+
+# A model has a weight for this many of the commonest category values; rarer ones have no effect.
+VOCABULARY_SIZE = 512
+
+
+def categories(values: Mapping[str, ColumnOrName]) -> list[Column]:
+    return [as_column(value).alias(name) for name, value in values.items()]
+
+
+def tokens(values: Mapping[str, ColumnOrName]) -> Column:
+    """The categories as an array of ``name=value``, in which a null is just ``name``."""
+    return F.array(*(F.concat_ws("=", F.lit(name), as_column(v).cast("string")) for name, v in values.items()))
+
+
+def one_hot(output: str) -> CountVectorizer:
+    """Encodes the column ``tokens``. Its size is bounded however dirty the labels are."""
+    return CountVectorizer(inputCol="tokens", outputCol=output, vocabSize=VOCABULARY_SIZE, binary=True)
+
+
+def is_weekend(time: ColumnOrName) -> Column:
+    return F.weekday(time) >= 5
