@@ -1,6 +1,6 @@
 """Wall-clock arithmetic on ``timestamp_ntz``.
 
-``date_trunc`` and ``unix_timestamp`` pass through the session's time zone and shift times that fall in a
+``date_trunc`` and ``timestampdiff`` pass through the session's time zone and shift times that fall in a
 daylight-saving gap. These expressions count microseconds on the wall clock, so the zone never matters.
 """
 
@@ -9,8 +9,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripflow.functions import ColumnOrName
-from tripflow.functions.exact import floor_div
+from tripflow.functions import ColumnOrName, as_column
+from tripflow.functions.exact import floor_div, quotient
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -27,7 +27,7 @@ def moment(value: datetime | None) -> Column:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return quotient(as_column(end) - as_column(start), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def epoch_micros(time: ColumnOrName) -> Column:

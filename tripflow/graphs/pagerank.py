@@ -1,4 +1,9 @@
-"""Weighted PageRank."""
+"""Weighted PageRank, solved as a linear system.
+
+Every node receives the same amount from teleporting and from dead ends. Up to scale, a node's inflow is
+therefore 1 plus what other nodes pass to it, and no step needs a sum over all nodes. After each job the
+inflows are rescaled so that as much leaks out as is put in, which removes the slowest part of the error.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,30 +17,57 @@ _STEPS_PER_JOB = 8
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Rank the nodes of ``edges`` (source, target, weight): node, out_weight, in_weight and score.
 
-    A node without outgoing edges spreads its score evenly. Iteration ends when a whole job of steps moves
-    the scores by less than ``tolerance`` in sum; they then add up to 1.
+    A node without outgoing edges spreads its score evenly. Scores add up to 1, and iteration ends when
+    their summed error, judged by how fast the changes shrink, is below ``tolerance``.
     """
     edges = checkpointed(edges)
-    ends = F.expr("stack(2, source, weight, 0L, target, 0L, weight) AS (source, out_weight, in_weight)")
-    weights = [F.sum(name).alias(name) for name in ("out_weight", "in_weight")]
-    nodes = checkpointed(edges.select(ends).groupBy("source").agg(*weights).withColumn("score", F.lit(1.0)))
-    passed_on = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    nodes = checkpointed(_nodes(edges, damping).withColumn("inflow", F.lit(1.0)))
+    share = damping * F.col("weight") / F.col("out_weight") * F.col("visits")
+    between = edges.where(F.col("source") != F.col("target"))
+    links = checkpointed(between.join(nodes, "source").select("source", "target", share.alias("share")))
+
+    changes = []
+    while not _has_converged(changes, tolerance):
+        nodes, change = _iterate(nodes, links)
+        changes.append(change)
+    score = F.col("inflow") * F.col("visits")
+    total = nodes.agg(F.sum(score)).scalar()
+    return nodes.select(F.col("source").alias("node"), "out_weight", "in_weight", (score / total).alias("score"))
+
+
+def _nodes(edges: DataFrame, damping: float) -> DataFrame:
+    """Weights per node, the ``visits`` that its own loop makes of one arrival, and the share that ``leaks``."""
+    ends = edges.selectExpr(
+        "stack(2, source, weight, 0L, if(source = target, weight, 0L), target, 0L, weight, 0L)"
+        " AS (source, out_weight, in_weight, loop_weight)"
+    )
+    totals = ends.groupBy("source").agg(*(F.sum(name).alias(name) for name in ends.columns[1:]))
+    is_dead_end = F.col("out_weight") == 0
+    visits = F.when(is_dead_end, 1.0).otherwise(1 / (1 - damping * F.col("loop_weight") / F.col("out_weight")))
+    return totals.withColumns({"visits": visits, "leaks": F.when(is_dead_end, 1.0).otherwise((1 - damping) * visits)})
+
+
+def _iterate(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, float]:
+    """One job of steps: the nodes with their new inflow, and how much of all inflow has changed.
+
+    What is left of the ``old`` inflow and what has arrived ``fresh`` since are passed on side by side.
+    """
     # An empty loop on every node keeps those that nothing points to in the result of each step.
-    loops = nodes.select("source", F.col("source").alias("target"), F.lit(0.0).alias("share"))
-    links = checkpointed(edges.join(nodes, "source").select("source", "target", passed_on).unionByName(loops))
-
-    nodes = nodes.withColumn("previous", F.lit(0.0))
-    while True:
-        spread = F.when(F.col("out_weight") == 0, 1.0).otherwise(1 - damping) * F.col("score")
-        moved = F.abs(F.col("score") - F.col("previous"))
-        total, even_share, change = nodes.agg(F.sum("score"), F.avg(spread), F.sum(moved)).first()
-        if total is None or change < tolerance * total:
-            score = (F.col("score") / F.lit(total)).alias("score")
-            return nodes.select(F.col("source").alias("node"), "out_weight", "in_weight", score)
-        # The evenly spread share is held for one job. That scales the fixed point but does not change it.
-        scores = nodes.select("source", "score")
-        received = (F.sum(F.col("share") * F.col("score")) + even_share).alias("score")
-        for _ in range(_STEPS_PER_JOB):
-            scores = attach(links, scores, "source").groupBy(F.col("target").alias("source")).agg(received)
-        before = nodes.drop("previous").withColumnRenamed("score", "previous")
-        nodes = checkpointed(attach(before, scores, "source"))
+    links = links.unionByName(nodes.selectExpr("source", "source AS target", "0D AS share"))
+    received = [F.expr("sum(share * old) AS old"), F.expr("1 + sum(share * fresh) AS fresh")]
+    flows, receiver = nodes.selectExpr("source", "inflow AS old", "0D AS fresh"), F.expr("target AS source")
+    for _ in range(_STEPS_PER_JOB):
+        flows = attach(links, flows, "source").groupBy(receiver).agg(*received)
+    after = checkpointed(attach(nodes, flows, "source"))
+
+    (scale,) = after.selectExpr("try_divide(count(*) - sum(leaks * fresh), sum(leaks * old))").first()
+    inflow = F.col("fresh") + F.col("old") * (scale or 0.0)
+    (change,) = after.agg(F.sum(F.abs(inflow - F.col("inflow"))) / F.sum(inflow)).first()
+    return after.withColumn("inflow", inflow).drop("old", "fresh"), change or 0.0
+
+
+def _has_converged(changes: list[float], tolerance: float) -> bool:
+    if changes and changes[-1] < tolerance:
+        return True
+    # The first change only says how poor the starting guess was, so the rate is taken from later ones.
+    return len(changes) > 2 and changes[-1] * (changes[-1] / changes[-2]) < tolerance

@@ -2,28 +2,26 @@
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import cutoffs
 from tripflow.functions.clock import moment
 from tripflow.functions.labels import CANCELLED, COMPLETED, is_airport_zone, is_named_zone
-from tripflow.models import features
+from tripflow.models.additive import AdditiveModel, fit_additive
 from tripflow.sources.scratch import checkpointed
 from tripflow.sources.tables import read_rides
 
+_CATEGORIES = ("taxi_company", "payment_method", "pickup_borough", "pickup_kind", "part_of_day")
 # The ridge penalty is a normal prior with this standard deviation on each effect, in log odds.
 _PRIOR_DEVIATION = 0.4
 
 
-def train_cancellation_model(bookings: DataFrame) -> PipelineModel | None:
+def train_cancellation_model(bookings: DataFrame) -> AdditiveModel | None:
     """Fit on bookings with a boolean ``cancelled``; None if there are none."""
     label = F.col("cancelled").cast("double").alias("label")
-    groups = bookings.groupBy(*features.categories(_categories()), label).count()
-    examples = checkpointed(groups.withColumn("tokens", features.tokens({name: name for name in _categories()})))
+    examples = checkpointed(_with_inputs(bookings).groupBy(*_CATEGORIES, label).count())
     total = examples.agg(F.sum("count")).first()[0]
     if total is None:
         return None
@@ -31,14 +29,12 @@ def train_cancellation_model(bookings: DataFrame) -> PipelineModel | None:
     regression = LogisticRegression(
         family="binomial", weightCol="count", regParam=penalty, standardization=False, tol=1e-5
     )
-    return Pipeline(stages=[features.one_hot("features"), regression]).fit(examples)
+    return fit_additive(examples, _CATEGORIES, (), regression)
 
 
-def with_cancel_probability(bookings: DataFrame, model: PipelineModel | None) -> DataFrame:
-    if model is None:
-        return bookings.withColumn("cancel_probability", F.lit(None).cast("double"))
-    scored = model.transform(bookings.withColumn("tokens", features.tokens(_categories())))
-    return scored.select(*bookings.columns, vector_to_array(F.col("probability"))[1].alias("cancel_probability"))
+def with_cancel_probability(bookings: DataFrame, model: AdditiveModel | None) -> DataFrame:
+    probability = F.lit(None).cast("double") if model is None else 1 / (1 + F.exp(-model.score()))
+    return _with_inputs(bookings).select(*bookings.columns, probability.alias("cancel_probability"))
 
 
 def predict_cancellations(rides: DataFrame, scored_from: datetime) -> DataFrame:
@@ -55,12 +51,7 @@ def cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_cancellations(read_rides(spark, data_dir), cutoffs.LAST_WEEK_START)
 
 
-def _categories() -> dict[str, Column]:
+def _with_inputs(bookings: DataFrame) -> DataFrame:
     zone = F.col("pickup_zone")
-    return {
-        "company": F.col("taxi_company"),
-        "payment": F.col("payment_method"),
-        "borough": F.col("pickup_borough"),
-        "stand": F.when(is_airport_zone(zone), "airport").when(is_named_zone(zone), "hotspot").otherwise("street"),
-        "part_of_day": F.floor(F.hour("pickup_datetime") / 5),
-    }
+    kind = F.when(is_airport_zone(zone), "airport").when(is_named_zone(zone), "hotspot").otherwise("street")
+    return bookings.withColumns({"pickup_kind": kind, "part_of_day": F.floor(F.hour("pickup_datetime") / 5)})

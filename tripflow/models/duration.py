@@ -7,10 +7,8 @@ minutes: a curve in the grid distance, plus effects of the hour, the boroughs an
 import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow import cutoffs
@@ -18,7 +16,8 @@ from tripflow.functions import geo
 from tripflow.functions.clock import moment
 from tripflow.functions.labels import is_airport_zone, is_completed
 from tripflow.functions.tariff import SHORTEST_TRIP_MINUTES
-from tripflow.models import features
+from tripflow.models.additive import AdditiveModel, fit_additive
+from tripflow.sources.schemas import PAIR
 from tripflow.sources.scratch import checkpointed
 from tripflow.sources.tables import read_rides
 
@@ -26,32 +25,29 @@ from tripflow.sources.tables import read_rides
 LONGEST_PLAUSIBLE_MILES = 200
 LONGEST_PREDICTION_MINUTES = 24 * 60
 
-_LENGTH_STEPS = 25
-_CURVE = [f"length_{power}" for power in (1, 2, 3)]
+_CATEGORIES = ("hour_kind", *PAIR, "is_airport_run", "unlocated_within_borough")
+_CURVE = ("length_1", "length_2", "length_3")
+# The logarithm of the length moves in steps this fine, so that trips of nearly equal length group together.
+_LENGTH_STEP = 0.04
 
 
-def train_duration_model(trips: DataFrame) -> PipelineModel | None:
+def train_duration_model(trips: DataFrame) -> AdditiveModel | None:
     """Fit on trips with a pickup time, coordinates and a duration; None if there are none."""
-    groups = trips.groupBy(*features.categories(_categories()), _log_length().alias("log_length")).agg(
-        F.count("*").alias("trips"), F.avg(F.log("trip_duration_minutes")).alias("label")
-    )
-    examples = checkpointed(_with_inputs(groups, {name: name for name in _categories()}, F.col("log_length")))
+    groups = _with_inputs(trips).groupBy(*_CATEGORIES, *_CURVE)
+    label = F.avg(F.log("trip_duration_minutes")).alias("label")
+    examples = checkpointed(groups.agg(F.count("*").alias("trips"), label))
     if examples.isEmpty():
         return None
-    stages = [
-        features.one_hot("categories"),
-        VectorAssembler(inputCols=["categories", *_CURVE], outputCol="features"),
-        LinearRegression(weightCol="trips", solver="normal", regParam=1e-4, standardization=False),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    regression = LinearRegression(weightCol="trips", solver="normal", regParam=1e-4, standardization=False)
+    return fit_additive(examples, _CATEGORIES, _CURVE, regression)
 
 
-def with_predicted_minutes(trips: DataFrame, model: PipelineModel | None) -> DataFrame:
+def with_predicted_minutes(trips: DataFrame, model: AdditiveModel | None) -> DataFrame:
     if model is None:
         return trips.withColumn("predicted_minutes", F.lit(None).cast("double"))
-    scored = model.transform(_with_inputs(trips, _categories(), _log_length()))
-    minutes = F.exp(F.least("prediction", F.lit(math.log(LONGEST_PREDICTION_MINUTES))))
-    return scored.select(*trips.columns, F.greatest(minutes, F.lit(SHORTEST_TRIP_MINUTES)).alias("predicted_minutes"))
+    minutes = F.exp(F.least(model.score(), F.lit(math.log(LONGEST_PREDICTION_MINUTES))))
+    predicted = F.greatest(minutes, F.lit(SHORTEST_TRIP_MINUTES))
+    return _with_inputs(trips).select(*trips.columns, predicted.alias("predicted_minutes"))
 
 
 def predict_durations(rides: DataFrame, scored_from: datetime) -> DataFrame:
@@ -68,30 +64,21 @@ def duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_durations(read_rides(spark, data_dir), cutoffs.LAST_WEEK_START)
 
 
-def _is_located() -> Column:
-    return (
+def _with_inputs(trips: DataFrame) -> DataFrame:
+    miles = geo.trip_mile_hundredths() / 100
+    is_located = (
         geo.has_position_fix("pickup_latitude", "pickup_longitude")
         & geo.has_position_fix("dropoff_latitude", "dropoff_longitude")
-        & (geo.trip_mile_hundredths() <= LONGEST_PLAUSIBLE_MILES * 100)
+        & (miles <= LONGEST_PLAUSIBLE_MILES)
     )
-
-
-def _log_length() -> Column:
-    """The logarithm of one more than the miles, in steps that are fine enough to lose nothing."""
-    steps = F.rint(F.log1p(geo.trip_mile_hundredths() / 100) * _LENGTH_STEPS)
-    return F.when(_is_located(), steps / _LENGTH_STEPS).otherwise(0.0)
-
-
-def _categories() -> dict[str, Column]:
-    return {
-        "hour": F.hour("pickup_datetime") + F.when(features.is_weekend("pickup_datetime"), 24).otherwise(0),
-        "origin": F.col("pickup_borough"),
-        "destination": F.col("dropoff_borough"),
-        "airport": is_airport_zone("pickup_zone") | is_airport_zone("dropoff_zone"),
-        "unlocated": F.when(~_is_located(), F.col("pickup_borough").eqNullSafe(F.col("dropoff_borough"))),
-    }
-
-
-def _with_inputs(rows: DataFrame, categories: dict, log_length: Column) -> DataFrame:
-    curve = {name: F.pow(log_length, power) for power, name in enumerate(_CURVE, start=1)}
-    return rows.withColumns({"tokens": features.tokens(categories), **curve})
+    length = F.when(is_located, F.rint(F.log1p(miles) / _LENGTH_STEP) * _LENGTH_STEP).otherwise(0.0)
+    weekend_offset = F.when(F.weekday("pickup_datetime") >= 5, 24).otherwise(0)
+    inputs = trips.withColumns(
+        {
+            "hour_kind": F.hour("pickup_datetime") + weekend_offset,
+            "is_airport_run": is_airport_zone("pickup_zone") | is_airport_zone("dropoff_zone"),
+            "unlocated_within_borough": F.when(~is_located, F.equal_null(*PAIR)),
+            "length_1": length,
+        }
+    )
+    return inputs.selectExpr("*", "length_1 * length_1 AS length_2", "length_1 * length_1 * length_1 AS length_3")

@@ -4,28 +4,39 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run compiles more classes than the default cache holds, and the next run needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs more than a small batch does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has set them.
+TUNING = {
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached aggregates shrink to as few partitions as their size needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketches per borough pair stay in a hash map instead of forcing a sort of the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column costs more than a small batch does.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Equal steps of an iteration share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
 def build_session(
     app_name: str = "tripflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Start a session, or return the active one. Without ``master``, that of ``spark-submit`` applies."""
+    if active := SparkSession.getActiveSession():
+        return active
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in TUNING.items():
+        spark.conf.set(name, given.get(name, value))
+    return spark

@@ -8,6 +8,7 @@ from pathlib import Path
 from string import Template
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+DEFINED_NAMES = frozenset(_FILES)
 
 
 def sql_definition(name: str) -> str:
