@@ -21,7 +21,7 @@ _RIDE_CHANGES = [
     *({name: None} for name in RIDE_FIELDS.names),
     *({column: label} for column in LABEL_COLUMNS for label in LABELS),
     *({"trip_status": status} for status in ("completed ", "Completed", "cancelled")),
-    *({"created_at": bound + shift, "pickup_datetime": bound + shift} for bound in BOUNDS for shift in (TICK * 0, TICK)),
+    *({"created_at": time, "pickup_datetime": time} for bound in BOUNDS for time in (bound, bound + TICK)),
     *({"pickup_datetime": at(0).replace(hour=hour)} for hour in (6, 7, 9, 10, 16, 17, 19, 20)),
     {"pickup_datetime": SKIPPED_TIME, "dropoff_datetime": SKIPPED_TIME + TICK, "created_at": SKIPPED_TIME},
     {"pickup_datetime": datetime(1969, 12, 31, 23, 59, 59, 5), "dropoff_datetime": datetime(1970, 1, 1)},

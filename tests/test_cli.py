@@ -6,7 +6,7 @@ from tests.builders import at, delivery, frame, payload, ride, stored_summary, u
 from tripflow.cli import main
 from tripflow.plans.cleaning import CLEAN_RIDES
 from tripflow.plans.summary_job import SummaryJob
-from tripflow.queries import ready_made_queries
+from tripflow.queries import QUERIES
 from tripflow.sources.database import Database, embedded_database
 from tripflow.sources.schemas import METER_TRIPS, RIDE_FEED, SUMMARY
 from tripflow.sources.versioned import VersionedTable
@@ -32,13 +32,27 @@ def test_the_scheduled_summary_reports_and_then_finds_nothing(run, tmp_path):
     assert "0 new rows" in run(command)
 
 
+def test_reconciling_finds_a_ride_that_was_committed_behind_the_mark(run, tmp_path):
+    write_file(tmp_path / "rides" / "1.parquet", [ride(1)])
+    run("summarise --source @rides --target @summary")
+    write_file(tmp_path / "rides" / "2.parquet", [ride(2, created_at=at(99))])
+    assert "agrees" in run("reconcile --source @rides --target @summary")
+    write_file(tmp_path / "rides" / "3.parquet", [ride(3, created_at=at(0), pickup_borough=None)])
+    with pytest.raises(SystemExit, match="1 borough pairs differ"):
+        run("reconcile --source @rides --target @summary")
+
+
 def test_deliveries_and_uploads_reach_one_summary(spark, run, tmp_path, odd_city):
     write_file(tmp_path / "feed.parquet", [delivery(1, payload()), delivery(2, "")], RIDE_FEED)
     write_file(tmp_path / "uploads.parquet", [upload(3)], METER_TRIPS)
-    assert "1 deliveries loaded, 0 repeated, 1 rejected" in run("ingest --feed @feed.parquet --target @raw --summary @sum")
+    printed = run("ingest --feed @feed.parquet --target @raw --summary @sum")
+    assert "1 deliveries loaded, 0 repeated, 1 rejected" in printed
     assert "unchanged" in run("merge --feed @feed.parquet --target @raw")
     assert "1 trips loaded" in run(f"rate --uploads @uploads.parquet --lookups {odd_city} --target @raw")
+    assert "agrees" in run("reconcile --source @raw --target @sum")
+    assert "2 folders compacted" in run("compact --target @raw")
     assert "1 new rows" in run("summarise --source @raw --target @sum")
+    assert "no_payload" in run("read --target @raw --dataset rejected_deliveries --version 1")
     assert SummaryJob(spark, str(tmp_path / "sum")).summary().count() == 2
 
 
@@ -47,7 +61,8 @@ def test_the_database_summary_takes_its_connection_from_arguments(spark, run, tm
     url = f"jdbc:derby:{tmp_path}/database"
     (tmp_path / "connection.json").write_text('{"create": "false"}')
     Database(spark, url, {"create": "true"}).append(frame(spark, [ride()]), "rides")
-    printed = run(f"summarise-database --url {url} --properties @connection.json --rides-table rides --summary-table od")
+    connection = f"--url {url} --properties @connection.json"
+    printed = run(f"summarise-database {connection} --rides-table rides --summary-table od")
     assert "1 new rows, 1 new completed trips, 1 borough pairs" in printed
 
 
@@ -56,6 +71,7 @@ def test_cleaning_refreshing_and_archiving_chain_together(spark, run, tmp_path,
     run(f"repair --source @rides.parquet --lookups {odd_city} --target @repaired")
     run(f"quarantine --source @repaired --lookups {odd_city} --target @clean")
     assert VersionedTable(spark, str(tmp_path / "clean")).current().read(CLEAN_RIDES).first().ride_id == 1
+    assert "1 new completed trips" in run("summarise --source @clean --target @summary")
     assert "Version 1" in run("refresh daily --source @clean --target @daily")
     assert "2026-02-03" in run("archive --source @clean --target @archive")
 
@@ -75,4 +91,4 @@ def test_a_query_writes_its_whole_result(spark, run, tmp_path, odd_city):
 
 def test_every_query_is_described_and_listed_in_the_readme():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert [name for name, query in ready_made_queries().items() if not query.__doc__ or f"`{name}`" not in readme] == []
+    assert [name for name, query in QUERIES.items() if not query.__doc__ or f"`{name}`" not in readme] == []

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, ride
 from tests.comparing import fetch
+from tripflow.functions.geo import COORDINATES
 from tripflow.reports import estimates
 from tripflow.sql_definitions import sql_definition
 
@@ -33,9 +34,7 @@ def test_quantiles_are_values_of_the_group_within_the_rank_error(spark, city):
 
 
 def test_route_counts_are_within_five_percent(spark, city):
-    cells = ", ".join(
-        f"floor(round({end}_{axis} * 1e6) / 1000)" for end in ("pickup", "dropoff") for axis in ("latitude", "longitude")
-    )
+    cells = ", ".join(f"floor(round({coordinate} * 1e6) / 1000)" for coordinate in COORDINATES)
     weeks = fetch(
         city,
         f"""SELECT taxi_company, date_trunc('week', created_at)::DATE, list(concat_ws(' ', {cells}))

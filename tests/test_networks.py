@@ -9,6 +9,7 @@ import pytest
 
 from tests.builders import frame, ride
 from tests.comparing import assert_same_rows, fetch
+from tripflow.graphs.components import connected_components
 from tripflow.graphs.pagerank import page_rank
 from tripflow.graphs.paths import shortest_paths
 from tripflow.reports import networks
@@ -78,6 +79,16 @@ def test_a_long_cheap_path_wins_and_equal_costs_go_to_fewer_legs(spark):
     assert_same_rows(found.collect(), [(n, n, n if n < 2 else n - 1) for n in range(12)])
 
 
+def test_components_span_long_chains_and_keep_lone_nodes(spark):
+    chain, star, lone = range(60), range(100, 110), range(200, 201)
+    edges = [(n + 1, n) for n in chain[:-1]] + [(105, n) for n in star]
+    nodes = local_table(spark, [(n,) for n in (*chain, *star, *lone)], record(node=LONG))
+    found = defaultdict(list)
+    for row in connected_components(nodes, local_table(spark, edges, record(source=LONG, target=LONG))).collect():
+        found[row.component].append(row.node)
+    assert sorted(map(sorted, found.values())) == [list(chain), list(star), list(lone)]
+
+
 def test_balancing_equals_scaling_a_dense_matrix(spark, odd_city):
     select = f"SELECT pickup_zone, dropoff_zone {NAMED_TRIPS} AND pickup_datetime"
     earlier, latest = (fetch(odd_city, f"{select} {test} '2026-03-09'") for test in ("<", ">="))
@@ -123,6 +134,9 @@ def test_no_move_or_merge_improves_the_districts_and_they_beat_the_boroughs(spar
 def test_districts_follow_the_trips_where_borough_labels_mislead(spark):
     labels = {"a": "West", "b": "West", "c": "East", "x": "East", "y": "East", "z": None}
     routes = ["ab", "bc", "ca", "xy", "yz", "zx"] * 5 + ["cx"]
-    rides = [ride(pickup_zone=p, dropoff_zone=d, pickup_borough=labels[p], dropoff_borough=labels[d]) for p, d in routes]
+    rides = [
+        ride(pickup_zone=start, dropoff_zone=end, pickup_borough=labels[start], dropoff_borough=labels[end])
+        for start, end in routes
+    ]
     found = networks.service_districts(frame(spark, rides)).orderBy("zone_name")
     assert "".join(row.district for row in found.collect()) == "aaaxxx"

@@ -52,6 +52,15 @@ def test_narrowing_to_ids_keeps_every_match(spark, monkeypatch, limit):
     monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", limit)
     kept = {row.id for row in keyed.narrow_to_ids(spark.range(100), spark.range(10, 31, 10)).collect()}
     assert {10, 20, 30} <= kept <= set(range(10, 31))
+    assert keyed.narrow_to_ids(spark.range(100), spark.range(0)).isEmpty()
+
+
+@pytest.mark.parametrize("wanted", [{7}, {3, 9990, 9991, 9992}, {-(2**63), 5, 2**63 - 1}])
+def test_a_stray_id_does_not_bring_in_all_ids_up_to_the_others(spark, monkeypatch, wanted):
+    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", 0)
+    ids = local_table(spark, [(number,) for number in wanted], record(id=LONG))
+    kept = keyed.narrow_to_ids(spark.range(10_000).union(ids), ids, find_gaps=True)
+    assert {row.id for row in kept.collect()} == wanted
 
 
 @pytest.mark.parametrize("block_width", [None, 1, 7])
@@ -67,9 +76,13 @@ def test_percentiles_equal_those_of_the_sorted_values(spark, block_width):
     }
 
 
-def test_partners_are_found_as_by_comparing_all_points(spark):
-    rng = random.Random(3)
-    scattered = {(rng.randrange(6), *(rng.randint(-40, 40) for _ in range(3))) for _ in range(500)}
+@pytest.mark.parametrize("cluster_size", [1, 5])
+def test_partners_are_found_as_by_comparing_all_points(spark, cluster_size):
+    rng, scattered = random.Random(3), set()
+    for _ in range(500 // cluster_size):
+        owner, centre = rng.randrange(6), [rng.randint(-40, 40) // min(cluster_size, 2) for _ in range(3)]
+        scattered.add((owner, *centre))
+        scattered.update((owner, *(axis + rng.randint(-2, 2) for axis in centre)) for _ in range(cluster_size - 1))
     # One owner's crowd has no partner in itself, and a stranger reaches only its edge.
     points = scattered | {(99, 200 + step, 0, 0) for step in range(12)} | {(98, 214, 5, -2)}
     reach = {"a": 3, "b": 5, "c": 2}
@@ -113,8 +126,8 @@ def test_catalogue_lookups_equal_a_search_of_the_whole_catalogue(spark):
 
 
 def draw(rows, size, **options):
-    return sorted(sampling.stratified_sample(rows, ["pickup_borough"], lambda _: F.lit(size), "ride_id", **options)
-                  .select("sample_no", "stratum_rows", "ride_id").collect())
+    sample = sampling.stratified_sample(rows, ["pickup_borough"], lambda _: F.lit(size), "ride_id", **options)
+    return sorted(sample.select("sample_no", "stratum_rows", "ride_id").collect())
 
 
 def test_a_sample_depends_on_neither_row_order_nor_the_cutoff(spark):

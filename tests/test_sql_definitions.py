@@ -3,10 +3,9 @@
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tripflow.queries import ready_made_queries
+from tripflow.queries import QUERIES
 from tripflow.sql_definitions import DEFINED_NAMES, sql_definition
 
-QUERIES = ready_made_queries()
 STATED = sorted(DEFINED_NAMES & QUERIES.keys())
 
 

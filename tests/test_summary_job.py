@@ -1,3 +1,4 @@
+import os
 from datetime import timedelta
 from decimal import Decimal
 
@@ -5,7 +6,7 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from tests.builders import at, frame, ride, stored_summary
+from tests.builders import at, frame, ride, stored_summary, write_file
 from tests.comparing import assert_same_rows
 from tests.odd_rows import TICK
 from tripflow.operators import summary
@@ -88,8 +89,20 @@ def test_an_adopted_summary_is_carried_on_and_adopted_only_once(spark, job):
 
 
 def test_a_batch_excludes_its_lower_bound_and_includes_its_upper_one(spark):
-    rides = frame(spark, [ride(n, created_at=t) for n, t in enumerate([at(0), at(0) + TICK, at(5), at(5) + TICK, at(15)])])
+    times = [at(0), at(0) + TICK, at(5), at(5) + TICK, at(15)]
+    rides = frame(spark, [ride(number, created_at=time) for number, time in enumerate(times)])
     batch = next_batch(rides, at(0), lag=timedelta(minutes=10))
     assert (sorted(row.ride_id for row in batch.rides.collect()), batch.row_count, batch.mark) == ([1, 2], 2, at(5))
     held_back = next_batch(rides, at(5), lag=timedelta(hours=1))
     assert (held_back.rides.count(), held_back.mark) == (0, at(5))
+
+
+def test_a_batch_opens_only_the_files_written_around_its_rows(spark, tmp_path):
+    for number, minutes in enumerate([(1, 2), (3, 11), (12, 4), (30, 31)]):
+        path = write_file(tmp_path / f"{number}.parquet", [ride(minute, created_at=at(minute)) for minute in minutes])
+        os.utime(path, (1000 + number, 1000 + number))
+    batch = next_batch(spark.read.parquet(str(tmp_path)), at(10), cutoff=at(20))
+    # Deliberately ruined for the test: reading either file would now fail.
+    for number in (0, 3):
+        (tmp_path / f"{number}.parquet").write_text("not Parquet")
+    assert sorted(row.ride_id for row in batch.rides.collect()) == [11, 12]

@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -10,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tripflow.operators.batches import NO_LAG, created_between
 from tripflow.plans import housekeeping, loads
-from tripflow.plans.cleaning import listed_labels, repair_labels, split_by_rules
+from tripflow.plans.cleaning import CLEAN_RIDES, listed_labels, repair_labels, split_by_rules
 from tripflow.plans.corrections import apply_corrections
 from tripflow.plans.database_job import DatabaseSummaryJob
 from tripflow.plans.feed_merge import merge_feed
 from tripflow.plans.partitioned_totals import DAILY_TOTALS, ZONE_PAIR_TOTALS
-from tripflow.plans.summary_job import SummaryJob
-from tripflow.queries import ready_made_queries
+from tripflow.plans.summary_job import BY_PAIR, SummaryJob
+from tripflow.queries import QUERIES
+from tripflow.reports import runs
 from tripflow.session import build_session
 from tripflow.sources import schemas
 from tripflow.sources.archive import export_days, read_archive
 from tripflow.sources.database import Database
+from tripflow.sources.scratch import cached
 from tripflow.sources.tables import read_table
 from tripflow.sources.versioned import VersionedTable
 from tripflow.streaming import loads as streaming_loads
@@ -35,7 +39,7 @@ _STREAMS = ("summary", "ingest", "rating", "deduplication", "demand", "quality",
 
 _OPTIONS = {
     "--source": dict(required=True, help="raw rides: Parquet files, an archive, or a table made by ingest or rate"),
-    "--target": dict(required=True, help="folder of the table to create or update"),
+    "--target": dict(required=True, help="folder of the table that the command works on"),
     "--feed": dict(required=True, help="Parquet files of sender deliveries"),
     "--uploads": dict(required=True, help="Parquet files of meter uploads"),
     "--inbox": dict(required=True, help="folder in which Parquet files arrive"),
@@ -44,7 +48,12 @@ _OPTIONS = {
     "--adopt": dict(help="Parquet files of an existing summary table to start from"),
     "--summary": dict(help="folder of a summary to bring up to date afterwards"),
     "--up-to": dict(type=datetime.fromisoformat, help="leave rides created after this moment for a later run"),
-    "--lag-minutes": dict(type=float, default=0, help="hold back the newest rides, so that slow inserts can commit"),
+    "--lag-minutes": dict(
+        dest="lag",
+        type=lambda minutes: timedelta(minutes=float(minutes)),
+        default=NO_LAG,
+        help="hold back the newest rides, so that slow inserts can commit",
+    ),
     "--url": dict(required=True, help="JDBC URL"),
     "--properties": dict(type=Path, help="JSON file of connection properties, such as user and password"),
     "--rides-table": dict(required=True, help="table of raw rides"),
@@ -54,22 +63,40 @@ _OPTIONS = {
     "--latest-day": dict(action="store_true", help="export only the newest ingest day"),
     "--follow": dict(action="store_true", help="keep running instead of ending when the inbox is worked off"),
     "--files-per-batch": dict(type=int, help="most files to take into one batch"),
+    "--dataset": dict(help="which of the table's row sets to read; needed if it has several"),
+    "--version": dict(type=int, help="an earlier version to read instead of the current one"),
     "--output": dict(help="new folder for the whole result as Parquet; without it, the first rows are shown"),
 }
 
 
 def summarise(spark: SparkSession, args: Arguments) -> None:
     """Merge the rides stored since the last run into the borough-pair summary."""
+    source = VersionedTable(spark, args.source).current()
+    by_version = bool(source.folders_of(loads.RAW_RIDES))
+    if by_version and (args.up_to or args.lag):
+        raise SystemExit("a table made by ingest or rate is followed by version, without --up-to or --lag-minutes")
     job = SummaryJob(spark, args.target)
     if args.adopt:
         job.adopt(_read(spark, args.adopt, schemas.SUMMARY))
-    source = VersionedTable(spark, args.source).current()
-    if not source.number:
-        job.run(_read_rides(spark, args.source), cutoff=args.up_to, lag=timedelta(minutes=args.lag_minutes)).show()
-    elif args.up_to or args.lag_minutes:
-        raise SystemExit("a table made by ingest or rate is followed by version; --up-to and --lag-minutes do not apply")
-    else:
+    if by_version:
         job.catch_up(source, loads.RAW_RIDES).show()
+    else:
+        job.run(_read_rides(spark, args.source), cutoff=args.up_to, lag=args.lag).show()
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Recount the rides that a summary should hold by now, and fail if any borough pair differs."""
+    published = VersionedTable(spark, args.target).current()
+    if seen_up_to := published.progress.get("source_version"):
+        rides = VersionedTable(spark, args.source).version(seen_up_to).read(loads.RAW_RIDES)
+    else:
+        rides = created_between(_read_rides(spark, args.source), None, published.mark)
+    compared = runs.reconcile(published.read(BY_PAIR), rides)
+    with cached(compared.where("excess_trips != 0 OR excess_fare != 0")) as differing:
+        if pairs := differing.count():
+            differing.show(truncate=False)
+            raise SystemExit(f"{pairs} borough pairs differ from the recount")
+    print("The summary agrees with the rides.")
 
 
 def summarise_database(spark: SparkSession, args: Arguments) -> None:
@@ -77,7 +104,7 @@ def summarise_database(spark: SparkSession, args: Arguments) -> None:
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     database = Database(spark, args.url, properties, args.connections)
     job = DatabaseSummaryJob(database, args.rides_table, args.summary_table, args.split_column)
-    job.run(cutoff=args.up_to, lag=timedelta(minutes=args.lag_minutes)).show()
+    job.run(cutoff=args.up_to, lag=args.lag).show()
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -104,7 +131,8 @@ def rate(spark: SparkSession, args: Arguments) -> None:
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Bring the totals per zone pair, per day or after corrections up to date."""
-    version = _REFRESHES[args.name](VersionedTable(spark, args.target), _read_rides(spark, args.source), args.up_to)
+    table, rides = VersionedTable(spark, args.target), _read_rides(spark, args.source)
+    version = _REFRESHES[args.name](table, rides, args.up_to, args.lag)
     print(f"Version {version.number} holds the rides created up to {version.mark}.")
 
 
@@ -120,6 +148,11 @@ def repair(spark: SparkSession, args: Arguments) -> None:
     repair_labels(_read_rides(spark, args.source), listed, VersionedTable(spark, args.target))
 
 
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files that loads have added to a raw ride table."""
+    print(f"{housekeeping.compact_loads(VersionedTable(spark, args.target))} folders compacted.")
+
+
 def archive(spark: SparkSession, args: Arguments) -> None:
     """Export rides to one folder per ingest day and show the control totals of the newest days."""
     export = housekeeping.export_latest_day if args.latest_day else export_days
@@ -134,11 +167,18 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(QUERIES[args.name](spark, args.data), args.output)
+
+
+def read(spark: SparkSession, args: Arguments) -> None:
+    """Show what a job has published, or copy it out as plain Parquet."""
+    table = VersionedTable(spark, args.target)
+    version = table.current() if args.version is None else table.version(args.version)
+    names = [name for name, folders in version.folders.items() if folders]
+    chosen = [name for name in names if args.dataset in (None, name)]
+    if len(chosen) != 1:
+        raise SystemExit(f"version {version.number} holds {', '.join(names) or 'nothing'}; name one with --dataset")
+    _deliver(spark.read.parquet(*table.paths(version.folders[chosen[0]])), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -157,21 +197,26 @@ def build_parser() -> argparse.ArgumentParser:
     bounds = ("--up-to", "--lag-minutes")
     connection = ("--url", "--properties", "--connections", "--split-column")
     add(summarise, "--source", "--target", "--adopt", *bounds)
+    add(reconcile, "--source", "--target")
     add(summarise_database, *connection, "--rides-table", "--summary-table", *bounds)
     add(ingest, "--feed", "--target", "--summary")
     add(merge, "--feed", "--target")
     add(rate, "--uploads", "--lookups", "--target")
-    add(refresh, "--source", "--target", "--up-to", names=list(_REFRESHES))
+    add(refresh, "--source", "--target", *bounds, names=list(_REFRESHES))
     add(quarantine, "--source", "--lookups", "--target")
     add(repair, "--source", "--lookups", "--target")
+    add(compact, "--target")
     add(archive, "--source", "--target", "--latest-day")
     add(stream, "--inbox", "--lookups", "--target", "--follow", "--files-per-batch", names=_STREAMS)
-    add(query, "--data", "--output", names=sorted(ready_made_queries()))
+    add(query, "--data", "--output", names=sorted(QUERIES))
+    add(read, "--target", "--dataset", "--version", "--output")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tripflow").setLevel(logging.INFO)
     args.command(build_session(f"tripflow {args.command.__name__}"), args)
 
 
@@ -181,7 +226,16 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def _read_rides(spark: SparkSession, path: str) -> DataFrame:
     published = VersionedTable(spark, path).current()
-    return published.read(loads.RAW_RIDES) if published.number else _read(spark, path, schemas.RIDES)
+    if not published.number:
+        return _read(spark, path, schemas.RIDES)
+    return published.read(CLEAN_RIDES if published.folders_of(CLEAN_RIDES) else loads.RAW_RIDES)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
 
 
 def _start_stream(spark: SparkSession, args: Arguments) -> StreamingQuery:

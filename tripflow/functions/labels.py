@@ -1,6 +1,7 @@
 """Statuses, zone names and lists of labels. Text compares exactly unless it is folded first."""
 
 import re
+from collections.abc import Mapping
 
 import pandas as pd
 from pyspark.sql import Column
@@ -46,6 +47,11 @@ def join_list(labels: ColumnOrName) -> Column:
     return F.array_join(labels, LIST_SEPARATOR)
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The sorted names of the conditions that are true for a row."""
+    return F.array_remove(F.array(*(F.when(conditions[name], name).otherwise("") for name in sorted(conditions))), "")
+
+
 def commonest(label: ColumnOrName, count: ColumnOrName) -> Column:
     """Aggregate over counted labels: the non-null one with the highest count, ties to the smallest."""
     label = as_column(label)

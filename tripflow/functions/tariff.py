@@ -16,6 +16,9 @@ SHORTEST_TRIP_MINUTES = 5
 TAX_RATE = Decimal("0.08")
 HIGHEST_USUAL_TIP = Decimal("0.25")
 
+# Minutes per mile on a clear road and in the heaviest traffic.
+FASTEST_PACE, SLOWEST_PACE = Decimal("1.6"), Decimal("16")
+
 
 def is_peak(time: ColumnOrName) -> Column:
     return F.hour(time).isin(*PEAK_HOURS)

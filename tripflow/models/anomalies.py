@@ -22,6 +22,8 @@ _ORDINARY_RARITY = 5
 
 
 class Trait(NamedTuple):
+    """The columns whose ``value`` is judged, and those that say which rides are comparable."""
+
     name: str
     context: tuple[str, ...]
     value: tuple[str, ...]
@@ -54,10 +56,10 @@ def score_rides(rides: DataFrame) -> DataFrame:
     """Every row with its ``anomaly_score`` (0 for an ordinary ride) and the trait that adds most to it."""
     rarity = learn_rarity(rides)
     rarity = broadcast_if_small(rarity, size_bytes=16 * rarity.count())
-    rows = _with_bands(rides)
+    bins = [_key(trait, trait.context + trait.value).alias(f"{trait.name}_bin") for trait in TRAITS]
+    rows = _with_bands(rides).select("ride_id", "created_at", *bins)
     for trait in TRAITS:
-        lookup = rarity.toDF(f"{trait.name}_bin", f"{trait.name}_surprise")
-        rows = rows.join(lookup, F.col(f"{trait.name}_bin") == _key(trait, trait.context + trait.value), "left")
+        rows = rows.join(rarity.toDF(f"{trait.name}_bin", f"{trait.name}_surprise"), f"{trait.name}_bin", "left")
     surprises = {trait.name: F.zeroifnull(f"{trait.name}_surprise") for trait in TRAITS}
     score = sum(surprises.values())
     worst = F.greatest(*(F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in surprises.items()))

@@ -29,7 +29,8 @@ def forecast_week(rides: DataFrame, boroughs: DataFrame, start: datetime, histor
     Only pickups within ``history`` before it inform the forecast, which also keeps out wrong years.
     """
     names, time = boroughs.select("borough"), F.col("pickup_datetime")
-    in_view = rides.where(is_completed() & (time >= clock.moment(start - history)) & (time < clock.moment(start + WEEK)))
+    is_in_view = (time >= clock.moment(start - history)) & (time < clock.moment(start + WEEK))
+    in_view = rides.where(is_completed() & is_in_view)
     counts = checkpointed(
         in_view.groupBy(F.col("pickup_borough").alias("borough"), clock.slot_number(time, clock.HOUR).alias("slot"))
         .count()
@@ -57,8 +58,8 @@ def forecast_week(rides: DataFrame, boroughs: DataFrame, start: datetime, histor
 
     city_rate = _shrunk_rate(seen_per(*rhythm), guess=ratio(seen_per("hour"), F.lit(all_days)))
     guessed = grid.withColumn("guess", city_rate * ratio(seen_per("borough"), F.lit(all_seen)))
-    forecast = F.zeroifnull(_shrunk_rate(F.col("seen"), F.col("guess")))
-    return guessed.select("borough", "hour_start", F.col("count").alias("actual_pickups"), forecast.alias("forecast_pickups"))
+    forecast = F.zeroifnull(_shrunk_rate(F.col("seen"), F.col("guess"))).alias("forecast_pickups")
+    return guessed.select("borough", "hour_start", F.col("count").alias("actual_pickups"), forecast)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import geo
@@ -33,8 +33,13 @@ def place_stands(rides: DataFrame, places: PlaceCatalogue, count: int = 36, seed
     stands = local_table(rides.sparkSession, [(no, *centre) for no, centre in enumerate(centres, start=1)], STANDS)
     if not centres:
         return stands
-    squares = [f"pow(latitude - {latitude!r}D, 2) + pow(longitude - {longitude!r}D, 2)" for latitude, longitude in centres]
-    measured = points.selectExpr("count", f"array({', '.join(squares)}) AS squares")
+    layout = F.lit([list(centre) for centre in centres])
+
+    def squared_distance(stand: Column) -> Column:
+        north, east = F.col("latitude") - stand[0], F.col("longitude") - stand[1]
+        return north * north + east * east
+
+    measured = points.select("count", F.transform(layout, squared_distance).alias("squares"))
     nearest = F.array_position("squares", F.array_min("squares")).cast("int").alias("stand_no")
     served = measured.groupBy(nearest).agg(F.sum("count").alias("pickups"))
     return stands.join(served, "stand_no", "left").fillna(0, "pickups")

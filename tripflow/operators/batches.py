@@ -1,8 +1,14 @@
-"""Cut an insert-only table into batches by ``created_at``, with no gap and no overlap between them."""
+"""Cut an insert-only table into batches by ``created_at``, with no gap and no overlap between them.
+
+Spark does not use Parquet statistics for ``timestamp_ntz``, so a bound on ``created_at`` alone would read
+the whole table in every run. Two more filters do the skipping: one on the ``ingest_date`` folders, where
+the table has them, and one on the modification times of the files that hold the batch.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +32,7 @@ def is_after(mark: datetime | None) -> Column:
 
 
 def created_between(rows: DataFrame, after: datetime | None, up_to: datetime | None) -> DataFrame:
-    """Rows with ``after < created_at <= up_to``, either bound being optional.
-
-    The bounds are literals, so they reach the source; an archive also skips the folders of other days.
-    """
+    """Rows with ``after < created_at <= up_to``, either bound being optional."""
     by_day = INGEST_DATE in rows.columns
     if after is not None:
         rows = rows.where(is_after(after))
@@ -58,11 +61,23 @@ def next_batch(
 
     The bound comes from the rows themselves and never from this machine's clock. ``cutoff`` hides later
     rows, for backfills. ``lag`` holds back the newest rows, so that slow transactions can still commit.
+
+    Finding the bound reads ``created_at`` only. The same pass notes when the files with waiting rows were
+    written, and the batch opens no file from before or after.
     """
-    waiting = created_between(rides, mark, cutoff)
-    latest, waiting_rows = waiting.agg(F.max("created_at"), F.count("*")).first()
+    file_time = _file_time(rides)
+    figures = [F.max("created_at"), F.count("*"), F.min(file_time), F.max(file_time)]
+    latest, waiting_rows, oldest_file, newest_file = created_between(rides, mark, cutoff).agg(*figures).first()
     up_to = next_mark(mark, latest, lag)
     if up_to == mark:
         return Batch(rides.limit(0), 0, mark)
-    taken = created_between(rides, mark, up_to)
+    taken = created_between(rides.where(file_time.between(oldest_file, newest_file)), mark, up_to)
     return Batch(taken, taken.count() if lag else waiting_rows, up_to)
+
+
+def _file_time(rows: DataFrame) -> Column:
+    """When the row's file was last modified; 0 for rows that do not come straight from files."""
+    try:
+        return F.zeroifnull(F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"]))
+    except AnalysisException:
+        return F.lit(0)

@@ -5,8 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions import ColumnOrName
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# What one id takes up in a broadcast hash table.
+_BYTES_PER_ID = 32
+# Ids are looked up in at most this many ranges.
+_ID_RANGES = 32
+
 
 class DuplicateKeyError(ValueError):
     """A table that must have one row per key has more."""
@@ -22,6 +29,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
+def total_bytes(*columns: ColumnOrName) -> Column:
+    """Aggregate: the size of the columns as JSON text, which counts long labels and nested values in full."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*columns)))))
+
+
 def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataFrame:
     """Mark ``frame`` for broadcast only if it is within the limit.
 
@@ -29,7 +41,7 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataF
     hot keys adaptive execution splits. Measuring runs ``frame`` once, so store it first if it is costly.
     """
     if size_bytes is None:
-        size_bytes = frame.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        size_bytes = frame.agg(total_bytes("*")).first()[0]
     return F.broadcast(frame) if size_bytes <= BROADCAST_LIMIT_BYTES else frame
 
 
@@ -56,16 +68,25 @@ def require_unique(frame: DataFrame, keys: Sequence[str]) -> int:
     return distinct
 
 
-def narrow_to_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+def narrow_to_ids(stored: DataFrame, ids: DataFrame, find_gaps: bool = False) -> DataFrame:
     """Shrink a large table towards the rows whose id is in the single column of ``ids``.
 
-    The id range lets the scan skip files, and a small batch also filters the rest without a shuffle.
-    Every matching row is kept; others may be, so an exact join still has to follow.
+    The range of the ids lets the scan skip row groups, and a small batch also filters the rest without a
+    shuffle. ``find_gaps`` spends a second pass over the ids on cutting that range up, so that one stray
+    old id does not bring in all history since. Every matching row is kept; others may be, so an exact
+    join still has to follow.
     """
     (name,) = ids.columns
-    lowest, highest, count = ids.agg(F.min(name), F.max(name), F.count(name)).first()
-    in_range = stored.where(F.col(name).between(lowest, highest))
-    if count * 8 > BROADCAST_LIMIT_BYTES:
+    bounds = [F.min(name).alias("lowest"), F.max(name).alias("highest")]
+    lowest, highest, count = ids.agg(*bounds, F.count(name)).first()
+    if not count:
+        return stored.limit(0)
+    ranges = [(lowest, highest)]
+    if find_gaps:
+        strip = F.width_bucket(name, F.lit(lowest), F.lit(highest), _ID_RANGES - 1)
+        ranges = ids.groupBy(strip).agg(*bounds).select("lowest", "highest").collect()
+    in_range = stored.where(" OR ".join(f"({name} >= {start} AND {name} <= {end})" for start, end in ranges))
+    if count * _BYTES_PER_ID > BROADCAST_LIMIT_BYTES:
         return in_range
     return in_range.join(F.broadcast(ids), name, "left_semi")
 

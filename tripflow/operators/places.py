@@ -1,19 +1,21 @@
 """Match points against the place catalogue: borough boxes, hotspots in reach and the nearest hotspot.
 
 Each match is an equi-join on a grid cell against an index of that cell's few candidates, followed by an
-exact test. No point meets the whole catalogue, and every point keeps exactly one row. While the catalogue
-is small the indexes are broadcast, so the points are not shuffled either.
+exact test. No point meets the whole catalogue, and every point keeps exactly one row. An index is
+broadcast while its measured size allows, so the points are not shuffled either.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.geo import Point, cell, grid_gap, microdegrees
-from tripflow.operators.keyed import broadcast_if_small
+from tripflow.functions.geo import Point, cell, microdegrees
+from tripflow.operators.keyed import broadcast_if_small, total_bytes
 from tripflow.sources.scratch import checkpointed
 
 # A hotspot claims the points at most this many microdegrees away on both axes.
@@ -21,10 +23,21 @@ REACH = 1_000
 
 _CELL = ["_cell_y", "_cell_x"]
 _AREA = ("y_min", "y_max", "x_min", "x_max")
-# An area no wider than a cell touches at most four cells, which bounds an index by the catalogue's size.
-_CELLS_PER_AREA = 4
+_SPOT = ("hotspot", "borough", "y", "x")
+
+# The largest box is this many cells wide, so most cells touch only the boxes that cover them.
+_CELLS_ACROSS_BOX = 8
 # Each level of the nearest-hotspot index cuts a cell into this many strips on each axis.
 _SPLIT = 4
+# Spark interprets lambdas row by row, so up to this many candidates are tested in plain, compiled expressions.
+_UNROLLED_CANDIDATES = 3
+
+# What a candidate ``{c}`` adds to the matches of the point at ``_y``, ``_x``: an array of one item or none.
+_BOX_MATCH = """if(_y >= {c}.y_min AND _y <= {c}.y_max AND _x >= {c}.x_min AND _x <= {c}.x_max,
+    array({c}.borough), array())"""
+_SPOT_WITH_GAP = """array(named_struct(
+    'gap', abs({c}.y - _y) + abs({c}.x - _x), 'hotspot', {c}.hotspot, 'borough', {c}.borough))"""
+_REACH_MATCH = f"if(abs({{c}}.y - _y) <= {REACH} AND abs({{c}}.x - _x) <= {REACH}, {_SPOT_WITH_GAP}, array())"
 
 
 class PlaceCatalogue:
@@ -57,69 +70,53 @@ class PlaceCatalogue:
 
     def with_boxes(self, points: DataFrame, at: Point, name: str) -> DataFrame:
         """Add the sorted names of all boroughs whose box holds the point, edges included."""
-
-        def holding(boxes: Column) -> Column:
-            inside = F.filter(boxes, lambda b: at.y.between(b.y_min, b.y_max) & at.x.between(b.x_min, b.x_max))
-            return F.coalesce(inside["borough"], F.array())
-
-        side, _ = self._measurements
-        return _look_up(points, at, side, self._box_index, name, holding)
+        return self._box_index.join(points, at).select(*points.columns, _matches(_BOX_MATCH).alias(name))
 
     def with_hotspots_in_reach(self, points: DataFrame, at: Point, name: str) -> DataFrame:
         """Add the hotspots that claim the point, nearest first, as structs of gap, hotspot and borough."""
-
-        def claiming(spots: Column) -> Column:
-            near = F.filter(spots, lambda s: (F.abs(s.y - at.y) <= REACH) & (F.abs(s.x - at.x) <= REACH))
-            return F.coalesce(F.sort_array(_with_gaps(near, at)), F.array())
-
-        return _look_up(points, at, 2 * REACH, self._reach_index, name, claiming)
+        claiming = F.sort_array(_matches(_REACH_MATCH))
+        return self._reach_index.join(points, at).select(*points.columns, claiming.alias(name))
 
     def with_nearest_hotspot(self, points: DataFrame, at: Point, name: str) -> DataFrame:
         """Add the hotspot with the least grid gap, however far, as a struct of gap, hotspot and borough.
 
         Ties go to the smallest name, then borough. It is null for an unknown point or an empty catalogue.
         """
-        side, (y_min, y_max, x_min, x_max), index = self._nearest_index
+        (y_min, y_max, x_min, x_max), index = self._nearest_index
         # Moving an outside point onto the rectangle around all hotspots shortens every gap equally.
         clamped = Point(
             F.least(F.greatest(at.y, F.lit(y_min)), F.lit(y_max)) - y_min,
             F.least(F.greatest(at.x, F.lit(x_min)), F.lit(x_max)) - x_min,
         )
-
-        def nearest(spots: Column) -> Column:
-            return F.when(at.y.isNotNull() & at.x.isNotNull(), F.array_min(_with_gaps(spots, at)))
-
-        return _look_up(points, clamped, side, index, name, nearest)
+        nearest = F.when(at.y.isNotNull() & at.x.isNotNull(), F.array_min(_matches(_SPOT_WITH_GAP)))
+        return index.join(points, at, filed_at=clamped).select(*points.columns, nearest.alias(name))
 
     @cached_property
-    def _measurements(self) -> tuple[int, int]:
-        """The longest side of any box in microdegrees, and the catalogue's size in bytes."""
-        side = F.expr("greatest(bounds.lat_max - bounds.lat_min, bounds.lon_max - bounds.lon_min)")
-        size = F.octet_length(F.to_json(F.struct("*"))) + F.octet_length("borough") * F.size("hotspots")
-        longest, size_bytes = self._boroughs.agg(F.max(microdegrees(side)), F.sum(size)).first()
-        return max(longest or 0, 1), size_bytes or 0
+    def _measurements(self) -> Row:
+        """The longest side of any box in microdegrees, and the bytes that all boxes and all hotspots take."""
+        side = F.expr("greatest(bounds.lat_max - bounds.lat_min, bounds.lon_max - bounds.lon_min, 0)")
+        return self._boroughs.agg(
+            F.zeroifnull(F.max(microdegrees(side))).alias("longest_side"),
+            total_bytes("borough", "bounds").alias("box_bytes"),
+            total_bytes("hotspots", F.array_repeat("borough", F.size("hotspots"))).alias("hotspot_bytes"),
+        ).first()
 
     @cached_property
-    def _box_index(self) -> DataFrame:
-        side, _ = self._measurements
-        return self._area_index(self.boxes, F.struct("borough", *_AREA), side)
+    def _box_index(self) -> _CellIndex:
+        side = self._measurements.longest_side // _CELLS_ACROSS_BOX + 1
+        size_bytes = self._measurements.box_bytes * (_CELLS_ACROSS_BOX + 1) ** 2
+        return _index_areas(self.boxes, F.struct("borough", *_AREA), side, size_bytes)
 
     @cached_property
-    def _reach_index(self) -> DataFrame:
+    def _reach_index(self) -> _CellIndex:
+        """A hotspot's reach is as wide as a cell, so it touches four."""
         y, x = F.col("y"), F.col("x")
         areas = self.hotspots.withColumns(dict(zip(_AREA, (y - REACH, y + REACH, x - REACH, x + REACH))))
-        return self._area_index(areas, _spot(), 2 * REACH)
-
-    def _area_index(self, areas: DataFrame, entry: Column, side: int) -> DataFrame:
-        for name, axis in zip(_CELL, "yx"):
-            span = F.sequence(cell(F.col(f"{axis}_min"), side), cell(F.col(f"{axis}_max"), side))
-            areas = areas.withColumn(name, F.explode(span))
-        _, size_bytes = self._measurements
-        return broadcast_if_small(_candidates_per_cell(areas, entry), size_bytes * _CELLS_PER_AREA)
+        return _index_areas(areas, F.struct(*_SPOT), 2 * REACH, self._measurements.hotspot_bytes * 4)
 
     @cached_property
-    def _nearest_index(self) -> tuple[int, list[int], DataFrame]:
-        """Cell side, covered rectangle and candidates per cell, with a few cells for every hotspot.
+    def _nearest_index(self) -> tuple[list[int], _CellIndex]:
+        """The rectangle around all hotspots, and an index of it with a few cells for every hotspot.
 
         One cell that holds all hotspots is split again and again. A hotspot leaves a cell when even its
         nearest corner there is farther than the farthest corner is from some other hotspot.
@@ -140,27 +137,44 @@ class PlaceCatalogue:
                 most += F.greatest(past_start, side - past_start)
             is_candidate = least <= F.min(most).over(Window.partitionBy(*_CELL))
             cells = cells.withColumn("is_candidate", is_candidate).where("is_candidate")
-        return finest, extent, broadcast_if_small(checkpointed(_candidates_per_cell(cells, _spot())))
+        lists = checkpointed(_candidates_per_cell(cells, F.struct(*_SPOT)))
+        return extent, _CellIndex(broadcast_if_small(lists), finest)
 
 
-def _spot() -> Column:
-    return F.struct("hotspot", "borough", "y", "x")
+@dataclass(frozen=True)
+class _CellIndex:
+    """The sorted ``_candidates`` of every grid cell with this ``side``."""
 
+    lists: DataFrame
+    side: int
 
-def _candidates_per_cell(cells: DataFrame, entry: Column) -> DataFrame:
-    return cells.groupBy(*_CELL).agg(F.sort_array(F.collect_list(entry)).alias("_candidates"))
+    def join(self, points: DataFrame, at: Point, filed_at: Point | None = None) -> DataFrame:
+        """Prepare points for ``_matches``, with the candidates of their own cell or of that at ``filed_at``."""
+        cells = {name: cell(position, self.side) for name, position in zip(_CELL, filed_at or at)}
+        return points.withColumns({"_y": at.y, "_x": at.x, **cells}).join(self.lists, _CELL, "left")
 
 
-def _with_gaps(spots: Column, at: Point) -> Column:
-    def measured(spot: Column) -> Column:
-        gap = grid_gap(Point(spot.y, spot.x), at)
-        return F.struct(gap.alias("gap"), spot.hotspot.alias("hotspot"), spot.borough.alias("borough"))
+def _index_areas(areas: DataFrame, entry: Column, side: int, size_bytes: int) -> _CellIndex:
+    """File each rectangle under every cell that it touches; ``size_bytes`` bounds the result."""
+    areas = areas.where("y_min <= y_max AND x_min <= x_max")
+    for name, axis in zip(_CELL, "yx"):
+        span = f"sequence(floor({axis}_min / {side}), floor({axis}_max / {side}))"
+        areas = areas.selectExpr("*", f"explode({span}) AS {name}")
+    return _CellIndex(broadcast_if_small(_candidates_per_cell(areas, entry), size_bytes), side)
 
-    return F.transform(spots, measured)
+
+def _candidates_per_cell(cells: DataFrame, entry: Column) -> DataFrame:
+    return cells.groupBy(*_CELL).agg(F.sort_array(F.collect_list(entry)).alias("_candidates"))
 
 
-def _look_up(
-    points: DataFrame, at: Point, side: int, index: DataFrame, name: str, choose: Callable[[Column], Column]
-) -> DataFrame:
-    located = points.withColumns({column: cell(position, side) for column, position in zip(_CELL, at)})
-    return located.join(index, _CELL, "left").select(*points.columns, choose(F.col("_candidates")).alias(name))
+def _matches(template: str) -> Column:
+    """The arrays that ``template`` makes of each of a point's candidates, joined in order; never null."""
+    unrolled = ", ".join(
+        f"if(size(_candidates) > {position}, {template.format(c=f'_candidates[{position}]')}, array())"
+        for position in range(_UNROLLED_CANDIDATES)
+    )
+    return F.expr(
+        f"""CASE WHEN _candidates IS NULL THEN array()
+        WHEN size(_candidates) <= {_UNROLLED_CANDIDATES} THEN concat({unrolled})
+        ELSE flatten(transform(_candidates, candidate -> {template.format(c="candidate")})) END"""
+    )

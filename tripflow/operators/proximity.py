@@ -1,8 +1,6 @@
 """Find the points that have a partner nearby on every axis, without comparing all points of a crowd."""
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,29 +17,45 @@ def points_with_partner(points: DataFrame, owner: str, reach: Mapping[str, int])
 
     ``points`` must be distinct and cheap to read again; ``reach`` maps integer columns to distances.
 
-    Cells are so small that any two points in one are within reach. Crowds are therefore settled by an
-    aggregate: where a cell has two owners, all of its points have a partner. Only an owner alone in its
-    cell looks further, first at the outlines of nearby cells and then at the points of those that overlap
-    its reach. A point thus meets at most one owner from each adjacent cell, however dense the data.
+    Cells are so small that any two points in one are within reach, and each of three steps leaves only
+    what it cannot decide to the next:
+
+    1. Where a cell has two owners, all of its points have a partner. An aggregate thus settles any crowd.
+    2. A point of an owner alone in its cell looks at the outlines of nearby cells, of which there is a
+       bounded number. Another owner's outline that its reach cuts on at most one axis has a point in reach.
+    3. Only a point that is still undecided is compared with the points of the cells that its reach cuts.
     """
     cell_keys = [f"_cell_{axis}" for axis in reach]
     located = points.withColumns({key: _index(F.col(a), reach[a]) for key, a in zip(cell_keys, reach)})
-    spans = [f(name).alias(f"_{f.__name__}_{name}") for name in (owner, *reach) for f in (F.min, F.max)]
+    spans = [F.expr(f"{edge}({name}) AS _{edge}_{name}") for name in (owner, *reach) for edge in ("min", "max")]
     outlines = staged(located.groupBy(*cell_keys).agg(*spans), "outlines")
-    shared = outlines.where(F.col(f"_min_{owner}") != F.col(f"_max_{owner}")).select(*cell_keys)
+    shared = outlines.where(f"_min_{owner} != _max_{owner}").select(*cell_keys)
+    in_crowd = located.join(shared, cell_keys, "left_semi").select(*points.columns)
+
+    alone = located.join(shared, cell_keys, "left_anti").select(*points.columns)
+    cut_axes = " + ".join(f"int(_min_{a} < {a} - {limit} OR _max_{a} > {a} + {limit})" for a, limit in reach.items())
+    near = _near_outlines(alone, outlines, owner, reach)
+    # In a cell of several owners, the point on the outline's edge may be the owner's own.
+    is_certain = f"{cut_axes} <= int(_min_{owner} = _max_{owner}) AS _is_certain"
+    near = staged(near.selectExpr(*points.columns, *cell_keys, is_certain), "near")
+    certain = near.where("_is_certain").select(*points.columns).distinct()
+
+    undecided = near.where("NOT _is_certain").join(certain, [owner, *reach], "left_anti")
+    others = located.select(*(F.col(name).alias(f"_other_{name}") for name in (*cell_keys, owner, *reach)))
+    same_cell = [F.col(key) == F.col(f"_other_{key}") for key in cell_keys]
+    compared = undecided.join(others, [*same_cell, _may_pair(owner, reach, "_other_", "_other_")], "left_semi")
+    return in_crowd.unionByName(certain).unionByName(compared.select(*points.columns).distinct())
 
-    probes = located.join(shared, cell_keys, "left_anti").drop(*cell_keys)
+
+def _near_outlines(points: DataFrame, outlines: DataFrame, owner: str, reach: Mapping[str, int]) -> DataFrame:
+    """Each point with the outlines that overlap its reach, by an equi-join on the blocks that it reaches into."""
+    probes = points
     for axis, limit in reach.items():
         first, last = (_index(F.col(axis) + shift, limit, _CELLS_PER_BLOCK) for shift in (-limit, limit))
         probes = probes.withColumn(f"_block_{axis}", F.explode(F.sequence(first, last)))
     probes = probes.select(*points.columns, F.xxhash64(*(f"_block_{axis}" for axis in reach)).alias("_block"))
     block = F.xxhash64(*(_index(F.col(f"_min_{axis}"), reach[axis], _CELLS_PER_BLOCK) for axis in reach))
-    near_cells = probes.join(outlines, (F.col("_block") == block) & _may_pair(owner, reach, "_min_", "_max_"))
-
-    others = located.select(*cell_keys, *(F.col(name).alias(f"_other_{name}") for name in (owner, *reach)))
-    paired = near_cells.join(others, cell_keys).where(_may_pair(owner, reach, "_other_", "_other_"))
-    in_crowd = located.join(shared, cell_keys, "left_semi").select(*points.columns)
-    return in_crowd.unionByName(paired.select(*points.columns).distinct())
+    return probes.join(outlines, (F.col("_block") == block) & _may_pair(owner, reach, "_min_", "_max_"))
 
 
 def _index(position: Column, reach: int, cells: int = 1) -> Column:
@@ -50,9 +64,5 @@ def _index(position: Column, reach: int, cells: int = 1) -> Column:
 
 def _may_pair(owner: str, reach: Mapping[str, int], lowest: str, highest: str) -> Column:
     """Whether the span in the columns with these prefixes is within reach and has another owner."""
-    overlaps = [
-        F.col(axis).between(F.col(lowest + axis) - limit, F.col(highest + axis) + limit)
-        for axis, limit in reach.items()
-    ]
-    has_other_owner = (F.col(owner) != F.col(lowest + owner)) | (F.col(owner) != F.col(highest + owner))
-    return reduce(and_, overlaps, has_other_owner)
+    overlaps = [f"{a} >= {lowest}{a} - {limit} AND {a} <= {highest}{a} + {limit}" for a, limit in reach.items()]
+    return F.expr(" AND ".join([f"({owner} != {lowest}{owner} OR {owner} != {highest}{owner})", *overlaps]))

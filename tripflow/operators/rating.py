@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.clock import plus_minutes
 from tripflow.functions.exact import AMOUNT, from_hundredths
 from tripflow.functions.geo import COORDINATES, ENDS, end_point, round_coordinate, trip_mile_hundredths
-from tripflow.functions.labels import STREET_ZONE
+from tripflow.functions.labels import STREET_ZONE, names_where
 from tripflow.functions.tariff import billable_minutes, charged_fare, metered_amount, rate_class
 from tripflow.operators.keyed import broadcast_if_small
 from tripflow.operators.places import PlaceCatalogue
@@ -21,8 +21,7 @@ INCOMPLETE_UPLOADS = record(METER_TRIPS, missing_fields=TEXTS)
 def incomplete_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads that cannot be rated, with the names of the fields that they lack."""
     lacking = uploads.where(" OR ".join(f"{name} IS NULL" for name in REQUIRED))
-    missing = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in REQUIRED)))
-    return lacking.withColumn("missing_fields", missing)
+    return lacking.withColumn("missing_fields", names_where({name: F.isnull(name) for name in REQUIRED}))
 
 
 class TripRater:
@@ -33,7 +32,12 @@ class TripRater:
         self._rate_card = broadcast_if_small(rate_card)
 
     def rate(self, uploads: DataFrame) -> DataFrame:
-        """``trip_id`` and the ride fields of every complete upload, row by row and without a shuffle."""
+        """``trip_id`` and the ride fields of every complete upload, row by row and without a shuffle.
+
+        Coordinates are rounded to six places and labelled from the catalogue. The distance runs along the
+        street grid, the duration is the whole minutes on the meter, and neither falls below the shortest
+        billable trip. The fare is the rate class's price for both, plus the tip, if any, and tax.
+        """
         trips = uploads.dropna(subset=REQUIRED).withColumns({c: round_coordinate(c) for c in COORDINATES})
         for end in ENDS:
             trips = self._label(trips, end)

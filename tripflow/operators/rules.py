@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.geo import SHORTEST_TRIP_MILES
+from tripflow.functions.labels import names_where
 from tripflow.functions.tariff import SHORTEST_TRIP_MINUTES
 from tripflow.operators.keyed import broadcast_if_small
 from tripflow.sources.schemas import CODED_FIELDS
 
 
 class Rule(NamedTuple):
+    """A SQL ``condition`` that a sound ride meets, and the columns that it ``needs``."""
+
     name: str
     needs: tuple[str, ...]
     condition: str
@@ -54,4 +57,4 @@ def fails_any_rule() -> Column:
 
 def failed_rules() -> Column:
     """The sorted names of the rules that a row fails."""
-    return F.array_compact(F.array(*(F.when(rule.fails(), rule.name) for rule in sorted(RULES))))
+    return names_where({rule.name: rule.fails() for rule in RULES})

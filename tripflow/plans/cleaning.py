@@ -11,7 +11,7 @@ from tripflow.sources.scratch import scratch_folder
 from tripflow.sources.tables import read_rides, read_table
 from tripflow.sources.versioned import Dataset, VersionedTable
 
-CLEAN_RIDES = Dataset("rides", RIDES)
+CLEAN_RIDES = Dataset("clean_rides", RIDES)
 QUARANTINE = Dataset("quarantine", record(RIDES, failed_rules=TEXTS))
 REPAIRS = Dataset("repairs", record(field_name=TEXT, raw_value=TEXT, repaired_value=TEXT, row_count=LONG))
 

@@ -1,6 +1,6 @@
 """A summary that counts each ride once, by its newest row, even when it is corrected after being counted."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tripflow import cutoffs
 from tripflow.functions.exact import TOTAL, money_total
 from tripflow.functions.labels import is_completed
-from tripflow.operators.batches import next_batch
-from tripflow.operators.keyed import greatest_row, newest_first
+from tripflow.operators.batches import NO_LAG, next_batch
+from tripflow.operators.repeats import current_rows
 from tripflow.sources.schemas import BOROUGH_PAIR, LONG, PAIR, RIDES, record
 from tripflow.sources.scratch import scratch_folder
 from tripflow.sources.tables import read_rides
-from tripflow.sources.versioned import Dataset, Partitioning, Version, VersionedTable
+from tripflow.sources.versioned import Dataset, Partitioning, Version, VersionedTable, restarts_if_overtaken
 
 # Booking numbers grow with time, so ranges of them keep a run's rides in few partitions. The ranges wrap
 # around, which bounds the number of folders however the ids are spread.
@@ -27,19 +27,17 @@ _FIGURES = record(total_trips=LONG, fare_total=TOTAL, n_fare=LONG)
 CORRECTED_SUMMARY = Dataset("summary", record(BOROUGH_PAIR, _FIGURES))
 
 
-def current_rows(rides: DataFrame) -> DataFrame:
-    """The row of each ride that supersedes all its others."""
-    return greatest_row(rides, ["ride_id"], newest_first(RIDES.names, ["ride_id"]))
-
-
-def apply_corrections(table: VersionedTable, rides: DataFrame, cutoff: datetime | None = None) -> Version:
+@restarts_if_overtaken
+def apply_corrections(
+    table: VersionedTable, rides: DataFrame, cutoff: datetime | None = None, lag: timedelta = NO_LAG
+) -> Version:
     """Upsert the rows after the mark into the current rides and publish the adjusted summary with them.
 
     The summary loses what the touched partitions held before and gains what they hold now, which takes
     out exactly the superseded rows. Other partitions are neither read nor written.
     """
     base = table.current()
-    batch = next_batch(rides, base.mark, cutoff)
+    batch = next_batch(rides, base.mark, cutoff, lag)
     if not batch.row_count:
         return base
     draft = base.draft()

@@ -11,11 +11,13 @@ from tripflow.functions.labels import is_completed
 from tripflow.operators.batches import created_between, latest_created_at, next_mark
 from tripflow.operators.keyed import require_unique
 from tripflow.operators.summary import current_summaries
+from tripflow.plans.feed_merge import CONFLICTS
+from tripflow.plans.loads import INCOMPLETE, RAW_RIDES, REJECTS
 from tripflow.sources.archive import INGEST_DATE, export_days, read_archive
 from tripflow.sources.schemas import LONG, PAIR, SUMMARY, record
 from tripflow.sources.scratch import scratch_folder
 from tripflow.sources.tables import read_rides, read_table
-from tripflow.sources.versioned import Dataset, Version, VersionedTable
+from tripflow.sources.versioned import Dataset, Version, VersionedTable, restarts_if_overtaken
 
 COMPACTED = Dataset("summary", record(SUMMARY, rows_found=LONG))
 
@@ -37,6 +39,7 @@ def cut_batch(
 
 
 def recorded_batch(cut: Version, rides: DataFrame) -> DataFrame:
+    """The batch whose bounds one version of the marks holds."""
     after = cut.progress["after"]
     return created_between(rides, datetime.fromisoformat(after) if after else None, cut.mark)
 
@@ -57,11 +60,31 @@ def compact_summaries(stored: DataFrame, target: VersionedTable) -> DataFrame:
 
 
 def stored_summary_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink ``stored_summaries`` to the current row of each borough pair."""
+    """Shrink ``stored_summaries`` to the current row of each borough pair.
+
+    Its lists come back sorted and without repeats, and ``rows_found`` counts the rows that it stands for.
+    """
     target = VersionedTable(spark, scratch_folder(spark, "compacted"))
     return compact_summaries(read_table(spark, data_dir, "stored_summaries"), target)
 
 
+@restarts_if_overtaken
+def compact_loads(table: VersionedTable) -> int:
+    """Merge the small files that loads have added to a raw table since the last call; return their folders' number.
+
+    Loads every few minutes leave too many files to list. The merged ones are sorted by id, which lets
+    later loads skip most of them when they look for repeats. No row changes, and loads may run meanwhile.
+    """
+
+    def in_id_order(rows: DataFrame) -> DataFrame:
+        # The second and third columns spread the rejects of a ride that is sent without end.
+        order = rows.columns[:3]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    with table.change() as draft:
+        return sum(draft.compact(dataset, in_id_order) for dataset in (RAW_RIDES, REJECTS, INCOMPLETE, CONFLICTS))
+
+
 def control_totals(archive: DataFrame) -> DataFrame:
     """Figures per ingest day that show whether an archive holds all that was exported."""
     return archive.groupBy(INGEST_DATE).agg(

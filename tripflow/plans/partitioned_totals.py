@@ -1,7 +1,7 @@
 """Large tables of totals in which a run rewrites only the partitions that its rides fall in."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 from tripflow import cutoffs
 from tripflow.functions.exact import TOTAL, money_total, rounded_mean, sum_or_zero
 from tripflow.functions.labels import is_completed
-from tripflow.operators.batches import next_batch
+from tripflow.operators.batches import NO_LAG, next_batch
 from tripflow.sources.schemas import BOROUGH_PAIR, DATE, INT, LONG, TEXT, TIME, record
 from tripflow.sources.scratch import cached, scratch_folder
 from tripflow.sources.tables import read_rides
-from tripflow.sources.versioned import Dataset, Partitioning, Version, VersionedTable
+from tripflow.sources.versioned import Dataset, Partitioning, Version, VersionedTable, restarts_if_overtaken
 
 # ``written_in`` is the version that last rewrote the row's partition; ``new_trips`` is what it added.
 _FIGURES = record(trips=LONG, fare_total=TOTAL, n_fare=LONG, updated_at=TIME, written_in=INT, new_trips=LONG)
@@ -31,10 +31,13 @@ class PartitionedTotals:
     def dataset(self) -> Dataset:
         return Dataset("totals", record(self.keys, _FIGURES), self.partitioning)
 
-    def refresh(self, table: VersionedTable, rides: DataFrame, cutoff: datetime | None = None) -> Version:
+    @restarts_if_overtaken
+    def refresh(
+        self, table: VersionedTable, rides: DataFrame, cutoff: datetime | None = None, lag: timedelta = NO_LAG
+    ) -> Version:
         """Merge the rides after the stored mark and return the table afterwards. Safe to repeat."""
         base = table.current()
-        batch = next_batch(rides, base.mark, cutoff)
+        batch = next_batch(rides, base.mark, cutoff, lag)
         if not batch.row_count:
             return base
         draft = base.draft()
@@ -82,7 +85,11 @@ DAILY_TOTALS = PartitionedTotals(
 
 
 def zone_pair_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the last day's rides into zone-to-zone totals that are stored per pickup borough."""
+    """Upsert the last day's rides into zone-to-zone totals that are stored per pickup borough.
+
+    Returns the state afterwards. ``merge_action`` says what the batch did to the row, and
+    ``borough_rewritten`` whether its partition was replaced; all other partitions keep their files.
+    """
     state = _load_and_refresh(ZONE_PAIR_TOTALS, read_rides(spark, data_dir), cutoffs.LAST_DAY_START)
     new_trips = F.col("new_trips")
     action = F.when(new_trips == 0, "kept").when(new_trips == F.col("trips"), "inserted").otherwise("updated")
@@ -97,7 +104,11 @@ def zone_pair_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary_late_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a borough-pair summary per pickup day, restating only the days that new or late rides fall on."""
+    """Keep a borough-pair summary per pickup day, restating only the days that new or late rides fall on.
+
+    Returns the table after a first load and one refresh, with the trips that the refresh added to each row
+    and whether it rewrote the row's day.
+    """
     days = _load_and_refresh(DAILY_TOTALS, read_rides(spark, data_dir), cutoffs.SECOND_FORTNIGHT_END)
     return days.select(
         *DAILY_TOTALS.keys.names,

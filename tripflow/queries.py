@@ -1,30 +1,139 @@
-"""The ready-made queries by name: every public function from ``(spark, data_dir)`` to a DataFrame."""
+"""The ready-made queries by name. Each takes a session and a data folder and returns a DataFrame.
+
+A query that stands for a job runs that job on new tables in scratch storage, so it can be tried on any data
+folder without changing anything there.
+"""
 
-import importlib
-import inspect
-import pkgutil
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow import models, plans, reports, streaming
+from tripflow.models import anomalies, borough_labels, cancellation, duration, forecast, stands, tariff_fit
+from tripflow.plans import (
+    cleaning,
+    corrections,
+    database_job,
+    feed_merge,
+    housekeeping,
+    loads,
+    partitioned_totals,
+    summary_runs,
+)
+from tripflow.reports import estimates, fares, feeds, fleet, networks, places, quality, routes, runs
+from tripflow.streaming import loads as streaming_loads
+from tripflow.streaming import monitors, summaries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
-
+TOPICS: dict[str, tuple[Query, ...]] = {
+    "The borough-pair summary": (
+        summary_runs.od_summary_first_run,
+        summary_runs.od_summary_incremental_run,
+        summary_runs.od_state_successive_runs,
+        summary_runs.od_summary_restart_after_failure,
+        summary_runs.od_summary_overlapping_runs,
+        database_job.od_summary_database_job,
+        corrections.corrected_rides_summary,
+        partitioned_totals.zone_pair_state_upsert,
+        partitioned_totals.daily_summary_late_refresh,
+    ),
+    "Loads and housekeeping": (
+        loads.ride_ingest,
+        loads.trip_rating_load,
+        loads.feed_to_summary_job,
+        feed_merge.feed_merge_into_rides,
+        housekeeping.bounded_batch_extract,
+        housekeeping.stored_summary_compaction,
+        housekeeping.ride_archive_export,
+    ),
+    "Runs": (
+        runs.run_report,
+        runs.merge_actions,
+        runs.stored_summary_history,
+        runs.run_ledger,
+        runs.mark_lag_losses,
+        runs.ingest_delay_profile,
+        runs.rounded_merge_drift,
+        runs.summary_repeat_inflation,
+    ),
+    "Data quality": (
+        loads.feed_rejects,
+        feeds.feed_resend_requests,
+        feeds.feed_field_usage,
+        quality.ride_rule_violations,
+        cleaning.ride_quarantine_split,
+        cleaning.label_repair,
+        quality.ride_deduplication,
+        quality.ride_correction_profile,
+        quality.category_mix_profile,
+        quality.category_mix_drift,
+    ),
+    "Places": (
+        places.hotspot_catalogue,
+        places.borough_box_matches,
+        places.nearest_hotspot,
+        places.location_label_audit,
+        places.hotspot_demand_vs_weight,
+        places.hotspot_discovery,
+    ),
+    "Fares": (
+        fares.rate_class_audit,
+        fares.distance_audit,
+        fares.duration_band_audit,
+        fares.fare_band_audit,
+        fares.implied_tip_profile,
+        fares.revenue_breakdown,
+        fares.rate_class_uplift,
+        fares.route_fare_outliers,
+    ),
+    "Routes": (
+        routes.top_routes_report,
+        routes.od_rollup,
+        routes.route_company_leaders,
+        routes.latest_company_per_route,
+        routes.top_destinations_per_zone,
+        routes.route_peak_comparison,
+        routes.route_rolling_week,
+        routes.grid_cell_flows,
+    ),
+    "Fleet and network": (
+        fleet.airport_daily_traffic,
+        fleet.company_weekly_scorecard,
+        fleet.zone_hourly_net_flow,
+        fleet.peak_concurrent_trips,
+        fleet.next_pickup_wait,
+        fleet.poolable_rides,
+        networks.zone_flow_rank,
+        networks.cell_travel_times,
+        networks.od_matrix_balancing,
+        networks.zone_communities,
+    ),
+    "Streams": (
+        summaries.stream_od_summary,
+        summaries.stream_state_fold_restart,
+        streaming_loads.stream_ride_ingest,
+        streaming_loads.stream_trip_rating,
+        streaming_loads.stream_ride_deduplication,
+        monitors.stream_ten_minute_demand,
+        monitors.stream_quality_monitor,
+        monitors.stream_company_silences,
+    ),
+    "Sketches and samples": (
+        estimates.approx_route_quantiles,
+        estimates.approx_distinct_routes,
+        estimates.approx_heavy_flows,
+        estimates.ride_sample_per_route,
+        estimates.sampled_od_estimate,
+    ),
+    "Models": (
+        tariff_fit.tariff_regression,
+        duration.duration_model,
+        cancellation.cancellation_model,
+        borough_labels.missing_borough_model,
+        forecast.demand_forecast,
+        stands.pickup_clusters,
+        anomalies.ride_anomaly_scores,
+    ),
+}
 
-@cache
-def ready_made_queries() -> dict[str, Query]:
-    modules = [
-        importlib.import_module(module.name)
-        for package in (plans, reports, streaming, models)
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and function.__annotations__ == _SIGNATURE
-    }
+QUERIES: dict[str, Query] = {query.__name__: query for topic in TOPICS.values() for query in topic}

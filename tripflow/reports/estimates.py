@@ -4,7 +4,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from tripflow.functions import geo
 from tripflow.functions.clock import week_start
@@ -13,17 +12,14 @@ from tripflow.functions.labels import is_completed
 from tripflow.operators.running import rows_so_far
 from tripflow.operators.sampling import stratified_sample
 from tripflow.operators.summary import MEASURES
-from tripflow.sources.schemas import DATE, DOUBLE, LONG, PAIR, RIDES, TEXT, record
-from tripflow.sources.scratch import scratch_folder
+from tripflow.sources.schemas import PAIR
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides
-from tripflow.sources.versioned import Dataset, VersionedTable
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
 _SKETCH_PRECISION = 14
-ROUTE_SKETCHES = Dataset("sketches", record(taxi_company=TEXT, week_start=DATE, trips=LONG, routes=BinaryType()))
-WEIGHTED_SAMPLE = Dataset("sample", record(RIDES, stratum_rows=LONG, weight=DOUBLE))
 
 # Frequent-item sketches of this many input partitions are merged before the final merge.
 _PARTITIONS_PER_MERGE = 1024
@@ -31,12 +27,12 @@ _PARTITIONS_PER_MERGE = 1024
 
 def measure_quantiles(rides: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Approximate median and tail of distance, duration and fare per borough pair, from one pass."""
+    shares, accuracy = list(QUANTILES.values()), round(1 / rank_error)
     sketches = [
         F.struct(
             F.lit(column).alias("measure_name"),
             F.count(column).alias("value_count"),
-            F.percentile_approx(F.col(column).cast("double"), list(QUANTILES.values()), round(1 / rank_error))
-            .alias("quantiles"),
+            F.percentile_approx(F.col(column).cast("double"), shares, accuracy).alias("quantiles"),
         )
         for column in MEASURES.values()
     ]
@@ -75,10 +71,7 @@ def distinct_routes(sketches: DataFrame) -> DataFrame:
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store weekly route sketches per company and estimate from them how many routes each serves."""
-    table = VersionedTable(spark, scratch_folder(spark, "sketches"))
-    with table.change() as draft:
-        draft.append(ROUTE_SKETCHES, route_sketches(read_rides(spark, data_dir)))
-    return distinct_routes(table.current().read(ROUTE_SKETCHES))
+    return distinct_routes(staged(route_sketches(read_rides(spark, data_dir)), "sketches"))
 
 
 def heavy_flows(rides: DataFrame, share: float = 0.0005, error: float = 0.0001) -> DataFrame:
@@ -138,11 +131,8 @@ def weighted_sample(rides: DataFrame, one_in: int = 100, at_least: int = 400, se
 
 def sampled_od_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small weighted sample per borough pair and estimate the average fares from it."""
-    table = VersionedTable(spark, scratch_folder(spark, "sample"))
-    with table.change() as draft:
-        draft.replace(WEIGHTED_SAMPLE, weighted_sample(read_rides(spark, data_dir)))
-    pairs = table.current().read(WEIGHTED_SAMPLE).groupBy(*PAIR)
-    return pairs.agg(
+    sample = staged(weighted_sample(read_rides(spark, data_dir)), "sample")
+    return sample.groupBy(*PAIR).agg(
         F.max("stratum_rows").alias("trips"),
         F.count("*").alias("sample_rows"),
         ratio(F.sum("fare_amount"), F.count("*")).alias("estimated_avg_fare"),

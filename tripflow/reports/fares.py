@@ -6,8 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import tariff
-from tripflow.functions.exact import AMOUNT, TOTAL, from_hundredths, hundredths, money_total, ratio, sum_or_zero
-from tripflow.functions.geo import COORDINATES, trip_mile_hundredths
+from tripflow.functions.exact import (
+    AMOUNT,
+    TOTAL,
+    from_hundredths,
+    hundredths,
+    money_total,
+    quotient,
+    ratio,
+    round_div,
+    sum_or_zero,
+)
+from tripflow.functions.geo import COORDINATES, SHORTEST_TRIP_MILES, trip_mile_hundredths
 from tripflow.functions.labels import is_completed
 from tripflow.operators.keyed import broadcast_if_small, join_on
 from tripflow.operators.running import percentile, value_ranks
@@ -49,11 +59,39 @@ def distance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance_excess(read_rides(spark, data_dir))
 
 
+def implausible_durations(rides: DataFrame) -> DataFrame:
+    """Per company, the completed trips whose minutes fit no plausible pace over their distance.
+
+    Minutes are billed, so ``excess_minutes``, the time beyond the slowest pace, is time overcharged.
+    """
+
+    def minutes_at(pace: Decimal) -> Column:
+        return tariff.billable_minutes(quotient(hundredths("trip_distance") * int(pace * 100), 100 * 100))
+
+    minutes = F.col("trip_duration_minutes")
+    timed = rides.where(is_completed() & (F.col("trip_distance") >= SHORTEST_TRIP_MILES) & minutes.isNotNull())
+    excess = minutes.cast("long") - minutes_at(tariff.SLOWEST_PACE)
+    companies = timed.groupBy("taxi_company").agg(
+        F.count("*").alias("trips"),
+        F.count_if(minutes < minutes_at(tariff.FASTEST_PACE)).alias("too_fast_trips"),
+        F.count_if(excess > 0).alias("too_slow_trips"),
+        sum_or_zero(F.when(excess > 0, excess)).alias("excess_minutes"),
+    )
+    return companies.withColumn("implausible_share", ratio(F.col("too_fast_trips") + F.col("too_slow_trips"), "trips"))
+
+
+def duration_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose reported minutes are too few or too many for the distance driven."""
+    return implausible_durations(read_rides(spark, data_dir))
+
+
 def fares_outside_band(rides: DataFrame, rate_card: DataFrame) -> DataFrame:
-    """Completed rides charged less than their tariff without a tip, or more than with the highest usual one."""
-    measured = rides.where(is_completed()).dropna(subset=["trip_distance", "trip_duration_minutes", "fare_amount"])
-    metered = tariff.metered_amount(from_hundredths(hundredths("trip_distance"), AMOUNT), "trip_duration_minutes")
-    banded = measured.join(broadcast_if_small(rate_card), "rate_type").select(
+    """Completed rides charged less than their tariff without a tip, or more than with the highest usual one.
+
+    ``finding`` is ``under`` or ``over``, and ``gap`` is the fare less the limit that it breaks.
+    """
+    metered = F.col("metered")
+    banded = _with_metered_amount(rides, rate_card).select(
         *("ride_id", "created_at", "taxi_company", "rate_type", "fare_amount"),
         tariff.charged_fare(metered, Decimal(0)).alias("lowest_fare"),
         tariff.charged_fare(metered, tariff.HIGHEST_USUAL_TIP).alias("highest_fare"),
@@ -73,6 +111,28 @@ def fare_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares_outside_band(read_rides(spark, data_dir), read_table(spark, data_dir, "rate_card"))
 
 
+def tip_distribution(rides: DataFrame, rate_card: DataFrame) -> DataFrame:
+    """Per payment method, the trips whose fare implies no tip, and percentiles of the tip in whole percent.
+
+    Rides do not record a tip. It is what remains of the fare after tax and the metered amount.
+    """
+    priced = _with_metered_amount(rides, rate_card).where(F.col("metered") > 0)
+    untipped = F.col("metered") * F.lit(1 + tariff.TAX_RATE)
+    percent = (round_div(F.col("fare_amount") * 100, untipped) - 100).alias("value")
+    histogram = priced.groupBy("payment_method", percent).agg(F.count("*").alias("rows"))
+    methods = value_ranks(histogram, ["payment_method"], block_width=1000).groupBy("payment_method")
+    return methods.agg(
+        F.sum("rows").alias("trips"),
+        sum_or_zero(F.when(F.col("value") <= 0, F.col("rows"))).alias("untipped_trips"),
+        *(percentile(share).alias(f"p{share}_tip_percent") for share in (25, 50, 75)),
+    )
+
+
+def implied_tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much riders tip with each payment method, worked back from the fares."""
+    return tip_distribution(read_rides(spark, data_dir), read_table(spark, data_dir, "rate_card"))
+
+
 def takings_by_source(rides: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Each company's daily takings as metered fare, tax and what is left over for tips."""
     keys = [F.col("taxi_company"), F.to_date("pickup_datetime").alias("pickup_date")]
@@ -111,7 +171,10 @@ def rate_class_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_outliers(rides: DataFrame, spreads: int = 3, fewest_rows: int = 10) -> DataFrame:
-    """Completed rides more than ``spreads`` interquartile ranges outside their pair's and class's quartiles."""
+    """Completed rides more than ``spreads`` interquartile ranges outside their pair's and class's quartiles.
+
+    Quartiles are exact and come from a histogram of fares. Groups below ``fewest_rows`` have no outliers.
+    """
     group = [*PAIR, "rate_type"]
     priced = rides.where(is_completed() & F.isnotnull("fare_amount"))
     histogram = priced.groupBy(*group, F.col("fare_amount").alias("value")).agg(F.count("*").alias("rows"))
@@ -123,9 +186,10 @@ def fare_outliers(rides: DataFrame, spreads: int = 3, fewest_rows: int = 10) ->
     )
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     allowance = (upper - lower) * spreads
+    fences = checkpointed(quartiles.withColumns({"lowest": lower - allowance, "highest": upper + allowance}))
     return (
-        join_on(priced, broadcast_if_small(checkpointed(quartiles)), group)
-        .where(~F.col("fare_amount").between(lower - allowance, upper + allowance))
+        join_on(priced, broadcast_if_small(fences), group)
+        .where(~F.col("fare_amount").between(F.col("lowest"), F.col("highest")))
         .select("ride_id", "created_at", *group, "fare_amount", lower, upper)
     )
 
@@ -135,6 +199,13 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_outliers(read_rides(spark, data_dir))
 
 
+def _with_metered_amount(rides: DataFrame, rate_card: DataFrame) -> DataFrame:
+    """Completed, fully measured rides of a known rate class, with their price before tip and tax."""
+    measured = rides.where(is_completed()).dropna(subset=["trip_distance", "trip_duration_minutes", "fare_amount"])
+    metered = tariff.metered_amount(from_hundredths(hundredths("trip_distance"), AMOUNT), "trip_duration_minutes")
+    return measured.join(broadcast_if_small(rate_card), "rate_type").withColumn("metered", metered)
+
+
 def _usage(rides: DataFrame, keys: list[Column]) -> DataFrame:
     """Summed miles and minutes per key and rate type, so that the tariff is applied to totals only."""
     used = rides.where(is_completed()).dropna(subset=["pickup_datetime", "trip_distance", "trip_duration_minutes"])

@@ -1,23 +1,21 @@
 """Trips against the place catalogue, and what the catalogue itself gets wrong or lacks."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import geo
 from tripflow.functions.exact import ratio
 from tripflow.functions.labels import STREET_ZONE
+from tripflow.graphs.components import connected_components
 from tripflow.operators.ends import trip_ends
 from tripflow.operators.places import PlaceCatalogue
-from tripflow.sources.schemas import LONG, record
 from tripflow.sources.scratch import checkpointed
-from tripflow.sources.tables import local_table, read_rides, read_table
+from tripflow.sources.tables import read_rides, read_table
 
 POSITION = ["latitude", "longitude"]
 
-# A dense cell holds at least one in this many of all points, so there are never more dense cells than this.
-MOST_DENSE_CELLS = 10_000
+# Half of a cell's eight neighbours; the other half reach it by the same steps.
+_FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> PlaceCatalogue:
@@ -78,7 +76,11 @@ def nearest_hotspot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_audit(rides: DataFrame, places: PlaceCatalogue) -> DataFrame:
-    """Per company and trip end, how often the zone or borough label disagrees with the coordinates."""
+    """Per company and trip end, how often the zone or borough label disagrees with the coordinates.
+
+    A zone fits if it is the street or a hotspot in reach. A borough fits if its box holds the point or it
+    lists a hotspot in reach. A null label never fits. ``outside_catalogue`` counts ends that match nothing.
+    """
     ends = trip_ends(rides, [*POSITION, "zone", "borough"], keep=["taxi_company"]).dropna(subset=POSITION)
     at = geo.point(*POSITION)
     matched = places.with_boxes(places.with_hotspots_in_reach(ends, at, "in_reach"), at, "boxes")
@@ -99,7 +101,10 @@ def location_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_against_weight(rides: DataFrame, places: PlaceCatalogue) -> DataFrame:
-    """Each hotspot name's share of pickups beside the share that its catalogue weight predicts."""
+    """Each hotspot name's share of pickups beside the share that its catalogue weight predicts.
+
+    A ``demand_ratio`` far from 1 marks a weight to revise. Pickups in zones outside the catalogue are left out.
+    """
     weights = places.hotspots.groupBy("hotspot").agg(F.sum("weight").alias("weight"))
     pickups = rides.groupBy(F.col("pickup_zone").alias("hotspot")).agg(F.count("*").alias("pickups"))
     hotspots = checkpointed(weights.join(pickups, "hotspot", "left").fillna(0, "pickups"))
@@ -119,43 +124,35 @@ def hotspot_demand_vs_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_against_weight(read_rides(spark, data_dir), read_catalogue(spark, data_dir))
 
 
-def busy_street_areas(rides: DataFrame) -> DataFrame:
-    """Areas of touching grid cells that each hold many street pickups and dropoffs."""
+def busy_street_areas(rides: DataFrame, one_in: int = 10_000, fewest_points: int = 2) -> DataFrame:
+    """Areas of touching grid cells that each hold many street pickups and dropoffs.
+
+    A cell of 0.001 degrees is dense if it has ``fewest_points`` and at least one in ``one_in`` of all points.
+    Dense cells that meet at an edge or a corner form an area, which is named after its smallest cell and
+    placed at the mean of its points. Rides of any status count; ends at 0/0 do not.
+    """
     ends = trip_ends(rides, [*POSITION, "zone"]).dropna(subset=POSITION)
     points = ends.where((F.col("zone") == STREET_ZONE) & geo.has_position_fix(*POSITION))
     y, x = (geo.cell(position, geo.STREET_CELL) for position in geo.point(*POSITION))
     sums = [F.sum(name).alias(name) for name in POSITION]
     cells = checkpointed(points.groupBy(y.alias("y"), x.alias("x")).agg(F.count("*").alias("points"), *sums))
     all_points = cells.agg(F.sum("points")).first()[0]
-    dense = cells.where((F.col("points") >= 2) & (F.col("points") * MOST_DENSE_CELLS >= F.lit(all_points)))
-
-    anchors = _area_anchors({(y, x) for y, x in dense.select("y", "x").collect()})
-    schema = record(y=LONG, x=LONG, anchor_y=LONG, anchor_x=LONG)
-    areas = local_table(rides.sparkSession, [cell + anchor for cell, anchor in anchors.items()], schema)
-    return (
-        dense.join(F.broadcast(areas), ["y", "x"])
-        .groupBy("anchor_y", "anchor_x")
-        .agg(
-            F.count("*").alias("cells"),
-            F.sum("points").alias("points"),
-            *((F.sum(name) / F.sum("points")).alias(name) for name in POSITION),
-        )
-    )
+    is_dense = (F.col("points") >= fewest_points) & (F.col("points") * one_in >= F.lit(all_points))
+    dense = cells.where(is_dense).withColumn("node", F.struct("y", "x"))
+
+    beside = [F.struct((F.col("y") + dy).alias("y"), (F.col("x") + dx).alias("x")) for dy, dx in _FORWARD_STEPS]
+    steps = dense.select(F.col("node").alias("source"), F.explode(F.array(*beside)).alias("target"))
+    touching = steps.join(dense.select(F.col("node").alias("target")), "target", "left_semi")
+    areas = connected_components(dense, touching).groupBy("component")
+    return areas.agg(
+        F.min("node")["y"].alias("anchor_y"),
+        F.min("node")["x"].alias("anchor_x"),
+        F.count("*").alias("cells"),
+        F.sum("points").alias("points"),
+        *((F.sum(name) / F.sum("points")).alias(name) for name in POSITION),
+    ).drop("component")
 
 
 def hotspot_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busy stretches of street that the hotspot catalogue lacks."""
     return busy_street_areas(read_rides(spark, data_dir))
-
-
-def _area_anchors(cells: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
-    """Map each of at most ``MOST_DENSE_CELLS`` cells to the smallest cell that it is connected to."""
-    anchors = {}
-    for anchor in sorted(cells):
-        reached = [anchor]
-        while reached:
-            y, x = cell = reached.pop()
-            if cell in cells and cell not in anchors:
-                anchors[cell] = anchor
-                reached.extend(product((y - 1, y, y + 1), (x - 1, x, x + 1)))
-    return anchors

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import week_start
+from tripflow.functions.clock import HOUR, SECOND, seconds_between, week_start
 from tripflow.functions.exact import ratio
-from tripflow.operators.keyed import greatest_row, join_on, newest_first
+from tripflow.functions.labels import names_where
+from tripflow.operators.keyed import join_on, narrow_to_ids
+from tripflow.operators.repeats import SUPERSEDING_ORDER, deduplicate
 from tripflow.operators.rules import RULES, with_code_checks
-from tripflow.sources.schemas import CODED_FIELDS, RIDE_FIELDS, RIDES
+from tripflow.sources.schemas import CODED_FIELDS, RIDE_FIELDS
+from tripflow.sources.scratch import checkpointed
 from tripflow.sources.tables import read_rides, read_table
 
 
@@ -30,28 +33,33 @@ def ride_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_violations(read_rides(spark, data_dir), read_table(spark, data_dir, "code_lists"))
 
 
-def deduplicate(rides: DataFrame) -> DataFrame:
-    """The newest row of each ride, with its ``copies``, distinct ``variants`` and first arrival.
+def ride_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per ride, with how often it was repeated or corrected."""
+    return deduplicate(read_rides(spark, data_dir))
 
-    Two aggregates, so a ride that is repeated without end shrinks to its variants before any shuffle.
+
+def corrected_fields(rides: DataFrame) -> DataFrame:
+    """Per company and ride field, the rides whose current row differs there from their first, and how late.
+
+    The company is the current row's. Ids are counted first, so that whole rows are compared only for the
+    rides that have several.
     """
-    variants = rides.groupBy("ride_id", *RIDE_FIELDS.names).agg(
-        F.count("*").alias("copies"), F.min("created_at").alias("first_at"), F.max("created_at").alias("created_at")
-    )
-    current = greatest_row(
-        variants,
-        ["ride_id"],
-        newest_first(RIDES.names, ["ride_id"]),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("variants"),
-        F.min("first_at").alias("first_created_at"),
+    repeated = checkpointed(rides.groupBy("ride_id").count().where(F.col("count") > 1).select("ride_id"))
+    row = F.struct(*SUPERSEDING_ORDER)
+    ends = narrow_to_ids(rides, repeated).groupBy("ride_id").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    changed = names_where({name: F.expr(f"first.{name} IS DISTINCT FROM last.{name}") for name in RIDE_FIELDS.names})
+    seconds = seconds_between("first.created_at", "last.created_at").alias("seconds")
+    changes = ends.select("last.taxi_company", F.explode(changed).alias("field_name"), seconds)
+    return changes.groupBy("taxi_company", "field_name").agg(
+        F.count("*").alias("corrected_rides"),
+        (F.avg("seconds") / (HOUR // SECOND)).alias("avg_hours_later"),
+        (F.max("seconds") / (HOUR // SECOND)).alias("max_hours_later"),
     )
-    return current.select(*RIDES.names, "copies", "variants", "first_created_at")
 
 
-def ride_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per ride, with how often it was repeated or corrected."""
-    return deduplicate(read_rides(spark, data_dir))
+def ride_correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields each company corrects and how much later, which says when its figures are final."""
+    return corrected_fields(read_rides(spark, data_dir))
 
 
 def category_mix(rides: DataFrame) -> DataFrame:
@@ -76,14 +84,17 @@ def category_mix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_drift(rides: DataFrame) -> DataFrame:
-    """Per borough, ingest week and coded field, the total variation distance from the week before."""
+    """Per borough, ingest week and coded field, the total variation distance from the week before.
+
+    ``mix_shift`` runs from 0 for the same shares to 1 for no value in common. It is null after an empty week.
+    """
     group = ["pickup_borough", "week_start", "field_name"]
     weekly = rides.select("pickup_borough", week_start("created_at").alias("week"), *CODED_FIELDS)
     labels = weekly.unpivot(["pickup_borough", "week"], list(CODED_FIELDS), "field_name", "value")
     # A count serves its own week and, as the earlier figure, the next one; that also lines up lost values.
     roles = "stack(2, week, count, 0L, date_add(week, 7), 0L, count) AS (week_start, now, before)"
     counts = labels.groupBy(*labels.columns).count().selectExpr("pickup_borough", "field_name", "value", roles)
-    values = counts.groupBy(*group, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    values = checkpointed(counts.groupBy(*group, "value").agg(*(F.sum(name).alias(name) for name in ("now", "before"))))
     totals = values.groupBy(*group).agg(F.sum("now").alias("row_count"), F.sum("before").alias("rows_before"))
     difference = F.abs(ratio("now", "row_count") - ratio("before", "rows_before"))
     compared = join_on(values, totals.where(F.col("row_count") > 0), group)

@@ -6,10 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.functions.exact import AMOUNT, floor_div, from_hundredths, hundredths, ratio, round_div, sum_or_zero
+from tripflow.functions.exact import (
+    AMOUNT,
+    TOTAL,
+    floor_div,
+    from_hundredths,
+    hundredths,
+    money_total,
+    ratio,
+    round_div,
+    sum_or_zero,
+)
 from tripflow.functions.labels import is_completed
 from tripflow.operators.batches import created_between, is_after, latest_created_at
 from tripflow.operators.keyed import broadcast_if_small, greatest_row, join_on
+from tripflow.operators.repeats import current_rows
 from tripflow.operators.running import percentile, rows_before, value_ranks, with_running_sums
 from tripflow.sources.schemas import PAIR
 from tripflow.sources.scratch import checkpointed
@@ -105,21 +116,26 @@ def stored_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger(rides: DataFrame) -> DataFrame:
-    """The processing summary of every scheduled run that had rows, without replaying the runs."""
-    counts = rides.groupBy(clock.run_number("created_at").alias("run"), *PAIR).agg(
-        F.count("*").alias("rows"), F.count_if(is_completed()).alias("trips")
+    """The processing summary of every scheduled run that had rows, without replaying the runs.
+
+    A row belongs to the first ten-minute run at or after its ``created_at``. A pair is inserted by the first
+    run with one of its trips and updated by the later ones; ``final_pairs`` and ``total_trips`` are running.
+    """
+    counts = checkpointed(
+        rides.groupBy(clock.run_number("created_at").alias("run"), *PAIR).agg(
+            F.count("*").alias("rows"), F.count_if(is_completed()).alias("trips")
+        )
     )
     has_trips = F.col("trips") > 0
-    # A pair has at most one row per run here, however many rides it has.
-    first_run = F.min(F.when(has_trips, F.col("run"))).over(Window.partitionBy(*PAIR))
+    first_runs = counts.where(has_trips).groupBy(*PAIR).agg(F.min("run").alias("run"), F.lit(True).alias("is_first"))
     runs = (
-        counts.withColumn("first_run", first_run)
+        counts.unionByName(first_runs, allowMissingColumns=True)
         .groupBy("run")
         .agg(
             F.sum("rows").alias("new_rows"),
             F.sum("trips").alias("trips"),
-            F.count_if(F.col("run") == F.col("first_run")).alias("inserted_pairs"),
-            F.count_if(has_trips & (F.col("run") > F.col("first_run"))).alias("updated_pairs"),
+            F.count("is_first").alias("inserted_pairs"),
+            (F.count_if(has_trips) - F.count("is_first")).alias("updated_pairs"),
         )
     )
     week = floor_div(F.col("run"), _RUNS_PER_WEEK)
@@ -140,7 +156,11 @@ def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_losses(feed: DataFrame, lags_in_minutes: Sequence[int] = LAGS_IN_MINUTES) -> DataFrame:
-    """How many deliveries a mark on the sender's clock would skip for good, under each safety lag."""
+    """How many deliveries a mark on the sender's clock would skip for good, under each safety lag.
+
+    A delivery is read by the first ten-minute run at or after its arrival. That run's mark is the latest
+    ``sent_at`` of all earlier runs less the lag, and whatever was sent up to the mark is never read.
+    """
     deliveries = feed.where(F.isnotnull("sent_at")).select(clock.run_number("received_at").alias("run"), "sent_at")
     latest = deliveries.groupBy("run").agg(F.max("sent_at").alias("latest"))
     runs = latest.withColumn("week", floor_div(F.col("run"), _RUNS_PER_WEEK))
@@ -179,7 +199,10 @@ def mark_lag_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_profile(rides: DataFrame) -> DataFrame:
-    """Exact percentiles, per company, of the seconds between a dropoff and the storing of its row."""
+    """Exact percentiles, per company, of the seconds between a dropoff and the storing of its row.
+
+    Early rows were stored before their dropoff, late rows more than one run interval after it.
+    """
     delay = clock.seconds_between("dropoff_datetime", "created_at").alias("value")
     timed = rides.where(F.isnotnull("dropoff_datetime"))
     histogram = timed.groupBy("taxi_company", delay).agg(F.count("*").alias("rows"))
@@ -205,36 +228,74 @@ def ingest_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_drift(rides: DataFrame) -> DataFrame:
     """How far a pair's average fare strays if every run merges rounded averages instead of sums.
 
-    Rounding at each step makes the replay sequential. It works in cents on one small entry per run, so a
-    pair's list is bounded by the calendar (144 entries a day) and not by its rides.
+    Rounding at each step makes the replay sequential. It works in cents on one small entry per run, and
+    takes the runs a calendar year at a time, so no list is longer than 52,704 entries.
     """
     priced = rides.where(is_completed() & F.isnotnull("fare_amount"))
     runs = priced.groupBy(*PAIR, clock.run_number("created_at").alias("run")).agg(
         F.count("*").alias("trips"), F.sum(hundredths("fare_amount")).alias("cents")
     )
-    entry = F.struct("run", "trips", round_div(F.col("cents"), F.col("trips")).alias("mean"))
-    pairs = runs.groupBy(*PAIR).agg(
-        F.count("*").alias("runs"),
-        F.sum("trips").alias("trips"),
-        round_div(F.sum("cents"), F.sum("trips")).alias("true_mean"),
-        F.sort_array(F.collect_list(entry)).alias("entries"),
-    )
-
-    def merge(published: Column, run: Column) -> Column:
-        trips = published["trips"] + run["trips"]
-        cents = published["mean"] * published["trips"] + run["mean"] * run["trips"]
-        return F.struct(trips.alias("trips"), round_div(cents, trips).alias("mean"))
-
-    replayed = F.aggregate("entries", F.expr("named_struct('trips', 0L, 'mean', 0L)"), merge)
-    return pairs.select(
+    year = F.year(clock.slot_start(F.col("run"), clock.RUN_INTERVAL)).alias("year")
+    entries = F.sort_array(F.collect_list(F.struct("run", "trips", "cents"))).alias("entries")
+    years = checkpointed(runs.groupBy(*PAIR, year).agg(entries))
+
+    start = F.expr("named_struct('runs', 0L, 'trips', 0L, 'cents', 0L, 'merged', 0L)")
+    pairs = years.select(*PAIR).distinct().withColumn("state", start)
+    replayed = F.coalesce(F.aggregate("entries", "state", _merge_rounded), "state").alias("state")
+    for position, (number,) in enumerate(sorted(years.select("year").distinct().collect())):
+        before = checkpointed(pairs) if position else pairs
+        pairs = join_on(before, years.where(F.col("year") == number), PAIR, "left").select(*PAIR, replayed)
+    true_mean = round_div(F.col("cents"), F.col("trips"))
+    return pairs.select(*PAIR, "state.*").select(
         *PAIR,
         "runs",
         "trips",
-        from_hundredths(replayed["mean"], AMOUNT).alias("merged_avg_fare"),
-        from_hundredths("true_mean", AMOUNT).alias("true_avg_fare"),
-    ).withColumn("drift", (F.col("merged_avg_fare") - F.col("true_avg_fare")).cast(AMOUNT))
+        from_hundredths("merged", AMOUNT).alias("merged_avg_fare"),
+        from_hundredths(true_mean, AMOUNT).alias("true_avg_fare"),
+        from_hundredths(F.col("merged") - true_mean, AMOUNT).alias("drift"),
+    )
 
 
 def rounded_merge_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published against true average fares if rounded averages were merged every ten minutes."""
     return merge_drift(read_rides(spark, data_dir))
+
+
+def reconcile(summary: DataFrame, rides: DataFrame) -> DataFrame:
+    """Compare a summary's ``trips`` and ``sum_fare`` per borough pair with a recount of ``rides``.
+
+    Every pair of either side is listed. An excess is the summary's figure less the recount's: positive where
+    rides were counted twice, negative where they were missed, as are rows committed behind the mark.
+    """
+    recount = _pair_takings(rides).toDF(*PAIR, "recounted_trips", "recounted_fare")
+    pairs = join_on(summary.select(*PAIR, "trips", "sum_fare"), recount, PAIR, "full")
+    return pairs.select(
+        *PAIR,
+        F.zeroifnull("trips").alias("summary_trips"),
+        F.zeroifnull("recounted_trips").alias("recounted_trips"),
+        (F.zeroifnull("trips") - F.zeroifnull("recounted_trips")).alias("excess_trips"),
+        (F.zeroifnull("sum_fare") - F.zeroifnull("recounted_fare")).cast(TOTAL).alias("excess_fare"),
+    )
+
+
+def summary_repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much retries and corrections inflate each borough pair in a summary that counts every row."""
+    rides = read_rides(spark, data_dir)
+    return reconcile(_pair_takings(rides), current_rows(rides))
+
+
+def _pair_takings(rides: DataFrame) -> DataFrame:
+    per_pair = rides.where(is_completed()).groupBy(*PAIR)
+    return per_pair.agg(F.count("*").alias("trips"), money_total("fare_amount").alias("sum_fare"))
+
+
+def _merge_rounded(state: Column, run: Column) -> Column:
+    """A pair's exact totals and its trip-weighted, rounded average after one more run."""
+    trips = state["trips"] + run["trips"]
+    weighted = state["merged"] * state["trips"] + round_div(run["cents"], run["trips"]) * run["trips"]
+    return F.struct(
+        (state["runs"] + 1).alias("runs"),
+        trips.alias("trips"),
+        (state["cents"] + run["cents"]).alias("cents"),
+        round_div(weighted, trips).alias("merged"),
+    )

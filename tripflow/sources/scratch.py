@@ -34,7 +34,10 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table: later steps prune its columns and know its size."""
+    """Write ``frame`` as a Parquet table in a new scratch folder and read it back.
+
+    Unlike with ``checkpointed``, later steps prune its columns and know its size.
+    """
     path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

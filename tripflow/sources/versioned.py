@@ -9,11 +9,13 @@ the same version, and earlier versions stay readable. Nothing is ever overwritte
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +24,32 @@ from pyspark.sql.types import StructType
 from tripflow.sources.filesystem import Folder
 from tripflow.sources.schemas import conform
 
+log = logging.getLogger(__name__)
+
+_RESTARTS = 3
+_DATA = "data/"
+_COMPACTED = "compacted-"
+
 
 class StaleBaseError(RuntimeError):
     """Another run has published since this one started; run again from the current version."""
 
 
+def restarts_if_overtaken(job: Callable) -> Callable:
+    """Let a job that starts by reading the stored state start over, a few times, when its publish is refused."""
+
+    @wraps(job)
+    def run(*arguments, **options):
+        for _ in range(_RESTARTS):
+            try:
+                return job(*arguments, **options)
+            except StaleBaseError as refusal:
+                log.warning("%s; starting over", refusal)
+        return job(*arguments, **options)
+
+    return run
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Subfolders ``name=value``, where ``expression`` is SQL for a non-null value fit for a path.
@@ -78,6 +101,10 @@ class VersionedTable:
             return Version(self, 0, folders={}, appended={}, progress={})
         return Version(self, number, **json.loads(self.folder.read_text(_manifest_name(number))))
 
+    def paths(self, folders: Iterable[str]) -> list[str]:
+        """The full paths of folders that a version lists, for any Parquet reader."""
+        return [f"{self.path}/{folder}" if folder.startswith(_DATA) else folder for folder in folders]
+
     @contextmanager
     def change(self) -> Iterator[Draft]:
         """A draft that is published when the block ends, unless the block fails or changes no data."""
@@ -104,12 +131,13 @@ class Version:
         text = self.progress.get("mark")
         return datetime.fromisoformat(text) if text else None
 
-    def holds(self, dataset: Dataset) -> bool:
-        return bool(self.folders.get(dataset.name))
+    def folders_of(self, dataset: Dataset) -> list[str]:
+        """Where the dataset's rows lie: below the table's own path or, if linked, at a full URI."""
+        return self.folders.get(dataset.name, [])
 
     def read(self, dataset: Dataset, partitions: Collection[str] | None = None) -> DataFrame:
         """The dataset's rows; with ``partitions``, the other subfolders are not even listed."""
-        folders = self.folders.get(dataset.name, [])
+        folders = self.folders_of(dataset)
         if partitions is not None:
             folders = [folder for folder in folders if _leaf(folder) in partitions]
         return self._scan(dataset, folders)
@@ -124,7 +152,7 @@ class Version:
         return Draft(self.table, self.number + 1, dict(self.folders), {}, dict(self.progress))
 
     def _scan(self, dataset: Dataset, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.table.path}/{f}" if f.startswith("data/") else f for f in folders]
+        paths = self.table.paths(folders)
         rows = self.table.spark.read.schema(dataset.schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
@@ -149,7 +177,7 @@ class Draft(Version):
 
     def replace_partitions(self, dataset: Dataset, partitions: Collection[str], rows: DataFrame) -> None:
         """Swap the named partitions for ``rows``; all others keep their files."""
-        kept = [folder for folder in self.folders.get(dataset.name, []) if _leaf(folder) not in partitions]
+        kept = [folder for folder in self.folders_of(dataset) if _leaf(folder) not in partitions]
         self.folders[dataset.name] = kept + self._write(dataset, rows)
 
     def upsert(self, dataset: Dataset, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> set[str]:
@@ -163,6 +191,19 @@ class Draft(Version):
             self.replace_partitions(dataset, touched, merge(both))
         return touched
 
+    def compact(self, dataset: Dataset, arrange: Callable[[DataFrame], DataFrame]) -> int:
+        """Swap the folders appended since the last compaction for one with ``arrange(their rows)``.
+
+        Returns how many folders that were. Their rows do not count as appended again.
+        """
+        folders = self.folders_of(dataset)
+        small = {f for f in folders if f.startswith(_DATA) and not _leaf(f).startswith(_COMPACTED)}
+        if len(small) < 2:
+            return 0
+        merged = self._write(dataset, arrange(self._scan(dataset, sorted(small))), _COMPACTED)
+        self.folders[dataset.name] = [folder for folder in folders if folder not in small] + merged
+        return len(small)
+
     def publish(self, **progress) -> Version:
         """Make data and progress visible in one step, unless another run took this version number."""
         manifest = {"folders": self.folders, "appended": self.appended, "progress": self.progress | progress}
@@ -171,14 +212,15 @@ class Draft(Version):
             self.table.folder.create_exclusively(_manifest_name(self.number), text)
         except FileExistsError as taken:
             raise StaleBaseError(f"{self.table.path} already has a version {self.number}") from taken
+        log.info("published version %d of %s", self.number, self.table.path)
         return Version(self.table, self.number, **json.loads(text))
 
     def _add(self, dataset: Dataset, folders: list[str]) -> None:
-        self.folders[dataset.name] = self.folders.get(dataset.name, []) + folders
+        self.folders[dataset.name] = self.folders_of(dataset) + folders
         self.appended[dataset.name] = self.appended.get(dataset.name, []) + folders
 
-    def _write(self, dataset: Dataset, rows: DataFrame) -> list[str]:
-        folder = f"data/{dataset.name}/{self.number}-{uuid.uuid4().hex}"
+    def _write(self, dataset: Dataset, rows: DataFrame, prefix: str = "") -> list[str]:
+        folder = f"{_DATA}{dataset.name}/{prefix}{self.number}-{uuid.uuid4().hex}"
         rows, split = conform(rows, dataset.schema), dataset.partitioning
         if split is None:
             rows.write.parquet(f"{self.table.path}/{folder}")

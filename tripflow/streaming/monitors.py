@@ -64,7 +64,7 @@ def start_demand(rides: DataFrame, sink: TableSink) -> StreamingQuery:
         )
         _add_to_windows(draft, DEMAND, counts, ["pickup_borough"])
 
-    return sink.start(rides.select(*_DEMAND_INPUTS).where(F.isnotnull("pickup_datetime")), stage)
+    return sink.start("demand", rides.select(*_DEMAND_INPUTS).where(F.isnotnull("pickup_datetime")), stage)
 
 
 def stream_ten_minute_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def start_quality_monitor(rides: DataFrame, code_lists: DataFrame, sink: TableSi
         starts = F.sequence(F.col("slot") - (QUALITY_WINDOW // STEP - 1), "slot")
         _add_to_windows(draft, QUALITY, per_step.withColumn("slot", F.explode(starts)), [])
 
-    return sink.start(verdicts, stage)
+    return sink.start("quality", verdicts, stage)
 
 
 def read_quality(version: Version) -> DataFrame:
@@ -142,7 +142,7 @@ def start_silence_monitor(rides: DataFrame, code_lists: DataFrame, sink: TableSi
             draft.append(SILENCES, silences.withColumn("silent_seconds", seconds))
             draft.replace(LAST_HEARD, timeline.groupBy("taxi_company").agg(F.max("last_at").alias("last_at")))
 
-    return sink.start(rides.select("taxi_company", "created_at"), stage)
+    return sink.start("silences", rides.select("taxi_company", "created_at"), stage)
 
 
 def stream_company_silences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,12 +27,12 @@ def start_live_summary(rides: DataFrame, sink: TableSink) -> StreamingQuery:
     def stage(draft: Draft, totals: DataFrame) -> None:
         store_totals(draft, summary.stamp_run(totals, draft.number, run_at=None))
 
-    return sink.start(summary.ride_totals(rides), stage, output_mode="complete")
+    return sink.start("live_summary", summary.ride_totals(rides), stage, output_mode="complete")
 
 
 def start_summary_fold(rides: DataFrame, sink: TableSink) -> StreamingQuery:
     """Fold each batch into the stored totals, which may also hold adopted or backfilled history."""
-    return sink.start(rides.select(*summary.INPUT_COLUMNS), fold_rides)
+    return sink.start("summary", rides.select(*summary.INPUT_COLUMNS), fold_rides)
 
 
 def stream_od_summary(spark: SparkSession, data_dir: str) -> DataFrame:
