@@ -48,6 +48,12 @@ def test_ranks_with_loops_dead_ends_and_closed_cycles(spark, pairs):
     assert_same_rows(page_rank(edges).collect(), solved_ranks(pairs), 1e-8)
 
 
+def test_ranks_converge_on_a_long_ring_that_takes_many_steps(spark):
+    pairs = [(n, (n + 1) % 90) for n in range(90)] + [(n, 0) for n in range(100, 130)]
+    edges = local_table(spark, [(*pair, 1) for pair in pairs], record(source=LONG, target=LONG, weight=LONG))
+    assert_same_rows(page_rank(edges).collect(), solved_ranks(pairs), 1e-8)
+
+
 def test_travel_times_equal_dijkstras(spark, odd_city):
     trips = fetch(
         odd_city,
@@ -80,8 +86,8 @@ def test_a_long_cheap_path_wins_and_equal_costs_go_to_fewer_legs(spark):
 
 
 def test_components_span_long_chains_and_keep_lone_nodes(spark):
-    chain, star, lone = range(60), range(100, 110), range(200, 201)
-    edges = [(n + 1, n) for n in chain[:-1]] + [(105, n) for n in star]
+    chain, star, lone = range(2000), range(3000, 3010), range(4000, 4001)
+    edges = [(n + 1, n) for n in chain[:-1]] + [(3005, n) for n in star]
     nodes = local_table(spark, [(n,) for n in (*chain, *star, *lone)], record(node=LONG))
     found = defaultdict(list)
     for row in connected_components(nodes, local_table(spark, edges, record(source=LONG, target=LONG))).collect():
@@ -102,7 +108,9 @@ def test_balancing_equals_scaling_a_dense_matrix(spark, odd_city):
     assert_same_rows(networks.od_matrix_balancing(spark, odd_city).collect(), expected)
 
 
-def test_no_move_or_merge_improves_the_districts_and_they_beat_the_boroughs(spark, city):
+@pytest.mark.parametrize("data", ["city", "odd_city"])
+def test_no_move_or_merge_improves_the_districts_and_they_beat_the_boroughs(spark, request, data):
+    city = request.getfixturevalue(data)
     select = "SELECT pickup_zone, dropoff_zone, pickup_borough, dropoff_borough"
     trips = fetch(city, f"{select} {NAMED_TRIPS} AND pickup_zone <> dropoff_zone")
     zones, degrees, districts = zip(*sorted(networks.zone_communities(spark, city).collect()))
@@ -131,12 +139,20 @@ def test_no_move_or_merge_improves_the_districts_and_they_beat_the_boroughs(spar
     assert 2 * (between - np.diag(np.diag(between))).max() <= 0.001
 
 
-def test_districts_follow_the_trips_where_borough_labels_mislead(spark):
-    labels = {"a": "West", "b": "West", "c": "East", "x": "East", "y": "East", "z": None}
-    routes = ["ab", "bc", "ca", "xy", "yz", "zx"] * 5 + ["cx"]
+def districts_of(spark, boroughs: dict[str, str | None], routes: list[str]) -> str:
+    """The district of each one-letter zone, in the zones' order, given a trip for each two-letter route."""
     rides = [
-        ride(pickup_zone=start, dropoff_zone=end, pickup_borough=labels[start], dropoff_borough=labels[end])
+        ride(pickup_zone=start, dropoff_zone=end, pickup_borough=boroughs[start], dropoff_borough=boroughs[end])
         for start, end in routes
     ]
-    found = networks.service_districts(frame(spark, rides)).orderBy("zone_name")
-    assert "".join(row.district for row in found.collect()) == "aaaxxx"
+    return "".join(row.district for row in sorted(networks.service_districts(frame(spark, rides)).collect()))
+
+
+def test_districts_follow_the_trips_where_borough_labels_mislead(spark):
+    boroughs = {"a": "West", "b": "West", "c": "East", "x": "East", "y": "East", "z": None}
+    assert districts_of(spark, boroughs, ["ab", "bc", "ca", "xy", "yz", "zx"] * 5 + ["cx"]) == "aaaxxx"
+
+
+def test_two_boroughs_merge_where_no_single_zone_would_move(spark):
+    boroughs = {"a": "West", "b": "West", "c": "East", "d": "East", "x": "Far", "y": "Far"}
+    assert districts_of(spark, boroughs, ["ab", "cd"] * 3 + ["ac", "ad", "bc", "bd"] + ["xy"] * 20) == "aaaaxx"

@@ -1,7 +1,7 @@
 """Iterative algorithms on edge tables. Edges and per-node values stay distributed throughout.
 
-A step is a join and an aggregate. Several steps run as one Spark job, after which a checkpoint on shared
-storage cuts the lineage, so a lost executor costs only the steps since then.
+A step is a join and an aggregate. Several steps run as one Spark job, whose result is written to shared
+storage, so a lost executor costs only the steps since then.
 """
 
 from pyspark.sql import DataFrame

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graphs import attach
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import checkpointed, staged
 
 _STEPS_PER_JOB = 8
 
@@ -35,7 +35,7 @@ def balance(entries: DataFrame, sweeps: int) -> DataFrame:
     for step, sides in enumerate(islice(cycle([("target", "source"), ("source", "target")]), steps), start=1):
         factors = refit(factors, *sides)
         if step % _STEPS_PER_JOB == 0 or step == steps:
-            factors = checkpointed(factors)
+            factors = staged(factors, "factors")
 
     by_source = attach(entries, factors.withColumnRenamed("factor", "source_factor"), "source")
     by_both = attach(by_source, refit(factors, "source", "target"), "target")

@@ -2,64 +2,88 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.sources.scratch import checkpointed
+from tripflow.operators.running import rows_before
+from tripflow.sources.scratch import staged
 
 
 def improve_grouping(edges: DataFrame, members: DataFrame, least_gain: float = 0.0005) -> DataFrame:
     """Improve ``members`` (node, degree, community) on ``edges`` (node, neighbour, weight; both ways).
 
-    Communities are long integers. Each pass weighs every move of one node, to a neighbour's community or
-    to a new one, and every merge of two communities. It applies changes that share no community, whose
-    gains therefore add up. Modularity only rises, and the passes end when none gains over ``least_gain``.
+    Communities are long integers. A pass moves nodes to a neighbour's community or to a new one or, if no
+    move gains over ``least_gain``, merges communities. It makes many changes at once, but only such as are
+    sure to gain together. Modularity therefore only rises, and the passes end when no change is left.
     """
-    members = checkpointed(members)
-    total_degree = members.agg(F.sum("degree")).first()[0]
-    if not total_degree:
-        return members
+    edges, members = staged(edges, "edges"), staged(members, "members")
+    total = float(members.agg(F.sum("degree")).first()[0] or 1)
     for pass_no in count():
-        changes = _possible_changes(edges, members, float(total_degree), pass_no)
-        changes = checkpointed(changes.where(F.col("gain") > least_gain))
-        if changes.isEmpty():
+        options = staged(_options(edges, members, pass_no), "options")
+        if not (moves := _best_moves(options, total).where(F.col("gain") > least_gain)).isEmpty():
+            changed = members.join(_safe_moves(moves, edges, total), "node", "left")
+        elif not (merges := _merges(options, total).where(F.col("gain") > least_gain)).isEmpty():
+            changed = members.join(_disjoint_merges(merges), "community", "left")
+        else:
             break
-        members = checkpointed(_apply(members, _without_rivals(changes)))
+        community = F.coalesce("destination", "community").alias("community")
+        members = staged(changed.select("node", "degree", community), "members")
     return members
 
 
-def _possible_changes(edges: DataFrame, members: DataFrame, total: float, pass_no: int) -> DataFrame:
-    """Rows of community, destination, mover (null for a merge) and the gain in modularity."""
+def _options(edges: DataFrame, members: DataFrame, pass_no: int) -> DataFrame:
+    """Each node's ``tie`` to every ``destination`` open to it, with the volumes of both communities."""
     destinations = members.selectExpr("node AS neighbour", "community AS destination")
     ties = edges.join(destinations, "neighbour").groupBy("node", "destination").agg(F.sum("weight").alias("tie"))
     alone = members.select("node", F.xxhash64("node", F.lit(pass_no)).alias("destination"), F.lit(0).alias("tie"))
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    options = checkpointed(
+    return (
         ties.unionByName(alone)
         .join(members, "node")
         .join(volumes, "community")
         .join(volumes.toDF("destination", "destination_volume"), "destination", "left")
         .fillna(0, "destination_volume")
     )
+
+
+def _best_moves(options: DataFrame, total: float) -> DataFrame:
+    """Each node's best destination and the ``gain`` in modularity if it alone went there."""
     stays = F.col("destination") == F.col("community")
-    home_tie = F.sum(F.when(stays, F.col("tie")).otherwise(0)).over(Window.partitionBy("node"))
     crowding = F.col("degree") / total * (F.col("destination_volume") - F.col("volume") + F.col("degree"))
-    move_gain = 2 * (F.col("tie") - home_tie - crowding) / total
-    moves = options.select("community", "destination", F.col("node").alias("mover"), move_gain.alias("gain"))
+    nodes = options.groupBy("node", "degree", "community").agg(
+        F.max(F.when(~stays, F.struct((F.col("tie") - crowding).alias("pull"), "destination"))).alias("best"),
+        F.sum(F.when(stays, F.col("tie")).otherwise(0)).alias("home_tie"),
+    )
+    gain = 2 * (F.col("best.pull") - F.col("home_tie")) / total
+    return nodes.select("node", "degree", "community", "best.destination", gain.alias("gain"))
 
-    merge_gain = 2 * (F.sum("tie") - F.max("volume") / total * F.max("destination_volume")) / total
-    pairs = options.where(F.col("community") < F.col("destination")).groupBy("community", "destination")
-    return moves.where(~stays).unionByName(pairs.agg(merge_gain.alias("gain")), allowMissingColumns=True)
 
+def _safe_moves(moves: DataFrame, edges: DataFrame, total: float) -> DataFrame:
+    """The moves that still gain if all better ones are made too; the best of all always does.
 
-def _without_rivals(changes: DataFrame) -> DataFrame:
-    """The changes that are the best for both of their communities; the best of all always is."""
-    claims = changes.select(F.explode(F.array("community", "destination")).alias("claimed"), "*")
-    best = claims.groupBy("claimed").agg(F.max(F.struct("gain", "community", "destination", "mover")).alias("best"))
-    return best.groupBy("best").count().where(F.col("count") == 2).select("best.*")
+    A node waits if a neighbour has a better move, so no tie changes under a mover. What remains is the
+    crowding by better moves into its destination and out of its community.
+    """
+    rank = F.struct("gain", "node")
+    rivals = moves.select(F.col("node").alias("neighbour"), rank.alias("rival"))
+    outranked = edges.join(rivals, "neighbour").join(moves, "node").where(F.col("rival") > rank)
+    entered, left = (
+        F.zeroifnull(F.sum("degree").over(rows_before([side], rank.desc()))) for side in ("destination", "community")
+    )
+    sure_gain = F.col("gain") - 2 * (F.col("degree") / total) * ((entered + left) / total)
+    free = moves.join(outranked, "node", "left_anti").withColumn("sure_gain", sure_gain)
+    return free.where(F.col("sure_gain") > 0).select("node", "destination")
+
+
+def _merges(options: DataFrame, total: float) -> DataFrame:
+    """Every two linked communities with the ``gain`` of merging them."""
+    gain = 2 * (F.sum("tie") - F.max("volume") / total * F.max("destination_volume")) / total
+    pairs = options.where(F.col("community") < F.col("destination")).groupBy("community", "destination")
+    return pairs.agg(gain.alias("gain"))
 
 
-def _apply(members: DataFrame, changes: DataFrame) -> DataFrame:
-    goes = F.isnotnull("destination") & (F.isnull("mover") | (F.col("mover") == F.col("node")))
-    community = F.when(goes, F.col("destination")).otherwise(F.col("community"))
-    return members.join(changes, "community", "left").select("node", "degree", community.alias("community"))
+def _disjoint_merges(merges: DataFrame) -> DataFrame:
+    """The merges that are the best for both of their communities, so that their gains add up."""
+    claims = merges.select(F.explode(F.array("community", "destination")).alias("claimed"), "*")
+    best = claims.groupBy("claimed").agg(F.max(F.struct("gain", "community", "destination")).alias("best"))
+    return best.groupBy("best").count().where(F.col("count") == 2).select("best.community", "best.destination")

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -17,14 +17,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     members = nodes.withColumn("component", F.col("node"))
     for pass_no in count():
-        edges = checkpointed(edges.where(F.col("source") != F.col("target")).distinct())
+        edges = staged(edges.where(F.col("source") != F.col("target")).distinct(), "edges")
         if edges.isEmpty():
             break
         choices = edges.selectExpr(
             "stack(4, source, source, source, target, target, source, target, target) AS (old, new)"
         )
         lot = F.struct(F.xxhash64("new", F.lit(pass_no)), "new")
-        moves = checkpointed(choices.groupBy("old").agg(F.min(lot)["new"].alias("new")))
+        moves = choices.groupBy("old").agg(F.min(lot)["new"].alias("new"))
         members = _moved(members, "component", moves)
         edges = _moved(_moved(edges, "source", moves), "target", moves)
     return members

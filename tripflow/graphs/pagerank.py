@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graphs import attach
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import checkpointed, staged
 
 _STEPS_PER_JOB = 8
 
@@ -58,7 +58,7 @@ def _iterate(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, float]:
     flows, receiver = nodes.selectExpr("source", "inflow AS old", "0D AS fresh"), F.expr("target AS source")
     for _ in range(_STEPS_PER_JOB):
         flows = attach(links, flows, "source").groupBy(receiver).agg(*received)
-    after = checkpointed(attach(nodes, flows, "source"))
+    after = staged(attach(nodes, flows, "source"), "ranks")
 
     (scale,) = after.selectExpr("try_divide(count(*) - sum(leaks * fresh), sum(leaks * old))").first()
     inflow = F.col("fresh") + F.col("old") * (scale or 0.0)

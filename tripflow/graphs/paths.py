@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graphs import attach
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import checkpointed, staged
 
 _STEPS_PER_JOB = 4
 # Cost and number of legs travel as one integer, cost * _LEG_LIMIT + legs, so a plain minimum orders by both.
@@ -28,7 +28,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     while True:
         for _ in range(_STEPS_PER_JOB):
             best = attach(links, best, "source").groupBy(F.col("target").alias("source")).agg(relaxed)
-        best = checkpointed(best)
+        best = staged(best, "distances")
         # Nodes are only gained and distances only fall, so equal totals mean that nothing has changed.
         before, settled = settled, best.agg(F.count("*"), F.sum(F.col("distance").cast("decimal(38,0)"))).first()
         if settled == before:

@@ -2,17 +2,17 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import geo
 from tripflow.functions.labels import STREET_ZONE
 from tripflow.operators.places import PlaceCatalogue
-from tripflow.sources.schemas import DOUBLE, INT, record
+from tripflow.sources.schemas import DOUBLE, INT, LONG, record
 from tripflow.sources.scratch import checkpointed
 from tripflow.sources.tables import local_table, read_rides, read_table
 
-STANDS = record(stand_no=INT, latitude=DOUBLE, longitude=DOUBLE)
+STANDS = record(stand_no=INT, latitude=DOUBLE, longitude=DOUBLE, pickups=LONG)
 
 _POSITION = ("latitude", "longitude")
 # K-means runs on the weighted centres of a grid with this many cells a side, whatever the number of rides.
@@ -30,19 +30,9 @@ def place_stands(rides: DataFrame, places: PlaceCatalogue, count: int = 36, seed
     points = checkpointed(boxed.drop("boxes"))
 
     centres = sorted(_find_centres(points, count, seed))
-    stands = local_table(rides.sparkSession, [(no, *centre) for no, centre in enumerate(centres, start=1)], STANDS)
-    if not centres:
-        return stands
-    layout = F.lit([list(centre) for centre in centres])
-
-    def squared_distance(stand: Column) -> Column:
-        north, east = F.col("latitude") - stand[0], F.col("longitude") - stand[1]
-        return north * north + east * east
-
-    measured = points.select("count", F.transform(layout, squared_distance).alias("squares"))
-    nearest = F.array_position("squares", F.array_min("squares")).cast("int").alias("stand_no")
-    served = measured.groupBy(nearest).agg(F.sum("count").alias("pickups"))
-    return stands.join(served, "stand_no", "left").fillna(0, "pickups")
+    served = _pickups_per_stand(points, centres) if centres else {}
+    stands = [(number, *centre, served.get(number, 0)) for number, centre in enumerate(centres, start=1)]
+    return local_table(rides.sparkSession, stands, STANDS)
 
 
 def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +58,15 @@ def _find_centres(points: DataFrame, count: int, seed: int) -> set[tuple[float,
     return centres
 
 
+def _pickups_per_stand(points: DataFrame, centres: list[tuple[float, float]]) -> dict[int, int]:
+    """The pickups nearest to each of the ``centres``, by its position from 1; ties go to the earlier one."""
+    squares = ", ".join(f"(y - {y!r}D) * (y - {y!r}D) + (x - {x!r}D) * (x - {x!r}D)" for y, x in centres)
+    # Columns that cannot be null keep the generated code short enough for the JVM to compile it.
+    known = points.selectExpr("count", "coalesce(latitude, 0D) AS y", "coalesce(longitude, 0D) AS x")
+    measured = known.selectExpr("count", f"array({squares}) AS squares")
+    return dict(measured.groupBy(F.array_position("squares", F.array_min("squares"))).sum("count").collect())
+
+
 def _cell_centres(points: DataFrame, side: float) -> DataFrame:
     cells = points.groupBy(*(F.floor(F.col(name) / side).alias(f"{name}_cell") for name in _POSITION))
     means = [F.sum(F.col(name) * F.col("count")) / F.sum("count") for name in _POSITION]

@@ -34,17 +34,19 @@ def points_with_partner(points: DataFrame, owner: str, reach: Mapping[str, int])
 
     alone = located.join(shared, cell_keys, "left_anti").select(*points.columns)
     cut_axes = " + ".join(f"int(_min_{a} < {a} - {limit} OR _max_{a} > {a} + {limit})" for a, limit in reach.items())
-    near = _near_outlines(alone, outlines, owner, reach)
     # In a cell of several owners, the point on the outline's edge may be the owner's own.
-    is_certain = f"{cut_axes} <= int(_min_{owner} = _max_{owner}) AS _is_certain"
-    near = staged(near.selectExpr(*points.columns, *cell_keys, is_certain), "near")
-    certain = near.where("_is_certain").select(*points.columns).distinct()
-
-    undecided = near.where("NOT _is_certain").join(certain, [owner, *reach], "left_anti")
-    others = located.select(*(F.col(name).alias(f"_other_{name}") for name in (*cell_keys, owner, *reach)))
-    same_cell = [F.col(key) == F.col(f"_other_{key}") for key in cell_keys]
-    compared = undecided.join(others, [*same_cell, _may_pair(owner, reach, "_other_", "_other_")], "left_semi")
-    return in_crowd.unionByName(certain).unionByName(compared.select(*points.columns).distinct())
+    is_certain = F.expr(f"{cut_axes} <= int(_min_{owner} = _max_{owner})")
+    near = _near_outlines(alone, outlines, owner, reach).groupBy(*points.columns)
+    cut_cells = F.collect_list(F.when(~is_certain, F.xxhash64(*cell_keys)))
+    verdicts = staged(near.agg(F.bool_or(is_certain).alias("_is_certain"), cut_cells.alias("_cut")), "verdicts")
+    certain = verdicts.where("_is_certain").select(*points.columns)
+
+    undecided = verdicts.where("NOT _is_certain").select(*points.columns, F.explode("_cut").alias("_cell"))
+    renamed = [F.col(name).alias(f"_other_{name}") for name in (owner, *reach)]
+    others = located.select(F.xxhash64(*cell_keys).alias("_other_cell"), *renamed)
+    is_partner = (F.col("_cell") == F.col("_other_cell")) & _may_pair(owner, reach, "_other_", "_other_")
+    compared = undecided.join(others, is_partner, "left_semi").select(*points.columns).distinct()
+    return in_crowd.unionByName(certain).unionByName(compared)
 
 
 def _near_outlines(points: DataFrame, outlines: DataFrame, owner: str, reach: Mapping[str, int]) -> DataFrame:

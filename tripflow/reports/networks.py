@@ -98,7 +98,7 @@ def service_districts(rides: DataFrame) -> DataFrame:
     usual_label = F.min(F.struct(-F.col("ends"), F.isnull("borough"), "borough"))["borough"]
     start = labels.groupBy("node").agg(F.sum("ends").alias("degree"), F.xxhash64(usual_label).alias("community"))
 
-    members = improve_grouping(checkpointed(edges), start)
+    members = improve_grouping(edges, start)
     names = members.groupBy("community").agg(F.min("node").alias("district"))
     return members.join(names, "community").selectExpr("node AS zone_name", "degree AS trips", "district")
 

@@ -23,7 +23,7 @@ from tripflow.operators.keyed import broadcast_if_small, greatest_row, join_on
 from tripflow.operators.repeats import current_rows
 from tripflow.operators.running import percentile, rows_before, value_ranks, with_running_sums
 from tripflow.sources.schemas import PAIR
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import checkpointed, staged
 from tripflow.sources.tables import read_rides, read_table
 
 LAGS_IN_MINUTES = (0, 1, 10, 60, 180, 1440)
@@ -243,7 +243,7 @@ def merge_drift(rides: DataFrame) -> DataFrame:
     pairs = years.select(*PAIR).distinct().withColumn("state", start)
     replayed = F.coalesce(F.aggregate("entries", "state", _merge_rounded), "state").alias("state")
     for position, (number,) in enumerate(sorted(years.select("year").distinct().collect())):
-        before = checkpointed(pairs) if position else pairs
+        before = staged(pairs, "replayed") if position else pairs
         pairs = join_on(before, years.where(F.col("year") == number), PAIR, "left").select(*PAIR, replayed)
     true_mean = round_div(F.col("cents"), F.col("trips"))
     return pairs.select(*PAIR, "state.*").select(

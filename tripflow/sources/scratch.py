@@ -36,7 +36,9 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` as a Parquet table in a new scratch folder and read it back.
 
-    Unlike with ``checkpointed``, later steps prune its columns and know its size.
+    Later steps prune its columns and know its true size. Use it for whatever a loop carries from one pass
+    to the next: a checkpoint keeps the optimizer's size estimate instead, which every join multiplies,
+    until the number has so many digits that planning stalls.
     """
     path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
     frame.write.parquet(path)

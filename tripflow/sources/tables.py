@@ -33,6 +33,10 @@ def read_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rides")
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(1).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in schema)).limit(0)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A small table from Python rows. It travels as Arrow, so no Python worker has to start."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

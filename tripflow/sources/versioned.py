@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tripflow.sources.filesystem import Folder
 from tripflow.sources.schemas import conform
+from tripflow.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -152,9 +153,9 @@ class Version:
         return Draft(self.table, self.number + 1, dict(self.folders), {}, dict(self.progress))
 
     def _scan(self, dataset: Dataset, folders: Iterable[str]) -> DataFrame:
-        paths = self.table.paths(folders)
-        rows = self.table.spark.read.schema(dataset.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        if paths := self.table.paths(folders):
+            return self.table.spark.read.schema(dataset.schema).parquet(*paths)
+        return empty_table(self.table.spark, dataset.schema)
 
 
 class Draft(Version):
