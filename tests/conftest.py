@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("tripflow tests", "local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    session = build_session("tripflow tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

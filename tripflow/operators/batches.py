@@ -1,12 +1,13 @@
 """Cut an insert-only table into batches by ``created_at``, with no gap and no overlap between them.
 
 Spark does not use Parquet statistics for ``timestamp_ntz``, so a bound on ``created_at`` alone would read
-the whole table in every run. Two more filters do the skipping: one on the ``ingest_date`` folders, where
-the table has them, and one on the modification times of the files that hold the batch.
+the whole table in every run. Filters on what goes along with it do the skipping instead: the ``ingest_date``
+folder, where the table has one, the file's modification time and the ride id.
 """
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,15 @@ NO_LAG = timedelta(0)
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one run, their number, and the mark to store once they are processed."""
+    """The rows of one run and the mark to store once they are processed."""
 
     rides: DataFrame
-    row_count: int
     mark: datetime | None
+    known_count: int | None = None
+
+    @cached_property
+    def row_count(self) -> int:
+        return self.rides.count() if self.known_count is None else self.known_count
 
 
 def is_after(mark: datetime | None) -> Column:
@@ -62,22 +67,23 @@ def next_batch(
     The bound comes from the rows themselves and never from this machine's clock. ``cutoff`` hides later
     rows, for backfills. ``lag`` holds back the newest rows, so that slow transactions can still commit.
 
-    Finding the bound reads ``created_at`` only. The same pass notes when the files with waiting rows were
-    written, and the batch opens no file from before or after.
+    The pass that finds the bound reads two columns. It also notes the span of ids and of file times that the
+    waiting rows have, and the batch reads no file or row group outside of them.
     """
-    file_time = _file_time(rides)
-    figures = [F.max("created_at"), F.count("*"), F.min(file_time), F.max(file_time)]
-    latest, waiting_rows, oldest_file, newest_file = created_between(rides, mark, cutoff).agg(*figures).first()
+    guides = [_file_time(rides), *([F.col("ride_id")] if "ride_id" in rides.columns else [])]
+    figures = [F.max("created_at"), F.count("*"), *(F.array(F.min(guide), F.max(guide)) for guide in guides)]
+    latest, waiting_rows, *spans = created_between(rides, mark, cutoff).agg(*figures).first()
     up_to = next_mark(mark, latest, lag)
     if up_to == mark:
-        return Batch(rides.limit(0), 0, mark)
-    taken = created_between(rides.where(file_time.between(oldest_file, newest_file)), mark, up_to)
-    return Batch(taken, taken.count() if lag else waiting_rows, up_to)
+        return Batch(rides.limit(0), mark, 0)
+    for guide, span in zip(guides, spans):
+        rides = rides.where(guide.isNull() | guide.between(*span))
+    return Batch(created_between(rides, mark, up_to), up_to, None if lag else waiting_rows)
 
 
 def _file_time(rows: DataFrame) -> Column:
     """When the row's file was last modified; 0 for rows that do not come straight from files."""
     try:
-        return F.zeroifnull(F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"]))
+        return F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"])
     except AnalysisException:
         return F.lit(0)

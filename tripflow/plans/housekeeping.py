@@ -1,14 +1,14 @@
 """Jobs that look after tables: batch extracts, compaction and the archive."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.clock import RUN_INTERVAL
+from tripflow.functions.clock import MICROSECOND, RUN_INTERVAL
 from tripflow.functions.exact import money_total
 from tripflow.functions.labels import is_completed
-from tripflow.operators.batches import created_between, latest_created_at, next_mark
+from tripflow.operators.batches import created_between, latest_created_at, next_batch
 from tripflow.operators.keyed import require_unique
 from tripflow.operators.summary import current_summaries
 from tripflow.plans.feed_merge import CONFLICTS
@@ -32,10 +32,10 @@ def cut_batch(
     """
     base = marks.current()
     after = base.mark or first_mark
-    up_to = next_mark(after, latest_created_at(created_between(rides, after, None)), lag)
-    if up_to == after:
-        return rides.limit(0)
-    return recorded_batch(base.draft().publish(after=after, mark=up_to), rides)
+    batch = next_batch(rides, after, lag=lag)
+    if batch.mark != after:
+        base.draft().publish(after=after, mark=batch.mark)
+    return batch.rides
 
 
 def recorded_batch(cut: Version, rides: DataFrame) -> DataFrame:
@@ -45,7 +45,10 @@ def recorded_batch(cut: Version, rides: DataFrame) -> DataFrame:
 
 
 def bounded_batch_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next batch of raw rides after ``stored_summaries``, leaving ten minutes for late commits."""
+    """The next batch of raw rides after ``stored_summaries``, leaving ten minutes for late commits.
+
+    Rows of any status come back unchanged. The lower bound is excluded and the upper one included.
+    """
     marks = VersionedTable(spark, scratch_folder(spark, "marks"))
     stored_mark = latest_created_at(read_table(spark, data_dir, "stored_summaries"))
     return cut_batch(marks, read_rides(spark, data_dir), stored_mark)
@@ -99,7 +102,8 @@ def control_totals(archive: DataFrame) -> DataFrame:
 def export_latest_day(rides: DataFrame, target: str) -> None:
     """Export the newest ingest day again, as it keeps growing; only its folder is replaced."""
     if latest := latest_created_at(rides):
-        export_days(rides.where(F.to_date("created_at") == latest.date()), target)
+        end_of_day_before = datetime.combine(latest.date(), time.min) - MICROSECOND
+        export_days(next_batch(rides, end_of_day_before).rides, target)
 
 
 def ride_archive_export(spark: SparkSession, data_dir: str) -> DataFrame:

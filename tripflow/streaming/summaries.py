@@ -56,6 +56,8 @@ def stream_state_fold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         if PlannedStop.__name__ not in str(failure):
             raise
     replay.play(start_summary_fold(replay.stream, TableSink(table)))
+    # A further start finds no new files and leaves the table alone.
+    start_summary_fold(replay.stream, TableSink(table, available_now=True)).awaitTermination()
     totals = table.current().read(BY_COMPANY)
     return totals.select(*PAIR, "taxi_company", "trips", "sum_fare", "n_fare", "updated_at")
 
