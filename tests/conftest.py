@@ -32,7 +32,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def city(data_root) -> str:
-    """Enough rides to judge the accuracy of models and estimates."""
+    """Enough rides to measure the accuracy of models and estimates."""
     return str(data_root / "sf0.01")
 
 

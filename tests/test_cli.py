@@ -30,6 +30,7 @@ def test_the_scheduled_summary_reports_and_then_finds_nothing(run, tmp_path):
     printed = run(command)
     assert "2 new rows, 1 new completed trips, 1 borough pairs" in printed and "|11 " in printed
     assert "0 new rows" in run(command)
+    assert "agrees" in run("reconcile --source @rides.parquet --target @summary")
 
 
 def test_reconciling_finds_a_ride_that_was_committed_behind_the_mark(run, tmp_path):

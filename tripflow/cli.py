@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripflow.operators.batches import NO_LAG, created_between
+from tripflow.operators.batches import NO_LAG
 from tripflow.plans import housekeeping, loads
 from tripflow.plans.cleaning import CLEAN_RIDES, listed_labels, repair_labels, split_by_rules
 from tripflow.plans.corrections import apply_corrections
 from tripflow.plans.database_job import DatabaseSummaryJob
 from tripflow.plans.feed_merge import merge_feed
 from tripflow.plans.partitioned_totals import DAILY_TOTALS, ZONE_PAIR_TOTALS
-from tripflow.plans.summary_job import BY_PAIR, SummaryJob
+from tripflow.plans.summary_job import SummaryJob
 from tripflow.queries import QUERIES
-from tripflow.reports import runs
 from tripflow.session import build_session
 from tripflow.sources import schemas
 from tripflow.sources.archive import export_days, read_archive
@@ -86,13 +85,12 @@ def summarise(spark: SparkSession, args: Arguments) -> None:
 
 def reconcile(spark: SparkSession, args: Arguments) -> None:
     """Recount the rides that a summary should hold by now, and fail if any borough pair differs."""
-    published = VersionedTable(spark, args.target).current()
-    if seen_up_to := published.progress.get("source_version"):
-        rides = VersionedTable(spark, args.source).version(seen_up_to).read(loads.RAW_RIDES)
+    job = SummaryJob(spark, args.target)
+    if followed := job.source_version():
+        rides = VersionedTable(spark, args.source).version(followed).read(loads.RAW_RIDES)
     else:
-        rides = created_between(_read_rides(spark, args.source), None, published.mark)
-    compared = runs.reconcile(published.read(BY_PAIR), rides)
-    with cached(compared.where("excess_trips != 0 OR excess_fare != 0")) as differing:
+        rides = _read_rides(spark, args.source)
+    with cached(job.reconcile(rides)) as differing:
         if pairs := differing.count():
             differing.show(truncate=False)
             raise SystemExit(f"{pairs} borough pairs differ from the recount")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graphs import attach
-from tripflow.sources.scratch import checkpointed, staged
+from tripflow.sources.scratch import staged
 
 _STEPS_PER_JOB = 8
 
@@ -20,7 +20,7 @@ def balance(entries: DataFrame, sweeps: int) -> DataFrame:
     """
     if sweeps < 1:
         raise ValueError("balancing needs at least one sweep")
-    entries = checkpointed(entries)
+    entries = staged(entries)
     scaled_sum = F.sum(F.col("weight") * F.col("factor"))
     fitted = {
         side: F.zeroifnull(F.try_divide(F.max(f"{side}_goal"), scaled_sum)).alias("factor")
@@ -35,7 +35,7 @@ def balance(entries: DataFrame, sweeps: int) -> DataFrame:
     for step, sides in enumerate(islice(cycle([("target", "source"), ("source", "target")]), steps), start=1):
         factors = refit(factors, *sides)
         if step % _STEPS_PER_JOB == 0 or step == steps:
-            factors = staged(factors, "factors")
+            factors = staged(factors)
 
     by_source = attach(entries, factors.withColumnRenamed("factor", "source_factor"), "source")
     by_both = attach(by_source, refit(factors, "source", "target"), "target")

@@ -16,10 +16,10 @@ def improve_grouping(edges: DataFrame, members: DataFrame, least_gain: float = 0
     move gains over ``least_gain``, merges communities. It makes many changes at once, but only such as are
     sure to gain together. Modularity therefore only rises, and the passes end when no change is left.
     """
-    edges, members = staged(edges, "edges"), staged(members, "members")
+    edges, members = staged(edges), staged(members)
     total = float(members.agg(F.sum("degree")).first()[0] or 1)
     for pass_no in count():
-        options = staged(_options(edges, members, pass_no), "options")
+        options = staged(_options(edges, members, pass_no))
         if not (moves := _best_moves(options, total).where(F.col("gain") > least_gain)).isEmpty():
             changed = members.join(_safe_moves(moves, edges, total), "node", "left")
         elif not (merges := _merges(options, total).where(F.col("gain") > least_gain)).isEmpty():
@@ -27,7 +27,7 @@ def improve_grouping(edges: DataFrame, members: DataFrame, least_gain: float = 0
         else:
             break
         community = F.coalesce("destination", "community").alias("community")
-        members = staged(changed.select("node", "degree", community), "members")
+        members = staged(changed.select("node", "degree", community))
     return members
 
 

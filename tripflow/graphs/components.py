@@ -17,7 +17,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     members = nodes.withColumn("component", F.col("node"))
     for pass_no in count():
-        edges = staged(edges.where(F.col("source") != F.col("target")).distinct(), "edges")
+        edges = staged(edges.where(F.col("source") != F.col("target")).distinct())
         if edges.isEmpty():
             break
         choices = edges.selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graphs import attach
-from tripflow.sources.scratch import checkpointed, staged
+from tripflow.sources.scratch import staged
 
 _STEPS_PER_JOB = 8
 
@@ -20,11 +20,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     A node without outgoing edges spreads its score evenly. Scores add up to 1, and iteration ends when
     their summed error, judged by how fast the changes shrink, is below ``tolerance``.
     """
-    edges = checkpointed(edges)
-    nodes = checkpointed(_nodes(edges, damping).withColumn("inflow", F.lit(1.0)))
+    edges = staged(edges)
+    nodes = staged(_nodes(edges, damping).withColumn("inflow", F.lit(1.0)))
     share = damping * F.col("weight") / F.col("out_weight") * F.col("visits")
     between = edges.where(F.col("source") != F.col("target"))
-    links = checkpointed(between.join(nodes, "source").select("source", "target", share.alias("share")))
+    links = staged(between.join(nodes, "source").select("source", "target", share.alias("share")))
 
     changes = []
     while not _has_converged(changes, tolerance):
@@ -58,7 +58,7 @@ def _iterate(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, float]:
     flows, receiver = nodes.selectExpr("source", "inflow AS old", "0D AS fresh"), F.expr("target AS source")
     for _ in range(_STEPS_PER_JOB):
         flows = attach(links, flows, "source").groupBy(receiver).agg(*received)
-    after = staged(attach(nodes, flows, "source"), "ranks")
+    after = staged(attach(nodes, flows, "source"))
 
     (scale,) = after.selectExpr("try_divide(count(*) - sum(leaks * fresh), sum(leaks * old))").first()
     inflow = F.col("fresh") + F.col("old") * (scale or 0.0)

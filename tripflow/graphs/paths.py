@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graphs import attach
-from tripflow.sources.scratch import checkpointed, staged
+from tripflow.sources.scratch import staged
 
 _STEPS_PER_JOB = 4
 # Cost and number of legs travel as one integer, cost * _LEG_LIMIT + legs, so a plain minimum orders by both.
@@ -21,14 +21,14 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     # A free loop on every node carries its best distance into the next step.
     nodes = edges.select(F.col("target").alias("node")).unionByName(origins).distinct()
     loops = nodes.selectExpr("node AS source", "node AS target", "0L AS length")
-    links = checkpointed(legs.unionByName(loops))
+    links = staged(legs.unionByName(loops))
 
     best, settled = origins.selectExpr("node AS source", "0L AS distance"), None
     relaxed = F.min(F.col("distance") + F.col("length")).alias("distance")
     while True:
         for _ in range(_STEPS_PER_JOB):
             best = attach(links, best, "source").groupBy(F.col("target").alias("source")).agg(relaxed)
-        best = staged(best, "distances")
+        best = staged(best)
         # Nodes are only gained and distances only fall, so equal totals mean that nothing has changed.
         before, settled = settled, best.agg(F.count("*"), F.sum(F.col("distance").cast("decimal(38,0)"))).first()
         if settled == before:

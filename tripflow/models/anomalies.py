@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock, geo
-from tripflow.operators.keyed import broadcast_if_small
-from tripflow.sources.scratch import checkpointed
+from tripflow.operators.keyed import BYTES_PER_ID, broadcast_if_small
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides
 
 _AREA_SIDE = 20_000
@@ -46,16 +46,16 @@ TRAITS = (
 def learn_rarity(rides: DataFrame) -> DataFrame:
     """The ``surprise`` of every unusually rare ``bin``, from one pass over the rides."""
     keys = [F.struct(_key(t, t.context).alias("context"), _key(t, t.context + t.value).alias("bin")) for t in TRAITS]
-    bins = checkpointed(_with_bands(rides).select(F.inline(F.array(*keys))).groupBy("context", "bin").count())
+    bins = staged(_with_bands(rides).select(F.inline(F.array(*keys))).groupBy("context", "bin").count())
     typical = bins.groupBy("context").agg((F.sum(F.pow("count", 2)) / F.sum("count")).alias("typical"))
     surprise = F.log(F.col("typical") / F.col("count") / _ORDINARY_RARITY).alias("surprise")
-    return checkpointed(bins.join(typical, "context").select("bin", surprise).where(F.col("surprise") > 0))
+    return staged(bins.join(typical, "context").select("bin", surprise).where(F.col("surprise") > 0))
 
 
 def score_rides(rides: DataFrame) -> DataFrame:
     """Every row with its ``anomaly_score`` (0 for an ordinary ride) and the trait that adds most to it."""
     rarity = learn_rarity(rides)
-    rarity = broadcast_if_small(rarity, size_bytes=16 * rarity.count())
+    rarity = broadcast_if_small(rarity, rarity.count() * 2 * BYTES_PER_ID)
     bins = [_key(trait, trait.context + trait.value).alias(f"{trait.name}_bin") for trait in TRAITS]
     rows = _with_bands(rides).select("ride_id", "created_at", *bins)
     for trait in TRAITS:

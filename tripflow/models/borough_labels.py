@@ -14,7 +14,7 @@ from tripflow.functions import geo
 from tripflow.functions.clock import moment
 from tripflow.functions.labels import commonest
 from tripflow.operators.keyed import broadcast_if_small
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides, read_table
 
 # Cell sides in microdegrees, finest first; each is a multiple of the first.
@@ -30,7 +30,7 @@ def train_borough_votes(labelled: DataFrame) -> DataFrame:
     nested = votes.withColumn("side", F.explode(F.lit(list(CELL_SIDES))))
     totals = nested.groupBy("side", *coarser, "pickup_borough").agg(F.sum("count").alias("votes"))
     winner = commonest("pickup_borough", "votes").alias("borough")
-    return checkpointed(totals.groupBy("side", "y", "x").agg(winner, F.max("votes").alias("votes")))
+    return staged(totals.groupBy("side", "y", "x").agg(winner, F.max("votes").alias("votes")))
 
 
 def with_predicted_borough(pickups: DataFrame, winners: DataFrame) -> DataFrame:

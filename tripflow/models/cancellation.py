@@ -10,7 +10,7 @@ from tripflow import cutoffs
 from tripflow.functions.clock import moment
 from tripflow.functions.labels import CANCELLED, COMPLETED, is_airport_zone, is_named_zone
 from tripflow.models.additive import AdditiveModel, fit_additive
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides
 
 _CATEGORIES = ("taxi_company", "payment_method", "pickup_borough", "pickup_kind", "part_of_day")
@@ -21,7 +21,7 @@ _PRIOR_DEVIATION = 0.4
 def train_cancellation_model(bookings: DataFrame) -> AdditiveModel | None:
     """Fit on bookings with a boolean ``cancelled``; None if there are none."""
     label = F.col("cancelled").cast("double").alias("label")
-    examples = checkpointed(_with_inputs(bookings).groupBy(*_CATEGORIES, label).count())
+    examples = staged(_with_inputs(bookings).groupBy(*_CATEGORIES, label).count())
     total = examples.agg(F.sum("count")).first()[0]
     if total is None:
         return None

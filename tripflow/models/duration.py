@@ -18,7 +18,7 @@ from tripflow.functions.labels import is_airport_zone, is_completed
 from tripflow.functions.tariff import SHORTEST_TRIP_MINUTES
 from tripflow.models.additive import AdditiveModel, fit_additive
 from tripflow.sources.schemas import PAIR
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides
 
 # Ends farther apart than this come from faulty coordinates and say nothing about the duration.
@@ -35,7 +35,7 @@ def train_duration_model(trips: DataFrame) -> AdditiveModel | None:
     """Fit on trips with a pickup time, coordinates and a duration; None if there are none."""
     groups = _with_inputs(trips).groupBy(*_CATEGORIES, *_CURVE)
     label = F.avg(F.log("trip_duration_minutes")).alias("label")
-    examples = checkpointed(groups.agg(F.count("*").alias("trips"), label))
+    examples = staged(groups.agg(F.count("*").alias("trips"), label))
     if examples.isEmpty():
         return None
     regression = LinearRegression(weightCol="trips", solver="normal", regParam=1e-4, standardization=False)

@@ -14,7 +14,7 @@ from tripflow import cutoffs
 from tripflow.functions import clock
 from tripflow.functions.exact import ratio
 from tripflow.functions.labels import is_completed
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides, read_table
 
 WEEK = timedelta(weeks=1)
@@ -31,7 +31,7 @@ def forecast_week(rides: DataFrame, boroughs: DataFrame, start: datetime, histor
     names, time = boroughs.select("borough"), F.col("pickup_datetime")
     is_in_view = (time >= clock.moment(start - history)) & (time < clock.moment(start + WEEK))
     in_view = rides.where(is_completed() & is_in_view)
-    counts = checkpointed(
+    counts = staged(
         in_view.groupBy(F.col("pickup_borough").alias("borough"), clock.slot_number(time, clock.HOUR).alias("slot"))
         .count()
         .join(names, "borough", "left_semi")
@@ -63,7 +63,7 @@ def forecast_week(rides: DataFrame, boroughs: DataFrame, start: datetime, histor
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast for the last week, beside what really happened."""
+    """Every borough's hourly pickups as forecast for the last week, beside what really happened."""
     boroughs = read_table(spark, data_dir, "boroughs")
     return forecast_week(read_rides(spark, data_dir), boroughs, cutoffs.LAST_WEEK_START)
 

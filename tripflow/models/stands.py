@@ -9,7 +9,7 @@ from tripflow.functions import geo
 from tripflow.functions.labels import STREET_ZONE
 from tripflow.operators.places import PlaceCatalogue
 from tripflow.sources.schemas import DOUBLE, INT, LONG, record
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import local_table, read_rides, read_table
 
 STANDS = record(stand_no=INT, latitude=DOUBLE, longitude=DOUBLE, pickups=LONG)
@@ -27,7 +27,7 @@ def place_stands(rides: DataFrame, places: PlaceCatalogue, count: int = 36, seed
     street = rides.where(F.col("pickup_zone") == STREET_ZONE)
     spots = street.groupBy(*(F.col(f"pickup_{name}").alias(name) for name in _POSITION)).count()
     boxed = places.with_boxes(spots, geo.point(*_POSITION), "boxes").where(F.size("boxes") > 0)
-    points = checkpointed(boxed.drop("boxes"))
+    points = staged(boxed.drop("boxes"))
 
     centres = sorted(_find_centres(points, count, seed))
     served = _pickups_per_stand(points, centres) if centres else {}
@@ -48,7 +48,7 @@ def _find_centres(points: DataFrame, count: int, seed: int) -> set[tuple[float,
     if distinct > count:
         side = width / _GRID_CELLS
         # Far-flung points can leave the crowd in a few cells; a finer grid then tells it apart.
-        while (cells := checkpointed(_cell_centres(points, side))).count() < min(distinct, 20 * count):
+        while (cells := staged(_cell_centres(points, side))).count() < min(distinct, 20 * count):
             side /= 4
         model = KMeans(k=count, seed=seed, weightCol="count", maxIter=20, tol=side / 10).fit(cells)
         centres = {tuple(centre.tolist()) for centre in model.clusterCenters()}

@@ -10,7 +10,7 @@ from tripflow.functions import ColumnOrName
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 # What one id takes up in a broadcast hash table.
-_BYTES_PER_ID = 32
+BYTES_PER_ID = 32
 # Ids are looked up in at most this many ranges.
 _ID_RANGES = 32
 
@@ -86,7 +86,7 @@ def narrow_to_ids(stored: DataFrame, ids: DataFrame, find_gaps: bool = False) ->
         strip = F.width_bucket(name, F.lit(lowest), F.lit(highest), _ID_RANGES - 1)
         ranges = ids.groupBy(strip).agg(*bounds).select("lowest", "highest").collect()
     in_range = stored.where(" OR ".join(f"({name} >= {start} AND {name} <= {end})" for start, end in ranges))
-    if count * _BYTES_PER_ID > BROADCAST_LIMIT_BYTES:
+    if count * BYTES_PER_ID > BROADCAST_LIMIT_BYTES:
         return in_range
     return in_range.join(F.broadcast(ids), name, "left_semi")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geo import Point, cell, microdegrees
 from tripflow.operators.keyed import broadcast_if_small, total_bytes
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 
 # A hotspot claims the points at most this many microdegrees away on both axes.
 REACH = 1_000
@@ -137,7 +137,7 @@ class PlaceCatalogue:
                 most += F.greatest(past_start, side - past_start)
             is_candidate = least <= F.min(most).over(Window.partitionBy(*_CELL))
             cells = cells.withColumn("is_candidate", is_candidate).where("is_candidate")
-        lists = checkpointed(_candidates_per_cell(cells, F.struct(*_SPOT)))
+        lists = staged(_candidates_per_cell(cells, F.struct(*_SPOT)))
         return extent, _CellIndex(broadcast_if_small(lists), finest)
 
 

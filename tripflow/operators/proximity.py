@@ -28,7 +28,7 @@ def points_with_partner(points: DataFrame, owner: str, reach: Mapping[str, int])
     cell_keys = [f"_cell_{axis}" for axis in reach]
     located = points.withColumns({key: _index(F.col(a), reach[a]) for key, a in zip(cell_keys, reach)})
     spans = [F.expr(f"{edge}({name}) AS _{edge}_{name}") for name in (owner, *reach) for edge in ("min", "max")]
-    outlines = staged(located.groupBy(*cell_keys).agg(*spans), "outlines")
+    outlines = staged(located.groupBy(*cell_keys).agg(*spans))
     shared = outlines.where(f"_min_{owner} != _max_{owner}").select(*cell_keys)
     in_crowd = located.join(shared, cell_keys, "left_semi").select(*points.columns)
 
@@ -38,7 +38,7 @@ def points_with_partner(points: DataFrame, owner: str, reach: Mapping[str, int])
     is_certain = F.expr(f"{cut_axes} <= int(_min_{owner} = _max_{owner})")
     near = _near_outlines(alone, outlines, owner, reach).groupBy(*points.columns)
     cut_cells = F.collect_list(F.when(~is_certain, F.xxhash64(*cell_keys)))
-    verdicts = staged(near.agg(F.bool_or(is_certain).alias("_is_certain"), cut_cells.alias("_cut")), "verdicts")
+    verdicts = staged(near.agg(F.bool_or(is_certain).alias("_is_certain"), cut_cells.alias("_cut")))
     certain = verdicts.where("_is_certain").select(*points.columns)
 
     undecided = verdicts.where("NOT _is_certain").select(*points.columns, F.explode("_cut").alias("_cell"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import ColumnOrName
 from tripflow.functions.exact import quotient
 from tripflow.operators.keyed import join_on
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 
 
 def rows_before(keys: Sequence[ColumnOrName], *order: ColumnOrName) -> WindowSpec:
@@ -36,7 +36,7 @@ def with_running_sums(
 
     if block is None:
         return frame.select("*", *sums_over(rows_so_far(keys, *order)))
-    blocked, block_keys = checkpointed(frame.withColumn("_block", block)), [*keys, "_block"]
+    blocked, block_keys = staged(frame.withColumn("_block", block)), [*keys, "_block"]
     totals = blocked.groupBy(*block_keys).agg(*(F.sum(name).alias(name) for name in columns))
     at_block_end = totals.select("*", *sums_over(rows_so_far(keys, "_block")))
     offsets = at_block_end.withColumns({f"{c}_so_far": F.col(f"{c}_so_far") - F.col(c) for c in columns})

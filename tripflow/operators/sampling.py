@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.keyed import broadcast_if_small, join_on
+from tripflow.functions.exact import sum_or_zero
+from tripflow.operators.keyed import BYTES_PER_ID, broadcast_if_small, join_on, total_bytes
 from tripflow.operators.running import with_running_sums
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 
 # One task numbers at most this many copies of a row, or ranks about this many draws of a stratum.
 _CHUNK = 1_000_000
@@ -35,20 +36,25 @@ def stratified_sample(
     """
     counts = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     wanted = F.least("stratum_rows", size(F.col("stratum_rows"))).alias("sample_rows")
-    plan = checkpointed(counts.select("*", wanted, F.monotonically_increasing_id().alias("_stratum")))
-    sample_rows = plan.agg(F.sum("sample_rows")).first()[0] or 0
-    plan = broadcast_if_small(plan)
+    plan = staged(counts.select("*", wanted, F.monotonically_increasing_id().alias("_stratum")))
+    sample_rows, plan_bytes = plan.agg(sum_or_zero("sample_rows"), total_bytes("*")).first()
+    plan = broadcast_if_small(plan, plan_bytes)
 
-    content = F.xxhash64(F.lit(seed), *rows.columns, *map(F.isnull, rows.columns))
+    # The hash skips nulls, so their places are hashed as well.
+    content = F.xxhash64(F.lit(seed), *rows.columns, F.array(*map(F.isnull, rows.columns)))
     tagged = join_on(rows.withColumn("_content", content), plan, strata)
     identity = [id_column, "_content"]
     draws = _number_copies(tagged.groupBy("_stratum", *identity).count()).join(plan.drop(*strata), "_stratum")
-    while (drawn := checkpointed(_smallest_draws(draws, identity, margin))).count() < sample_rows:
+    while True:
+        drawn = staged(_smallest_draws(draws, identity, margin))
+        drawn_rows, later_rows = drawn.agg(F.count("*"), F.count_if(F.col("_copy") > 1)).first()
+        if drawn_rows >= sample_rows:
+            break
         margin = 4 * margin + 1
 
     # A row can tell by itself whether its first copy may be drawn; only later copies need a lookup.
     later = drawn.where(F.col("_copy") > 1).select(*identity, F.lit(True).alias("_later")).distinct()
-    likely = tagged.join(broadcast_if_small(later), identity, "left")
+    likely = tagged.join(broadcast_if_small(later, later_rows * 2 * BYTES_PER_ID), identity, "left")
     likely = likely.where(F.col("_later") | (_draw(F.lit(1)) < _cutoff(margin))).distinct()
     return likely.join(drawn, identity).select(*rows.columns, "stratum_rows", "sample_rows", "sample_no")
 

@@ -7,7 +7,7 @@ null as a key, and needs no separate handling of new, changed or untouched pairs
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import moment
@@ -22,7 +22,7 @@ from tripflow.functions.exact import (
     sum_or_zero,
 )
 from tripflow.functions.labels import commonest, is_completed, join_list, split_list, union_of_sets
-from tripflow.operators.keyed import greatest_row, newest_first
+from tripflow.operators.keyed import greatest_row, join_on, newest_first
 from tripflow.sources.schemas import BOROUGH_PAIR, INT, LONG, PAIR, SUMMARY, TEXT, TEXTS, TIME, conform, record
 
 # Short name of each measure in the state, and the ride column behind it.
@@ -154,6 +154,37 @@ def totals_from_summaries(stored: DataFrame) -> DataFrame:
     return conform(current_summaries(stored).withColumns(columns), COMPANY_TOTALS)
 
 
+def busiest_pairs(pairs: DataFrame, count: int = 5) -> DataFrame:
+    """The pairs of a summary with the most trips, numbered by ``place``; ties go by name, nulls last."""
+    order = [F.desc("total_trips"), *(F.asc_nulls_last(name) for name in PAIR)]
+    place = F.row_number().over(Window.orderBy(*order)).alias("place")
+    shown = ["total_trips", "avg_trip_distance", "avg_fare_amount", "created_at"]
+    return pairs.orderBy(*order).limit(count).select(place, *PAIR, *shown)
+
+
+def pair_takings(rides: DataFrame) -> DataFrame:
+    """The ``trips`` and ``sum_fare`` of the completed rides per borough pair."""
+    per_pair = rides.where(is_completed()).groupBy(*PAIR)
+    return per_pair.agg(F.count("*").alias("trips"), money_total("fare_amount").alias("sum_fare"))
+
+
+def compare_takings(summary: DataFrame, recount: DataFrame) -> DataFrame:
+    """Set a summary's ``trips`` and ``sum_fare`` against those of a recount, for every pair of either side.
+
+    The recount may come in several rows per pair. An excess is the summary's figure less the recount's:
+    positive where rides were counted twice, negative where they were missed.
+    """
+    recounted = recount.groupBy(*PAIR).agg(F.sum("trips").alias("true_trips"), F.sum("sum_fare").alias("true_fare"))
+    pairs = join_on(summary.select(*PAIR, "trips", "sum_fare"), recounted, PAIR, "full").fillna(0)
+    return pairs.select(
+        *PAIR,
+        F.col("trips").alias("summary_trips"),
+        F.col("true_trips").alias("recounted_trips"),
+        (F.col("trips") - F.col("true_trips")).alias("excess_trips"),
+        (F.col("sum_fare") - F.col("true_fare")).cast(TOTAL).alias("excess_fare"),
+    )
+
+
 def _merged_totals() -> list[Column]:
     return [
         *added_totals(),

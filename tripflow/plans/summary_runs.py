@@ -24,7 +24,11 @@ def od_summary_first_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def od_summary_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over ``stored_summaries`` and merge the rides stored since its last run into it."""
+    """Take over ``stored_summaries`` and merge the rides stored since its last run into it.
+
+    A pair starts from its newest stored row, whose averages weigh as much as its trips. Pairs with new trips
+    get the new mark as ``created_at``; the others keep theirs.
+    """
     job, rides = SummaryJob(spark, scratch_folder(spark, "summary")), read_rides(spark, data_dir)
     job.adopt(read_table(spark, data_dir, "stored_summaries"))
     job.run(rides).show()
@@ -34,7 +38,10 @@ def od_summary_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def od_state_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact totals per pair after a backfill in three runs and a fourth run that finds nothing."""
+    """The exact totals per pair after a backfill in three runs and a fourth run that finds nothing.
+
+    They equal those of a single run, except for ``last_run``: the last one that added trips to the pair.
+    """
     job, rides = SummaryJob(spark, scratch_folder(spark, "summary")), read_rides(spark, data_dir)
     for run_no, cutoff in enumerate([*cutoffs.FORTNIGHTLY_CUTOFFS, None], start=1):
         job.run(rides, cutoff=cutoff, run_no=run_no)
@@ -56,7 +63,10 @@ def od_state_successive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def od_summary_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: what readers see after a run dies just before publishing, and after its retry."""
+    """A recovery drill: what readers see after a run dies just before publishing, and after its retry.
+
+    Returns trips, takings and the mark at both moments, labelled ``after_stop`` and ``after_restart``.
+    """
     target, rides = scratch_folder(spark, "summary"), read_rides(spark, data_dir)
 
     def as_seen(label: str) -> DataFrame:
@@ -72,7 +82,10 @@ def od_summary_restart_after_failure(spark: SparkSession, data_dir: str) -> Data
 
 
 def od_summary_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An overlap drill: two runs start from one version, and the slower is refused and runs again."""
+    """An overlap drill: two runs start from one version, and the slower is refused and runs again.
+
+    Returns all three published versions, which stay readable side by side.
+    """
     job, rides = SummaryJob(spark, scratch_folder(spark, "summary")), read_rides(spark, data_dir)
     job.prepare(rides, cutoff=cutoffs.FIRST_FORTNIGHT_END).publish()
     faster, slower = job.prepare(rides, cutoff=cutoffs.SECOND_FORTNIGHT_END), job.prepare(rides)

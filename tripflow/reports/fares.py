@@ -22,7 +22,7 @@ from tripflow.functions.labels import is_completed
 from tripflow.operators.keyed import broadcast_if_small, join_on
 from tripflow.operators.running import percentile, value_ranks
 from tripflow.sources.schemas import PAIR
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides, read_table
 
 
@@ -41,7 +41,11 @@ def rate_class_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_excess(rides: DataFrame) -> DataFrame:
-    """Per company, the completed trips reported longer or shorter than their street-grid distance."""
+    """Per company, the completed trips reported longer or shorter than their street-grid distance.
+
+    The grid distance is what the rating of meter uploads would bill. ``excess_miles`` sums what the longer
+    trips claim beyond it.
+    """
     measured = rides.where(is_completed()).dropna(subset=["trip_distance", *COORDINATES])
     trips = measured.select("taxi_company", (hundredths("trip_distance") - trip_mile_hundredths()).alias("excess"))
     excess = F.col("excess")
@@ -134,7 +138,11 @@ def implied_tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def takings_by_source(rides: DataFrame, rate_card: DataFrame) -> DataFrame:
-    """Each company's daily takings as metered fare, tax and what is left over for tips."""
+    """Each company's daily takings as metered fare, tax and what is left over for tips.
+
+    Only trips that the rate card can price count. Metered fare and tax are rounded per day, not per trip,
+    and ``implied_tips`` is negative where a company charges less than the tariff.
+    """
     keys = [F.col("taxi_company"), F.to_date("pickup_datetime").alias("pickup_date")]
     usage = _usage(rides.dropna(subset="fare_amount"), keys).join(broadcast_if_small(rate_card), "rate_type")
     days = usage.groupBy("taxi_company", "pickup_date").agg(
@@ -186,7 +194,7 @@ def fare_outliers(rides: DataFrame, spreads: int = 3, fewest_rows: int = 10) ->
     )
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     allowance = (upper - lower) * spreads
-    fences = checkpointed(quartiles.withColumns({"lowest": lower - allowance, "highest": upper + allowance}))
+    fences = staged(quartiles.withColumns({"lowest": lower - allowance, "highest": upper + allowance}))
     return (
         join_on(priced, broadcast_if_small(fences), group)
         .where(~F.col("fare_amount").between(F.col("lowest"), F.col("highest")))

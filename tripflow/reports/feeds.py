@@ -9,7 +9,7 @@ from tripflow.functions.labels import union_of_sets
 from tripflow.operators.deliveries import malformed_deliveries, parse_deliveries
 from tripflow.operators.keyed import narrow_to_ids, without_known
 from tripflow.sources.schemas import RIDE_FIELDS
-from tripflow.sources.scratch import checkpointed, staged
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides, read_table
 
 
@@ -26,8 +26,7 @@ def missing_rides(feed: DataFrame, rides: DataFrame) -> DataFrame:
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
             union_of_sets("reasons").alias("reasons"),
-        ),
-        "troubled",
+        )
     )
     ids = troubled.select("ride_id")
     delivered = parse_deliveries(narrow_to_ids(feed, ids)).where("is_well_formed").select("ride_id")
@@ -49,7 +48,7 @@ def field_usage(feed: DataFrame) -> DataFrame:
     # Each delivery also counts under a null name, which gives the week's total from the same pass.
     names = F.concat(F.array(F.lit(None).cast("string")), F.array_distinct(F.json_object_keys("payload")))
     uses = accepted.select(week_start("received_at").alias("week_start"), F.explode(names).alias("field_name"))
-    counts = checkpointed(uses.groupBy("week_start", "field_name").agg(F.count("*").alias("deliveries")))
+    counts = staged(uses.groupBy("week_start", "field_name").agg(F.count("*").alias("deliveries")))
     weeks = counts.where(F.isnull("field_name")).select("week_start", F.col("deliveries").alias("in_week"))
     fields = counts.where(F.isnotnull("field_name")).join(weeks, "week_start")
     return fields.select(

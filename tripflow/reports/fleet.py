@@ -18,7 +18,11 @@ from tripflow.sources.tables import read_rides
 
 
 def airport_traffic(rides: DataFrame) -> DataFrame:
-    """Daily trips, passengers, takings and the busiest hour, to and from each airport zone."""
+    """Daily trips, passengers, takings and the busiest hour, to and from each airport zone.
+
+    Any zone with ``Airport`` in its name is one. A trip counts at the time of its airport end, and twice if
+    both ends are at an airport. Of equally busy hours, the earliest is named.
+    """
     ends = trip_ends(rides.where(is_completed()), ["zone", "datetime"], keep=["passenger_count", "fare_amount"])
     day = [
         F.col("zone").alias("airport_zone"),
@@ -44,7 +48,11 @@ def airport_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_scorecard(rides: DataFrame) -> DataFrame:
-    """Companies ranked by completed trips per week and pickup borough; ties share a place."""
+    """Companies ranked by completed trips per week and pickup borough; ties share a place.
+
+    Weeks start on Monday and go by pickup time. Takings and market share count completed trips; the
+    cancellation rate is over completed and cancelled ones.
+    """
     booked = rides.where(F.col("trip_status").isin(COMPLETED, CANCELLED))
     companies = (
         booked.dropna(subset=["pickup_datetime", "taxi_company"])
@@ -71,7 +79,10 @@ def company_weekly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_net_flow(rides: DataFrame) -> DataFrame:
-    """Arrivals against departures per named zone and hour, and their balance since midnight."""
+    """Arrivals against departures per named zone and hour, and their balance since midnight.
+
+    Each end of a trip counts at its own time. A rising ``running_net`` means that taxis pile up in the zone.
+    """
     hours = (
         _named_ends(rides)
         .groupBy(F.col("zone").alias("zone_name"), clock.slot_number("datetime", clock.HOUR).alias("hour"))
@@ -96,6 +107,8 @@ def zone_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def concurrency_peaks(rides: DataFrame) -> DataFrame:
     """The most trips that each company had under way at any of a day's pickups, and when that first was.
 
+    A trip is under way from its pickup until just before its dropoff, also across midnight.
+
     Starts and ends are swept in time order within each hour. Only an hour's balance and its own peak go on
     to the company's sweep, so a large company is spread over as many tasks as it has hours.
     """
@@ -171,7 +184,11 @@ def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 def pooling_potential(
     rides: DataFrame, time_apart: timedelta = 10 * clock.MINUTE, microdegrees_apart: int = 2_000
 ) -> DataFrame:
-    """Per pickup borough and date, the trips with another ride close by at pickup time and at both ends."""
+    """Per pickup borough and date, the trips with another ride close by at pickup time and at both ends.
+
+    Both limits are inclusive, and the distance applies to each coordinate. The partner needs another
+    ``ride_id`` but may be of any company or date. A trip counts once however many partners it has.
+    """
     located = rides.where(is_completed()).dropna(subset=["pickup_datetime", *COORDINATES])
     day = ["pickup_borough", "pickup_date"]
     points = located.groupBy(
@@ -181,7 +198,7 @@ def pooling_potential(
         clock.epoch_micros("pickup_datetime").alias("time"),
         *(microdegrees(name).alias(name) for name in COORDINATES),
     ).count()
-    points = staged(points, "points")
+    points = staged(points)
     reach = {"time": time_apart // clock.MICROSECOND, **dict.fromkeys(COORDINATES, microdegrees_apart)}
     poolable = points_with_partner(points, "ride_id", reach).groupBy(*day).agg(F.sum("count").alias("poolable_trips"))
     days = join_on(points.groupBy(*day).agg(F.sum("count").alias("trips")), poolable, day, "left")

@@ -17,12 +17,15 @@ from tripflow.graphs.paths import shortest_paths
 from tripflow.operators.ends import trip_ends
 from tripflow.operators.running import percentile, value_ranks
 from tripflow.sources.schemas import PAIR, ROUTE
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides
 
 
 def flow_rank(rides: DataFrame) -> DataFrame:
-    """Named zones by PageRank: where a taxi ends up if each fare starts where the last one ended."""
+    """Named zones by PageRank: where a taxi ends up if each fare starts where the last one ended.
+
+    After 85% of its fares the taxi follows the zone's trips; otherwise it starts afresh in any zone.
+    """
     edges = _between_named_zones(rides).groupBy(*ROUTE).count().toDF("source", "target", "weight")
     return page_rank(edges).toDF("zone_name", "departures", "arrivals", "score")
 
@@ -33,7 +36,11 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def travel_times(rides: DataFrame, side: int = geo.DISTRICT_CELL) -> DataFrame:
-    """Least minutes from the busiest pickup cell to every reachable cell, chaining median trip times."""
+    """Least minutes from the busiest pickup cell to every reachable cell, chaining median trip times.
+
+    The trips from one cell to another make a one-way leg that takes their lower median. ``legs`` is the
+    fewest with which the least time is reached. Trips with an end at 0/0 or under five minutes are left out.
+    """
     usable = rides.dropna(subset=list(geo.COORDINATES)).where(
         is_completed()
         & (F.col("trip_duration_minutes") >= SHORTEST_TRIP_MINUTES)
@@ -42,7 +49,7 @@ def travel_times(rides: DataFrame, side: int = geo.DISTRICT_CELL) -> DataFrame:
     )
     minutes = F.col("trip_duration_minutes").alias("value")
     histogram = usable.groupBy(*geo.flow_cells(side), minutes).agg(F.count("*").alias("rows"))
-    legs = checkpointed(
+    legs = staged(
         value_ranks(histogram, geo.FLOW, block_width=None)
         .groupBy(*geo.FLOW)
         .agg(percentile(50).alias("cost"), F.sum("rows").alias("trips"))
@@ -54,7 +61,7 @@ def travel_times(rides: DataFrame, side: int = geo.DISTRICT_CELL) -> DataFrame:
         )
     )
     pickups = legs.groupBy(F.col("source").alias("node")).agg(F.sum("trips").alias("trips"))
-    origin = checkpointed(pickups.orderBy(F.desc("trips"), "node").limit(1).select("node"))
+    origin = staged(pickups.orderBy(F.desc("trips"), "node").limit(1).select("node"))
     return shortest_paths(legs, origin).select("node.*", F.col("cost").alias("travel_minutes"), "legs")
 
 
@@ -66,7 +73,7 @@ def cell_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_matrix(rides: DataFrame, latest_from: datetime, sweeps: int = 20) -> DataFrame:
     """The zone matrix before ``latest_from``, rescaled to the departures and arrivals from then on."""
     is_latest = F.col("pickup_datetime") >= moment(latest_from)
-    routes = checkpointed(
+    routes = staged(
         _between_named_zones(rides)
         .groupBy(F.col("pickup_zone").alias("source"), F.col("dropoff_zone").alias("target"))
         .agg(F.count_if(~is_latest).alias("weight"), F.count_if(is_latest).alias("latest"))
@@ -89,7 +96,7 @@ def service_districts(rides: DataFrame) -> DataFrame:
     A district is named after its smallest zone name.
     """
     between = _between_named_zones(rides).where(F.col("pickup_zone") != F.col("dropoff_zone"))
-    routes = checkpointed(between.groupBy(*ROUTE, *PAIR).count())
+    routes = staged(between.groupBy(*ROUTE, *PAIR).count())
     both_ways = "stack(2, pickup_zone, dropoff_zone, dropoff_zone, pickup_zone) AS (node, neighbour)"
     edges = routes.selectExpr(both_ways, "count").groupBy("node", "neighbour").agg(F.sum("count").alias("weight"))
 

@@ -9,7 +9,7 @@ from tripflow.functions.labels import STREET_ZONE
 from tripflow.graphs.components import connected_components
 from tripflow.operators.ends import trip_ends
 from tripflow.operators.places import PlaceCatalogue
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides, read_table
 
 POSITION = ["latitude", "longitude"]
@@ -107,7 +107,7 @@ def demand_against_weight(rides: DataFrame, places: PlaceCatalogue) -> DataFrame
     """
     weights = places.hotspots.groupBy("hotspot").agg(F.sum("weight").alias("weight"))
     pickups = rides.groupBy(F.col("pickup_zone").alias("hotspot")).agg(F.count("*").alias("pickups"))
-    hotspots = checkpointed(weights.join(pickups, "hotspot", "left").fillna(0, "pickups"))
+    hotspots = staged(weights.join(pickups, "hotspot", "left").fillna(0, "pickups"))
     all_weight, all_pickups = hotspots.agg(F.sum("weight"), F.sum("pickups")).first()
     expected, observed = ratio("weight", F.lit(all_weight)), ratio("pickups", F.lit(all_pickups))
     return hotspots.select(
@@ -135,7 +135,7 @@ def busy_street_areas(rides: DataFrame, one_in: int = 10_000, fewest_points: int
     points = ends.where((F.col("zone") == STREET_ZONE) & geo.has_position_fix(*POSITION))
     y, x = (geo.cell(position, geo.STREET_CELL) for position in geo.point(*POSITION))
     sums = [F.sum(name).alias(name) for name in POSITION]
-    cells = checkpointed(points.groupBy(y.alias("y"), x.alias("x")).agg(F.count("*").alias("points"), *sums))
+    cells = staged(points.groupBy(y.alias("y"), x.alias("x")).agg(F.count("*").alias("points"), *sums))
     all_points = cells.agg(F.sum("points")).first()[0]
     is_dense = (F.col("points") >= fewest_points) & (F.col("points") * one_in >= F.lit(all_points))
     dense = cells.where(is_dense).withColumn("node", F.struct("y", "x"))

@@ -10,7 +10,7 @@ from tripflow.operators.keyed import join_on, narrow_to_ids
 from tripflow.operators.repeats import SUPERSEDING_ORDER, deduplicate
 from tripflow.operators.rules import RULES, with_code_checks
 from tripflow.sources.schemas import CODED_FIELDS, RIDE_FIELDS
-from tripflow.sources.scratch import checkpointed
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides, read_table
 
 
@@ -34,17 +34,20 @@ def ride_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per ride, with how often it was repeated or corrected."""
+    """One current row per ride, with how often it was repeated or corrected.
+
+    ``copies`` counts all rows of the ride and ``variants`` those that differ in more than ``created_at``.
+    """
     return deduplicate(read_rides(spark, data_dir))
 
 
 def corrected_fields(rides: DataFrame) -> DataFrame:
     """Per company and ride field, the rides whose current row differs there from their first, and how late.
 
-    The company is the current row's. Ids are counted first, so that whole rows are compared only for the
-    rides that have several.
+    The company is the current row's. Ids are counted first; while the repeated ones are few enough to
+    broadcast, only their rows are shuffled.
     """
-    repeated = checkpointed(rides.groupBy("ride_id").count().where(F.col("count") > 1).select("ride_id"))
+    repeated = staged(rides.groupBy("ride_id").count().where(F.col("count") > 1).select("ride_id"))
     row = F.struct(*SUPERSEDING_ORDER)
     ends = narrow_to_ids(rides, repeated).groupBy("ride_id").agg(F.min(row).alias("first"), F.max(row).alias("last"))
     changed = names_where({name: F.expr(f"first.{name} IS DISTINCT FROM last.{name}") for name in RIDE_FIELDS.names})
@@ -63,7 +66,11 @@ def ride_correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_mix(rides: DataFrame) -> DataFrame:
-    """Rows and share of each status, party size, payment, company and rate type, and of ``borough_scope``."""
+    """Rows and share of each status, party size, payment, company and rate type, and of ``borough_scope``.
+
+    The scope is ``intra`` within one borough and ``cross`` between two. Null is a category, so each field's
+    shares add up to 1.
+    """
     same_borough = F.col("pickup_borough") == F.col("dropoff_borough")
     categories = rides.select(
         *CODED_FIELDS,
@@ -94,11 +101,14 @@ def mix_drift(rides: DataFrame) -> DataFrame:
     # A count serves its own week and, as the earlier figure, the next one; that also lines up lost values.
     roles = "stack(2, week, count, 0L, date_add(week, 7), 0L, count) AS (week_start, now, before)"
     counts = labels.groupBy(*labels.columns).count().selectExpr("pickup_borough", "field_name", "value", roles)
-    values = checkpointed(counts.groupBy(*group, "value").agg(*(F.sum(name).alias(name) for name in ("now", "before"))))
+    values = staged(counts.groupBy(*group, "value").agg(*(F.sum(name).alias(name) for name in ("now", "before"))))
     totals = values.groupBy(*group).agg(F.sum("now").alias("row_count"), F.sum("before").alias("rows_before"))
-    difference = F.abs(ratio("now", "row_count") - ratio("before", "rows_before"))
+    # Over a common denominator the shares are whole numbers, so their sum cannot drift past 1.
+    this_week, week_before = (F.col(name).cast("decimal(17,0)") for name in ("row_count", "rows_before"))
+    difference = F.abs(F.col("now") * week_before - F.col("before") * this_week)
+    shift = ratio(F.sum(difference), F.max(this_week * week_before).cast("double") * 2)
     compared = join_on(values, totals.where(F.col("row_count") > 0), group)
-    return compared.groupBy(*group, "row_count").agg((F.sum(difference) / 2).alias("mix_shift"))
+    return compared.groupBy(*group, "row_count").agg(shift.alias("mix_shift"))
 
 
 def category_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,16 +10,18 @@ from tripflow.functions.tariff import SHORTEST_TRIP_MINUTES, is_peak
 from tripflow.operators import summary
 from tripflow.operators.keyed import greatest_row, join_on
 from tripflow.operators.running import median, value_ranks
-from tripflow.plans.summary_job import busiest_pairs
 from tripflow.sources.schemas import PAIR, ROUTE
 from tripflow.sources.tables import read_rides
 
 
 def top_routes(rides: DataFrame, count: int = 5) -> DataFrame:
-    """The busiest borough pairs straight from rides, without a stored summary."""
+    """The busiest borough pairs straight from rides, without a stored summary.
+
+    ``created_at`` is that of the pair's latest trip.
+    """
     latest = F.max("created_at").alias("created_at")
     pairs = rides.where(is_completed()).groupBy(*PAIR).agg(*summary.measure_totals(), latest)
-    return busiest_pairs(pairs.select("*", F.col("trips").alias("total_trips"), *summary.averages()), count)
+    return summary.busiest_pairs(pairs.select("*", F.col("trips").alias("total_trips"), *summary.averages()), count)
 
 
 def top_routes_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,10 @@ def od_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_leaders(rides: DataFrame) -> DataFrame:
-    """The two most used companies on each zone-to-zone route; ties go to the smaller name."""
+    """The two most used companies on each zone-to-zone route; ties go to the smaller name.
+
+    Trips without a company are left out. The runner-up is null where only one company drives the route.
+    """
     counts = _with_company(rides).groupBy(*ROUTE, "taxi_company").count()
     place = F.row_number().over(Window.partitionBy(*ROUTE).orderBy(F.desc("count"), "taxi_company"))
 
@@ -78,7 +83,10 @@ def route_company_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_companies(rides: DataFrame) -> DataFrame:
-    """Company and fare of the most recently stored trip on each zone-to-zone route."""
+    """Company and fare of the most recently stored trip on each zone-to-zone route.
+
+    All columns come from that one row. Trips stored together are ordered by id, company and fare.
+    """
     latest = greatest_row(_with_company(rides), ROUTE, ["created_at", "ride_id", "taxi_company", "fare_amount"])
     return latest.select(*ROUTE, "ride_id", "taxi_company", "fare_amount", "created_at")
 
@@ -89,7 +97,10 @@ def latest_company_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_destinations(rides: DataFrame, count: int = 5) -> DataFrame:
-    """The most frequent destinations from each named pickup zone, with their share of its trips."""
+    """The most frequent destinations from each named pickup zone, with their share of its trips.
+
+    A destination is a dropoff borough and zone, named or not. Ties go by those names, nulls last.
+    """
     destination = ["dropoff_borough", "dropoff_zone"]
     named = rides.where(is_completed() & is_named_zone("pickup_zone"))
     routes = named.groupBy("pickup_zone", *destination).agg(F.count("*").alias("trips"))
@@ -107,7 +118,12 @@ def top_destinations_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_comparison(rides: DataFrame) -> DataFrame:
-    """Trips, speed and exact median duration per borough pair, in peak hours and outside them."""
+    """Trips, speed and exact median duration per borough pair, in peak hours and outside them.
+
+    The pickup hour decides the period, whatever rate was charged. Speed is all miles over all hours, and
+    trips below the shortest billable distance or duration are left out. A ``speed_ratio`` below 1 means
+    that the peak is slower.
+    """
     plausible = rides.where(
         is_completed()
         & F.isnotnull("pickup_datetime")
@@ -138,7 +154,10 @@ def route_peak_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_week(rides: DataFrame) -> DataFrame:
-    """Each pair's trips and average fare over the seven days up to each date, against the seven before."""
+    """Each pair's trips and average fare over the seven days up to each date, against the seven before.
+
+    Weeks are calendar days, so a day without trips shortens neither; it just has no row of its own.
+    """
     dated = rides.where(is_completed() & F.isnotnull("pickup_datetime"))
     days = dated.groupBy(*PAIR, F.to_date("pickup_datetime").alias("pickup_date")).agg(
         F.count("*").alias("trips"), F.sum("fare_amount").alias("fares"), F.count("fare_amount").alias("n_fare")

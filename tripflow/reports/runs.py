@@ -6,24 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.functions.exact import (
-    AMOUNT,
-    TOTAL,
-    floor_div,
-    from_hundredths,
-    hundredths,
-    money_total,
-    ratio,
-    round_div,
-    sum_or_zero,
-)
+from tripflow.functions.exact import AMOUNT, floor_div, from_hundredths, hundredths, ratio, round_div, sum_or_zero
 from tripflow.functions.labels import is_completed
 from tripflow.operators.batches import created_between, is_after, latest_created_at
 from tripflow.operators.keyed import broadcast_if_small, greatest_row, join_on
 from tripflow.operators.repeats import current_rows
 from tripflow.operators.running import percentile, rows_before, value_ranks, with_running_sums
+from tripflow.operators.summary import compare_takings, pair_takings
 from tripflow.sources.schemas import PAIR
-from tripflow.sources.scratch import checkpointed, staged
+from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides, read_table
 
 LAGS_IN_MINUTES = (0, 1, 10, 60, 180, 1440)
@@ -59,7 +50,10 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_merge(rides: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per borough pair, whether the run after ``stored`` updates, inserts or keeps it, and its trips."""
+    """Per borough pair, whether the run after ``stored`` updates, inserts or keeps it, and its trips.
+
+    ``stored_trips`` comes from the pair's newest stored row; among rivals, the greatest counts.
+    """
     current = greatest_row(stored, PAIR, ["created_at", "total_trips"])
     arrived = created_between(rides, latest_created_at(stored), None).where(is_completed()).groupBy(*PAIR).count()
     action = F.when(F.isnull("count"), "kept").when(F.isnull("total_trips"), "inserted").otherwise("updated")
@@ -81,9 +75,12 @@ def merge_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_history(stored: DataFrame) -> DataFrame:
     """Each pair's stored versions as validity intervals, showing rival totals and totals that fell.
 
+    Rows that share a ``created_at`` are one version, with the greatest of their ``total_trips``. More than one
+    of ``distinct_totals`` means that runs overlapped; a negative ``trips_added`` means that trips were lost.
+
     Neighbouring versions are found within a day; only the edges of each day cross to the next.
     """
-    versions = checkpointed(
+    versions = staged(
         stored.groupBy(*PAIR, F.col("created_at").alias("valid_from"))
         .agg(
             F.max("total_trips").alias("total_trips"),
@@ -121,7 +118,7 @@ def ledger(rides: DataFrame) -> DataFrame:
     A row belongs to the first ten-minute run at or after its ``created_at``. A pair is inserted by the first
     run with one of its trips and updated by the later ones; ``final_pairs`` and ``total_trips`` are running.
     """
-    counts = checkpointed(
+    counts = staged(
         rides.groupBy(clock.run_number("created_at").alias("run"), *PAIR).agg(
             F.count("*").alias("rows"), F.count_if(is_completed()).alias("trips")
         )
@@ -166,7 +163,7 @@ def lag_losses(feed: DataFrame, lags_in_minutes: Sequence[int] = LAGS_IN_MINUTES
     runs = latest.withColumn("week", floor_div(F.col("run"), _RUNS_PER_WEEK))
     weeks = runs.groupBy("week").agg(F.max(F.max("latest")).over(rows_before([], "week")).alias("earlier_weeks"))
     mark = F.greatest(F.max("latest").over(rows_before(["week"], "run")), "earlier_weeks")
-    marks = checkpointed(join_on(runs, weeks, ["week"]).select("run", mark.alias("mark")))
+    marks = staged(join_on(runs, weeks, ["week"]).select("run", mark.alias("mark")))
 
     behind = clock.micros_between("sent_at", "mark").alias("behind")
     missed = {lag: f"missed_{number}" for number, lag in enumerate(lags_in_minutes)}
@@ -237,15 +234,15 @@ def merge_drift(rides: DataFrame) -> DataFrame:
     )
     year = F.year(clock.slot_start(F.col("run"), clock.RUN_INTERVAL)).alias("year")
     entries = F.sort_array(F.collect_list(F.struct("run", "trips", "cents"))).alias("entries")
-    years = checkpointed(runs.groupBy(*PAIR, year).agg(entries))
+    years = staged(runs.groupBy(*PAIR, year).agg(entries))
 
     start = F.expr("named_struct('runs', 0L, 'trips', 0L, 'cents', 0L, 'merged', 0L)")
     pairs = years.select(*PAIR).distinct().withColumn("state", start)
     replayed = F.coalesce(F.aggregate("entries", "state", _merge_rounded), "state").alias("state")
     for position, (number,) in enumerate(sorted(years.select("year").distinct().collect())):
-        before = staged(pairs, "replayed") if position else pairs
+        before = staged(pairs) if position else pairs
         pairs = join_on(before, years.where(F.col("year") == number), PAIR, "left").select(*PAIR, replayed)
-    true_mean = round_div(F.col("cents"), F.col("trips"))
+    true_mean = round_div(F.col("cents"), F.nullifzero("trips"))
     return pairs.select(*PAIR, "state.*").select(
         *PAIR,
         "runs",
@@ -261,32 +258,13 @@ def rounded_merge_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_drift(read_rides(spark, data_dir))
 
 
-def reconcile(summary: DataFrame, rides: DataFrame) -> DataFrame:
-    """Compare a summary's ``trips`` and ``sum_fare`` per borough pair with a recount of ``rides``.
+def summary_repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much retries and corrections inflate each borough pair in a summary that counts every row.
 
-    Every pair of either side is listed. An excess is the summary's figure less the recount's: positive where
-    rides were counted twice, negative where they were missed, as are rows committed behind the mark.
+    The recount takes each ride once, by its current row.
     """
-    recount = _pair_takings(rides).toDF(*PAIR, "recounted_trips", "recounted_fare")
-    pairs = join_on(summary.select(*PAIR, "trips", "sum_fare"), recount, PAIR, "full")
-    return pairs.select(
-        *PAIR,
-        F.zeroifnull("trips").alias("summary_trips"),
-        F.zeroifnull("recounted_trips").alias("recounted_trips"),
-        (F.zeroifnull("trips") - F.zeroifnull("recounted_trips")).alias("excess_trips"),
-        (F.zeroifnull("sum_fare") - F.zeroifnull("recounted_fare")).cast(TOTAL).alias("excess_fare"),
-    )
-
-
-def summary_repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much retries and corrections inflate each borough pair in a summary that counts every row."""
     rides = read_rides(spark, data_dir)
-    return reconcile(_pair_takings(rides), current_rows(rides))
-
-
-def _pair_takings(rides: DataFrame) -> DataFrame:
-    per_pair = rides.where(is_completed()).groupBy(*PAIR)
-    return per_pair.agg(F.count("*").alias("trips"), money_total("fare_amount").alias("sum_fare"))
+    return compare_takings(pair_takings(rides), pair_takings(current_rows(rides)))
 
 
 def _merge_rounded(state: Column, run: Column) -> Column:

@@ -17,7 +17,6 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="tripflow-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
 
@@ -27,18 +26,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_root(spark)).make_temporary_subfolder(f"tripflow-{purpose}")
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and cut its lineage, keeping the rows on shared storage."""
-    shared_root(frame.sparkSession)
-    return frame.checkpoint()
+def staged(frame: DataFrame, purpose: str = "step") -> DataFrame:
+    """Compute ``frame`` once and cut its lineage, by writing it as a Parquet table in a new scratch folder.
 
-
-def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` as a Parquet table in a new scratch folder and read it back.
-
-    Later steps prune its columns and know its true size. Use it for whatever a loop carries from one pass
-    to the next: a checkpoint keeps the optimizer's size estimate instead, which every join multiplies,
-    until the number has so many digits that planning stalls.
+    Later steps prune the table's columns and know its true size. A checkpoint would keep the optimizer's
+    estimate instead, which every join multiplies: that misleads later joins and, in a loop, grows to so
+    many digits that planning stalls.
     """
     path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
     frame.write.parquet(path)

@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from tripflow.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+Job = TypeVar("Job", bound=Callable)
+
 _RESTARTS = 3
 _DATA = "data/"
 _COMPACTED = "compacted-"
@@ -36,7 +39,7 @@ class StaleBaseError(RuntimeError):
     """Another run has published since this one started; run again from the current version."""
 
 
-def restarts_if_overtaken(job: Callable) -> Callable:
+def restarts_if_overtaken(job: Job) -> Job:
     """Let a job that starts by reading the stored state start over, a few times, when its publish is refused."""
 
     @wraps(job)
@@ -162,6 +165,7 @@ class Draft(Version):
     """A version in the making. It reads its own writes; nobody else sees them until ``publish``."""
 
     def replace(self, dataset: Dataset, rows: DataFrame) -> None:
+        """Make ``rows`` the whole dataset."""
         self.folders[dataset.name] = self._write(dataset, rows)
 
     def append(self, dataset: Dataset, rows: DataFrame) -> int:

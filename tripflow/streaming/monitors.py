@@ -68,7 +68,10 @@ def start_demand(rides: DataFrame, sink: TableSink) -> StreamingQuery:
 
 
 def stream_ten_minute_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand table after all rides have streamed in."""
+    """Pickups, takings and late rows per borough and ten minutes, after all rides have streamed in.
+
+    A row is late if it was stored over three hours after its pickup; it still revises its window.
+    """
     replay = Replay(read_rides(spark, data_dir).select(*_DEMAND_INPUTS), in_order_of="created_at")
     sink = TableSink(VersionedTable(spark, scratch_folder(spark, "demand")))
     replay.play(start_demand(replay.stream, sink))
@@ -109,7 +112,7 @@ def read_quality(version: Version) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality figures after all rides have streamed in."""
+    """The share of rule-breaking rides in every sliding hour of arrivals, after all rides have streamed in."""
     replay = Replay(read_rides(spark, data_dir).select(*RULE_INPUTS, "created_at"), in_order_of="created_at")
     sink = TableSink(VersionedTable(spark, scratch_folder(spark, "quality")))
     replay.play(start_quality_monitor(replay.stream, read_table(spark, data_dir, "code_lists"), sink))
