@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import RATES, write_file
+from tests.crowded_rows import crowded_rows
 from tests.odd_rows import ODD_ROWS
 from tripflow.session import build_session
 from tripflow.sources.tables import TABLE_SCHEMAS
@@ -46,6 +47,15 @@ def odd_city(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def crowded_city(tmp_path_factory) -> str:
+    """Tables full of ties and hot keys."""
+    folder = tmp_path_factory.mktemp("crowded_city")
+    for name, rows in crowded_rows().items():
+        write_file(folder / f"{name}.parquet", rows, TABLE_SCHEMAS[name])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_city(tmp_path_factory) -> str:
     """No rows in any table but the rate card, which always has its three."""

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.builders import borough, frame, ride
 from tripflow.functions.geo import Point
-from tripflow.operators import keyed, running, sampling
+from tripflow.operators import keyed, proximity, running, sampling
 from tripflow.operators.places import REACH, PlaceCatalogue
-from tripflow.operators.proximity import points_with_partner
 from tripflow.sources.schemas import BOROUGHS, LONG, TEXT, record
 from tripflow.sources.tables import local_table
 
@@ -77,7 +76,8 @@ def test_percentiles_equal_those_of_the_sorted_values(spark, block_width):
 
 
 @pytest.mark.parametrize("cluster_size", [1, 5])
-def test_partners_are_found_as_by_comparing_all_points(spark, cluster_size):
+def test_partners_are_found_as_by_comparing_all_points(spark, monkeypatch, cluster_size):
+    monkeypatch.setattr(proximity, "_POINTS_PER_PART", 2)
     rng, scattered = random.Random(3), set()
     for _ in range(500 // cluster_size):
         owner, centre = rng.randrange(6), [rng.randint(-40, 40) // min(cluster_size, 2) for _ in range(3)]
@@ -85,13 +85,16 @@ def test_partners_are_found_as_by_comparing_all_points(spark, cluster_size):
         scattered.update((owner, *(axis + rng.randint(-2, 2) for axis in centre)) for _ in range(cluster_size - 1))
     # One owner's crowd has no partner in itself, and a stranger reaches only its edge.
     points = scattered | {(99, 200 + step, 0, 0) for step in range(12)} | {(98, 214, 5, -2)}
+    # Two strangers reach a corner of another crowd's outline each, and only one of the corners has a point.
+    points |= {(97, 400 + step, step, 0) for step in range(4)} | {(96, 406, 8, 0), (95, 406, -5, 0)}
     reach = {"a": 3, "b": 5, "c": 2}
     expected = {
         p
         for p in points
         if any(p[0] != q[0] and all(abs(p[i] - q[i]) <= r for i, r in enumerate(reach.values(), 1)) for q in points)
     }
-    found = points_with_partner(local_table(spark, points, record(owner=LONG, a=LONG, b=LONG, c=LONG)), "owner", reach)
+    rows = local_table(spark, points, record(owner=LONG, a=LONG, b=LONG, c=LONG))
+    found = proximity.points_with_partner(rows, "owner", reach)
     assert 50 < len(expected) < 450
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 

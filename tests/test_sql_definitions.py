@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns exactly what its statement does, on odd rows and on no rows."""
+"""Every query that SQL can state returns exactly what its statement does, on odd, crowded and empty tables."""
 
 import pytest
 
@@ -14,6 +14,11 @@ def test_query_matches_its_statement(spark, odd_city, name):
     assert_matches_sql(QUERIES[name](spark, odd_city), odd_city, sql_definition(name))
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_query_breaks_ties_as_its_statement_does(spark, crowded_city, name):
+    assert_matches_sql(QUERIES[name](spark, crowded_city), crowded_city, sql_definition(name))
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_query_copes_with_empty_tables(spark, empty_city, name):
     result = QUERIES[name](spark, empty_city)

@@ -10,6 +10,8 @@ from tripflow.sources.scratch import staged
 
 # A block is this many cells wide. Wider blocks mean fewer probes for a point but more cells in each.
 _CELLS_PER_BLOCK = 6
+# A crowded cell is searched in parts of about this many points.
+_POINTS_PER_PART = 50_000
 
 
 def points_with_partner(points: DataFrame, owner: str, reach: Mapping[str, int]) -> DataFrame:
@@ -28,7 +30,8 @@ def points_with_partner(points: DataFrame, owner: str, reach: Mapping[str, int])
     cell_keys = [f"_cell_{axis}" for axis in reach]
     located = points.withColumns({key: _index(F.col(a), reach[a]) for key, a in zip(cell_keys, reach)})
     spans = [F.expr(f"{edge}({name}) AS _{edge}_{name}") for name in (owner, *reach) for edge in ("min", "max")]
-    outlines = staged(located.groupBy(*cell_keys).agg(*spans))
+    parts = F.ceil(F.count("*") / _POINTS_PER_PART).alias("_parts")
+    outlines = staged(located.groupBy(*cell_keys).agg(*spans, parts))
     shared = outlines.where(f"_min_{owner} != _max_{owner}").select(*cell_keys)
     in_crowd = located.join(shared, cell_keys, "left_semi").select(*points.columns)
 
@@ -37,16 +40,14 @@ def points_with_partner(points: DataFrame, owner: str, reach: Mapping[str, int])
     # In a cell of several owners, the point on the outline's edge may be the owner's own.
     is_certain = F.expr(f"{cut_axes} <= int(_min_{owner} = _max_{owner})")
     near = _near_outlines(alone, outlines, owner, reach).groupBy(*points.columns)
-    cut_cells = F.collect_list(F.when(~is_certain, F.xxhash64(*cell_keys)))
+    cell = F.xxhash64(*cell_keys).alias("_cell")
+    cut_cells = F.collect_list(F.when(~is_certain, F.struct(cell, "_parts")))
     verdicts = staged(near.agg(F.bool_or(is_certain).alias("_is_certain"), cut_cells.alias("_cut")))
     certain = verdicts.where("_is_certain").select(*points.columns)
 
-    undecided = verdicts.where("NOT _is_certain").select(*points.columns, F.explode("_cut").alias("_cell"))
-    renamed = [F.col(name).alias(f"_other_{name}") for name in (owner, *reach)]
-    others = located.select(F.xxhash64(*cell_keys).alias("_other_cell"), *renamed)
-    is_partner = (F.col("_cell") == F.col("_other_cell")) & _may_pair(owner, reach, "_other_", "_other_")
-    compared = undecided.join(others, is_partner, "left_semi").select(*points.columns).distinct()
-    return in_crowd.unionByName(certain).unionByName(compared)
+    undecided = verdicts.where("NOT _is_certain").select(*points.columns, F.inline("_cut"))
+    compared = _with_partner_in_cell(undecided, located.select(cell, owner, *reach), owner, reach)
+    return in_crowd.unionByName(certain).unionByName(compared.select(*points.columns).distinct())
 
 
 def _near_outlines(points: DataFrame, outlines: DataFrame, owner: str, reach: Mapping[str, int]) -> DataFrame:
@@ -60,6 +61,16 @@ def _near_outlines(points: DataFrame, outlines: DataFrame, owner: str, reach: Ma
     return probes.join(outlines, (F.col("_block") == block) & _may_pair(owner, reach, "_min_", "_max_"))
 
 
+def _with_partner_in_cell(probes: DataFrame, points: DataFrame, owner: str, reach: Mapping[str, int]) -> DataFrame:
+    """The probes with a partner among the points of their ``_cell``, which is searched in ``_parts`` tasks."""
+    searched = points.join(probes.select("_cell", "_parts").distinct(), "_cell")
+    salted = searched.withColumn("_part", F.pmod(F.xxhash64(owner, *reach), F.col("_parts")))
+    others = salted.toDF(*(f"_other_{name}" for name in salted.columns))
+    same_part = [F.col(name) == F.col(f"_other_{name}") for name in ("_cell", "_part")]
+    spread = probes.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return spread.join(others, [*same_part, _may_pair(owner, reach, "_other_", "_other_")], "left_semi")
+
+
 def _index(position: Column, reach: int, cells: int = 1) -> Column:
     return floor_div(position, (reach + 1) * cells)
 

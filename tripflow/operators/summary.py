@@ -7,7 +7,7 @@ null as a key, and needs no separate handling of new, changed or untouched pairs
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.clock import moment
@@ -156,10 +156,12 @@ def totals_from_summaries(stored: DataFrame) -> DataFrame:
 
 def busiest_pairs(pairs: DataFrame, count: int = 5) -> DataFrame:
     """The pairs of a summary with the most trips, numbered by ``place``; ties go by name, nulls last."""
-    order = [F.desc("total_trips"), *(F.asc_nulls_last(name) for name in PAIR)]
-    place = F.row_number().over(Window.orderBy(*order)).alias("place")
-    shown = ["total_trips", "avg_trip_distance", "avg_fare_amount", "created_at"]
-    return pairs.orderBy(*order).limit(count).select(place, *PAIR, *shown)
+    rank = F.struct(-F.col("total_trips"), *(part for name in PAIR for part in (F.isnull(name), name))).alias("rank")
+    shown = F.struct(*PAIR, "total_trips", "avg_trip_distance", "avg_fare_amount", "created_at").alias("shown")
+    leading = pairs.select(rank, shown).orderBy("rank").limit(count)
+    in_order = leading.agg(F.sort_array(F.collect_list(F.struct("rank", "shown")))["shown"].alias("pairs"))
+    numbered = in_order.select(F.posexplode("pairs").alias("position", "pair"))
+    return numbered.select((F.col("position") + 1).alias("place"), "pair.*")
 
 
 def pair_takings(rides: DataFrame) -> DataFrame:

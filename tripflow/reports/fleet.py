@@ -104,32 +104,35 @@ def zone_hourly_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_net_flow(read_rides(spark, data_dir))
 
 
-def concurrency_peaks(rides: DataFrame) -> DataFrame:
+def concurrency_peaks(rides: DataFrame, slots_per_day: int = 24) -> DataFrame:
     """The most trips that each company had under way at any of a day's pickups, and when that first was.
 
     A trip is under way from its pickup until just before its dropoff, also across midnight.
 
-    Starts and ends are swept in time order within each hour. Only an hour's balance and its own peak go on
-    to the company's sweep, so a large company is spread over as many tasks as it has hours.
+    Starts and ends are swept in time order within each slot of the day. Only a slot's balance and its own
+    peak go on to the company's sweep, so a large company is spread over as many tasks as it has slots.
+    Their number affects only the cost.
     """
+    if timedelta(days=1) // clock.MICROSECOND % slots_per_day:
+        raise ValueError(f"a day cannot be cut into {slots_per_day} equal slots")
     timed = rides.where(is_completed() & (F.col("dropoff_datetime") > F.col("pickup_datetime")))
     starts = F.count_if(F.col("trip_end") == "pickup")
     moments = (
         trip_ends(timed, ["datetime"], keep=["taxi_company"])
         .groupBy("taxi_company", "datetime")
         .agg(starts.alias("trips"), (2 * starts - F.count("*")).alias("change"))
-        .withColumn("hour", clock.slot_number("datetime", clock.HOUR))
-        .withColumn("level", F.sum("change").over(rows_so_far(["taxi_company", "hour"], "datetime")))
+        .withColumn("slot", clock.slot_number("datetime", timedelta(days=1) / slots_per_day))
+        .withColumn("level", F.sum("change").over(rows_so_far(["taxi_company", "slot"], "datetime")))
     )
     level_at_pickup = F.when(F.col("trips") > 0, F.col("level"))
-    hours = moments.groupBy("taxi_company", "hour").agg(
+    slots = moments.groupBy("taxi_company", "slot").agg(
         F.sum("trips").alias("trips"),
         F.sum("change").alias("change"),
         F.max(level_at_pickup).alias("rise"),
         commonest(F.when(F.col("trips") > 0, F.col("datetime")), "level").alias("peak_at"),
     )
-    carried_in = F.zeroifnull(F.sum("change").over(rows_before(["taxi_company"], "hour")))
-    peaks = hours.withColumn("peak_trips", carried_in + F.col("rise")).where(F.col("trips") > 0)
+    carried_in = F.zeroifnull(F.sum("change").over(rows_before(["taxi_company"], "slot")))
+    peaks = slots.withColumn("peak_trips", carried_in + F.col("rise")).where(F.col("trips") > 0)
     return peaks.groupBy("taxi_company", F.to_date("peak_at").alias("pickup_date")).agg(
         F.sum("trips").alias("trips"),
         F.max("peak_trips").alias("peak_trips"),
