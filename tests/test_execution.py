@@ -12,6 +12,7 @@ from tripflow.operators.batches import next_batch
 from tripflow.plans.loads import RAW_RIDES, read_rater
 from tripflow.plans.summary_job import SummaryJob
 from tripflow.queries import QUERIES
+from tripflow.session import overridden
 from tripflow.sources.schemas import RIDES
 from tripflow.sources.tables import read_table
 from tripflow.sql_definitions import sql_definition
@@ -52,9 +53,8 @@ def plan_of(capsys):
 def without_broadcast(spark, monkeypatch):
     """Treat every table as too large to broadcast."""
     monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield
 
 
 @pytest.mark.parametrize("name", ONE_PASS_REPORTS)

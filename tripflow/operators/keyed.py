@@ -91,6 +91,11 @@ def narrow_to_ids(stored: DataFrame, ids: DataFrame, find_gaps: bool = False) ->
     return in_range.join(F.broadcast(ids), name, "left_semi")
 
 
-def without_known(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not in ``known``."""
-    return join_on(rows, known.select(*keys).distinct(), keys, "left_anti")
+def without_known_ids(rows: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
+    """The ``rows`` whose id is not in ``known``. Rows that were just grouped by id are not shuffled again."""
+    return rows.join(known.select(id_column).distinct(), id_column, "left_anti")
+
+
+def without_known_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``rows``, repeats included, that equal no row of ``known`` in all of its columns."""
+    return join_on(rows, known.distinct(), known.columns, "left_anti")

@@ -31,3 +31,15 @@ def deduplicate(rides: DataFrame) -> DataFrame:
         F.min("first_at").alias("first_created_at"),
     )
     return current.select(*RIDES.names, "copies", "variants", "first_created_at")
+
+
+def new_records(rides: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct records of ``rides`` that ``known`` lacks, each with its earliest ``created_at``.
+
+    A record is everything but ``created_at``. Both sides go through one aggregate, so each is shuffled once.
+    """
+    both = rides.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+    records = both.groupBy("ride_id", *RIDE_FIELDS.names).agg(
+        F.min("created_at").alias("created_at"), F.count("is_known").alias("known_rows")
+    )
+    return records.where(F.col("known_rows") == 0).select(*RIDES.names)

@@ -7,7 +7,7 @@ from tripflow.functions.clock import week_start
 from tripflow.functions.exact import ratio
 from tripflow.functions.labels import union_of_sets
 from tripflow.operators.deliveries import malformed_deliveries, parse_deliveries
-from tripflow.operators.keyed import narrow_to_ids, without_known
+from tripflow.operators.keyed import narrow_to_ids, without_known_ids
 from tripflow.sources.schemas import RIDE_FIELDS
 from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides, read_table
@@ -30,7 +30,8 @@ def missing_rides(feed: DataFrame, rides: DataFrame) -> DataFrame:
     )
     ids = troubled.select("ride_id")
     delivered = parse_deliveries(narrow_to_ids(feed, ids)).where("is_well_formed").select("ride_id")
-    return without_known(troubled, delivered.unionByName(narrow_to_ids(rides.select("ride_id"), ids)), ["ride_id"])
+    stored = narrow_to_ids(rides.select("ride_id"), ids)
+    return without_known_ids(troubled, delivered.unionByName(stored), "ride_id")
 
 
 def feed_resend_requests(spark: SparkSession, data_dir: str) -> DataFrame:

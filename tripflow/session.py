@@ -1,6 +1,7 @@
 """The Spark session that the command line runs on. Library functions accept any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,14 @@ def build_session(
     for name, value in TUNING.items():
         spark.conf.set(name, given.get(name, value))
     return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a session setting until the block ends."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.operators import summary
 from tripflow.plans.summary_job import BY_COMPANY, fold_rides, read_summary, store_totals
+from tripflow.session import overridden
 from tripflow.sources.schemas import PAIR
 from tripflow.sources.scratch import scratch_folder
 from tripflow.sources.tables import read_rides
@@ -13,21 +14,29 @@ from tripflow.sources.versioned import Draft, VersionedTable
 from tripflow.streaming.replay import Replay
 from tripflow.streaming.sink import TableSink
 
+_FEWEST_STATE_PARTITIONS = 8
+
 
 class PlannedStop(Exception):
     """Ends a stream on purpose during a recovery drill."""
 
 
-def start_live_summary(rides: DataFrame, sink: TableSink) -> StreamingQuery:
+def start_live_summary(rides: DataFrame, sink: TableSink, state_partitions: int | None = None) -> StreamingQuery:
     """Aggregate in Spark's state store and publish the whole summary after every batch.
 
-    The state has one row per combination of labels; it does not grow with rides or with time.
+    The state has one row per combination of labels; it does not grow with rides or with time. Each of its
+    partitions writes files in every batch, so by default there is only one per core. The first start fixes
+    their number for good.
     """
 
     def stage(draft: Draft, totals: DataFrame) -> None:
         store_totals(draft, summary.stamp_run(totals, draft.number, run_at=None))
 
-    return sink.start("live_summary", summary.ride_totals(rides), stage, output_mode="complete")
+    spark = rides.sparkSession
+    partitions = state_partitions or max(spark.sparkContext.defaultParallelism, _FEWEST_STATE_PARTITIONS)
+    # A stream copies the session's settings when it starts.
+    with overridden(spark, "spark.sql.shuffle.partitions", partitions):
+        return sink.start("live_summary", summary.ride_totals(rides), stage, output_mode="complete")
 
 
 def start_summary_fold(rides: DataFrame, sink: TableSink) -> StreamingQuery:
