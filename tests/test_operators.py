@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import borough, frame, ride
 from tripflow.functions.geo import Point
-from tripflow.operators import keyed, proximity, running, sampling
+from tripflow.operators import id_filter, keyed, proximity, running, sampling
 from tripflow.operators.places import REACH, PlaceCatalogue
 from tripflow.sources.schemas import BOROUGHS, LONG, TEXT, record
 from tripflow.sources.tables import local_table
@@ -46,19 +46,21 @@ def test_only_a_frame_within_the_limit_is_marked_for_broadcast(spark, monkeypatc
     assert keyed.broadcast_if_small(rows) is rows
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_narrowing_to_ids_keeps_every_match(spark, monkeypatch, limit):
+@pytest.mark.parametrize(("limit", "ids_per_filter"), [(10**6, 0), (0, 10**6), (0, 700)])
+def test_narrowing_to_ids_keeps_every_match_and_few_strangers(spark, monkeypatch, limit, ids_per_filter):
     monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", limit)
-    kept = {row.id for row in keyed.narrow_to_ids(spark.range(100), spark.range(10, 31, 10)).collect()}
-    assert {10, 20, 30} <= kept <= set(range(10, 31))
-    assert keyed.narrow_to_ids(spark.range(100), spark.range(0)).isEmpty()
+    monkeypatch.setattr(id_filter, "IDS_PER_FILTER", ids_per_filter)
+    kept = [row.id for row in id_filter.narrow_to_ids(spark.range(100_000), spark.range(7, 100_000, 50)).collect()]
+    assert set(range(7, 100_000, 50)) <= set(kept)
+    assert len(kept) == len(set(kept)) < 2000 + 0.015 * 100_000
+    assert id_filter.narrow_to_ids(spark.range(100), spark.range(0)).isEmpty()
 
 
 @pytest.mark.parametrize("wanted", [{7}, {3, 9990, 9991, 9992}, {-(2**63), 5, 2**63 - 1}])
 def test_a_stray_id_does_not_bring_in_all_ids_up_to_the_others(spark, monkeypatch, wanted):
     monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", 0)
     ids = local_table(spark, [(number,) for number in wanted], record(id=LONG))
-    kept = keyed.narrow_to_ids(spark.range(10_000).union(ids), ids, find_gaps=True)
+    kept = id_filter.narrow_to_ids(spark.range(10_000).union(ids), ids)
     assert {row.id for row in kept.collect()} == wanted
 
 

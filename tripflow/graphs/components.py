@@ -5,31 +5,48 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.sources.scratch import staged
+from tripflow.session import split_hot_join_keys
+from tripflow.sources.scratch import release, staged, staged_with_total
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes`` (node, ...), which are linked by undirected ``edges`` (source, target).
 
-    A component is named after any one of its nodes. In each pass every node joins the neighbour with the
-    smallest hash, itself included. That shrinks a component by a constant share on average, so even a long
-    chain needs only a logarithmic number of passes.
+    A component is named after any one of its nodes.
     """
-    members = nodes.withColumn("component", F.col("node"))
+    return contract(nodes, edges, max_edges=0)[0]
+
+
+def contract(nodes: DataFrame, edges: DataFrame, max_edges: int) -> tuple[DataFrame, DataFrame]:
+    """Merge linked nodes until at most ``max_edges`` remain. Returns the nodes with ``component``, and those edges.
+
+    In each pass every node joins the neighbour with the smallest hash, itself included. That shrinks a component
+    by a constant share on average, so even a long chain needs only a logarithmic number of passes. The passes'
+    moves are composed from the last and smallest backward, and ``nodes`` is joined once.
+    """
+    split_hot_join_keys(nodes.sparkSession)
+    passes, before = [], ()
     for pass_no in count():
-        edges = staged(edges.where(F.col("source") != F.col("target")).distinct())
-        if edges.isEmpty():
+        edges, remaining = staged_with_total(edges.where(F.col("source") != F.col("target")).distinct())
+        release(*before)
+        if remaining <= max_edges:
             break
         choices = edges.selectExpr(
             "stack(4, source, source, source, target, target, source, target, target) AS (old, new)"
         )
         lot = F.struct(F.xxhash64("new", F.lit(pass_no)), "new")
-        moves = choices.groupBy("old").agg(F.min(lot)["new"].alias("new"))
-        members = _moved(members, "component", moves)
-        edges = _moved(_moved(edges, "source", moves), "target", moves)
-    return members
+        passes.append(staged(choices.groupBy("old").agg(F.min(lot)["new"].alias("new"))))
+        before, edges = (edges,), moved(moved(edges, "source", passes[-1]), "target", passes[-1])
+    members = nodes.withColumn("component", F.col("node"))
+    if not passes:
+        return members, edges
+    moves = passes.pop()
+    for earlier in reversed(passes):
+        moves = moved(earlier.toDF("start", "end"), "end", moves).selectExpr("start AS old", "end AS new")
+    return moved(members, "component", moves), edges
 
 
-def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+def moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+    """Replace the values of ``column`` that ``moves`` (old, new) lists."""
     joined = rows.join(moves.withColumnRenamed("old", column), column, "left")
     return joined.withColumn(column, F.coalesce("new", column)).drop("new")

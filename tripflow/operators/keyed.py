@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import ColumnOrName
+from tripflow.session import split_hot_join_keys
+from tripflow.sources.scratch import staged_with_total
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 # What one id takes up in a broadcast hash table.
 BYTES_PER_ID = 32
-# Ids are looked up in at most this many ranges.
-_ID_RANGES = 32
 
 
 class DuplicateKeyError(ValueError):
@@ -42,7 +42,15 @@ def broadcast_if_small(frame: DataFrame, size_bytes: int | None = None) -> DataF
     """
     if size_bytes is None:
         size_bytes = frame.agg(total_bytes("*")).first()[0]
-    return F.broadcast(frame) if size_bytes <= BROADCAST_LIMIT_BYTES else frame
+    if size_bytes <= BROADCAST_LIMIT_BYTES:
+        return F.broadcast(frame)
+    split_hot_join_keys(frame.sparkSession)
+    return frame
+
+
+def lookup_table(frame: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Store ``frame`` as the smaller side of joins, marked for broadcast if its ``row_bytes`` add up to little."""
+    return broadcast_if_small(*staged_with_total(frame, row_bytes, "lookup"))
 
 
 def greatest_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
@@ -68,29 +76,6 @@ def require_unique(frame: DataFrame, keys: Sequence[str]) -> int:
     return distinct
 
 
-def narrow_to_ids(stored: DataFrame, ids: DataFrame, find_gaps: bool = False) -> DataFrame:
-    """Shrink a large table towards the rows whose id is in the single column of ``ids``.
-
-    The range of the ids lets the scan skip row groups, and a small batch also filters the rest without a
-    shuffle. ``find_gaps`` spends a second pass over the ids on cutting that range up, so that one stray
-    old id does not bring in all history since. Every matching row is kept; others may be, so an exact
-    join still has to follow.
-    """
-    (name,) = ids.columns
-    bounds = [F.min(name).alias("lowest"), F.max(name).alias("highest")]
-    lowest, highest, count = ids.agg(*bounds, F.count(name)).first()
-    if not count:
-        return stored.limit(0)
-    ranges = [(lowest, highest)]
-    if find_gaps:
-        strip = F.width_bucket(name, F.lit(lowest), F.lit(highest), _ID_RANGES - 1)
-        ranges = ids.groupBy(strip).agg(*bounds).select("lowest", "highest").collect()
-    in_range = stored.where(" OR ".join(f"({name} >= {start} AND {name} <= {end})" for start, end in ranges))
-    if count * BYTES_PER_ID > BROADCAST_LIMIT_BYTES:
-        return in_range
-    return in_range.join(F.broadcast(ids), name, "left_semi")
-
-
 def without_known_ids(rows: DataFrame, known: DataFrame, id_column: str) -> DataFrame:
     """The ``rows`` whose id is not in ``known``. Rows that were just grouped by id are not shuffled again."""
     return rows.join(known.select(id_column).distinct(), id_column, "left_anti")

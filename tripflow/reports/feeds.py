@@ -7,7 +7,8 @@ from tripflow.functions.clock import week_start
 from tripflow.functions.exact import ratio
 from tripflow.functions.labels import union_of_sets
 from tripflow.operators.deliveries import malformed_deliveries, parse_deliveries
-from tripflow.operators.keyed import narrow_to_ids, without_known_ids
+from tripflow.operators.id_filter import narrow_to_ids
+from tripflow.operators.keyed import without_known_ids
 from tripflow.sources.schemas import RIDE_FIELDS
 from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides, read_table

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.clock import HOUR, SECOND, seconds_between, week_start
 from tripflow.functions.exact import ratio
 from tripflow.functions.labels import names_where
-from tripflow.operators.keyed import join_on, narrow_to_ids
+from tripflow.operators.id_filter import narrow_to_ids
+from tripflow.operators.keyed import join_on
 from tripflow.operators.repeats import SUPERSEDING_ORDER, deduplicate
 from tripflow.operators.rules import RULES, with_code_checks
 from tripflow.sources.schemas import CODED_FIELDS, RIDE_FIELDS

@@ -18,8 +18,6 @@ STARTUP_SETTINGS = {
 
 # These apply unless the cluster or the caller has set them.
 TUNING = {
-    # Split a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached aggregates shrink to as few partitions as their size needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketches per borough pair stay in a hash map instead of forcing a sort of the input.
@@ -43,6 +41,12 @@ def build_session(
     return spark
 
 
+def split_hot_join_keys(spark: SparkSession) -> None:
+    """Have any session split a hot join key even where that costs one more shuffle, unless its owner has chosen."""
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    spark.conf.set(setting, spark.conf.get(setting, "true"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
     """Change a session setting until the block ends."""

@@ -6,6 +6,8 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store; names are relative to it."""
@@ -26,13 +28,25 @@ class Folder:
     def make_subfolder(self, name: str) -> None:
         self._system.mkdirs(self._child(name))
 
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has yet. What this application stores under it, it may ``remove_own`` again."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        _own_folders.add(self._child(name).toString())
+        return name
+
     def make_temporary_subfolder(self, prefix: str) -> str:
         """Create a folder with a new name, which is removed again when the application ends."""
-        folder = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        folder = self._child(self.new_name(prefix))
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
         return folder.toString()
 
+    def remove_own(self, name: str) -> bool:
+        """Remove a folder named by ``new_name``, or a subfolder of one. Anything else stays, and False comes back."""
+        folder = self._child(name)
+        is_own = not _own_folders.isdisjoint({folder.toString(), folder.getParent().toString()})
+        return is_own and self._system.delete(folder, True)
+
     def move(self, name: str, new_name: str) -> None:
         if not self._system.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.uri}")
@@ -44,18 +58,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_exclusively(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all; raise ``FileExistsError`` if the name is taken."""
-        target, pending = self._child(name), self._child(f"{name}.{uuid.uuid4().hex}.pending")
-        stream = self._system.create(pending, False)
+    def create(self, name: str, content: bytes) -> None:
+        stream = self._system.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_exclusively(self, name: str, text: str) -> None:
+        """Make a file appear whole or not at all; raise ``FileExistsError`` if the name is taken."""
+        pending = f"{name}.{uuid.uuid4().hex}.pending"
+        self.create(pending, text.encode())
         try:
-            self._claim(pending, target)
+            self._claim(self._child(pending), self._child(name))
         finally:
-            self._system.delete(pending, False)
+            self._system.delete(self._child(pending), False)
 
     def _claim(self, pending, target) -> None:
         if target.toUri().getScheme() == "file":

@@ -1,13 +1,19 @@
 """Working storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.sources.filesystem import Folder
 
+_staged_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_working_folders: ContextVar[dict[str, SparkSession]] = ContextVar("working_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -16,14 +22,16 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tripflow-")
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(Folder(spark, f"file://{tempfile.gettempdir()}").make_temporary_subfolder("tripflow"))
+        root = context.getCheckpointDir()
     return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return Folder(spark, shared_root(spark)).make_temporary_subfolder(f"tripflow-{purpose}")
+    folder = Folder(spark, shared_root(spark)).make_temporary_subfolder(f"tripflow-{purpose}")
+    _working_folders.get({})[folder] = spark
+    return folder
 
 
 def staged(frame: DataFrame, purpose: str = "step") -> DataFrame:
@@ -33,9 +41,43 @@ def staged(frame: DataFrame, purpose: str = "step") -> DataFrame:
     estimate instead, which every join multiplies: that misleads later joins and, in a loop, grows to so
     many digits that planning stalls.
     """
-    path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(f"{folder}/rows")
+    table = frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _staged_folders[table] = folder
+    return table
+
+
+def staged_with_total(frame: DataFrame, per_row: Column | int = 1, purpose: str = "step") -> tuple[DataFrame, int]:
+    """``staged``, and the sum of ``per_row``, which is taken while writing. By default that counts the rows."""
+    written = Observation()
+    table = staged(frame.observe(written, F.sum(F.lit(per_row)).alias("total")), purpose)
+    return table, written.get["total"] or 0
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of staged tables that nothing will read again. Other DataFrames are passed over."""
+    for table in tables:
+        if folder := _staged_folders.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
+@contextmanager
+def working_storage() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free every scratch folder that the block makes, except the staged tables passed to the function it gets."""
+    made, outer = {}, _working_folders.get({})
+    before = _working_folders.set(made)
+
+    def keep(table: DataFrame) -> DataFrame:
+        outer[_staged_folders[table]] = made.pop(_staged_folders[table])
+        return table
+
+    try:
+        yield keep
+    finally:
+        _working_folders.reset(before)
+        for folder, spark in made.items():
+            _remove(spark, folder)
 
 
 @contextmanager
@@ -46,3 +88,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    root, _, name = folder.rpartition("/")
+    Folder(spark, root).remove_own(name)
