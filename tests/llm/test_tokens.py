@@ -22,8 +22,8 @@ from tripflow.llm.token_lookup import IDS, CompactTable, TierSizes, TwoTierLooku
 from tripflow.llm.vocabulary import Vocabulary, tokenizer_path
 
 FRAGMENTS = [
-    *"a S t ' 's 'll . , ! | < > 1 23 é Σ İ 😀 <|endoftext|> <|startoftext|> endoftext".split(),
-    *" \t\n\r\x0b\x1c\x00\x85\xa0\u2003\u3000\u0301\u0338",
+    *"a J S t ' 's 'll . , ! | < > 1 23 é ß í ÷ É Σ İ 😀 <|endoftext|> <|startoftext|> <|ENDOFTEXT|> endoftext".split(),
+    *" \t\n\r\x0b\x1c\x00\x85\xa0\u2003\u3000\u0301\u030c\u0338",
 ]
 
 
@@ -51,7 +51,7 @@ def test_the_ids_of_the_pre_tokens_are_those_of_the_whole_text(name, texts):
 
 def test_texts_are_cut_at_words_and_punctuation():
     pre_tokens, _ = Vocabulary(TOKENIZER).pre_tokens(pa.array(["Un café, bitte.\nJa"]))
-    assert [each.decode() for each in pre_tokens.to_pylist()] == ["Un", " café,", " bitte", ".", "\nJa"]
+    assert [each.decode() for each in pre_tokens.to_pylist()] == ["un", " café", ",", " bitte", ".", " ja"]
 
 
 def test_the_compact_table_finds_all_its_keys_and_nothing_else():

@@ -15,7 +15,7 @@ from tripflow.llm.documents import whole_text
 from tripflow.llm.inverted_index import PositionalIndex
 from tripflow.llm.phrase_search import Segment, Windows
 from tripflow.llm.sharding import assign_shards, document_size
-from tripflow.llm.tasks import ship_package
+from tripflow.llm.tasks import map_groups
 from tripflow.sources.scratch import staged
 
 _MATCHES = "segment long, doc_no int, doc_id long, item_id string, start long, end long, exact boolean"
@@ -80,7 +80,6 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 def _search(index: PositionalIndex, windows: Windows, slop: int) -> DataFrame:
     spark = index.rows.sparkSession
-    ship_package(spark)
     shared = spark.sparkContext.broadcast(windows)
 
     def search(rows: pa.Table) -> pa.Table:
@@ -89,6 +88,6 @@ def _search(index: PositionalIndex, windows: Windows, slop: int) -> DataFrame:
     # No word is empty, so the empty term can stand for the tables of contents.
     wanted = spark.createDataFrame(pa.table({"wanted": pa.concat_arrays([windows.terms, pa.array([""])])}))
     lists = index.rows.join(F.broadcast(wanted), F.coalesce("term", F.lit("")) == F.col("wanted"), "left_semi")
-    matches = staged(lists.groupBy("segment").applyInArrow(search, _MATCHES), "matches")
+    matches = staged(map_groups(lists, "segment", search, _MATCHES), "matches")
     shared.unpersist()
     return matches

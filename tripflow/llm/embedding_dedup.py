@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.components import merge_labels, with_component_minimum
 from tripflow.llm.projection_trees import Forest, unit_vectors
-from tripflow.llm.tasks import Batches, map_batches, offsets_of, run_members, weighed_slices
+from tripflow.llm.tasks import Batches, equal_runs, map_batches, offsets_of, run_members, weighed_slices
 from tripflow.llm.tiles import ANY_SIDE, compare_in_tiles
 from tripflow.operators.keyed import BYTES_PER_ID, lookup_table
 from tripflow.sources.scratch import staged
@@ -136,9 +135,8 @@ def _verify(threshold: float, tiles: pa.RecordBatch) -> pa.RecordBatch:
 
 def _linked_pairs(threshold: float, tiles: pa.RecordBatch, strip_rows: int = 256) -> Iterator[tuple[np.ndarray, ...]]:
     """The pairs of rows to count here. Of all the leaves that a pair shares, it counts in the one with the least id."""
-    starts = np.flatnonzero(np.diff(tiles["tile"].to_numpy())) + 1
-    for start, end in pairwise([0, *starts, len(tiles)]):
-        tile = tiles[start:end]
+    for rows in equal_runs(tiles["tile"].to_numpy()):
+        tile = tiles[rows]
         vectors, sides, slices = _vectors(tile), tile["side"].to_numpy(), tile["slice"].to_numpy()
         met_before = _leaf_sets(tile["earlier_leaves"])
         second_slice = np.searchsorted(slices, slices[-1])
@@ -152,7 +150,7 @@ def _linked_pairs(threshold: float, tiles: pa.RecordBatch, strip_rows: int = 256
             for word in met_before:
                 is_new = word[left] & word[right] == 0
                 left, right = left[is_new], right[is_new]
-            yield left + start, right + start
+            yield left + rows.start, right + rows.start
 
 
 def _leaf_sets(leaves: pa.ListArray) -> np.ndarray:

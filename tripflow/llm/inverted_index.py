@@ -32,7 +32,7 @@ class PositionalIndex:
     rows: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, path: str | None = None, segment_bytes: int = 2**23) -> "PositionalIndex":
+    def build(cls, documents: DataFrame, path: str | None = None, segment_bytes: int = 10**7) -> "PositionalIndex":
         """Index every word of every row, at a new ``path`` or else in scratch storage."""
         spark = documents.sparkSession
         path = path or f"{scratch_folder(spark, 'index')}/rows"

@@ -17,10 +17,10 @@ from tripflow.llm.tasks import (
     Batches,
     byte_strings,
     map_batches,
+    map_groups,
     offsets_of,
     raw_bytes,
     run_members,
-    ship_package,
     text_chunks,
 )
 from tripflow.llm.token_lookup import IDS, TierSizes, broadcast_lookup
@@ -72,7 +72,6 @@ def pack_pieces(
     and each lot is packed by bin completion. ``steps_per_piece`` bounds the search for a packing better than
     best fit, never what is packed: every row, repeated or not, gets a place. No pieces give no rows.
     """
-    ship_package(pieces.sparkSession)
     pieces, count = staged_with_total(pieces.drop("sequence_id", "offset"), purpose="pieces")
     lots = max(1, ceil(count / pieces_per_task))
 
@@ -96,7 +95,7 @@ def pack_pieces(
     # spreads the pieces of an id that is null or repeated without end.
     lot_no = F.pmod(F.xxhash64("doc_id", "piece", pieces.metadataColumn("_metadata").row_index), lots)
     dealt = pieces.withColumn("sequence_id", lot_no)
-    return dealt.groupBy("sequence_id").applyInArrow(pack, StructType([*dealt.schema]).add("offset", "long"))
+    return map_groups(dealt, "sequence_id", pack, StructType([*dealt.schema]).add("offset", "long"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import ColumnOrName, as_column
 from tripflow.llm.documents import KEY, keyed_texts
 from tripflow.llm.site_priors import with_posteriors
-from tripflow.llm.tasks import Batches, map_batches, text_chunks
+from tripflow.llm.tasks import Batches, map_batches, return_free_memory, text_chunks
 from tripflow.llm.text_classifier import TextClassifier, fit_classifier, sigmoid
 from tripflow.llm.text_features import Features, text_features
 from tripflow.sources.scratch import staged
@@ -41,6 +41,7 @@ def classify_quality(
     documents there are no rows. Other columns are ignored.
     """
     classifiers = train_classifiers(documents, labels, max_examples)
+    return_free_memory()
 
     def score(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):

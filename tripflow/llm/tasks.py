@@ -3,30 +3,58 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripflow.sources.filesystem import Folder
 from tripflow.sources.scratch import shared_root
 
 Batches = Iterable[pa.RecordBatch]
+Schema = StructType | str
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _equipped_applications: set[str] = set()
 
 
-def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that needs this package, which executors need not have installed."""
-    ship_package(frame.sparkSession)
-    return frame.mapInArrow(function, schema)
+def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: Schema) -> DataFrame:
+    """``mapInArrow`` that leaves an idle worker holding no more memory than it needs."""
 
+    def run(batches: Batches) -> Batches:
+        # Memory that Arrow frees is then available to numpy too.
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from function(batches)
+        return_free_memory()
 
-def text_chunks(batches: Batches, chunk_bytes: int = 2**22) -> Iterator[pa.RecordBatch]:
+    _prepare_workers(frame.sparkSession)
+    run.__name__ = getattr(function, "func", function).__name__
+    return frame.mapInArrow(run, schema)
+
+
+def map_groups(frame: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: Schema) -> DataFrame:
+    """Apply ``function`` to each group of a non-null integer ``key``, in the same workers as ``map_batches``."""
+
+    def apply(batches: Batches) -> Batches:
+        runs = (batch[run] for batch in batches for run in equal_runs(batch[key].to_numpy()))
+        for _, group in groupby(runs, lambda run: run[key][0].as_py()):
+            yield from function(pa.Table.from_batches(group)).to_batches()
+
+    return map_batches(frame.repartition(key).sortWithinPartitions(key), apply, schema)
+
+
+def return_free_memory() -> None:
+    """Hand the memory that this process has freed back to the operating system."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def text_chunks(batches: Batches, chunk_bytes: int = 2**21) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows whose ``text`` adds up to at most ``chunk_bytes`` beyond the first row's."""
     for batch in batches:
         for rows in weighed_slices(pc.binary_length(batch["text"]).to_numpy(), chunk_bytes):
@@ -35,8 +63,12 @@ def text_chunks(batches: Batches, chunk_bytes: int = 2**22) -> Iterator[pa.Recor
 
 def weighed_slices(weights: np.ndarray, limit: int) -> list[slice]:
     """Consecutive, non-empty slices that each weigh at most ``limit`` beyond their first element."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(weights) // limit)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(weights)]) if start < end]
+    return equal_runs(np.cumsum(weights) // limit)
+
+
+def equal_runs(values: np.ndarray) -> list[slice]:
+    cuts = np.flatnonzero(np.diff(values)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)]) if start < end]
 
 
 def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,8 +116,12 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return run_sums(mixed(places << 8 | data).view(np.int64), offsets)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once. If it runs from an archive, ``--py-files`` has done that."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session's owner has chosen a size, and send this package to the executors.
+
+    If the package runs from an archive, ``--py-files`` has already sent it.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, "8m"))
     context = spark.sparkContext
     if context.applicationId in _equipped_applications or not _PACKAGE.is_dir():
         return

@@ -20,7 +20,6 @@ from tripflow.llm.tasks import string_hashes
 from tripflow.llm.vocabulary import Vocabulary
 
 _LONGEST_KEPT_BYTES = 64
-_ENCODED_AT_ONCE = 4096
 _SAMPLED_CHARS_PER_TEXT = 4096
 
 
@@ -29,7 +28,7 @@ class TierSizes:
     """Bounds on memory. The table's pre-tokens are the commonest in excerpts of ``sampled_texts`` texts."""
 
     table_entries: int = 2**18
-    cache_entries: int = 2**19
+    cache_entries: int = 2**18
     sampled_texts: int = 4096
 
 
@@ -104,11 +103,7 @@ class TwoTierLookup:
         return pa.array(entries, self._entry.kind)
 
     def _encode(self, pre_tokens: list[bytes]) -> list:
-        entries = []
-        for start in range(0, len(pre_tokens), _ENCODED_AT_ONCE):
-            texts = [each.decode(errors="replace") for each in pre_tokens[start : start + _ENCODED_AT_ONCE]]
-            entries += map(self._entry.of_ids, self._vocabulary.encode(texts))
-        return entries
+        return [*map(self._entry.of_ids, map(self._vocabulary.encode, pre_tokens))]
 
 
 def broadcast_lookup(texts: DataFrame, tokenizer: str, entry: Entry, sizes: TierSizes) -> Broadcast:

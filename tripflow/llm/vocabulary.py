@@ -2,30 +2,40 @@
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cache, cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tripflow.llm.tasks import byte_strings, raw_bytes
 
 # The steps of a tokenizer definition that are known to treat pre-tokens independently of each other.
-_LOCAL_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
+_LOWERCASE = {"type": "Lowercase"}
+_SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_LOCAL_NORMALIZERS = [{"type": "NFC"}, _LOWERCASE, _SINGLE_SPACES]
 _WORD_SPLIT = {
     "type": "Split",
     "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
     "behavior": "Removed",
     "invert": True,
 }
-# Every character that some regular expression engine counts as white space.
-_WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace() or code == 0x180E]
+
+# Flags for what is known of the character before a possible cut.
+_NOT_SPACE, _LETTER = 1, 2
+# No character that begins with a lower byte is a combining mark.
+_FIRST_MARK_BYTE = 0xCC
+# The lower-case letters of ASCII and Latin-1 in UTF-8, which none of those steps changes or separates.
+_PLAIN_LETTERS = rb"(?:[a-z]++|\xc3[\x9f-\xb6\xb8-\xbf])++"
+# Byte-level models spell the unprintable bytes, in order, as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 def tokenizer_path(name: str) -> str:
@@ -45,25 +55,28 @@ class Vocabulary:
         if file.suffix not in (".json", ".model"):
             raise ValueError(f"{file.name} is neither a .json nor a .model tokenizer")
         self._content, self._is_json = file.read_bytes(), file.suffix == ".json"
-        self._cuts = _safe_cuts(json.loads(self._content)) if self._is_json else None
+        self._rules = _WordRules.of(json.loads(self._content)) if self._is_json else None
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "encode"}
 
     @cached_property
-    def encode(self) -> Callable[[list[str]], list[list[int]]]:
-        """The library's encoder. It keeps to one thread, as Spark runs one task per core."""
+    def encode(self) -> Callable[[bytes], list[int]]:
+        """The library's encoder for UTF-8. A plain word goes straight to its model, which is four times as fast."""
         if not self._is_json:
-            from sentencepiece import SentencePieceProcessor
-
-            return SentencePieceProcessor(model_proto=self._content, num_threads=1).encode
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            processor = SentencePieceProcessor(model_proto=self._content)
+            return lambda text: processor.encode(text.decode(errors="replace"))
         tokenizer = Tokenizer.from_buffer(self._content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        rules, model = self._rules, tokenizer.model
+
+        def encode(text: bytes) -> list[int]:
+            if word := rules and rules.plain_word.fullmatch(text):
+                return [token.id for token in model.tokenize(word[1].decode("latin-1").translate(_BYTE_LETTERS))]
+            return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+        return encode
 
     def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut into pre-tokens, and the offsets at which each text's begin.
@@ -73,44 +86,80 @@ class Vocabulary:
         """
         data, offsets = raw_bytes(texts)
         is_start = np.zeros(len(data) + 1, bool)
-        if self._cuts is not None and len(data) > 1:
-            pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-            is_start[1:-1] = self._cuts[pairs]
-            is_start[2:] &= ~_ENDS_WIDE_SPACE[pairs]
+        if self._rules and len(data) > 2:
+            data = self._rules.folded(data)
+            is_start[2:-1] = self._rules.cuts(data)
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         return byte_strings(data, starts), np.searchsorted(starts, offsets)
 
 
-def _safe_cuts(definition: dict) -> np.ndarray | None:
-    """For each pair of bytes, whether the tokenizer always ends a word between them; None if that is unknown.
+@dataclass(frozen=True)
+class _WordRules:
+    """Where a tokenizer always ends a word, and which bytes it does not tell apart.
 
-    That holds before white space that follows anything else, and between a letter and punctuation.
+    A word ends before white space that follows anything else, and between a letter and punctuation. For each pair
+    of bytes, ``needed`` holds the flag that allows a cut between them.
     """
-    steps = _steps(definition["pre_tokenizer"], "pretokenizers")
-    if (
-        any(step not in _LOCAL_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
-        or any(step != _WORD_SPLIT and (step["type"] != "ByteLevel" or step["add_prefix_space"]) for step in steps)
-        or not (steps and (steps[0] == _WORD_SPLIT or steps[0].get("use_regex", True)))
-        or definition["model"].get("dropout")
-    ):
-        return None
-    cuts = np.zeros((256, 256), bool)
-    cuts[:, list(b" \t\r\n")] = True
-    cuts[[ord(space) for space in _WHITE_SPACE if space.isascii()]] = False
-    cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-    for token in definition["added_tokens"]:
-        if any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized")):
+
+    needed: np.ndarray
+    folding: bytes
+    specials: list[bytes]
+    plain_word: re.Pattern
+
+    @classmethod
+    def of(cls, definition: dict) -> "_WordRules | None":
+        """None unless every step of the definition is known to allow these rules."""
+        normalizers = _steps(definition["normalizer"], "normalizers")
+        steps, added = _steps(definition["pre_tokenizer"], "pretokenizers"), definition["added_tokens"]
+        drops_spaces = steps[:1] == [_WORD_SPLIT]
+        byte_steps = [(step["type"], step.get("add_prefix_space"), step.get("use_regex", True)) for step in steps]
+        if (
+            any(step not in _LOCAL_NORMALIZERS for step in normalizers)
+            or byte_steps[drops_spaces:] != [("ByteLevel", False, not drops_spaces)]
+            or any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+            or any(re.fullmatch(r"[\w ]*", token["content"]) for token in added)
+            or definition["model"].get("dropout")
+        ):
             return None
-        content = list(token["content"].encode())
-        cuts[content[:-1], content[1:]] = False
-    return cuts.ravel()
+        needed, specials = np.zeros((256, 256), np.uint8), [token["content"].encode() for token in added]
+        needed[:, list(b" \t\r\n")], needed[:, list(string.punctuation.encode())] = _NOT_SPACE, _LETTER
+        for special in specials:
+            needed[list(special[:-1]), list(special[1:])] = 0
+        folding = bytes.maketrans(b"\t\r\n", b"   ") if _SINGLE_SPACES in normalizers else bytes(range(256))
+        plain_word = re.compile((b" ?(%s)" if drops_spaces else b"( ?%s)") % _PLAIN_LETTERS)
+        return cls(needed.ravel(), folding.lower() if _LOWERCASE in normalizers else folding, specials, plain_word)
+
+    def folded(self, data: np.ndarray) -> np.ndarray:
+        """Do the ASCII part of normalising early, so that there are fewer distinct pre-tokens.
+
+        Special strings are matched before normalising, and case can decide whether a mark composes with its letter.
+        """
+        folded = data.tobytes().translate(self.folding)
+        if any(special.translate(self.folding) in folded for special in self.specials):
+            return data
+        return np.where(np.append(data[1:] < _FIRST_MARK_BYTE, True), np.frombuffer(folded, np.uint8), data)
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a word starts at each byte from the third on."""
+        pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        return _ending_flags()[pairs[:-1]] & self.needed[pairs[1:]]
 
 
 def _steps(step: dict | None, members: str) -> list[dict]:
     return step.get(members, [step]) if step else []
 
 
-# For each pair of bytes, whether it can end a white space character of several bytes.
-_ENDS_WIDE_SPACE = np.zeros(2**16, bool)
-_ENDS_WIDE_SPACE[[int.from_bytes(space.encode()[-2:]) for space in _WHITE_SPACE if not space.isascii()]] = True
+@cache
+def _ending_flags() -> np.ndarray:
+    """For each pair of bytes, what is certain of a character that ends with them."""
+    flags = np.full((256, 256), _NOT_SPACE, np.uint8)
+    for character in map(chr, range(0x3001)):
+        *first, last = character.encode()
+        ending = first[-1:] or slice(None), last
+        # Some regular expression engines count U+180E as white space.
+        if character.isspace() or character == "\u180e":
+            flags[ending] = 0
+        elif character < "\u0530" and character.lower().isalpha():
+            flags[ending] = _NOT_SPACE | _LETTER
+    return flags.ravel()
