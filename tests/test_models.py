@@ -170,3 +170,30 @@ def test_faulty_rides_score_above_ordinary_ones_and_name_their_fault(spark, city
         rows = [row for row in scored if row.ride_id == -number]
         assert area_under_curve([row.anomaly_score for row in rows], ordinary) >= 0.8, trait
         assert Counter(row.main_trait for row in rows).most_common(1)[0][0] == trait
+
+
+def test_an_odd_route_and_an_odd_hour_stand_out_and_name_their_trait(spark):
+    usual = [ride(n, dropoff_borough=("South", "East")[n % 2], dropoff_latitude=14.42 + n % 2) for n in range(1, 2001)]
+    night = {name: at(minute - 9 * 60) for name, minute in (("pickup_datetime", 0), ("dropoff_datetime", 10))}
+    odd = [ride(-1, dropoff_zone="Quarry"), ride(-2, **night)]
+    scored = anomalies.score_rides(frame(spark, usual + odd)).where("anomaly_score > 0")
+    assert dict(scored.select("ride_id", "main_trait").collect()) == {-1: "zone_route", -2: "hour"}
+
+
+def test_common_companies_keep_their_effects_among_thousands_of_rare_labels(spark):
+    def bookings(count: int, company: str, cancelled: str):
+        copies = frame(spark, [ride()]).drop("taxi_company").selectExpr("*", f"explode(sequence(1, {count})) AS n")
+        return copies.selectExpr("*", f"{company} AS taxi_company", f"{cancelled} AS cancelled")
+
+    rows = bookings(2000, "'Fickle'", "n % 5 > 0").union(bookings(2000, "'Steady'", "false"))
+    model = cancellation.train_cancellation_model(rows.union(bookings(12_000, "string(n div 2)", "n % 4 = 0")))
+    scored = cancellation.with_cancel_probability(rows.where("n = 1"), model)
+    chances = dict(scored.select("taxi_company", "cancel_probability").collect())
+    assert chances == pytest.approx({"Fickle": 0.8, "Steady": 0.0}, abs=0.03)
+
+
+def test_history_that_ended_long_ago_still_informs_the_forecast_and_wrong_years_do_not(spark):
+    days_back = [*range(57, 400)] * 20 + [*range(9000, 9200)]
+    rides = frame(spark, [ride(pickup_datetime=LAST_WEEK_START - timedelta(days, hours=-12)) for days in days_back])
+    for hour in forecast.forecast_week(rides, frame(spark, NORTH, BOROUGHS), LAST_WEEK_START).collect():
+        assert hour.forecast_pickups == pytest.approx(20 * (hour.hour_start.hour == 12), abs=0.01)

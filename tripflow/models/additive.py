@@ -1,53 +1,57 @@
-"""Linear models over categories and numbers, fitted by MLlib and scored as plain column expressions."""
+"""Linear models over categories and numbers, fitted by MLlib on hashed features and scored as column expressions."""
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A model has an effect for this many of the commonest category values, however dirty the labels are.
-VOCABULARY_SIZE = 512
+# With this much room, few values share an effect. Beyond the most slots, more of them share; none is left out.
+_SLOTS_PER_VALUE = 64
+_MOST_SLOTS = 2**18
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept, an effect per category value and a slope per number. Unseen values have no effect."""
+    """An intercept, an effect for every category value, however many there are, and a slope per number."""
 
     intercept: float
-    effects: Mapping[str, Mapping[str, float]]
+    categories: Sequence[str]
+    effects: list[float]
     slopes: Mapping[str, float]
 
     def score(self) -> Column:
         """The linear predictor of a row that has the columns the model was fitted on."""
-        terms = [F.col(name) * slope for name, slope in self.slopes.items()]
-        for name, effects in self.effects.items():
-            table = F.from_json(F.lit(json.dumps(effects)), "map<string, double>")
-            terms.append(F.zeroifnull(F.try_element_at(table, _token(name))))
-        return sum(terms, F.lit(self.intercept))
+        effects = F.from_json(F.lit(json.dumps(self.effects)), "array<double>")
+        by_numbers = sum((F.col(name) * slope for name, slope in self.slopes.items()), F.lit(self.intercept))
+
+        def with_effect(total: Column, token: Column) -> Column:
+            # For an integer, this is the slot that ``HashingTF`` gives it.
+            return total + effects[F.pmod(F.hash(token), len(self.effects))]
+
+        return F.aggregate(_tokens(self.categories), by_numbers, with_effect)
 
 
 def fit_additive(
     examples: DataFrame, categories: Sequence[str], numbers: Sequence[str], regression: Estimator
 ) -> AdditiveModel:
-    """Fit a linear or logistic ``regression`` on the one-hot encoded ``categories`` and the ``numbers``."""
+    """Fit a linear or logistic ``regression``, which must solve iteratively, on ``categories`` and ``numbers``."""
+    tokenised = examples.withColumn("tokens", _tokens(categories))
+    (values,) = tokenised.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()
+    slots = min(1 << (values * _SLOTS_PER_VALUE).bit_length(), _MOST_SLOTS)
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="one_hot", vocabSize=VOCABULARY_SIZE),
+        HashingTF(inputCol="tokens", outputCol="one_hot", numFeatures=slots),
         VectorAssembler(inputCols=[*numbers, "one_hot"], outputCol="features"),
         regression,
     ]
-    tokenised = examples.withColumn("tokens", F.array(*map(_token, categories)))
-    encoder, _, fitted = Pipeline(stages=stages).fit(tokenised).stages
+    fitted = Pipeline(stages=stages).fit(tokenised).stages[-1]
     weights = fitted.coefficients.toArray().tolist()
-    effects = {name: {} for name in categories}
-    for token, weight in zip(encoder.vocabulary, weights[len(numbers) :]):
-        effects[token.partition("=")[0]][token] = weight
-    return AdditiveModel(fitted.intercept, effects, dict(zip(numbers, weights)))
+    return AdditiveModel(fitted.intercept, categories, weights[len(numbers) :], dict(zip(numbers, weights)))
 
 
-def _token(category: str) -> Column:
-    """``name=value``, or just ``name`` for a null."""
-    return F.concat_ws("=", F.lit(category), F.col(category).cast("string"))
+def _tokens(categories: Sequence[str]) -> Column:
+    """For each category, a hash of its name and value, or of the name alone for a null."""
+    return F.array(*(F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in categories))

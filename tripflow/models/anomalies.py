@@ -12,21 +12,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock, geo
-from tripflow.operators.keyed import BYTES_PER_ID, broadcast_if_small
+from tripflow.operators.keyed import BYTES_PER_ID, lookup_table
+from tripflow.operators.running import with_running_sums
+from tripflow.sources.schemas import PAIR, ROUTE
 from tripflow.sources.scratch import staged
 from tripflow.sources.tables import read_rides
 
 _AREA_SIDE = 20_000
 # Bins that are at most this many times rarer than a typical one are ordinary variation.
 _ORDINARY_RARITY = 5
+# Routes and hours have many rare but sound values, so only this share of the rides can count as off the usual ones.
+_THIN_TAIL = 0.01
+# So many of the fullest ordinary bins are broadcast, which keeps every hot key out of the shuffles.
+_COMMON_BINS = 2**16
 
 
 class Trait(NamedTuple):
-    """The columns whose ``value`` is judged, and those that say which rides are comparable."""
+    """The columns whose ``value`` is judged, and those that say which rides are comparable.
+
+    A bin is never unusual if it and all rarer ones hold over the share ``tail`` of the comparable rides.
+    """
 
     name: str
     context: tuple[str, ...]
     value: tuple[str, ...]
+    tail: float = 1.0
 
 
 TRAITS = (
@@ -34,38 +44,54 @@ TRAITS = (
     Trait("dropoff_position", ("dropoff_zone",), ("dropoff_y", "dropoff_x")),
     Trait("pickup_borough", ("pickup_y", "pickup_x"), ("pickup_borough",)),
     Trait("dropoff_borough", ("dropoff_y", "dropoff_x"), ("dropoff_borough",)),
+    Trait("route", (), PAIR, _THIN_TAIL),
+    Trait("zone_route", PAIR, ROUTE, _THIN_TAIL),
+    Trait("hour", ("pickup_borough",), ("hour",), _THIN_TAIL),
     Trait("ingest_delay", (), ("delay_band",)),
     Trait("end_time", (), ("overrun_band",)),
     Trait("rate_type", ("hour",), ("rate_type",)),
     Trait("distance", (), ("detour_band",)),
-    Trait("duration", ("miles_band",), ("minutes_band",)),
+    Trait("duration", ("miles_band", "part_of_day"), ("minutes_band",)),
     Trait("fare", ("rate_type", "miles_band", "minutes_band"), ("fare_band",)),
 )
 
 
 def learn_rarity(rides: DataFrame) -> DataFrame:
-    """The ``surprise`` of every unusually rare ``bin``, from one pass over the rides."""
-    keys = [F.struct(_key(t, t.context).alias("context"), _key(t, t.context + t.value).alias("bin")) for t in TRAITS]
-    bins = staged(_with_bands(rides).select(F.inline(F.array(*keys))).groupBy("context", "bin").count())
-    typical = bins.groupBy("context").agg((F.sum(F.pow("count", 2)) / F.sum("count")).alias("typical"))
-    surprise = F.log(F.col("typical") / F.col("count") / _ORDINARY_RARITY).alias("surprise")
-    return staged(bins.join(typical, "context").select("bin", surprise).where(F.col("surprise") > 0))
+    """The ``count`` and ``surprise`` of every ``bin``, from one pass over the rides. Ordinary bins have none."""
+    keys = [F.struct(_key(t, t.context), F.lit(t.tail), _key(t, t.context + t.value)) for t in TRAITS]
+    uses = _with_bands(rides).select(F.inline(F.array(*keys))).toDF("context", "tail", "bin")
+    bins = staged(uses.groupBy(*uses.columns).count())
+    # A context of n rides has bins of at most the square root of 2n different sizes.
+    of_size = bins.groupBy("context", "tail", "count")
+    sizes = of_size.agg(F.sum("count").alias("rides"), F.sum(F.pow("count", 2)).alias("peers"))
+    sizes = with_running_sums(sizes, ["context"], ["count"], ["rides", "peers"], block=None)
+    rarity = F.col("peers_in_all") / F.col("rides_in_all") / F.col("count") / _ORDINARY_RARITY
+    is_unusual = (rarity > 1) & (F.col("rides_so_far") <= F.col("tail") * F.col("rides_in_all"))
+    unusual = sizes.where(is_unusual).select("context", "count", F.log(rarity).alias("surprise"))
+    return bins.join(lookup_table(unusual, 2 * BYTES_PER_ID), ["context", "count"], "left").drop("context", "tail")
 
 
 def score_rides(rides: DataFrame) -> DataFrame:
-    """Every row with its ``anomaly_score`` (0 for an ordinary ride) and the trait that adds most to it."""
-    rarity = learn_rarity(rides)
-    rarity = broadcast_if_small(rarity, rarity.count() * 2 * BYTES_PER_ID)
-    bins = [_key(trait, trait.context + trait.value).alias(f"{trait.name}_bin") for trait in TRAITS]
-    rows = _with_bands(rides).select("ride_id", "created_at", *bins)
-    for trait in TRAITS:
-        rows = rows.join(rarity.toDF(f"{trait.name}_bin", f"{trait.name}_surprise"), f"{trait.name}_bin", "left")
-    surprises = {trait.name: F.zeroifnull(f"{trait.name}_surprise") for trait in TRAITS}
-    score = sum(surprises.values())
-    worst = F.greatest(*(F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in surprises.items()))
-    return rows.select(
-        "ride_id", "created_at", score.alias("anomaly_score"), F.when(score > 0, worst["name"]).alias("main_trait")
+    """Every row with its ``anomaly_score`` (0 for an ordinary ride) and the trait that adds most to it.
+
+    Rides with the same bins share a profile. Only the unusual profiles are worked out, and joined back once.
+    """
+    bins = learn_rarity(rides)
+    common = bins.where(F.isnull("surprise")).orderBy(F.desc("count")).limit(_COMMON_BINS).select("bin")
+    rare = lookup_table(bins.dropna().select("bin", "surprise"), 2 * BYTES_PER_ID)
+    rows = staged(
+        _with_bands(rides).select(
+            "ride_id", "created_at", F.array(*(_key(t, t.context + t.value) for t in TRAITS)).alias("bins")
+        )
+    ).withColumn("profile", F.xxhash64("bins"))
+    traits = rows.select("profile", F.posexplode("bins").alias("trait", "bin"))
+    surprises = traits.join(F.broadcast(common), "bin", "left_anti").join(rare, "bin").distinct()
+    worst = F.max(F.struct("surprise", F.lit([trait.name for trait in TRAITS])[F.col("trait")].alias("name")))
+    scores = surprises.groupBy("profile").agg(
+        F.sum(F.col("surprise").cast("decimal(18,12)")).cast("double").alias("score"), worst["name"].alias("main_trait")
     )
+    scored = rows.join(lookup_table(scores, 3 * BYTES_PER_ID), "profile", "left")
+    return scored.select("ride_id", "created_at", F.zeroifnull("score").alias("anomaly_score"), "main_trait")
 
 
 def ride_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +113,7 @@ def _with_bands(rides: DataFrame) -> DataFrame:
         "*",
         *geo.flow_cells(_AREA_SIDE),
         F.hour("pickup_datetime").alias("hour"),
+        F.floor(F.hour("pickup_datetime") / 3).alias("part_of_day"),
         _band(F.date_diff("created_at", "pickup_datetime"), 0.25).alias("delay_band"),
         _band(clock_minutes - minutes, 1).alias("overrun_band"),
         _band((miles - grid_miles) / (grid_miles + 1), 4).alias("detour_band"),

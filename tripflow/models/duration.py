@@ -4,7 +4,6 @@ Traffic stretches a trip in proportion to its length, so the model is linear in
 minutes: a curve in the grid distance, plus effects of the hour, the boroughs and airport runs.
 """
 
-import math
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
@@ -23,12 +22,15 @@ from tripflow.sources.tables import read_rides
 
 # Ends farther apart than this come from faulty coordinates and say nothing about the duration.
 LONGEST_PLAUSIBLE_MILES = 200
-LONGEST_PREDICTION_MINUTES = 24 * 60
 
 _CATEGORIES = ("hour_kind", *PAIR, "is_airport_run", "unlocated_within_borough")
 _CURVE = ("length_1", "length_2", "length_3")
 # The logarithm of the length moves in steps this fine, so that trips of nearly equal length group together.
 _LENGTH_STEP = 0.04
+# Measured from a usual trip's, its powers are far from collinear, and the solver needs few steps.
+_USUAL_LENGTH = 1.6
+# The exponential of more than this overflows a double.
+_LARGEST_EXPONENT = 700.0
 
 
 def train_duration_model(trips: DataFrame) -> AdditiveModel | None:
@@ -38,14 +40,14 @@ def train_duration_model(trips: DataFrame) -> AdditiveModel | None:
     examples = staged(groups.agg(F.count("*").alias("trips"), label))
     if examples.isEmpty():
         return None
-    regression = LinearRegression(weightCol="trips", solver="normal", regParam=1e-4, standardization=False)
+    regression = LinearRegression(weightCol="trips", solver="l-bfgs", regParam=1e-4, standardization=False, tol=1e-3)
     return fit_additive(examples, _CATEGORIES, _CURVE, regression)
 
 
 def with_predicted_minutes(trips: DataFrame, model: AdditiveModel | None) -> DataFrame:
     if model is None:
         return trips.withColumn("predicted_minutes", F.lit(None).cast("double"))
-    minutes = F.exp(F.least(model.score(), F.lit(math.log(LONGEST_PREDICTION_MINUTES))))
+    minutes = F.exp(F.least(model.score(), F.lit(_LARGEST_EXPONENT)))
     predicted = F.greatest(minutes, F.lit(SHORTEST_TRIP_MINUTES))
     return _with_inputs(trips).select(*trips.columns, predicted.alias("predicted_minutes"))
 
@@ -71,7 +73,7 @@ def _with_inputs(trips: DataFrame) -> DataFrame:
         & geo.has_position_fix("dropoff_latitude", "dropoff_longitude")
         & (miles <= LONGEST_PLAUSIBLE_MILES)
     )
-    length = F.when(is_located, F.rint(F.log1p(miles) / _LENGTH_STEP) * _LENGTH_STEP).otherwise(0.0)
+    length = F.when(is_located, F.rint(F.log1p(miles) / _LENGTH_STEP) * _LENGTH_STEP - _USUAL_LENGTH).otherwise(0.0)
     weekend_offset = F.when(F.weekday("pickup_datetime") >= 5, 24).otherwise(0)
     inputs = trips.withColumns(
         {

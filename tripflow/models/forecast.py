@@ -21,16 +21,20 @@ WEEK = timedelta(weeks=1)
 
 # The steadier guess weighs as much as this many observed pickups.
 _PRIOR_PICKUPS = 30
+# A day this long ago counts half as much as yesterday.
+_HALF_WEIGHT_DAYS = 56
+# A day with less than this share of a typical day's pickups is probably made of wrongly dated rides.
+_CREDIBLE_SHARE = 0.25
 
 
-def forecast_week(rides: DataFrame, boroughs: DataFrame, start: datetime, history: timedelta = 8 * WEEK) -> DataFrame:
+def forecast_week(rides: DataFrame, boroughs: DataFrame, start: datetime) -> DataFrame:
     """Forecast and actual pickups for every borough and hour of the week from the midnight ``start``.
 
-    Only pickups within ``history`` before it inform the forecast, which also keeps out wrong years.
+    All earlier pickups inform the forecast. A day weighs less the older it is, and next to nothing if it has
+    hardly any pickups, as the days of wrong years do.
     """
     names, time = boroughs.select("borough"), F.col("pickup_datetime")
-    is_in_view = (time >= clock.moment(start - history)) & (time < clock.moment(start + WEEK))
-    in_view = rides.where(is_completed() & is_in_view)
+    in_view = rides.where(is_completed() & (time < clock.moment(start + WEEK)))
     counts = staged(
         in_view.groupBy(F.col("pickup_borough").alias("borough"), clock.slot_number(time, clock.HOUR).alias("slot"))
         .count()
@@ -38,10 +42,12 @@ def forecast_week(rides: DataFrame, boroughs: DataFrame, start: datetime, histor
         .select("borough", clock.slot_start(F.col("slot"), clock.HOUR).alias("hour_start"), "count")
     )
     rhythm = {"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")}
-    past = counts.where(F.col("hour_start") < clock.moment(start)).withColumns(rhythm)
-    seen = past.groupBy("borough", *rhythm).agg(F.sum("count").alias("seen"))
-    days = past.groupBy("weekday").agg(F.count_distinct(F.to_date("hour_start")).alias("days"))
-    all_seen, all_days = past.agg(F.sum("count"), F.count_distinct(F.to_date("hour_start"))).first()
+    past = counts.where(F.col("hour_start") < clock.moment(start)).withColumn("day", F.to_date("hour_start"))
+    weights = staged(_day_weights(past, start))
+    weighted = past.join(weights, "day").withColumns(rhythm)
+    seen = weighted.groupBy("borough", *rhythm).agg(F.sum(F.col("count") * F.col("weight")).alias("seen"))
+    days = weights.groupBy(F.weekday("day").alias("weekday")).agg(F.sum("weight").alias("days"))
+    all_seen, all_days = weights.agg(F.sum(F.col("pickups") * F.col("weight")), F.sum("weight")).first()
 
     offsets = names.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WEEK // clock.HOUR - 1))))
     hours = offsets.withColumn("hour_start", F.timestamp_add("HOUR", "offset", clock.moment(start)))
@@ -68,6 +74,15 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_week(read_rides(spark, data_dir), boroughs, cutoffs.LAST_WEEK_START)
 
 
+def _day_weights(past: DataFrame, start: datetime) -> DataFrame:
+    """Each ``day`` with its ``pickups`` and ``weight``. The typical day is that of the average pickup."""
+    daily = past.groupBy("day").agg(F.sum("count").alias("pickups"))
+    typical = daily.agg(F.sum(F.pow("pickups", 2)) / F.sum("pickups")).scalar()
+    credibility = F.pow(F.least(F.col("pickups") / typical / _CREDIBLE_SHARE, F.lit(1)), 2)
+    age = F.date_diff(F.lit(start.date()), "day") / _HALF_WEIGHT_DAYS
+    return daily.withColumn("weight", credibility * F.pow(0.5, age))
+
+
 def _shrunk_rate(seen: Column, guess: Column) -> Column:
     """The mean of a Poisson rate, given pickups ``seen`` on the row's ``days`` and a gamma prior."""
     return guess * (seen + _PRIOR_PICKUPS) / (guess * F.col("days") + _PRIOR_PICKUPS)
