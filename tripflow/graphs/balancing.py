@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graphs import attach
-from tripflow.sources.scratch import staged
+from tripflow.sources.scratch import release, staged
 
 _STEPS_PER_JOB = 8
 
@@ -30,12 +30,14 @@ def balance(entries: DataFrame, sweeps: int) -> DataFrame:
     def refit(factors: DataFrame, known: str, side: str) -> DataFrame:
         return attach(entries, factors, known).groupBy(side).agg(fitted[side])
 
-    factors = entries.groupBy("target").agg(F.lit(1.0).alias("factor"))
+    stored = factors = entries.groupBy("target").agg(F.lit(1.0).alias("factor"))
     steps = 2 * sweeps - 1
     for step, sides in enumerate(islice(cycle([("target", "source"), ("source", "target")]), steps), start=1):
         factors = refit(factors, *sides)
         if step % _STEPS_PER_JOB == 0 or step == steps:
             factors = staged(factors)
+            release(stored)
+            stored = factors
 
     by_source = attach(entries, factors.withColumnRenamed("factor", "source_factor"), "source")
     by_both = attach(by_source, refit(factors, "source", "target"), "target")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.running import rows_before
-from tripflow.sources.scratch import staged
+from tripflow.sources.scratch import release, staged
 
 
 def improve_grouping(edges: DataFrame, members: DataFrame, least_gain: float = 0.0005) -> DataFrame:
@@ -27,7 +27,9 @@ def improve_grouping(edges: DataFrame, members: DataFrame, least_gain: float = 0
         else:
             break
         community = F.coalesce("destination", "community").alias("community")
-        members = staged(changed.select("node", "degree", community))
+        before, members = members, staged(changed.select("node", "degree", community))
+        release(before, options)
+    release(edges, options)
     return members
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graphs import attach
-from tripflow.sources.scratch import staged
+from tripflow.sources.scratch import release, staged
 
 _STEPS_PER_JOB = 8
 
@@ -26,10 +26,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     between = edges.where(F.col("source") != F.col("target"))
     links = staged(between.join(nodes, "source").select("source", "target", share.alias("share")))
 
-    changes = []
+    changes, stored = [], nodes
     while not _has_converged(changes, tolerance):
-        nodes, change = _iterate(nodes, links)
+        before, stored = stored, staged(_iterate(nodes, links))
+        release(before)
+        nodes, change = _rescaled(stored)
         changes.append(change)
+    release(edges, links)
     score = F.col("inflow") * F.col("visits")
     total = nodes.agg(F.sum(score)).scalar()
     return nodes.select(F.col("source").alias("node"), "out_weight", "in_weight", (score / total).alias("score"))
@@ -47,19 +50,19 @@ def _nodes(edges: DataFrame, damping: float) -> DataFrame:
     return totals.withColumns({"visits": visits, "leaks": F.when(is_dead_end, 1.0).otherwise((1 - damping) * visits)})
 
 
-def _iterate(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, float]:
-    """One job of steps: the nodes with their new inflow, and how much of all inflow has changed.
-
-    What is left of the ``old`` inflow and what has arrived ``fresh`` since are passed on side by side.
-    """
+def _iterate(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """One job of steps. What is left of the ``old`` inflow and what arrives ``fresh`` are passed on side by side."""
     # An empty loop on every node keeps those that nothing points to in the result of each step.
     links = links.unionByName(nodes.selectExpr("source", "source AS target", "0D AS share"))
     received = [F.expr("sum(share * old) AS old"), F.expr("1 + sum(share * fresh) AS fresh")]
     flows, receiver = nodes.selectExpr("source", "inflow AS old", "0D AS fresh"), F.expr("target AS source")
     for _ in range(_STEPS_PER_JOB):
         flows = attach(links, flows, "source").groupBy(receiver).agg(*received)
-    after = staged(attach(nodes, flows, "source"))
+    return attach(nodes, flows, "source")
+
 
+def _rescaled(after: DataFrame) -> tuple[DataFrame, float]:
+    """The nodes with their new inflow, and how much of all inflow has changed."""
     (scale,) = after.selectExpr("try_divide(count(*) - sum(leaks * fresh), sum(leaks * old))").first()
     inflow = F.col("fresh") + F.col("old") * (scale or 0.0)
     (change,) = after.agg(F.sum(F.abs(inflow - F.col("inflow"))) / F.sum(inflow)).first()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.graphs import attach
-from tripflow.sources.scratch import staged
+from tripflow.sources.scratch import release, staged, staged_with_total
 
 _STEPS_PER_JOB = 4
 # Cost and number of legs travel as one integer, cost * _LEG_LIMIT + legs, so a plain minimum orders by both.
@@ -14,8 +14,8 @@ _LEG_LIMIT = 2**24
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """For each node reachable over ``edges`` (source, target, cost): node, least cost and fewest legs.
 
-    Costs are whole and not negative. ``origins`` has a column ``node``. Edges are relaxed until a whole
-    job improves nothing, so paths may have any length.
+    Costs are whole and not negative. ``origins`` has a column ``node``. Each step relaxes the edges of the
+    nodes that the step before improved, until there are none, so paths may have any length.
     """
     legs = edges.select("source", "target", (F.col("cost").cast("long") * _LEG_LIMIT + 1).alias("length"))
     # A free loop on every node carries its best distance into the next step.
@@ -23,15 +23,17 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     loops = nodes.selectExpr("node AS source", "node AS target", "0L AS length")
     links = staged(legs.unionByName(loops))
 
-    best, settled = origins.selectExpr("node AS source", "0L AS distance"), None
-    relaxed = F.min(F.col("distance") + F.col("length")).alias("distance")
-    while True:
+    best = origins.selectExpr("node AS source", "0L AS distance", "true AS improved")
+    is_loop, shortest = F.col("length") == 0, F.min(F.col("distance") + F.col("length"))
+    improved = ~shortest.eqNullSafe(F.min(F.when(is_loop, F.col("distance"))))
+    unsettled = True
+    while unsettled:
+        before = best
         for _ in range(_STEPS_PER_JOB):
-            best = attach(links, best, "source").groupBy(F.col("target").alias("source")).agg(relaxed)
-        best = staged(best)
-        # Nodes are only gained and distances only fall, so equal totals mean that nothing has changed.
-        before, settled = settled, best.agg(F.count("*"), F.sum(F.col("distance").cast("decimal(38,0)"))).first()
-        if settled == before:
-            return best.selectExpr(
-                "source AS node", f"distance div {_LEG_LIMIT} AS cost", f"int(distance % {_LEG_LIMIT}) AS legs"
-            )
+            offers = attach(links, best, "source").where(F.col("improved") | is_loop)
+            per_node = offers.groupBy(F.col("target").alias("source"))
+            best = per_node.agg(shortest.alias("distance"), improved.alias("improved"))
+        best, unsettled = staged_with_total(best, F.col("improved").cast("long"))
+        release(before)
+    release(links)
+    return best.selectExpr("source AS node", f"distance div {_LEG_LIMIT} AS cost", f"int(distance % {_LEG_LIMIT}) legs")
