@@ -96,4 +96,5 @@ def crowded_rows(seed: int = 0) -> dict[str, list[dict]]:
         ],
         "rate_card": RATES,
         "code_lists": [{"field_name": f, "allowed_value": value} for f, values in _LISTED.items() for value in values],
+        "committed_rides": [ride | {"committed_at": rng.choice([ride["created_at"], *_TIMES])} for ride in rides],
     }

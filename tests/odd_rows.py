@@ -61,6 +61,10 @@ ODD_ROWS = {
         delivery(9002, payload()),
         *[delivery(8, None)] * 3,
     ],
+    "committed_rides": [
+        ride(1, pickup_borough=None, created_at=at(-500), committed_at=at(10), fare_amount=None),
+        ride(2, pickup_borough="", created_at=at(10), committed_at=at(10)),
+    ],
     "meter_trips": [
         *(upload(number, **{name: None}) for number, name in enumerate(METER_TRIPS.names[1:], start=100)),
         upload(1, pickup_latitude=14.4000005, pickup_longitude=-41.5000005, metered_minutes=5.999),

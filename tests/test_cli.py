@@ -1,3 +1,9 @@
+import os
+import shutil
+import subprocess
+import sys
+import textwrap
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -51,12 +57,32 @@ def test_deliveries_and_uploads_reach_one_summary(spark, run, tmp_path, odd_city
     assert "unchanged" in run("merge --feed @feed.parquet --target @raw")
     assert "1 trips loaded" in run(f"rate --uploads @uploads.parquet --lookups {odd_city} --target @raw")
     assert "agrees" in run("reconcile --source @raw --target @sum")
-    assert "2 folders compacted" in run("compact --target @raw")
+    assert "rides: 2 files merged into 1; 2 rows before and 2 after" in run("compact --target @raw")
     assert "1 new rows" in run("summarise --source @raw --target @sum")
     assert "no_payload" in run("read --target @raw --dataset rejected_deliveries --version 1")
+    assert "1 versions expired" in run("expire --target @sum --keep 1")
     assert SummaryJob(spark, str(tmp_path / "sum")).summary().count() == 2
 
 
+def test_refreshes_count_a_ride_that_is_loaded_behind_the_latest(spark, run, tmp_path):
+    kinds = {"zone-pairs": "totals", "daily": "totals", "corrected": "summary"}
+    for number, minute in ((1, 0), (2, -30)):
+        write_file(tmp_path / f"{number}.parquet", [delivery(number, payload(), at(minute))], RIDE_FEED)
+        run(f"ingest --feed @{number}.parquet --target @raw")
+        for kind in kinds:
+            assert f"source version {number}" in run(f"refresh {kind} --source @raw --target @{kind}")
+    for kind, dataset in kinds.items():
+        assert "27.00" in run(f"read --target @{kind} --dataset {dataset}")
+
+
+def test_the_archive_catches_up_across_midnight(spark, run, tmp_path):
+    midnight = 12 * 60
+    for minutes in ([midnight - 10], [midnight - 5, midnight + 5]):
+        write_file(tmp_path / "rides" / f"{minutes[0]}.parquet", [ride(n, created_at=at(n)) for n in minutes])
+        run("archive --source @rides --target @archive --latest-day")
+    assert spark.read.parquet(str(tmp_path / "archive")).count() == 3
+
+
 def test_the_database_summary_takes_its_connection_from_arguments(spark, run, tmp_path):
     embedded_database(spark)
     url = f"jdbc:derby:{tmp_path}/database"
@@ -67,6 +93,32 @@ def test_the_database_summary_takes_its_connection_from_arguments(spark, run, tm
     assert "1 new rows, 1 new completed trips, 1 borough pairs" in printed
 
 
+def test_database_commands_work_with_a_driver_that_only_an_added_jar_holds(tmp_path):
+    if not shutil.which("javac"):
+        pytest.skip("building the test's driver needs a Java compiler")
+    subprocess.run(["javac", "-d", tmp_path, Path(__file__).with_name("RelayDriver.java")], check=True)
+    with zipfile.ZipFile(tmp_path / "relay.jar", "w") as jar:
+        jar.write(tmp_path / "RelayDriver.class", "RelayDriver.class")
+    (tmp_path / "connection.json").write_text('{"driver": "RelayDriver"}')
+    write_file(tmp_path / "rides.parquet", [ride()])
+    connection = f"--url jdbc:derby-relay:{tmp_path}/database --properties connection.json --rides-table rides"
+    script = f"""
+        from tripflow.cli import main
+        from tripflow.plans.database_load import create_ride_table
+        from tripflow.session import build_session
+        from tripflow.sources.database import Database
+
+        spark = build_session(master="local[2]", settings={{"spark.jars": "relay.jar"}})
+        create_ride_table(Database(spark, "jdbc:derby:{tmp_path}/database;create=true"), "rides")
+        main("load-database {connection} --source rides.parquet --load-id first".split())
+        main("summarise-database {connection} --summary-table od".split())
+    """
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    command = [sys.executable, "-c", textwrap.dedent(script)]
+    ran = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300, check=False)
+    assert b"1 new rows, 1 new completed trips" in ran.stdout, ran.stderr.decode()[-3000:]
+
+
 def test_cleaning_refreshing_and_archiving_chain_together(spark, run, tmp_path, odd_city):
     write_file(tmp_path / "rides.parquet", [ride(1, payment_method="cash "), ride(2, passenger_count=0)])
     run(f"repair --source @rides.parquet --lookups {odd_city} --target @repaired")

@@ -1,20 +1,26 @@
 """What keeps the jobs fit for large data: the shape of their plans, and results that outlast failed tasks."""
 
+import os
 import re
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 
 from tests.builders import at, frame, ride, write_file
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, fetch
+from tripflow.graphs.paths import shortest_paths
 from tripflow.operators import keyed
 from tripflow.operators.batches import next_batch
-from tripflow.plans.loads import RAW_RIDES, read_rater
+from tripflow.operators.repeats import repeated_rides
+from tripflow.plans.loads import RAW_RIDES, read_rater, stored_near
+from tripflow.plans.partitioned_totals import ZONE_PAIR_TOTALS
 from tripflow.plans.summary_job import SummaryJob
 from tripflow.queries import QUERIES
 from tripflow.session import overridden
+from tripflow.sources import scratch
 from tripflow.sources.schemas import RIDES
-from tripflow.sources.tables import read_table
+from tripflow.sources.tables import read_rides, read_table, table_path
 from tripflow.sql_definitions import sql_definition
 
 ONE_PASS_REPORTS = [
@@ -106,3 +112,52 @@ def test_tasks_that_die_after_their_last_row_neither_double_nor_lose_rides(spark
     assert table.current().read(RAW_RIDES).count() == 40
     report = SummaryJob(spark, str(tmp_path / "summary")).run(rides)
     assert (report.new_rows, report.new_completed_trips, report.summary.first().total_trips) == (40, 40, 40)
+
+
+def test_few_unrelated_rides_get_past_the_id_filter_without_a_broadcast(spark, city, table, without_broadcast):
+    with table.change() as draft:
+        draft.link(RAW_RIDES, table_path(city, "rides"))
+    delivered = stored_near(table.current(), RAW_RIDES, read_table(spark, city, "ride_feed").select("ride_id"))
+    rides = read_rides(spark, city)
+    for passed, ids in ((delivered, "ride_feed"), (repeated_rides(rides), "rides GROUP BY 1 HAVING count(*) > 1")):
+        ((wanted,),) = fetch(city, f"SELECT count(*) FROM rides WHERE ride_id IN (SELECT ride_id FROM {ids})")
+        assert 0 <= passed.count() - wanted < 0.02 * rides.count()
+
+
+def test_runs_open_no_file_that_they_have_finished_with(spark, table, tmp_path):
+    folder, job = tmp_path / "raw rides", SummaryJob(spark, str(tmp_path / "summary"))
+
+    def run_both() -> tuple[int, int]:
+        rides = spark.read.schema(RIDES).parquet(str(folder))
+        assert job.unread(rides).count() == job.run(rides).new_rows
+        totals = ZONE_PAIR_TOTALS.refresh(table, rides).read(ZONE_PAIR_TOTALS.dataset)
+        return job.summary().first().total_trips, totals.first().trips
+
+    files = [Path(write_file(folder / f"{n}.parquet", [ride(n, created_at=at(n))])) for n in range(20)]
+    assert run_both() == (20, 20)
+    # These files are ruined for the test without a change of size or time, so any scan of them would fail.
+    for file in files[1:]:
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert run_both() == (20, 20)
+    os.utime(write_file(folder / "late.parquet", [ride(5, created_at=at(30))]), (0, 0))
+    write_file(files[0], [ride(0, created_at=at(0)), ride(31, created_at=at(31))])
+    assert run_both() == (22, 22)
+
+
+def test_hot_join_keys_are_split_in_any_session_unless_its_owner_objects(spark, without_broadcast):
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    with overridden(spark, setting, "false"):
+        keyed.broadcast_if_small(spark.range(1), 8)
+        assert spark.conf.get(setting) == "false"
+        spark.conf.unset(setting)
+        keyed.broadcast_if_small(spark.range(1), 8)
+        assert spark.conf.get(setting) == "true"
+
+
+def test_a_graph_loop_keeps_only_its_last_step_in_storage(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    chain = spark.range(9).selectExpr("id AS source", "id + 1 AS target", "2 AS cost")
+    assert max(shortest_paths(chain, spark.range(1).toDF("node")).collect()) == (9, 18, 9)
+    assert len([*tmp_path.iterdir()]) == 1

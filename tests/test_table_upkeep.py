@@ -3,14 +3,24 @@
 import re
 import unicodedata
 from collections import Counter
+from hashlib import md5
 from pathlib import Path
 
-from tests.builders import at, frame, ride, stored_summary
+import pytest
+from pyspark.errors import AnalysisException
+
+from tests.builders import at, frame, ride, stored_summary, write_file
 from tests.comparing import assert_same_rows, fetch
 from tripflow.plans import cleaning, corrections, housekeeping
+from tripflow.plans.compaction import prepare_compaction
+from tripflow.plans.expiry import ExpiryReport, expire_versions
+from tripflow.plans.loads import RAW_RIDES
 from tripflow.plans.partitioned_totals import DAILY_TOTALS
+from tripflow.session import overridden
+from tripflow.sources import filesystem
 from tripflow.sources.schemas import PAIR, RIDES, SUMMARY
 from tripflow.sources.tables import read_rides, read_table
+from tripflow.sources.versioned import SINGLE_WRITER_SETTING, ExpiredVersionError, StaleBaseError, VersionedTable
 
 DAY = 24 * 60
 
@@ -28,15 +38,67 @@ def test_a_late_ride_restates_only_its_own_day_and_only_once(spark, table):
 
 
 def test_a_correction_moves_a_counted_ride_and_drops_the_pair_it_leaves(spark, table):
-    elsewhere = 5 * corrections.IDS_PER_RANGE
-    rides = frame(spark, [ride(1, pickup_borough="Wrong"), ride(elsewhere), ride(1, created_at=at(99))])
+    rides = frame(spark, [ride(1, pickup_borough="Wrong"), ride(2), ride(1, created_at=at(99))])
     before, after = (corrections.apply_corrections(table, rides, cutoff) for cutoff in (at(50), None))
 
     def trips(version):
         return {row.pickup_borough: row.total_trips for row in version.read(corrections.CORRECTED_SUMMARY).collect()}
 
     assert (trips(before), trips(after)) == ({"Wrong": 1, "North": 1}, {"North": 2})
-    assert len(set(before.folders["current_rides"]) & set(after.folders["current_rides"])) == 1
+    assert set(before.folders["current_rides"]) < set(after.folders["current_rides"])
+    assert after.read_appended_after(corrections.CURRENT_RIDES, before.number).count() == 1
+    prepare_compaction(table).publish()
+    compacted = table.current().read(corrections.CURRENT_RIDES).collect()
+    assert_same_rows(compacted, rides.collect()[1:])
+    assert_same_rows(compacted, corrections.read_current_rides(after).collect())
+
+
+def test_compaction_leaves_large_files_and_keeps_a_load_that_overtakes_it(spark, table):
+    def load(rides):
+        with table.change() as draft, overridden(spark, "spark.sql.files.maxRecordsPerFile", 1000):
+            draft.append(RAW_RIDES, frame(spark, rides).coalesce(1))
+
+    load([*(ride(n, pickup_zone=md5(bytes(n)).hexdigest()) for n in range(1000)), ride(-1)])
+    load([ride(-2)])
+    files = set(table.current().read(RAW_RIDES).inputFiles())
+    compaction, rival = (prepare_compaction(table, target_bytes=20_000) for _ in range(2))
+    load([ride(-3)])
+    assert [swap.files for swap in compaction.publish().swaps] == [(2, 1)]
+    with pytest.raises(StaleBaseError):
+        rival.publish()
+    assert expire_versions(table, keep=1).files == 3
+    rides = table.current().read(RAW_RIDES)
+    assert (len(rides.inputFiles()), len(files & set(rides.inputFiles()))) == (3, 1)
+    assert sorted(row.ride_id for row in rides.collect()) == list(range(-3, 1000))
+
+
+def test_expiry_keeps_shared_files_and_gives_up_a_run_that_is_under_way(spark, table):
+    late = [ride(day, created_at=at(day * DAY)) for day in (3, 4)]
+    rides = frame(spark, [ride(1), ride(2, pickup_datetime=at(DAY)), *late])
+    first, second = (DAILY_TOTALS.refresh(table, rides, at(day * DAY)) for day in (2, 3))
+    under_way = DAILY_TOTALS.prepare(second, rides)
+    foreign = Path(write_file(Path(table.path) / "data" / "totals" / "1-other" / "rows.parquet", []))
+
+    report = expire_versions(table, keep=1)
+    assert (report.versions, report.files, report.unused) == ([1], 2, [str(foreign.parent)])
+    assert expire_versions(table, keep=1) == ExpiryReport([], 0, 0, report.unused) and foreign.exists()
+    with pytest.raises(ExpiredVersionError):
+        table.version(1)
+    with pytest.raises(AnalysisException):
+        first.read(DAILY_TOTALS.dataset)
+    with pytest.raises(StaleBaseError):
+        under_way.publish()
+    totals = DAILY_TOTALS.refresh(table, rides).read(DAILY_TOTALS.dataset)
+    assert sorted(row.trips for row in totals.collect()) == [1, 3]
+
+
+def test_a_store_that_cannot_keep_runs_apart_needs_a_declared_single_writer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "_EXCLUSIVE_SCHEMES", {"hdfs"})
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    with pytest.raises(PermissionError, match=SINGLE_WRITER_SETTING):
+        table.current().draft()
+    with overridden(spark, SINGLE_WRITER_SETTING, "true"):
+        assert table.current().draft().publish().number == 1
 
 
 def test_batches_cut_in_turn_share_no_row_and_skip_none(spark, table):

@@ -1,3 +1,3 @@
 """Incremental origin-destination analytics for taxi trips, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

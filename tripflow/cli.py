@@ -14,10 +14,14 @@ from pyspark.sql.types import StructType
 from tripflow.operators.batches import NO_LAG
 from tripflow.plans import housekeeping, loads
 from tripflow.plans.cleaning import CLEAN_RIDES, listed_labels, repair_labels, split_by_rules
+from tripflow.plans.compaction import prepare_compaction
 from tripflow.plans.corrections import apply_corrections
 from tripflow.plans.database_job import DatabaseSummaryJob
+from tripflow.plans.database_load import RideLoader
+from tripflow.plans.expiry import expire_versions
 from tripflow.plans.feed_merge import merge_feed
 from tripflow.plans.partitioned_totals import DAILY_TOTALS, ZONE_PAIR_TOTALS
+from tripflow.plans.progress import Followed, Source
 from tripflow.plans.summary_job import SummaryJob
 from tripflow.queries import QUERIES
 from tripflow.session import build_session
@@ -54,12 +58,15 @@ _OPTIONS = {
         help="hold back the newest rides, so that slow inserts can commit",
     ),
     "--url": dict(required=True, help="JDBC URL"),
-    "--properties": dict(type=Path, help="JSON file of connection properties, such as user and password"),
+    "--properties": dict(type=Path, help="JSON file of connection properties, such as user, password and driver"),
     "--rides-table": dict(required=True, help="table of raw rides"),
     "--summary-table": dict(required=True, help="summary table to create, take over or update"),
     "--connections": dict(type=int, default=8, help="parallel connections to the database"),
     "--split-column": dict(default="created_at", help="time or integer column by which rides are fetched in parallel"),
-    "--latest-day": dict(action="store_true", help="export only the newest ingest day"),
+    "--latest-day": dict(action="store_true", help="export only the archive's newest day and the days since"),
+    "--load-id": dict(required=True, help="name of the batch; a name that is committed already adds nothing"),
+    "--file-megabytes": dict(type=int, default=128, help="size that files are merged up to"),
+    "--keep": dict(type=int, required=True, help="how many of the newest versions stay readable"),
     "--follow": dict(action="store_true", help="keep running instead of ending when the inbox is worked off"),
     "--files-per-batch": dict(type=int, help="most files to take into one batch"),
     "--dataset": dict(help="which of the table's row sets to read; needed if it has several"),
@@ -70,17 +77,13 @@ _OPTIONS = {
 
 def summarise(spark: SparkSession, args: Arguments) -> None:
     """Merge the rides stored since the last run into the borough-pair summary."""
-    source = VersionedTable(spark, args.source).current()
-    by_version = bool(source.folders_of(loads.RAW_RIDES))
-    if by_version and (args.up_to or args.lag):
-        raise SystemExit("a table made by ingest or rate is followed by version, without --up-to or --lag-minutes")
-    job = SummaryJob(spark, args.target)
+    source, job = _incremental_source(spark, args), SummaryJob(spark, args.target)
     if args.adopt:
         job.adopt(_read(spark, args.adopt, schemas.SUMMARY))
-    if by_version:
-        job.catch_up(source, loads.RAW_RIDES).show()
+    if isinstance(source, Followed):
+        job.catch_up(*source).show()
     else:
-        job.run(_read_rides(spark, args.source), cutoff=args.up_to, lag=args.lag).show()
+        job.run(source, cutoff=args.up_to, lag=args.lag).show()
 
 
 def reconcile(spark: SparkSession, args: Arguments) -> None:
@@ -99,12 +102,16 @@ def reconcile(spark: SparkSession, args: Arguments) -> None:
 
 def summarise_database(spark: SparkSession, args: Arguments) -> None:
     """The same, with a relational database as source and target."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(spark, args.url, properties, args.connections)
-    job = DatabaseSummaryJob(database, args.rides_table, args.summary_table, args.split_column)
+    job = DatabaseSummaryJob(_database(spark, args), args.rides_table, args.summary_table, args.split_column)
     job.run(cutoff=args.up_to, lag=args.lag).show()
 
 
+def load_database(spark: SparkSession, args: Arguments) -> None:
+    """Insert a batch of rides into a database's raw table, all or nothing and only once."""
+    is_new = RideLoader(_database(spark, args), args.rides_table).load(_read_rides(spark, args.source), args.load_id)
+    print(f"Load {args.load_id} {'is committed' if is_new else 'was committed before'}.")
+
+
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Load sender deliveries into a raw ride table, and optionally on into a summary."""
     feed, raw = _read(spark, args.feed, schemas.RIDE_FEED), VersionedTable(spark, args.target)
@@ -129,9 +136,10 @@ def rate(spark: SparkSession, args: Arguments) -> None:
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Bring the totals per zone pair, per day or after corrections up to date."""
-    table, rides = VersionedTable(spark, args.target), _read_rides(spark, args.source)
-    version = _REFRESHES[args.name](table, rides, args.up_to, args.lag)
-    print(f"Version {version.number} holds the rides created up to {version.mark}.")
+    table, source = VersionedTable(spark, args.target), _incremental_source(spark, args)
+    version = _REFRESHES[args.name](table, source, args.up_to, args.lag)
+    reach = f"source version {source.version.number}" if isinstance(source, Followed) else version.mark
+    print(f"Version {version.number} holds the rides up to {reach}.")
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -147,13 +155,18 @@ def repair(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact(spark: SparkSession, args: Arguments) -> None:
-    """Merge the small files that loads have added to a raw ride table."""
-    print(f"{housekeeping.compact_loads(VersionedTable(spark, args.target))} folders compacted.")
+    """Merge the small files that loads have added to a raw ride table, or corrections to theirs."""
+    prepare_compaction(VersionedTable(spark, args.target), args.file_megabytes * 2**20).publish().show()
+
+
+def expire(spark: SparkSession, args: Arguments) -> None:
+    """Give up a table's old versions and stopped runs, and list the paths that can then be removed."""
+    expire_versions(VersionedTable(spark, args.target), args.keep).show()
 
 
 def archive(spark: SparkSession, args: Arguments) -> None:
     """Export rides to one folder per ingest day and show the control totals of the newest days."""
-    export = housekeeping.export_latest_day if args.latest_day else export_days
+    export = housekeeping.export_latest_days if args.latest_day else export_days
     export(_read_rides(spark, args.source), args.target)
     housekeeping.control_totals(read_archive(spark, args.target)).orderBy("ingest_date", ascending=False).show()
 
@@ -172,7 +185,7 @@ def read(spark: SparkSession, args: Arguments) -> None:
     """Show what a job has published, or copy it out as plain Parquet."""
     table = VersionedTable(spark, args.target)
     version = table.current() if args.version is None else table.version(args.version)
-    names = [name for name, folders in version.folders.items() if folders]
+    names = [name for name, folders in version.folders.items() if folders and not name.startswith("_")]
     chosen = [name for name in names if args.dataset in (None, name)]
     if len(chosen) != 1:
         raise SystemExit(f"version {version.number} holds {', '.join(names) or 'nothing'}; name one with --dataset")
@@ -193,17 +206,19 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
 
     bounds = ("--up-to", "--lag-minutes")
-    connection = ("--url", "--properties", "--connections", "--split-column")
+    connection = ("--url", "--properties", "--connections", "--rides-table")
     add(summarise, "--source", "--target", "--adopt", *bounds)
     add(reconcile, "--source", "--target")
-    add(summarise_database, *connection, "--rides-table", "--summary-table", *bounds)
+    add(summarise_database, *connection, "--split-column", "--summary-table", *bounds)
+    add(load_database, "--source", *connection, "--load-id")
     add(ingest, "--feed", "--target", "--summary")
     add(merge, "--feed", "--target")
     add(rate, "--uploads", "--lookups", "--target")
     add(refresh, "--source", "--target", *bounds, names=list(_REFRESHES))
     add(quarantine, "--source", "--lookups", "--target")
     add(repair, "--source", "--lookups", "--target")
-    add(compact, "--target")
+    add(compact, "--target", "--file-megabytes")
+    add(expire, "--target", "--keep")
     add(archive, "--source", "--target", "--latest-day")
     add(stream, "--inbox", "--lookups", "--target", "--follow", "--files-per-batch", names=_STREAMS)
     add(query, "--data", "--output", names=sorted(QUERIES))
@@ -229,6 +244,20 @@ def _read_rides(spark: SparkSession, path: str) -> DataFrame:
     return published.read(CLEAN_RIDES if published.folders_of(CLEAN_RIDES) else loads.RAW_RIDES)
 
 
+def _incremental_source(spark: SparkSession, args: Arguments) -> Source:
+    published = VersionedTable(spark, args.source).current()
+    if not published.folders_of(loads.RAW_RIDES):
+        return _read_rides(spark, args.source)
+    if args.up_to or args.lag:
+        raise SystemExit("a table made by ingest or rate is followed by version, without --up-to or --lag-minutes")
+    return Followed(published, loads.RAW_RIDES)
+
+
+def _database(spark: SparkSession, args: Arguments) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(spark, args.url, properties, args.connections)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

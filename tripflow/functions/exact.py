@@ -14,6 +14,9 @@ AMOUNT = DecimalType(12, 2)
 TOTAL = DecimalType(22, 2)
 FINE_TOTAL = DecimalType(38, 18)
 
+# A double of this size or more is no measurement, and could overflow an exact total.
+MEASURE_LIMIT = 10**9
+
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division that truncates toward zero."""
@@ -35,6 +38,11 @@ def hundredths(value: ColumnOrName) -> Column:
     return F.rint(as_column(value).cast("double") * 100).cast("long")
 
 
+def within_limit(value: ColumnOrName) -> Column:
+    """The value, or null if it is as large as ``MEASURE_LIMIT`` or not a number."""
+    return F.when(F.abs(value) < MEASURE_LIMIT, as_column(value))
+
+
 def from_hundredths(value: ColumnOrName, result: DecimalType = TOTAL) -> Column:
     """The decimal that a whole number of hundredths stands for."""
     return (as_column(value) * F.expr("0.01BD")).cast(result)

@@ -1,11 +1,13 @@
 """Cut an insert-only table into batches by ``created_at``, with no gap and no overlap between them.
 
 Spark does not use Parquet statistics for ``timestamp_ntz``, so a bound on ``created_at`` alone would read
-the whole table in every run. Filters on what goes along with it do the skipping instead: the ``ingest_date``
-folder, where the table has one, the file's modification time and the ride id.
+the whole table in every run. Instead, a batch names the *settled* files, which end at or before its mark, and the
+next batch does not open them. Filters on what goes along with ``created_at`` skip more: the ``ingest_date``
+folder, where the table has one, and the ride id.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import cached_property
 
@@ -21,11 +23,12 @@ NO_LAG = timedelta(0)
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows of one run and the mark to store once they are processed."""
+    """The rows of one run, and the mark and ``settled`` files (stamp to name) to store once they are processed."""
 
     rides: DataFrame
     mark: datetime | None
     known_count: int | None = None
+    settled: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
     def row_count(self) -> int:
@@ -38,14 +41,15 @@ def is_after(mark: datetime | None) -> Column:
 
 def created_between(rows: DataFrame, after: datetime | None, up_to: datetime | None) -> DataFrame:
     """Rows with ``after < created_at <= up_to``, either bound being optional."""
-    by_day = INGEST_DATE in rows.columns
-    if after is not None:
-        rows = rows.where(is_after(after))
-        rows = rows.where(F.col(INGEST_DATE) >= after.date()) if by_day else rows
-    if up_to is not None:
-        rows = rows.where(~is_after(up_to))
-        rows = rows.where(F.col(INGEST_DATE) <= up_to.date()) if by_day else rows
-    return rows
+    return _in_days(rows, after, up_to).where(_is_between(after, up_to))
+
+
+def without_files(rows: DataFrame, settled: Mapping[str, str]) -> DataFrame:
+    """Leave the settled files of an earlier batch unopened. A file that has changed since is read again."""
+    stamp = _file_stamp(rows) if settled else None
+    if stamp is None:
+        return rows
+    return rows.withColumn("_stamp", stamp).where(f"_stamp NOT IN ({', '.join(settled)})").drop("_stamp")
 
 
 def latest_created_at(rows: DataFrame) -> datetime | None:
@@ -60,30 +64,67 @@ def next_mark(mark: datetime | None, latest: datetime | None, lag: timedelta) ->
 
 
 def next_batch(
-    rides: DataFrame, mark: datetime | None, cutoff: datetime | None = None, lag: timedelta = NO_LAG
+    rides: DataFrame,
+    mark: datetime | None,
+    cutoff: datetime | None = None,
+    lag: timedelta = NO_LAG,
+    settled: Mapping[str, str] | None = None,
 ) -> Batch:
     """The rides after ``mark``, with the upper bound fixed before any of them is processed.
 
     The bound comes from the rows themselves and never from this machine's clock. ``cutoff`` hides later
     rows, for backfills. ``lag`` holds back the newest rows, so that slow transactions can still commit.
 
-    The pass that finds the bound reads two columns. It also notes the span of ids and of file times that the
-    waiting rows have, and the batch reads no file or row group outside of them.
+    The pass that finds the bound reads two columns of the files that are not ``settled``, and collects one row
+    for each of them. The batch reads only files with waiting rows, and no row group outside the span of their ids.
     """
-    guides = [_file_time(rides), *([F.col("ride_id")] if "ride_id" in rides.columns else [])]
-    figures = [F.max("created_at"), F.count("*"), *(F.array(F.min(guide), F.max(guide)) for guide in guides)]
-    latest, waiting_rows, *spans = created_between(rides, mark, cutoff).agg(*figures).first()
-    up_to = next_mark(mark, latest, lag)
+    stamp, is_waiting = _file_stamp(rides), _is_between(mark, cutoff)
+    ride_id = F.col("ride_id") if "ride_id" in rides.columns else F.lit(0)
+    file = F.lit(None) if stamp is None else F.struct(stamp.cast("string"), rides.metadataColumn("_metadata").file_name)
+    present = {path.rpartition("/")[2] for path in rides.inputFiles()} if settled else ()
+    settled = {key: name for key, name in (settled or {}).items() if name in present}
+    files = (
+        _in_days(without_files(rides, settled), mark, cutoff)
+        .groupBy(file.alias("file"))
+        .agg(
+            F.max("created_at").alias("end"),
+            F.count_if(is_waiting).alias("waiting"),
+            F.max(F.when(is_waiting, F.col("created_at"))).alias("latest"),
+            F.array(F.min(F.when(is_waiting, ride_id)), F.max(F.when(is_waiting, ride_id))).alias("ids"),
+        )
+        .collect()
+    )
+    up_to = next_mark(mark, max((each.latest for each in files if each.waiting), default=None), lag)
+    finished = dict(each.file for each in files if each.file and up_to and (each.end or up_to) <= up_to)
     if up_to == mark:
-        return Batch(rides.limit(0), mark, 0)
-    for guide, span in zip(guides, spans):
-        rides = rides.where(guide.isNull() | guide.between(*span))
-    return Batch(created_between(rides, mark, up_to), up_to, None if lag else waiting_rows)
+        return Batch(rides.limit(0), mark, 0, settled | finished)
+    rides = without_files(rides, settled | dict(each.file for each in files if each.file and not each.waiting))
+    if ids := [number for each in files for number in each.ids if number is not None]:
+        rides = rides.where(ride_id.isNull() | ride_id.between(min(ids), max(ids)))
+    waiting_rows = None if lag else sum(each.waiting for each in files)
+    return Batch(created_between(rides, mark, up_to), up_to, waiting_rows, settled | finished)
+
+
+def _is_between(after: datetime | None, up_to: datetime | None) -> Column:
+    return is_after(after) if up_to is None else is_after(after) & ~is_after(up_to)
 
 
-def _file_time(rows: DataFrame) -> Column:
-    """When the row's file was last modified; 0 for rows that do not come straight from files."""
+def _in_days(rows: DataFrame, after: datetime | None, up_to: datetime | None) -> DataFrame:
+    if INGEST_DATE in rows.columns:
+        rows = rows.where(F.col(INGEST_DATE) >= after.date()) if after else rows
+        rows = rows.where(F.col(INGEST_DATE) <= up_to.date()) if up_to else rows
+    return rows
+
+
+def _file_stamp(rows: DataFrame) -> Column | None:
+    """A hash of the path, size and modification time of the row's file.
+
+    None unless the rows come straight from files: a filtered table may show more of the same file next time.
+    """
+    if not rows._jdf.queryExecution().analyzed().children().isEmpty():
+        return None
     try:
-        return F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"])
+        file = rows.metadataColumn("_metadata")
     except AnalysisException:
-        return F.lit(0)
+        return None
+    return F.xxhash64(file.file_path, file.file_size, file.file_modification_time)

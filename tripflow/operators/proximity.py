@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.exact import floor_div
+from tripflow.session import split_hot_join_keys
 from tripflow.sources.scratch import staged
 
 # A block is this many cells wide. Wider blocks mean fewer probes for a point but more cells in each.
@@ -27,6 +28,7 @@ def points_with_partner(points: DataFrame, owner: str, reach: Mapping[str, int])
        bounded number. Another owner's outline that its reach cuts on at most one axis has a point in reach.
     3. Only a point that is still undecided is compared with the points of the cells that its reach cuts.
     """
+    split_hot_join_keys(points.sparkSession)
     cell_keys = [f"_cell_{axis}" for axis in reach]
     located = points.withColumns({key: _index(F.col(a), reach[a]) for key, a in zip(cell_keys, reach)})
     spans = [F.expr(f"{edge}({name}) AS _{edge}_{name}") for name in (owner, *reach) for edge in ("min", "max")]

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.id_filter import narrow_to_ids
 from tripflow.operators.keyed import greatest_row, newest_first
 from tripflow.sources.schemas import RIDE_FIELDS, RIDES
+from tripflow.sources.scratch import staged
 
 SUPERSEDING_ORDER = newest_first(RIDES.names, ["ride_id"])
 
@@ -14,6 +16,11 @@ def current_rows(rides: DataFrame) -> DataFrame:
     return greatest_row(rides, ["ride_id"], SUPERSEDING_ORDER)
 
 
+def repeated_rides(rides: DataFrame) -> DataFrame:
+    """All rows of the rides that have several, and of a few others. Only the id column is shuffled to find them."""
+    return narrow_to_ids(rides, staged(rides.groupBy("ride_id").count().where("count > 1").select("ride_id")))
+
+
 def deduplicate(rides: DataFrame) -> DataFrame:
     """The current row of each ride, with its ``copies``, distinct ``variants`` and first arrival.
 

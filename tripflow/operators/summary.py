@@ -20,6 +20,7 @@ from tripflow.functions.exact import (
     money_total,
     rounded_mean,
     sum_or_zero,
+    within_limit,
 )
 from tripflow.functions.labels import commonest, is_completed, join_list, split_list, union_of_sets
 from tripflow.operators.keyed import greatest_row, join_on, newest_first
@@ -59,13 +60,17 @@ INPUT_COLUMNS = (*PAIR, "taxi_company", *LISTED, *MEASURES.values(), "created_at
 
 
 def measure_totals() -> list[Column]:
-    """Aggregates over rides that give the ``ADDITIVE`` columns. Each measure counts its own values."""
+    """Aggregates over rides that give the ``ADDITIVE`` columns. Each measure counts its own values.
+
+    A distance that ingest would have refused as out of range counts as missing.
+    """
+    measured = MEASURES | {"distance": within_limit("trip_distance")}
     return [
         F.count("*").alias("trips"),
-        exact_sum("trip_distance").alias("sum_distance"),
+        exact_sum(measured["distance"]).alias("sum_distance"),
         sum_or_zero("trip_duration_minutes").alias("sum_duration"),
         money_total("fare_amount").alias("sum_fare"),
-        *(F.count(column).alias(f"n_{name}") for name, column in MEASURES.items()),
+        *(F.count(column).alias(f"n_{name}") for name, column in measured.items()),
     ]
 
 

@@ -8,48 +8,47 @@ from pyspark.sql import functions as F
 from tripflow import cutoffs
 from tripflow.functions.exact import TOTAL, money_total
 from tripflow.functions.labels import is_completed
-from tripflow.operators.batches import NO_LAG, next_batch
-from tripflow.operators.repeats import current_rows
-from tripflow.sources.schemas import BOROUGH_PAIR, LONG, PAIR, RIDES, record
-from tripflow.sources.scratch import scratch_folder
+from tripflow.operators.batches import NO_LAG
+from tripflow.operators.repeats import SUPERSEDING_ORDER, current_rows
+from tripflow.plans.loads import stored_near
+from tripflow.plans.progress import Source, take_batch
+from tripflow.sources.schemas import BOROUGH_PAIR, LONG, PAIR, RIDES, conform, record
+from tripflow.sources.scratch import release, scratch_folder, staged
 from tripflow.sources.tables import read_rides
-from tripflow.sources.versioned import Dataset, Partitioning, Version, VersionedTable, restarts_if_overtaken
+from tripflow.sources.versioned import Dataset, Version, VersionedTable, restarts_if_overtaken
 
-# Booking numbers grow with time, so ranges of them keep a run's rides in few partitions. The ranges wrap
-# around, which bounds the number of folders however the ids are spread.
-IDS_PER_RANGE = 2**22
-RANGE_FOLDERS = 1024
-
-CURRENT_RIDES = Dataset(
-    "current_rides", RIDES, Partitioning("id_range", f"pmod(ride_id div {IDS_PER_RANGE}, {RANGE_FOLDERS})")
-)
+# Every row that was a ride's current one when it arrived. ``read_current_rides`` leaves out the superseded ones.
+CURRENT_RIDES = Dataset("current_rides", RIDES)
 _FIGURES = record(total_trips=LONG, fare_total=TOTAL, n_fare=LONG)
 CORRECTED_SUMMARY = Dataset("summary", record(BOROUGH_PAIR, _FIGURES))
 
 
 @restarts_if_overtaken
 def apply_corrections(
-    table: VersionedTable, rides: DataFrame, cutoff: datetime | None = None, lag: timedelta = NO_LAG
+    table: VersionedTable, rides: Source, cutoff: datetime | None = None, lag: timedelta = NO_LAG
 ) -> Version:
-    """Upsert the rows after the mark into the current rides and publish the adjusted summary with them.
+    """Upsert the new rows into the current rides and publish the adjusted summary with them.
 
-    The summary loses what the touched partitions held before and gains what they hold now, which takes
-    out exactly the superseded rows. Other partitions are neither read nor written.
+    Only the batch's ids are looked up. A row that supersedes the stored one is appended, and the summary trades
+    the old row for it; nothing stored is rewritten.
     """
     base = table.current()
-    batch = next_batch(rides, base.mark, cutoff, lag)
-    if not batch.row_count:
-        return base
     draft = base.draft()
-    touched = draft.upsert(CURRENT_RIDES, batch.rides, current_rows)
-    entries = (
-        base.read(CORRECTED_SUMMARY)
-        .unionByName(_contribution(base.read(CURRENT_RIDES, touched), sign=-1))
-        .unionByName(_contribution(draft.read(CURRENT_RIDES, touched), sign=1))
-    )
-    adjusted = entries.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in _FIGURES.names))
-    draft.replace(CORRECTED_SUMMARY, adjusted.where(F.col("total_trips") > 0))
-    return draft.publish(mark=batch.mark)
+    batch = take_batch(draft, rides, cutoff, lag)
+    if batch.row_count:
+        stored = stored_near(base, CURRENT_RIDES, batch.rides.select("ride_id"))
+        changes = staged(_changes(stored, conform(batch.rides, RIDES)))
+        old, new = (changes.select("ride_id", f"{side}.*") for side in ("old", "new"))
+        draft.append(CURRENT_RIDES, new)
+        entries = base.read(CORRECTED_SUMMARY).union(_contribution(old, sign=-1)).union(_contribution(new, sign=1))
+        adjusted = entries.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in _FIGURES.names))
+        draft.replace(CORRECTED_SUMMARY, adjusted.where(F.col("total_trips") > 0))
+        release(changes)
+    return base if draft.progress == base.progress else draft.publish()
+
+
+def read_current_rides(version: Version) -> DataFrame:
+    return current_rows(version.read(CURRENT_RIDES)).select(*RIDES.names)
 
 
 def corrected_rides_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +59,14 @@ def corrected_rides_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current().read(CORRECTED_SUMMARY)
 
 
+def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``old`` row, if any, and the ``new`` row of each ride whose current row has just arrived."""
+    row = F.struct(*SUPERSEDING_ORDER)
+    old, new = stored.select("ride_id", row.alias("old")), arrived.select("ride_id", row.alias("new"))
+    rides = old.unionByName(new, allowMissingColumns=True).groupBy("ride_id")
+    return rides.agg(F.max("old").alias("old"), F.max("new").alias("new")).where("old IS NULL OR new > old")
+
+
 def _contribution(rides: DataFrame, sign: int) -> DataFrame:
     per_pair = rides.where(is_completed()).groupBy(*PAIR)
     return per_pair.agg(

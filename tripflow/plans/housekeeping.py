@@ -11,13 +11,12 @@ from tripflow.functions.labels import is_completed
 from tripflow.operators.batches import created_between, latest_created_at, next_batch
 from tripflow.operators.keyed import require_unique
 from tripflow.operators.summary import current_summaries
-from tripflow.plans.feed_merge import CONFLICTS
-from tripflow.plans.loads import INCOMPLETE, RAW_RIDES, REJECTS
-from tripflow.sources.archive import INGEST_DATE, export_days, read_archive
+from tripflow.plans.progress import take_batch
+from tripflow.sources.archive import INGEST_DATE, export_days, newest_day, read_archive
 from tripflow.sources.schemas import LONG, PAIR, SUMMARY, record
 from tripflow.sources.scratch import scratch_folder
 from tripflow.sources.tables import read_rides, read_table
-from tripflow.sources.versioned import Dataset, Version, VersionedTable, restarts_if_overtaken
+from tripflow.sources.versioned import Dataset, Version, VersionedTable
 
 COMPACTED = Dataset("summary", record(SUMMARY, rows_found=LONG))
 
@@ -30,11 +29,12 @@ def cut_batch(
     ``first_mark`` applies until one is recorded. Both bounds are kept, so a consumer that fails can get
     its batch again from ``recorded_batch``.
     """
-    base = marks.current()
-    after = base.mark or first_mark
-    batch = next_batch(rides, after, lag=lag)
+    draft = marks.current().draft()
+    after = draft.mark or first_mark
+    draft.progress["mark"] = after and after.isoformat()
+    batch = take_batch(draft, rides, lag=lag)
     if batch.mark != after:
-        base.draft().publish(after=after, mark=batch.mark)
+        draft.publish(after=after)
     return batch.rides
 
 
@@ -71,23 +71,6 @@ def stored_summary_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_summaries(read_table(spark, data_dir, "stored_summaries"), target)
 
 
-@restarts_if_overtaken
-def compact_loads(table: VersionedTable) -> int:
-    """Merge the small files that loads have added to a raw table since the last call; return their folders' number.
-
-    Loads every few minutes leave too many files to list. The merged ones are sorted by id, which lets
-    later loads skip most of them when they look for repeats. No row changes, and loads may run meanwhile.
-    """
-
-    def in_id_order(rows: DataFrame) -> DataFrame:
-        # The second and third columns spread the rejects of a ride that is sent without end.
-        order = rows.columns[:3]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-    with table.change() as draft:
-        return sum(draft.compact(dataset, in_id_order) for dataset in (RAW_RIDES, REJECTS, INCOMPLETE, CONFLICTS))
-
-
 def control_totals(archive: DataFrame) -> DataFrame:
     """Figures per ingest day that show whether an archive holds all that was exported."""
     return archive.groupBy(INGEST_DATE).agg(
@@ -99,18 +82,18 @@ def control_totals(archive: DataFrame) -> DataFrame:
     )
 
 
-def export_latest_day(rides: DataFrame, target: str) -> None:
-    """Export the newest ingest day again, as it keeps growing; only its folder is replaced."""
-    if latest := latest_created_at(rides):
-        end_of_day_before = datetime.combine(latest.date(), time.min) - MICROSECOND
-        export_days(next_batch(rides, end_of_day_before).rides, target)
+def export_latest_days(rides: DataFrame, target: str) -> None:
+    """Export the archive's newest day again, as it may have grown, and every day since. Older folders stay."""
+    day = newest_day(rides.sparkSession, target)
+    end_of_day_before = day and datetime.combine(day, time.min) - MICROSECOND
+    export_days(next_batch(rides, end_of_day_before).rides, target)
 
 
 def ride_archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all rides by ingest day, refresh the newest day and return the archive's control totals."""
     rides, target = read_rides(spark, data_dir), scratch_folder(spark, "archive")
     export_days(rides, target)
-    export_latest_day(rides, target)
+    export_latest_days(rides, target)
     return control_totals(read_archive(spark, target))
 
 

@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 from tripflow import cutoffs
 from tripflow.functions.exact import TOTAL, money_total, rounded_mean, sum_or_zero
 from tripflow.functions.labels import is_completed
-from tripflow.operators.batches import NO_LAG, next_batch
+from tripflow.operators.batches import NO_LAG
+from tripflow.plans.progress import Source, take_batch
 from tripflow.sources.schemas import BOROUGH_PAIR, DATE, INT, LONG, TEXT, TIME, record
 from tripflow.sources.scratch import cached, scratch_folder
 from tripflow.sources.tables import read_rides
-from tripflow.sources.versioned import Dataset, Partitioning, Version, VersionedTable, restarts_if_overtaken
+from tripflow.sources.versioned import Dataset, Draft, Partitioning, Version, VersionedTable, restarts_if_overtaken
 
 # ``written_in`` is the version that last rewrote the row's partition; ``new_trips`` is what it added.
 _FIGURES = record(trips=LONG, fare_total=TOTAL, n_fare=LONG, updated_at=TIME, written_in=INT, new_trips=LONG)
@@ -31,19 +32,23 @@ class PartitionedTotals:
     def dataset(self) -> Dataset:
         return Dataset("totals", record(self.keys, _FIGURES), self.partitioning)
 
+    def prepare(self, base: Version, rides: Source, cutoff: datetime | None = None, lag: timedelta = NO_LAG) -> Draft:
+        """Write the version after ``base`` from the rides that it has not seen, without publishing it."""
+        draft = base.draft()
+        batch = take_batch(draft, rides, cutoff, lag)
+        if batch.row_count:
+            with cached(self._summarise(batch.rides, draft.number)) as changes:
+                draft.upsert(self.dataset, changes, lambda rows: self._merge(rows, draft.number))
+        return draft
+
     @restarts_if_overtaken
     def refresh(
-        self, table: VersionedTable, rides: DataFrame, cutoff: datetime | None = None, lag: timedelta = NO_LAG
+        self, table: VersionedTable, rides: Source, cutoff: datetime | None = None, lag: timedelta = NO_LAG
     ) -> Version:
-        """Merge the rides after the stored mark and return the table afterwards. Safe to repeat."""
+        """Merge the new rides and return the table afterwards. Safe to repeat."""
         base = table.current()
-        batch = next_batch(rides, base.mark, cutoff, lag)
-        if not batch.row_count:
-            return base
-        draft = base.draft()
-        with cached(self._summarise(batch.rides, draft.number)) as changes:
-            draft.upsert(self.dataset, changes, lambda rows: self._merge(rows, draft.number))
-        return draft.publish(mark=batch.mark)
+        draft = self.prepare(base, rides, cutoff, lag)
+        return base if draft.progress == base.progress else draft.publish()
 
     def read_changes(self, before: Version, after: Version) -> DataFrame:
         """The table after one refresh, with ``new_trips`` and whether the partition was ``rewritten``."""

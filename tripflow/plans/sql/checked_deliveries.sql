@@ -14,7 +14,8 @@ SELECT *,
                      AND (json_type(sent -> f) NOT LIKE '%BIGINT' OR TRY_CAST(sent ->> f AS INTEGER) IS NULL)]
                 || [f FOR f IN ['trip_distance', 'pickup_latitude', 'pickup_longitude',
                                 'dropoff_latitude', 'dropoff_longitude']
-                      IF json_type(sent -> f) NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')]
+                      IF json_type(sent -> f) NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                      OR abs(TRY_CAST(sent ->> f AS DOUBLE)) >= 1e9]
                 || [f FOR f IN ['fare_amount']
                       IF NOT regexp_full_match(sent ->> f, ' *-?[0-9]{1,10}(\.[0-9]{1,2})? *')]
             )

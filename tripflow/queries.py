@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.models import anomalies, borough_labels, cancellation, duration, forecast, stands, tariff_fit
 from tripflow.plans import (
     cleaning,
+    compaction,
     corrections,
     database_job,
+    database_load,
+    expiry,
     feed_merge,
     housekeeping,
     loads,
     partitioned_totals,
+    reconciliation,
     summary_runs,
 )
 from tripflow.reports import estimates, fares, feeds, fleet, networks, places, quality, routes, runs
@@ -32,6 +36,7 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         summary_runs.od_state_successive_runs,
         summary_runs.od_summary_restart_after_failure,
         summary_runs.od_summary_overlapping_runs,
+        reconciliation.od_summary_reconciliation,
         database_job.od_summary_database_job,
         corrections.corrected_rides_summary,
         partitioned_totals.zone_pair_state_upsert,
@@ -42,6 +47,9 @@ TOPICS: dict[str, tuple[Query, ...]] = {
         loads.trip_rating_load,
         loads.feed_to_summary_job,
         feed_merge.feed_merge_into_rides,
+        database_load.ride_database_load,
+        compaction.raw_table_compaction,
+        expiry.summary_version_expiry,
         housekeeping.bounded_batch_extract,
         housekeeping.stored_summary_compaction,
         housekeeping.ride_archive_export,

@@ -118,7 +118,8 @@ def fare_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_distribution(rides: DataFrame, rate_card: DataFrame) -> DataFrame:
     """Per payment method, the trips whose fare implies no tip, and percentiles of the tip in whole percent.
 
-    Rides do not record a tip. It is what remains of the fare after tax and the metered amount.
+    Rides do not record a tip. It is what remains of the fare after tax and the metered amount; where less
+    than nothing remains, the trip was undercharged.
     """
     priced = _with_metered_amount(rides, rate_card).where(F.col("metered") > 0)
     untipped = F.col("metered") * F.lit(1 + tariff.TAX_RATE)
@@ -127,7 +128,8 @@ def tip_distribution(rides: DataFrame, rate_card: DataFrame) -> DataFrame:
     methods = value_ranks(histogram, ["payment_method"], block_width=1000).groupBy("payment_method")
     return methods.agg(
         F.sum("rows").alias("trips"),
-        sum_or_zero(F.when(F.col("value") <= 0, F.col("rows"))).alias("untipped_trips"),
+        sum_or_zero(F.when(F.col("value") < 0, F.col("rows"))).alias("undercharged_trips"),
+        sum_or_zero(F.when(F.col("value") == 0, F.col("rows"))).alias("untipped_trips"),
         *(percentile(share).alias(f"p{share}_tip_percent") for share in (25, 50, 75)),
     )
 

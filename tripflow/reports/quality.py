@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.clock import HOUR, SECOND, seconds_between, week_start
 from tripflow.functions.exact import ratio
 from tripflow.functions.labels import names_where
-from tripflow.operators.id_filter import narrow_to_ids
 from tripflow.operators.keyed import join_on
-from tripflow.operators.repeats import SUPERSEDING_ORDER, deduplicate
+from tripflow.operators.repeats import SUPERSEDING_ORDER, deduplicate, repeated_rides
 from tripflow.operators.rules import RULES, with_code_checks
 from tripflow.sources.schemas import CODED_FIELDS, RIDE_FIELDS
 from tripflow.sources.scratch import staged
@@ -45,12 +44,10 @@ def ride_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
 def corrected_fields(rides: DataFrame) -> DataFrame:
     """Per company and ride field, the rides whose current row differs there from their first, and how late.
 
-    The company is the current row's. Ids are counted first; while the repeated ones are few enough to
-    broadcast, only their rows are shuffled.
+    The company is the current row's. Ids are counted first, and only the rows of repeated ones are shuffled.
     """
-    repeated = staged(rides.groupBy("ride_id").count().where(F.col("count") > 1).select("ride_id"))
     row = F.struct(*SUPERSEDING_ORDER)
-    ends = narrow_to_ids(rides, repeated).groupBy("ride_id").agg(F.min(row).alias("first"), F.max(row).alias("last"))
+    ends = repeated_rides(rides).groupBy("ride_id").agg(F.min(row).alias("first"), F.max(row).alias("last"))
     changed = names_where({name: F.expr(f"first.{name} IS DISTINCT FROM last.{name}") for name in RIDE_FIELDS.names})
     seconds = seconds_between("first.created_at", "last.created_at").alias("seconds")
     changes = ends.select("last.taxi_company", F.explode(changed).alias("field_name"), seconds)

@@ -10,7 +10,7 @@ from tripflow.functions.exact import AMOUNT, floor_div, from_hundredths, hundred
 from tripflow.functions.labels import is_completed
 from tripflow.operators.batches import created_between, is_after, latest_created_at
 from tripflow.operators.keyed import broadcast_if_small, greatest_row, join_on
-from tripflow.operators.repeats import current_rows
+from tripflow.operators.repeats import current_rows, repeated_rides
 from tripflow.operators.running import percentile, rows_before, value_ranks, with_running_sums
 from tripflow.operators.summary import compare_takings, pair_takings
 from tripflow.sources.schemas import PAIR
@@ -52,7 +52,8 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_merge(rides: DataFrame, stored: DataFrame) -> DataFrame:
     """Per borough pair, whether the run after ``stored`` updates, inserts or keeps it, and its trips.
 
-    ``stored_trips`` comes from the pair's newest stored row; among rivals, the greatest counts.
+    ``stored_trips`` comes from the pair's newest stored row; among rivals, the greatest counts. To preview a
+    ``SummaryJob``, pass its ``unread`` rides and its summary; files that it has finished with then stay closed.
     """
     current = greatest_row(stored, PAIR, ["created_at", "total_trips"])
     arrived = created_between(rides, latest_created_at(stored), None).where(is_completed()).groupBy(*PAIR).count()
@@ -152,6 +153,15 @@ def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger(read_rides(spark, data_dir))
 
 
+def marks_before_runs(rows: DataFrame, time: str) -> DataFrame:
+    """For each ``run`` that has rows, the ``mark`` that it starts from: the latest ``time`` of all earlier runs."""
+    latest = rows.groupBy("run").agg(F.max(time).alias("latest"))
+    runs = latest.withColumn("week", floor_div(F.col("run"), _RUNS_PER_WEEK))
+    weeks = runs.groupBy("week").agg(F.max(F.max("latest")).over(rows_before([], "week")).alias("earlier_weeks"))
+    mark = F.greatest(F.max("latest").over(rows_before(["week"], "run")), "earlier_weeks")
+    return join_on(runs, weeks, ["week"]).select("run", mark.alias("mark"))
+
+
 def lag_losses(feed: DataFrame, lags_in_minutes: Sequence[int] = LAGS_IN_MINUTES) -> DataFrame:
     """How many deliveries a mark on the sender's clock would skip for good, under each safety lag.
 
@@ -159,11 +169,7 @@ def lag_losses(feed: DataFrame, lags_in_minutes: Sequence[int] = LAGS_IN_MINUTES
     ``sent_at`` of all earlier runs less the lag, and whatever was sent up to the mark is never read.
     """
     deliveries = feed.where(F.isnotnull("sent_at")).select(clock.run_number("received_at").alias("run"), "sent_at")
-    latest = deliveries.groupBy("run").agg(F.max("sent_at").alias("latest"))
-    runs = latest.withColumn("week", floor_div(F.col("run"), _RUNS_PER_WEEK))
-    weeks = runs.groupBy("week").agg(F.max(F.max("latest")).over(rows_before([], "week")).alias("earlier_weeks"))
-    mark = F.greatest(F.max("latest").over(rows_before(["week"], "run")), "earlier_weeks")
-    marks = staged(join_on(runs, weeks, ["week"]).select("run", mark.alias("mark")))
+    marks = staged(marks_before_runs(deliveries, "sent_at"))
 
     behind = clock.micros_between("sent_at", "mark").alias("behind")
     missed = {lag: f"missed_{number}" for number, lag in enumerate(lags_in_minutes)}
@@ -261,10 +267,12 @@ def rounded_merge_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much retries and corrections inflate each borough pair in a summary that counts every row.
 
-    The recount takes each ride once, by its current row.
+    The recount takes each ride once, by its current row. It differs from the summary only in the repeated rides.
     """
     rides = read_rides(spark, data_dir)
-    return compare_takings(pair_takings(rides), pair_takings(current_rows(rides)))
+    summary, repeated = pair_takings(rides), repeated_rides(rides)
+    taken_out = pair_takings(repeated).withColumns({name: -F.col(name) for name in ("trips", "sum_fare")})
+    return compare_takings(summary, summary.union(taken_out).union(pair_takings(current_rows(repeated))))
 
 
 def _merge_rounded(state: Column, run: Column) -> Column:

@@ -7,7 +7,8 @@ WITH amounts AS (
     SELECT payment_method, (sign(fare) * ((200 * abs(fare) + untipped) // (2 * untipped)) - 100)::BIGINT AS tip
     FROM amounts
 )
-SELECT payment_method, count(*) AS trips, count(*) FILTER (tip <= 0) AS untipped_trips,
+SELECT payment_method, count(*) AS trips,
+       count(*) FILTER (tip < 0) AS undercharged_trips, count(*) FILTER (tip = 0) AS untipped_trips,
        list(tip ORDER BY tip)[(trips + 3) // 4] AS p25_tip_percent,
        list(tip ORDER BY tip)[(trips + 1) // 2] AS p50_tip_percent,
        list(tip ORDER BY tip)[(3 * trips + 3) // 4] AS p75_tip_percent

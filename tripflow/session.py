@@ -50,9 +50,12 @@ def split_hot_join_keys(spark: SparkSession) -> None:
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
     """Change a session setting until the block ends."""
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)

@@ -1,8 +1,11 @@
 """The ride archive: plain Parquet with one folder per ingest day, on any file system or object store."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.sources.filesystem import Folder
 from tripflow.sources.schemas import DATE, RIDES, conform, record
 
 INGEST_DATE = "ingest_date"
@@ -21,6 +24,13 @@ def export_days(rides: DataFrame, target: str) -> None:
     )
 
 
+def newest_day(spark: SparkSession, path: str) -> date | None:
+    """The last ingest day that the archive has a folder for."""
+    archive = Folder(spark, path)
+    days = [name.partition(f"{INGEST_DATE}=")[2] for name in archive.subfolders(".")] if archive.exists(".") else []
+    return max((date.fromisoformat(day) for day in days if day[:1].isdigit()), default=None)
+
+
 def read_archive(spark: SparkSession, path: str, skip_missing_files: bool = False) -> DataFrame:
     """List the archive now and read it later.
 

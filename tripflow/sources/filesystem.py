@@ -2,10 +2,15 @@
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# The stores on which a name can be taken only once: by a hard link, or by a rename that refuses to overwrite.
+_EXCLUSIVE_SCHEMES = {"file", "hdfs", "webhdfs", "swebhdfs"}
+
 _own_folders: set[str] = set()
 
 
@@ -17,6 +22,7 @@ class Folder:
         self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._root = self._system.makeQualified(self._path(path))
         self.uri = self._root.toString()
+        self.is_exclusive = self.uri.partition(":")[0] in _EXCLUSIVE_SCHEMES
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._child(name))
@@ -25,6 +31,16 @@ class Folder:
         entries = self._system.listStatus(self._child(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def data_files(self, name: str) -> dict[str, int]:
+        """The name and size of every file at or below ``name`` that Spark's readers do not pass over."""
+        start, found = self._child(name), {}
+        for entry in self._system.listStatus(start):
+            path = entry.getPath()
+            if not (leaf := path.getName()).startswith(("_", ".")):
+                child = name if path.equals(start) else f"{name}/{leaf}"
+                found |= self.data_files(child) if entry.isDirectory() else {child: entry.getLen()}
+        return found
+
     def make_subfolder(self, name: str) -> None:
         self._system.mkdirs(self._child(name))
 
@@ -45,6 +61,7 @@ class Folder:
         """Remove a folder named by ``new_name``, or a subfolder of one. Anything else stays, and False comes back."""
         folder = self._child(name)
         is_own = not _own_folders.isdisjoint({folder.toString(), folder.getParent().toString()})
+        _own_folders.discard(folder.toString())
         return is_own and self._system.delete(folder, True)
 
     def move(self, name: str, new_name: str) -> None:
@@ -74,6 +91,15 @@ class Folder:
         finally:
             self._system.delete(self._child(pending), False)
 
+    @contextmanager
+    def holding(self, name: str) -> Iterator[None]:
+        """Occupy a name with an empty file until the block ends; raise ``FileExistsError`` if it is taken."""
+        self.create_exclusively(name, "")
+        try:
+            yield
+        finally:
+            self._system.delete(self._child(name), False)
+
     def _claim(self, pending, target) -> None:
         if target.toUri().getScheme() == "file":
             # A POSIX rename replaces its target silently, whereas a link refuses.

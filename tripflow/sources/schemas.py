@@ -65,6 +65,8 @@ RIDE_FIELDS = record(
 
 RIDES = record(record(ride_id=LONG), RIDE_FIELDS, created_at=TIME)
 
+COMMITTED_RIDES = record(RIDES, committed_at=TIME)
+
 RIDE_FEED = record(ride_id=LONG, sent_at=TIME, received_at=TIME, payload=TEXT)
 
 METER_TRIPS = record(

@@ -1,5 +1,7 @@
 """Working storage that outlives any executor."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -22,8 +24,9 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(Folder(spark, f"file://{tempfile.gettempdir()}").make_temporary_subfolder("tripflow"))
-        root = context.getCheckpointDir()
+        root = tempfile.mkdtemp(prefix="tripflow-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
+        context.setCheckpointDir(root)
     return root
 
 

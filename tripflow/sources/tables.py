@@ -11,6 +11,7 @@ from tripflow.sources import schemas
 
 TABLE_SCHEMAS = {
     "rides": schemas.RIDES,
+    "committed_rides": schemas.COMMITTED_RIDES,
     "ride_feed": schemas.RIDE_FEED,
     "meter_trips": schemas.METER_TRIPS,
     "stored_summaries": schemas.SUMMARY,

@@ -3,7 +3,7 @@
 Spark writes every change to a new folder under ``data/``. A version is one small file under
 ``_versions/`` that lists the folders to read together with the job's progress, and it is created last.
 So readers never see half a run, a stopped run leaves nothing that matters, two runs cannot both build on
-the same version, and earlier versions stay readable. Nothing is ever overwritten or deleted.
+the same version, and earlier versions stay readable. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
@@ -31,14 +31,20 @@ log = logging.getLogger(__name__)
 Job = TypeVar("Job", bound=Callable)
 
 _RESTARTS = 3
-_DATA = "data/"
-_COMPACTED = "compacted-"
+DATA = "data/"
+
+# Set this to true to promise that only one job at a time writes to a table.
+SINGLE_WRITER_SETTING = "spark.tripflow.singleWriter"
 
 
 class StaleBaseError(RuntimeError):
     """Another run has published since this one started; run again from the current version."""
 
 
+class ExpiredVersionError(LookupError):
+    """The version has been given up, and some of its files may be gone."""
+
+
 def restarts_if_overtaken(job: Job) -> Job:
     """Let a job that starts by reading the stored state start over, a few times, when its publish is refused."""
 
@@ -103,11 +109,13 @@ class VersionedTable:
     def version(self, number: int) -> Version:
         if number == 0:
             return Version(self, 0, folders={}, appended={}, progress={})
+        if self.folder.exists(expiry_name(number)):
+            raise ExpiredVersionError(f"version {number} of {self.path} has expired")
         return Version(self, number, **json.loads(self.folder.read_text(_manifest_name(number))))
 
     def paths(self, folders: Iterable[str]) -> list[str]:
         """The full paths of folders that a version lists, for any Parquet reader."""
-        return [f"{self.path}/{folder}" if folder.startswith(_DATA) else folder for folder in folders]
+        return [f"{self.path}/{folder}" if folder.startswith(DATA) else folder for folder in folders]
 
     @contextmanager
     def change(self) -> Iterator[Draft]:
@@ -151,9 +159,19 @@ class Version:
         versions = map(self.table.version, range(number + 1, self.number + 1))
         return self._scan(dataset, (f for version in versions for f in version.appended.get(dataset.name, [])))
 
-    def draft(self) -> Draft:
-        """Start the next version, at first with the same content."""
-        return Draft(self.table, self.number + 1, dict(self.folders), {}, dict(self.progress))
+    def draft(self, run_id: str | None = None) -> Draft:
+        """Start the next version, at first with the same content. ``run_id`` continues an earlier draft's run."""
+        table = self.table
+        if not table.folder.is_exclusive and table.spark.conf.get(SINGLE_WRITER_SETTING, "").lower() != "true":
+            raise PermissionError(
+                f"two runs could both publish at {table.path}; if only one job writes, set {SINGLE_WRITER_SETTING}"
+            )
+        return Draft(table, self.number + 1, dict(self.folders), {}, dict(self.progress), run_id or uuid.uuid4().hex)
+
+    def note(self, name: str) -> dict:
+        """Progress that is too large to repeat in every version; empty if there is none."""
+        folders = self.folders.get(f"_{name}")
+        return json.loads(self.table.folder.read_text(f"{folders[0]}/note.json")) if folders else {}
 
     def _scan(self, dataset: Dataset, folders: Iterable[str]) -> DataFrame:
         if paths := self.table.paths(folders):
@@ -161,9 +179,17 @@ class Version:
         return empty_table(self.table.spark, dataset.schema)
 
 
+@dataclass
 class Draft(Version):
     """A version in the making. It reads its own writes; nobody else sees them until ``publish``."""
 
+    run_id: str
+
+    def set_note(self, name: str, content: dict) -> None:
+        folder = self._new_folder(f"_{name}")
+        self.table.folder.create(f"{folder}/note.json", json.dumps(content).encode())
+        self.folders[f"_{name}"] = [folder]
+
     def replace(self, dataset: Dataset, rows: DataFrame) -> None:
         """Make ``rows`` the whole dataset."""
         self.folders[dataset.name] = self._write(dataset, rows)
@@ -196,27 +222,20 @@ class Draft(Version):
             self.replace_partitions(dataset, touched, merge(both))
         return touched
 
-    def compact(self, dataset: Dataset, arrange: Callable[[DataFrame], DataFrame]) -> int:
-        """Swap the folders appended since the last compaction for one with ``arrange(their rows)``.
-
-        Returns how many folders that were. Their rows do not count as appended again.
-        """
-        folders = self.folders_of(dataset)
-        small = {f for f in folders if f.startswith(_DATA) and not _leaf(f).startswith(_COMPACTED)}
-        if len(small) < 2:
-            return 0
-        merged = self._write(dataset, arrange(self._scan(dataset, sorted(small))), _COMPACTED)
-        self.folders[dataset.name] = [folder for folder in folders if folder not in small] + merged
-        return len(small)
+    def rewrite(self, dataset: Dataset, files: Iterable[str], arrange: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Write ``arrange(the files' rows)`` to new folders and return those. The draft does not list them yet."""
+        return self._write(dataset, arrange(self._scan(dataset, files)))
 
     def publish(self, **progress) -> Version:
         """Make data and progress visible in one step, unless another run took this version number."""
         manifest = {"folders": self.folders, "appended": self.appended, "progress": self.progress | progress}
         text = json.dumps(manifest, default=datetime.isoformat)
         try:
-            self.table.folder.create_exclusively(_manifest_name(self.number), text)
+            with self.table.folder.holding(claim_name(self.run_id)):
+                self.table.folder.create_exclusively(_manifest_name(self.number), text)
         except FileExistsError as taken:
-            raise StaleBaseError(f"{self.table.path} already has a version {self.number}") from taken
+            reason = f"already has a version {self.number}, or a clean-up has given this run up"
+            raise StaleBaseError(f"{self.table.path} {reason}") from taken
         log.info("published version %d of %s", self.number, self.table.path)
         return Version(self.table, self.number, **json.loads(text))
 
@@ -224,8 +243,11 @@ class Draft(Version):
         self.folders[dataset.name] = self.folders_of(dataset) + folders
         self.appended[dataset.name] = self.appended.get(dataset.name, []) + folders
 
-    def _write(self, dataset: Dataset, rows: DataFrame, prefix: str = "") -> list[str]:
-        folder = f"{_DATA}{dataset.name}/{prefix}{self.number}-{uuid.uuid4().hex}"
+    def _new_folder(self, name: str) -> str:
+        return self.table.folder.new_name(f"{DATA}{name}/{self.number}-{self.run_id}")
+
+    def _write(self, dataset: Dataset, rows: DataFrame) -> list[str]:
+        folder = self._new_folder(dataset.name)
         rows, split = conform(rows, dataset.schema), dataset.partitioning
         if split is None:
             rows.write.parquet(f"{self.table.path}/{folder}")
@@ -236,6 +258,15 @@ class Draft(Version):
         return [f"{folder}/{name}" for name in self.table.folder.subfolders(folder)]
 
 
+def expiry_name(number: int) -> str:
+    return f"_versions/{number:010d}.expired"
+
+
+def claim_name(run_id: str) -> str:
+    """A run holds this name while it publishes. A clean-up takes it for good before it touches the run's files."""
+    return f"_claims/{run_id}"
+
+
 def _manifest_name(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
