@@ -1,7 +1,7 @@
 """Score rides by how rare their traits are among comparable rides, to catch faults that no rule names.
 
-Each trait is a histogram of one value within a context, such as the fare among rides of similar class,
-length and duration. A ride's surprise at a trait is the logarithm of how many times rarer its bin is than
+Each trait is a histogram of one value within a context, such as the price among rides of similar class
+and length. A ride's surprise at a trait is the logarithm of how many times rarer its bin is than
 the bin of a typical ride in that context. Its score is the sum over all traits, much as in Goldstein and
 Dengel's histogram-based outlier score (2012). A null is a value like any other, and as rare as it is.
 """
@@ -52,7 +52,7 @@ TRAITS = (
     Trait("rate_type", ("hour",), ("rate_type",)),
     Trait("distance", (), ("detour_band",)),
     Trait("duration", ("miles_band", "part_of_day"), ("minutes_band",)),
-    Trait("fare", ("rate_type", "miles_band", "minutes_band"), ("fare_band",)),
+    Trait("fare", ("rate_type", "length_class"), ("price_band",)),
 )
 
 
@@ -119,7 +119,9 @@ def _with_bands(rides: DataFrame) -> DataFrame:
         _band((miles - grid_miles) / (grid_miles + 1), 4).alias("detour_band"),
         _band(miles, 2).alias("miles_band"),
         _band(minutes, 2).alias("minutes_band"),
-        _band(F.col("fare_amount").cast("double"), 3).alias("fare_band"),
+        _band(miles, 0.5).alias("length_class"),
+        # The fare per unit of service, where the start and every four minutes are worth about a mile.
+        _band(F.try_divide(F.col("fare_amount").cast("double"), 1 + miles + minutes / 4), 3).alias("price_band"),
     )
 
 
