@@ -198,9 +198,11 @@ class Draft(Version):
         """Add rows and return their number, which is counted while they are written."""
         written = Observation()
         folders = self._write(dataset, rows.observe(written, F.count("*").alias("rows")))
-        if written.get["rows"]:
+        # Without rows there are no partitions, and Spark drops the empty stage together with its count.
+        count = written.get["rows"] if folders else 0
+        if count:
             self._add(dataset, folders)
-        return written.get["rows"]
+        return count
 
     def link(self, dataset: Dataset, path: str) -> None:
         """Add the rows of an existing Parquet path without copying them. The path is only ever read."""
