@@ -75,16 +75,16 @@ def pseudonymise(documents: DataFrame, key: str, detector: Detector | None = Non
     edits = lookup_table(edits, KEY_BYTES + 2 * F.octet_length(F.to_json("parts")))
     release(parts)
 
+    def refilled(gaps: Column) -> Column:
+        pieces = F.transform("parts", lambda p: F.array(F.when(p.part_no == 0, gaps[p.mention_no]), p.surrogate))
+        return F.concat_ws("", F.flatten(pieces), F.element_at(gaps, -1))
+
     text = F.col("document.text").cast("string")
-    gaps = F.when(F.isnotnull("parts"), F.split(text, detector.pattern(F.col("names"))))
-    rows = join_on(wrapped(documents), edits, KEY, "left").withColumn("gaps", gaps)
-    pieces = F.transform(
-        "parts", lambda p: F.concat_ws("", F.when(p.part_no == 0, F.col("gaps")[p.mention_no]), p.surrogate)
-    )
+    rewritten = F.transform(F.array(F.split(text, detector.pattern(F.col("names")))), refilled)[0]
     found = F.filter(F.transform("parts", lambda p: p.dropFields("mention_no", "part_no")), lambda p: ~F.isnull(p.kind))
     return unwrapped(
-        rows,
-        text=F.when(F.isnull("gaps"), text).otherwise(F.concat_ws("", pieces, F.element_at("gaps", -1))),
+        join_on(wrapped(documents), edits, KEY, "left"),
+        text=F.when(F.isnull("parts"), text).otherwise(rewritten),
         n_entities=F.zeroifnull(F.array_size(found)),
         entities=F.coalesce(found, F.array()),
     )
