@@ -62,6 +62,12 @@ def test_odd_rows_and_other_columns_pass_while_a_very_long_near_repeat_goes(spar
     assert_same_rows(result.select("doc_id", "text", "n_removed", "lines").collect(), expected)
 
 
+def test_a_text_of_very_many_lines_can_be_filtered_after_its_repeats_are_gone(spark):
+    text = "\n".join(map(str, range(50_000)))
+    shortened = remove_repeated_lines(table(spark, [(1, f"{text}\n7")])).where("text RLIKE '9'")
+    assert shortened.collect() == [(1, text, 50_001, 1)]
+
+
 def test_no_documents_give_no_rows_and_a_bad_bound_is_refused(spark):
     assert remove_repeated_lines(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="max_edits"):

@@ -2,7 +2,6 @@
 
 import random
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,8 +12,8 @@ from tests.llm.corpora import odd_documents, table, with_clashing_columns
 from tests.llm.test_tokens import library_encoder
 from tripflow.llm.queries import TOKENIZER
 from tripflow.llm.tables import SCHEMAS, read_corpus_table
-from tripflow.sources.filesystem import Folder
-from tripflow.sources.scratch import shared_root, staged
+from tripflow.sources import scratch
+from tripflow.sources.scratch import staged
 
 CLEAN, JUNK, COPY, NEAR_COPY, LEAK = range(5000, 5005)
 
@@ -48,10 +47,9 @@ def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, city, plan
     assert_same_rows(packed.select("doc_id", "start", "ids_crc32").collect(), expected)
 
 
-def test_an_empty_corpus_packs_to_nothing_and_only_the_result_stays_in_storage(spark, tmp_path):
+def test_an_empty_corpus_packs_to_nothing_and_only_the_result_stays_in_storage(spark, tmp_path, monkeypatch):
     for name in ("documents", "labels", "benchmark"):
         table(spark, [], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
-    root = Path(Folder(spark, shared_root(spark)).uri.removeprefix("file:"))
-    before = set(root.glob("*/rows"))
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path / "scratch"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
-    assert len(set(root.glob("*/rows")) - before) == 1
+    assert len([*tmp_path.glob("scratch/*/rows")]) == 1

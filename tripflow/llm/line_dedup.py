@@ -43,13 +43,17 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: i
     removals = repeated_lines(documents, max_edits, min_chars).groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
     rows = join_on(wrapped(documents), lookup_table(removals, KEY_BYTES + 4 * F.size("gone")), KEY, "left")
     text = F.col("document.text").cast("string")
-    rows = rows.withColumn("lines", F.split(text, "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
-    shortened = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
+
+    def shortened(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+        return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
+
+    # As a lambda's argument, the text is split once. A column would be inlined by a later filter, and split per line.
+    rewritten = F.transform(F.array(F.split(text, "\n")), shortened)[0]
     return unwrapped(
         rows,
-        text=F.when(F.isnull("gone"), text).otherwise(shortened),
-        n_lines=F.when(text != "", F.size("lines")).otherwise(0),
+        text=F.when(F.isnull("gone"), text).otherwise(rewritten),
+        n_lines=F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0),
         n_removed=F.zeroifnull(F.array_size("gone")),
     )
 
