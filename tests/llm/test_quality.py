@@ -1,5 +1,8 @@
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,8 @@ from tests.llm.corpora import odd_documents, table, with_clashing_columns
 from tripflow.llm.quality import classify_quality, url_site
 from tripflow.llm.site_priors import with_posteriors
 from tripflow.llm.tables import SCHEMAS, read_corpus_table
+from tripflow.llm.text_classifier import fit_classifier
+from tripflow.llm.text_features import Features, text_features
 
 SCORED = "name string, host string, path string, good_evidence double"
 
@@ -20,8 +25,34 @@ def test_held_out_documents_are_judged_rightly(spark, data_root):
     kept = {(good, toxic): share for good, toxic, share in shares.collect()}
     assert kept[True, False] > 0.99
     assert kept[False, False] < 0.06
-    # Two thousand examples do not show the rarer toxic words often enough to learn them all.
-    assert kept[True, True] < 0.25
+    assert kept[True, True] < 0.15
+
+
+def test_a_text_has_each_word_once_and_each_stem_as_strongly_as_it_uses_it():
+    texts = ["", "größe größer grün " + "a " * 400, "ab abc abcdefghij abcdefghxy " * 3, "слово слова " + "x " * 998]
+    features = Features.from_arrow(pa.table(text_features(pa.array(texts)).to_arrow()))
+    for holder, text in enumerate(texts):
+        words = text.encode().split() or [b""]
+        stems = Counter(word[:size] for word in words for size in range(3, min(len(word), 8) + 1))
+        is_held = features.holders == holder
+        found = dict(zip(features.terms[is_held].tolist(), features.strengths[is_held].tolist()))
+        for stem, uses in stems.items():
+            term = int.from_bytes(stem.rjust(8, b"\0"), "big", signed=True)
+            assert found.pop(term) == pytest.approx(min(100 * uses / len(words), 1))
+        assert list(found.values()) == [1] * len(set(words))
+
+
+def test_what_is_learnt_about_a_stem_holds_for_unseen_words_but_not_for_one_stray_use():
+    # Made up for the test: the words that begin with "zorg" stand for abuse.
+    rng = random.Random(3)
+
+    def text(words: int, *abuse: str) -> str:
+        return " ".join([*("".join(rng.choices("aeimnrst", k=7)) for _ in range(words - len(abuse))), *abuse])
+
+    examples = [text(100, f"zorg{chr(ord('a') + n)}en") for n in range(25)] + [text(100) for _ in range(200)]
+    classifier = fit_classifier(text_features(pa.array(examples)), np.repeat([1.0, 0.0], [25, 200]), -2.0)
+    unseen = [text(100, "zorgish"), text(100), text(5_000, "zorgish")]
+    assert (classifier.log_odds(text_features(pa.array(unseen))) > 0).tolist() == [True, False, False]
 
 
 def test_large_sites_speak_for_themselves_and_sparse_ones_take_after_their_parents(spark):

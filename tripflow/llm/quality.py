@@ -10,15 +10,12 @@ from tripflow.llm.documents import KEY, keyed_texts
 from tripflow.llm.site_priors import with_posteriors
 from tripflow.llm.tasks import Batches, map_batches, return_free_memory, text_chunks
 from tripflow.llm.text_classifier import TextClassifier, fit_classifier, sigmoid
-from tripflow.llm.text_features import Features, text_features
+from tripflow.llm.text_features import FEATURE_SCHEMA, Features, text_features
 from tripflow.sources.scratch import staged
 
 # The labelled traits, each with the log odds that a text has it when there is nothing to learn from.
 TRAITS = {"quality": 2.0, "toxic": -2.0}
 
-# On average, an example may bring so many distinct words to the fit.
-_WORDS_PER_EXAMPLE = 500
-
 
 def classify_quality(
     documents: DataFrame,
@@ -27,6 +24,7 @@ def classify_quality(
     path: ColumnOrName = "lang",
     threshold: float = 0.5,
     max_examples: int = 10_000,
+    max_terms: int = 5_000_000,
 ) -> DataFrame:
     """Per row: its key, ``host``, ``path``, three probabilities for each of ``quality`` and ``toxic``, and ``keep``.
 
@@ -40,7 +38,7 @@ def classify_quality(
     is a site like any other, and repeated rows get equal results. Without labels every document is kept; without
     documents there are no rows. Other columns are ignored.
     """
-    classifiers = train_classifiers(documents, labels, max_examples)
+    classifiers = train_classifiers(documents, labels, max_examples, max_terms)
     return_free_memory()
 
     def score(batches: Batches) -> Batches:
@@ -57,11 +55,14 @@ def classify_quality(
     return with_posteriors(scored, list(TRAITS)).withColumn("keep", keep)
 
 
-def train_classifiers(documents: DataFrame, labels: DataFrame, max_examples: int) -> dict[str, TextClassifier]:
+def train_classifiers(
+    documents: DataFrame, labels: DataFrame, max_examples: int, max_terms: int
+) -> dict[str, TextClassifier]:
     """A classifier per trait, fitted on a random sample of at most ``max_examples`` labelled documents.
 
-    The sample is smaller if its texts average over 500 distinct words, which bounds the memory of the fit. Equal
-    texts count once. A null label teaches nothing about its trait, and an id with several labels gets their mean.
+    The sample ends before its texts have over ``max_terms`` words and stems, counted once per text, which bounds
+    the memory of the fit. Equal texts count once. A null label teaches nothing about its trait, and an id with
+    several labels gets their mean.
     """
     lot = [F.xxhash64("doc_id"), "doc_id"]
     means = [F.avg(F.col(trait).cast("double")).alias(trait) for trait in TRAITS]
@@ -72,12 +73,13 @@ def train_classifiers(documents: DataFrame, labels: DataFrame, max_examples: int
             kept = {name: chunk[name] for name in [*KEY, *TRAITS]}
             yield pa.record_batch(kept | text_features(chunk["text"]).to_arrow())
 
-    schema = "doc_id long, text_hash long, quality double, toxic double, shape array<double>, words array<long>"
+    schema = f"doc_id long, text_hash long, quality double, toxic double, {FEATURE_SCHEMA}"
     described = map_batches(keyed_texts(documents).join(F.broadcast(drawn), "doc_id"), describe, schema)
-    distinct = described.groupBy("text_hash").agg(*means, *(F.first(name).alias(name) for name in ("shape", "words")))
-    words_so_far = F.sum(F.size("words")).over(Window.orderBy("text_hash"))
-    examples = distinct.orderBy("text_hash").limit(max_examples).withColumn("words_so_far", words_so_far)
-    table = examples.where(F.col("words_so_far") <= max_examples * _WORDS_PER_EXAMPLE).toArrow()
+    firsts = [F.first(name).alias(name) for name in described.drop(*KEY, *TRAITS).columns]
+    distinct = described.groupBy("text_hash").agg(*means, *firsts)
+    terms_so_far = F.sum(F.size("terms")).over(Window.orderBy("text_hash"))
+    examples = distinct.orderBy("text_hash").limit(max_examples).withColumn("terms_so_far", terms_so_far)
+    table = examples.where(F.col("terms_so_far") <= max_terms).toArrow()
     features = Features.from_arrow(table)
     return {trait: fit_classifier(features, np.asarray(table[trait]), default) for trait, default in TRAITS.items()}
 

@@ -1,4 +1,4 @@
-"""A logistic regression on the shape of a text and on the words that prove to matter."""
+"""A logistic regression on the shape of a text and on the terms that prove to matter."""
 
 from dataclasses import dataclass
 
@@ -8,10 +8,13 @@ import pyarrow.compute as pc
 
 from tripflow.llm.text_features import Features
 
-# Ridge penalties. Shape features are shares, which need larger weights than words do.
-_SHAPE_PENALTY, _WORD_PENALTY = 0.02, 0.1
-_WORDS_PER_STEP = 256
+# Ridge penalties. Shape features are shares, which need larger weights than terms do.
+_SHAPE_PENALTY, _TERM_PENALTY = 0.02, 0.1
+_TERMS_PER_STEP = 256
+# Terms whose columns have a greater cosine are taken for one, as a word and its longest stems mostly are.
+_ALIKE = 0.95
 _NEWTON_STEPS = 50
+_USES_PER_SUM = 2**18
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -22,39 +25,70 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 class TextClassifier:
     bias: float
     shape_weights: np.ndarray
-    words: np.ndarray
-    word_weights: np.ndarray
+    terms: np.ndarray
+    term_weights: np.ndarray
 
     def log_odds(self, features: Features) -> np.ndarray:
-        found = pc.index_in(features.words, pa.array(self.words)).fill_null(-1).to_numpy()
-        by_words = np.bincount(features.holders[found >= 0], self.word_weights[found[found >= 0]], len(features.shape))
-        return self.bias + features.shape @ self.shape_weights + by_words
+        found = pc.index_in(features.terms, pa.array(self.terms)).fill_null(-1).to_numpy()
+        known = np.flatnonzero(found >= 0)
+        effects = self.term_weights[found[known]] * features.strengths[known]
+        by_terms = np.bincount(features.holders[known], effects, len(features.shape))
+        return self.bias + features.shape @ self.shape_weights + by_terms
 
 
 def fit_classifier(features: Features, labels: np.ndarray, default_log_odds: float) -> TextClassifier:
     """Fit on the texts whose label is 0 or 1 and not NaN. Without any, every text gets ``default_log_odds``.
 
-    Any word can enter the model. Step by step it takes those whose score test exceeds what the best of so many
-    useless words would reach by chance, until none is left.
+    Any term can enter the model. Step by step it takes those whose score test exceeds what the best of so many
+    useless terms would reach by chance, until none is left. Of terms that occur alike, only the best gets in.
     """
     is_labelled, targets = ~np.isnan(labels), np.nan_to_num(labels)
-    coded = pa.array(features.words).dictionary_encode()
+    coded = pa.array(features.terms).dictionary_encode()
     vocabulary, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     design, chosen = np.column_stack([np.ones(len(labels)), features.shape]), []
-    fixed = design.shape[1]
+    fixed, is_tried = design.shape[1], np.zeros(len(vocabulary), bool)
+
+    def per_term(by_text: np.ndarray, power: int) -> np.ndarray:
+        sums = np.zeros(len(vocabulary))
+        for start in range(0, len(codes), _USES_PER_SUM):
+            uses = slice(start, start + _USES_PER_SUM)
+            np.add.at(sums, codes[uses], by_text[features.holders[uses]] * features.strengths[uses] ** power)
+        return sums
+
     while True:
-        penalties = np.repeat([_SHAPE_PENALTY, _WORD_PENALTY], [fixed, len(chosen)])
+        penalties = np.repeat([_SHAPE_PENALTY, _TERM_PENALTY], [fixed, len(chosen)])
         weights = _newton(design[is_labelled], targets[is_labelled], default_log_odds, penalties)
         fitted = sigmoid(default_log_odds + design @ weights)
-        gradients = np.bincount(codes, (is_labelled * (targets - fitted))[features.holders])
-        curvatures = np.bincount(codes, (is_labelled * fitted * (1 - fitted))[features.holders])
-        scores = gradients**2 / (curvatures + _WORD_PENALTY)
-        scores[chosen] = 0
-        best = [code for code in np.argsort(-scores)[:_WORDS_PER_STEP] if scores[code] > 2 * np.log1p(len(vocabulary))]
-        if not best:
+        gradients = per_term(is_labelled * (targets - fitted), 1)
+        curvatures = per_term(is_labelled * fitted * (1 - fitted), 2)
+        scores = gradients**2 / (curvatures + _TERM_PENALTY)
+        telling = np.flatnonzero(~is_tried & (scores > 2 * np.log1p(len(vocabulary))))
+        best = telling[np.argsort(-scores[telling], kind="stable")][:_TERMS_PER_STEP]
+        if not len(best):
             return TextClassifier(default_log_odds + weights[0], weights[1:fixed], vocabulary[chosen], weights[fixed:])
-        columns = [np.bincount(features.holders[codes == code], minlength=len(labels)) for code in best]
-        design, chosen = np.column_stack([design, *columns]), chosen + best
+        is_tried[best] = True
+        columns = _columns(features, vocabulary[best])
+        new = _unlike(columns)
+        design, chosen = np.column_stack([design, columns[:, new]]), chosen + best[new].tolist()
+
+
+def _columns(features: Features, terms: np.ndarray) -> np.ndarray:
+    """The strength of each of ``terms`` in each text."""
+    found = pc.index_in(features.terms, pa.array(terms))
+    uses = pc.indices_nonzero(found.is_valid()).to_numpy()
+    columns = np.zeros((len(features.shape), len(terms)), np.float32)
+    columns[features.holders[uses], found.drop_null().to_numpy()] = features.strengths[uses]
+    return columns
+
+
+def _unlike(columns: np.ndarray) -> list[int]:
+    """The numbers of the columns that remain when each one that resembles an earlier, remaining one is left out."""
+    units = columns / np.linalg.norm(columns, axis=0)
+    remaining = []
+    for number, cosines in enumerate(units.T @ units):
+        if (cosines[remaining] <= _ALIKE).all():
+            remaining.append(number)
+    return remaining
 
 
 def _newton(design: np.ndarray, targets: np.ndarray, offset: float, penalties: np.ndarray) -> np.ndarray:

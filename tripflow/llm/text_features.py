@@ -1,12 +1,13 @@
-"""What the document classifier sees of a text: figures on its shape, and the set of its words."""
+"""What the document classifier sees of a text: figures on its shape, and its terms, which are words and stems."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tripflow.llm.tasks import mixed, offsets_of, run_members, run_sums, string_hashes
+from tripflow.llm.tasks import mixed, offsets_of, raw_bytes, run_members, run_sums, string_hashes
 
 # Kinds of word whose share of a text is a feature.
 _WORD_KINDS = {
@@ -21,24 +22,37 @@ _WORD_KINDS = {
 }
 SHAPE_FEATURES = [*_WORD_KINDS, "stutter", "repeated_words", "repeated_triples", "word_length", "words"]
 
+# A word's stems are its first bytes. They carry what is learnt about a word over to its inflections and compounds.
+_STEM_BYTES = range(3, 9)
+# Unrelated words share stems by chance, so a stem counts in full only if it begins one word in so many.
+_WORDS_PER_STEM_USE = 100
+
+FEATURE_SCHEMA = "shape array<double>, terms array<long>, strengths array<float>"
+
 
 @dataclass(frozen=True)
 class Features:
-    """``shape`` has a row per text. Text ``holders[n]`` contains the word whose hash is ``words[n]``."""
+    """``shape`` has a row per text. Text ``holders[n]`` has the term ``terms[n]``, at a strength of up to 1."""
 
     shape: np.ndarray
     holders: np.ndarray
-    words: np.ndarray
+    terms: np.ndarray
+    strengths: np.ndarray
 
     def to_arrow(self) -> dict[str, pa.Array]:
         offsets = offsets_of(np.bincount(self.holders, minlength=len(self.shape)))
-        return {"shape": pa.array(list(self.shape)), "words": pa.ListArray.from_arrays(offsets, self.words)}
+        order = np.argsort(self.holders, kind="stable")
+        return {
+            "shape": pa.array(list(self.shape)),
+            "terms": pa.ListArray.from_arrays(offsets, self.terms[order]),
+            "strengths": pa.ListArray.from_arrays(offsets, self.strengths[order]),
+        }
 
     @classmethod
     def from_arrow(cls, table: pa.Table) -> "Features":
         shape = pc.list_flatten(table["shape"]).to_numpy().reshape(len(table), len(SHAPE_FEATURES))
-        holders = np.arange(len(table), dtype=np.int32).repeat(pc.list_value_length(table["words"]).to_numpy())
-        return cls(shape, holders, pc.list_flatten(table["words"]).to_numpy())
+        holders = np.arange(len(table), dtype=np.int32).repeat(pc.list_value_length(table["terms"]).to_numpy())
+        return cls(shape, holders, *(pc.list_flatten(table[name]).to_numpy() for name in ("terms", "strengths")))
 
 
 def text_features(texts: pa.Array) -> Features:
@@ -66,6 +80,28 @@ def text_features(texts: pa.Array) -> Features:
     ]
 
     words = pc.utf8_lower(pc.replace_substring_regex(tokens, r"[^\p{L}\p{N}]+", "")).dictionary_encode()
-    held = np.sort(users << 32 | words.indices.to_numpy()[used])
-    held = held[np.diff(held, prepend=-1) > 0]
-    return Features(np.column_stack(shape), held >> 32, string_hashes(words.dictionary)[held & 0xFFFFFFFF])
+    order = pc.sort_indices(words.dictionary).to_numpy()
+    held, merged = np.unique(users << 32 | np.argsort(order)[words.indices.to_numpy()][used], return_inverse=True)
+    shares = np.bincount(merged, times / lengths[users])
+    terms = _terms(words.dictionary.take(order), (held >> 32).astype(np.int32), held & 0xFFFFFFFF, shares)
+    return Features(np.column_stack(shape), *map(np.concatenate, zip(*terms)))
+
+
+def _terms(words: pa.Array, holders: np.ndarray, used: np.ndarray, shares: np.ndarray) -> Iterator[tuple]:
+    """Holders, terms and strengths: of the words, and then of the stems of each length.
+
+    Word ``used[n]`` makes up ``shares[n]`` of text ``holders[n]``. A text's words come in byte order, so those
+    with one stem are neighbours.
+    """
+    yield holders, string_hashes(words)[used], np.ones(len(used), np.float32)
+    data, offsets = raw_bytes(words)
+    sizes, stems = np.diff(offsets), np.zeros(len(words), np.int64)
+    for size in range(1, _STEM_BYTES.stop):
+        has_stem = sizes >= size
+        stems[has_stem] = stems[has_stem] << 8 | data[offsets[:-1][has_stem] + size - 1]
+        if size in _STEM_BYTES:
+            is_left = has_stem[used]
+            holders, used, shares = holders[is_left], used[is_left], shares[is_left]
+            starts = np.flatnonzero(np.diff(holders, prepend=-1) | np.diff(stems[used], prepend=0))
+            strengths = np.minimum(np.add.reduceat(shares, starts) * _WORDS_PER_STEM_USE, 1)
+            yield holders[starts], stems[used[starts]], strengths.astype(np.float32)
