@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import odd_documents, table, with_clashing_columns
-from tripflow.llm.quality import classify_quality, url_site
+from tripflow.llm.quality import classify_quality, labelled_sample, url_site
 from tripflow.llm.site_priors import with_posteriors
 from tripflow.llm.tables import SCHEMAS, read_corpus_table
 from tripflow.llm.text_classifier import fit_classifier
@@ -30,7 +30,7 @@ def test_held_out_documents_are_judged_rightly(spark, data_root):
 
 def test_a_text_has_each_word_once_and_each_stem_as_strongly_as_it_uses_it():
     texts = ["", "größe größer grün " + "a " * 400, "ab abc abcdefghij abcdefghxy " * 3, "слово слова " + "x " * 998]
-    features = Features.from_arrow(pa.table(text_features(pa.array(texts)).to_arrow()))
+    features = Features.stacked([text_features(pa.array(some)) for some in (texts[:1], texts[1:])])
     for holder, text in enumerate(texts):
         words = text.encode().split() or [b""]
         stems = Counter(word[:size] for word in words for size in range(3, min(len(word), 8) + 1))
@@ -55,6 +55,14 @@ def test_what_is_learnt_about_a_stem_holds_for_unseen_words_but_not_for_one_stra
     assert (classifier.log_odds(text_features(pa.array(unseen))) > 0).tolist() == [True, False, False]
 
 
+def test_the_sample_keeps_to_both_bounds_and_a_huge_text_does_not_crowd_out_the_others(spark):
+    documents = table(spark, [(n, f"text {n:05}") for n in range(300)] + [(300, "huge " * 1000), (301, "text 00000")])
+    labels = table(spark, [(n, 1, 0) for n in range(302)], SCHEMAS["labels"])
+    texts = labelled_sample(documents, labels, 1000, 2000)["text"].to_pylist()
+    assert len(texts) == len(set(texts)) == 200
+    assert 48 <= len(labelled_sample(documents, labels, 50, 2000)) <= 50
+
+
 def test_large_sites_speak_for_themselves_and_sparse_ones_take_after_their_parents(spark):
     rng = random.Random(5)
     rates = {("good", "a"): 0.9, ("good", "b"): 0.5, ("good", "c"): 0.95, ("spam", "a"): 0.05, (None, None): 0.6}

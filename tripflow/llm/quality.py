@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import ColumnOrName, as_column
-from tripflow.llm.documents import KEY, keyed_texts
+from tripflow.llm.documents import keyed_texts
 from tripflow.llm.site_priors import with_posteriors
 from tripflow.llm.tasks import Batches, map_batches, return_free_memory, text_chunks
 from tripflow.llm.text_classifier import TextClassifier, fit_classifier, sigmoid
-from tripflow.llm.text_features import FEATURE_SCHEMA, Features, text_features
-from tripflow.sources.scratch import staged
+from tripflow.llm.text_features import Features, text_features
+from tripflow.sources.scratch import release, staged
 
 # The labelled traits, each with the log odds that a text has it when there is nothing to learn from.
 TRAITS = {"quality": 2.0, "toxic": -2.0}
 
+# A text's features take about ten times its bytes, so they are made for only so much text at a time.
+_CHUNK_BYTES = 2**20
+
 
 def classify_quality(
     documents: DataFrame,
@@ -24,7 +27,7 @@ def classify_quality(
     path: ColumnOrName = "lang",
     threshold: float = 0.5,
     max_examples: int = 10_000,
-    max_terms: int = 5_000_000,
+    sample_bytes: int = 2**23,
 ) -> DataFrame:
     """Per row: its key, ``host``, ``path``, three probabilities for each of ``quality`` and ``toxic``, and ``keep``.
 
@@ -33,16 +36,16 @@ def classify_quality(
     quality reaches ``threshold`` and it is more likely harmless than toxic. By default a source is a host and its
     languages are its paths; ``url_site`` gives both from a URL.
 
-    ``labels`` has ``doc_id``, ``quality`` and ``toxic``, as in ``train_classifiers``. Every document is scored
+    ``labels`` has ``doc_id``, ``quality`` and ``toxic``, as in ``labelled_sample``. Every document is scored
     and counts toward its site, whether labelled or not. A null text is judged as an empty one, a null host or path
     is a site like any other, and repeated rows get equal results. Without labels every document is kept; without
     documents there are no rows. Other columns are ignored.
     """
-    classifiers = train_classifiers(documents, labels, max_examples, max_terms)
+    classifiers = train_classifiers(documents, labels, max_examples, sample_bytes)
     return_free_memory()
 
     def score(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             features, scored = text_features(chunk["text"]), chunk.drop_columns("text")
             for trait, classifier in classifiers.items():
                 scored = scored.append_column(f"{trait}_evidence", pa.array(sigmoid(classifier.log_odds(features))))
@@ -56,32 +59,32 @@ def classify_quality(
 
 
 def train_classifiers(
-    documents: DataFrame, labels: DataFrame, max_examples: int, max_terms: int
+    documents: DataFrame, labels: DataFrame, max_examples: int, sample_bytes: int
 ) -> dict[str, TextClassifier]:
-    """A classifier per trait, fitted on a random sample of at most ``max_examples`` labelled documents.
+    """A classifier per trait, fitted on ``labelled_sample``."""
+    examples = labelled_sample(documents, labels, max_examples, sample_bytes)
+    chunks = [chunk["text"] for chunk in text_chunks(examples.to_batches(), _CHUNK_BYTES)]
+    features = Features.stacked([text_features(texts) for texts in chunks])
+    return {name: fit_classifier(features, np.asarray(examples[name]), default) for name, default in TRAITS.items()}
+
 
-    The sample ends before its texts have over ``max_terms`` words and stems, counted once per text, which bounds
-    the memory of the fit. Equal texts count once. A null label teaches nothing about its trait, and an id with
-    several labels gets their mean.
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int, sample_bytes: int) -> pa.Table:
+    """Whole texts with their traits, drawn at random: at most ``max_examples``, of at most ``sample_bytes`` in all.
+
+    A text that would take over a hundredth of those bytes is not drawn, so that a few cannot crowd out the rest.
+    Equal texts count once. A null label teaches nothing about its trait, and an id with several labels gets their mean.
     """
-    lot = [F.xxhash64("doc_id"), "doc_id"]
+    lot, size = [F.xxhash64("doc_id"), "doc_id"], F.octet_length("text")
     means = [F.avg(F.col(trait).cast("double")).alias(trait) for trait in TRAITS]
     drawn = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*means).orderBy(*lot).limit(max_examples)
-
-    def describe(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches):
-            kept = {name: chunk[name] for name in [*KEY, *TRAITS]}
-            yield pa.record_batch(kept | text_features(chunk["text"]).to_arrow())
-
-    schema = f"doc_id long, text_hash long, quality double, toxic double, {FEATURE_SCHEMA}"
-    described = map_batches(keyed_texts(documents).join(F.broadcast(drawn), "doc_id"), describe, schema)
-    firsts = [F.first(name).alias(name) for name in described.drop(*KEY, *TRAITS).columns]
-    distinct = described.groupBy("text_hash").agg(*means, *firsts)
-    terms_so_far = F.sum(F.size("terms")).over(Window.orderBy("text_hash"))
-    examples = distinct.orderBy("text_hash").limit(max_examples).withColumn("terms_so_far", terms_so_far)
-    table = examples.where(F.col("terms_so_far") <= max_terms).toArrow()
-    features = Features.from_arrow(table)
-    return {trait: fit_classifier(features, np.asarray(table[trait]), default) for trait, default in TRAITS.items()}
+    labelled = keyed_texts(documents).join(F.broadcast(drawn), "doc_id").where(size <= sample_bytes // 100)
+    distinct = staged(labelled.groupBy("text_hash", "text").agg(*means).withColumn("size", size), "examples")
+    sizes = distinct.select("text_hash", "size").orderBy("text_hash").limit(max_examples)
+    fitting = sizes.withColumn("so_far", F.sum("size").over(Window.orderBy("text_hash")))
+    fitting = fitting.where(F.col("so_far") <= sample_bytes)
+    examples = distinct.join(F.broadcast(fitting), "text_hash", "left_semi").toArrow().sort_by("text_hash")
+    release(distinct)
+    return examples
 
 
 def url_site(url: ColumnOrName) -> tuple[Column, Column]:

@@ -1,7 +1,8 @@
 """What the document classifier sees of a text: figures on its shape, and its terms, which are words and stems."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,6 @@ _STEM_BYTES = range(3, 9)
 # Unrelated words share stems by chance, so a stem counts in full only if it begins one word in so many.
 _WORDS_PER_STEM_USE = 100
 
-FEATURE_SCHEMA = "shape array<double>, terms array<long>, strengths array<float>"
-
 
 @dataclass(frozen=True)
 class Features:
@@ -39,20 +38,14 @@ class Features:
     terms: np.ndarray
     strengths: np.ndarray
 
-    def to_arrow(self) -> dict[str, pa.Array]:
-        offsets = offsets_of(np.bincount(self.holders, minlength=len(self.shape)))
-        order = np.argsort(self.holders, kind="stable")
-        return {
-            "shape": pa.array(list(self.shape)),
-            "terms": pa.ListArray.from_arrays(offsets, self.terms[order]),
-            "strengths": pa.ListArray.from_arrays(offsets, self.strengths[order]),
-        }
-
     @classmethod
-    def from_arrow(cls, table: pa.Table) -> "Features":
-        shape = pc.list_flatten(table["shape"]).to_numpy().reshape(len(table), len(SHAPE_FEATURES))
-        holders = np.arange(len(table), dtype=np.int32).repeat(pc.list_value_length(table["terms"]).to_numpy())
-        return cls(shape, holders, *(pc.list_flatten(table[name]).to_numpy() for name in ("terms", "strengths")))
+    def stacked(cls, parts: Sequence["Features"]) -> "Features":
+        """The texts of all parts, one after the other."""
+        if not parts:
+            return cls(np.zeros((0, len(SHAPE_FEATURES))), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0))
+        firsts = accumulate((len(part.shape) for part in parts), initial=0)
+        fields = ((part.shape, part.holders + first, part.terms, part.strengths) for part, first in zip(parts, firsts))
+        return cls(*map(np.concatenate, zip(*fields)))
 
 
 def text_features(texts: pa.Array) -> Features:
