@@ -56,6 +56,19 @@ def test_narrowing_to_ids_keeps_every_match_and_few_strangers(spark, monkeypatch
     assert id_filter.narrow_to_ids(spark.range(100), spark.range(0)).isEmpty()
 
 
+@pytest.mark.parametrize(("limit", "ids_per_filter"), [(10**6, 0), (0, 10**6), (0, 100)])
+def test_splitting_by_ids_puts_every_row_in_one_part(spark, monkeypatch, limit, ids_per_filter):
+    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", limit)
+    monkeypatch.setattr(id_filter, "IDS_PER_FILTER", ids_per_filter)
+    odd_ids, wanted = [None, 507, -(2**63), 2**63 - 1], range(507, 9_000, 50)
+    rows = spark.range(10_000).union(local_table(spark, [*zip(odd_ids)], record(id=LONG)))
+    parts = id_filter.split_by_ids(rows, spark.range(wanted.start, wanted.stop, wanted.step))
+    likely, others = ([row.id for row in part.collect()] for part in parts)
+    assert Counter(likely + others) == Counter([*range(10_000), *odd_ids])
+    assert {None, *wanted}.isdisjoint(others)
+    assert len(likely) < len(wanted) + 0.02 * 10_000
+
+
 @pytest.mark.parametrize("wanted", [{7}, {3, 9990, 9991, 9992}, {-(2**63), 5, 2**63 - 1}])
 def test_a_stray_id_does_not_bring_in_all_ids_up_to_the_others(spark, monkeypatch, wanted):
     monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", 0)

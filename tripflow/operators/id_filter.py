@@ -1,5 +1,6 @@
 """Find the rows of a large table that belong to a batch of ids, without shuffling the others."""
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
 from math import ceil
@@ -34,15 +35,38 @@ def narrow_to_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
         return stored.limit(0)
     ranges = [(lowest, highest)] if 2 * count > highest - lowest else _occupied_ranges(ids, lowest, highest)
     in_range = stored.where(" OR ".join(f"({name} >= {start} AND {name} <= {end})" for start, end in ranges))
+    return _sieve(ids, count)(in_range, "left_semi")
+
+
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part a table, without shuffling it, into the rows that may have an id in ``ids`` and those that have not.
+
+    Every row is in exactly one part, together with all others of its id. Rows without an id are in the first.
+    """
+    (name,) = ids.columns
+    unnamed, named = rows.where(F.isnull(name)), rows.where(F.isnotnull(name))
+    if not (count := ids.dropna().count()):
+        return unnamed, named
+    sift = _sieve(ids, count)
+    return unnamed.unionByName(sift(named, "left_semi")), sift(named, "left_anti").select(*rows.columns)
+
+
+def _sieve(ids: DataFrame, count: int) -> Callable[[DataFrame, str], DataFrame]:
+    """A semi or anti join with a filter of the ids that is small enough to broadcast, whatever their ``count``."""
+    (name,) = ids.columns
     if count * keyed.BYTES_PER_ID <= keyed.BROADCAST_LIMIT_BYTES:
-        return in_range.join(F.broadcast(ids), name, "left_semi")
+        return lambda rows, how: rows.join(F.broadcast(ids), name, how)
     if count <= IDS_PER_FILTER:
-        return _bloom_filtered(in_range, ids, count)
+        return lambda rows, how: _bloom_filtered(rows, ids, count, how)
     passes = ceil(count / IDS_PER_FILTER)
     cuts = ids.agg(F.percentile_approx(name, [step / passes for step in range(1, passes)])).first()[0]
-    parts = [F.col(name).between(start, end - 1) for start, end in pairwise(sorted({lowest, *cuts, highest + 1}))]
-    found = (staged(_bloom_filtered(in_range.where(part), ids.where(part), IDS_PER_FILTER)) for part in parts)
-    return reduce(DataFrame.union, found)
+    parts = [F.col(name).between(start, end - 1) for start, end in pairwise(sorted({-(2**63), *cuts, 2**63}))]
+
+    def sift(rows: DataFrame, how: str) -> DataFrame:
+        found = (staged(_bloom_filtered(rows.where(part), ids.where(part), IDS_PER_FILTER, how)) for part in parts)
+        return reduce(DataFrame.union, found)
+
+    return sift
 
 
 def _occupied_ranges(ids: DataFrame, lowest: int, highest: int) -> list[tuple[int, int]]:
@@ -57,8 +81,8 @@ def _occupied_ranges(ids: DataFrame, lowest: int, highest: int) -> list[tuple[in
     return ranges
 
 
-def _bloom_filtered(stored: DataFrame, ids: DataFrame, count: int) -> DataFrame:
-    """A semi join with a split-block Bloom filter: an id picks one block and one bit in each of its lanes."""
+def _bloom_filtered(stored: DataFrame, ids: DataFrame, count: int, how: str) -> DataFrame:
+    """A semi or anti join with a split-block Bloom filter: an id picks one block and one bit in each of its lanes."""
     (name,) = ids.columns
     value = F.col(name).cast("long")
     block = F.pmod(F.hash(value), ceil(count / _IDS_PER_BLOCK))
@@ -70,4 +94,4 @@ def _bloom_filtered(stored: DataFrame, ids: DataFrame, count: int) -> DataFrame:
     }
     blocks = ids.groupBy(block.alias("_block")).agg(*(F.bit_or(bit).alias(lane) for lane, bit in bits.items()))
     is_set = (F.col(lane).bitwiseAND(bit) != 0 for lane, bit in bits.items())
-    return stored.join(F.broadcast(blocks), reduce(and_, is_set, F.col("_block") == block), "left_semi")
+    return stored.join(F.broadcast(blocks), reduce(and_, is_set, F.col("_block") == block), how)

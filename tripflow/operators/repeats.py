@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.id_filter import narrow_to_ids
+from tripflow.operators.id_filter import narrow_to_ids, split_by_ids
 from tripflow.operators.keyed import greatest_row, newest_first
 from tripflow.sources.schemas import RIDE_FIELDS, RIDES
 from tripflow.sources.scratch import staged
@@ -18,15 +18,17 @@ def current_rows(rides: DataFrame) -> DataFrame:
 
 def repeated_rides(rides: DataFrame) -> DataFrame:
     """All rows of the rides that have several, and of a few others. Only the id column is shuffled to find them."""
-    return narrow_to_ids(rides, staged(rides.groupBy("ride_id").count().where("count > 1").select("ride_id")))
+    return narrow_to_ids(rides, _repeated_ids(rides))
 
 
 def deduplicate(rides: DataFrame) -> DataFrame:
     """The current row of each ride, with its ``copies``, distinct ``variants`` and first arrival.
 
-    Two aggregates, so a ride that is repeated without end shrinks to its variants before any shuffle.
+    Only the repeated rides are shuffled. They go through two aggregates, so a ride that is repeated without end
+    shrinks to its variants first.
     """
-    variants = rides.groupBy("ride_id", *RIDE_FIELDS.names).agg(
+    repeated, single = split_by_ids(rides.select(*RIDES.names), _repeated_ids(rides))
+    variants = repeated.groupBy("ride_id", *RIDE_FIELDS.names).agg(
         F.count("*").alias("copies"), F.min("created_at").alias("first_at"), F.max("created_at").alias("created_at")
     )
     current = greatest_row(
@@ -37,7 +39,7 @@ def deduplicate(rides: DataFrame) -> DataFrame:
         F.count("*").alias("variants"),
         F.min("first_at").alias("first_created_at"),
     )
-    return current.select(*RIDES.names, "copies", "variants", "first_created_at")
+    return single.selectExpr("*", "1L AS copies", "1L AS variants", "created_at first_created_at").unionByName(current)
 
 
 def new_records(rides: DataFrame, known: DataFrame) -> DataFrame:
@@ -50,3 +52,7 @@ def new_records(rides: DataFrame, known: DataFrame) -> DataFrame:
         F.min("created_at").alias("created_at"), F.count("is_known").alias("known_rows")
     )
     return records.where(F.col("known_rows") == 0).select(*RIDES.names)
+
+
+def _repeated_ids(rides: DataFrame) -> DataFrame:
+    return staged(rides.groupBy("ride_id").count().where("count > 1").select("ride_id"))
