@@ -21,8 +21,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2^14 registers take 8 KB and give a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 
-# Frequent-item sketches of this many input partitions are merged before the final merge.
-_PARTITIONS_PER_MERGE = 1024
+# Frequent-item sketches are merged so many at a time, on so many levels before the final merge.
+_PARTITIONS_PER_MERGE, _MERGE_LEVELS = 64, 3
 
 
 def measure_quantiles(rides: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -78,7 +78,7 @@ def heavy_flows(rides: DataFrame, share: float = 0.0005, error: float = 0.0001)
     """Cell-to-cell flows with at least ``share`` of all trips; none below ``share - error`` is reported.
 
     Counts are off by at most ``error`` of all trips. A frequent-items sketch of fixed size, whose own error
-    is below 3.5 over that size, is built per task and merged in two stages.
+    is below 3.5 over that size, is built per task and merged in a tree.
     """
     size, threshold = math.ceil(3.5 / (error / 2)), share - error / 2
     flow = F.concat_ws(",", *geo.flow_cells(geo.DISTRICT_CELL))
@@ -89,9 +89,10 @@ def heavy_flows(rides: DataFrame, share: float = 0.0005, error: float = 0.0001)
         .groupBy("merge_group")
         .agg(F.count("*").alias("trips"), F.expr(f"approx_top_k_accumulate(flow, {size})").alias("sketch"))
     )
-    merged = partial.groupBy(F.lit(True).alias("whole")).agg(
-        F.sum("trips").alias("trips"), F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch")
-    )
+    sums = F.sum("trips").alias("trips"), F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch")
+    for _ in range(_MERGE_LEVELS - 1):
+        partial = partial.groupBy(F.floor(F.col("merge_group") / _PARTITIONS_PER_MERGE).alias("merge_group")).agg(*sums)
+    merged = partial.groupBy(F.lit(True).alias("whole")).agg(*sums)
     most_possible = math.ceil(1 / (share - error))
     estimates = merged.selectExpr("trips", f"inline(approx_top_k_estimate(sketch, {most_possible}))")
     cells = F.split("item", ",").cast("array<long>")
