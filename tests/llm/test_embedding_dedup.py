@@ -40,6 +40,13 @@ def test_crowds_of_copies_and_near_copies_get_exact_counts(spark):
     assert_same_rows(groups.collect(), expected)
 
 
+def test_crowds_of_different_lengths_stay_apart(spark):
+    rng = np.random.default_rng(13)
+    crowds = [(1 + 0.01 * rng.standard_normal((100, length))).tolist() for length in (8, 12)]
+    groups = embedding_groups(table(spark, enumerate(crowds[0] + crowds[1]), VECTORS), leaf_size=20)
+    assert_same_rows(groups.collect(), [(n, 99, n // 100 * 100, n % 100 == 0) for n in range(200)])
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]] * 2
     alike = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e299]), (None, [1e-300, 0.0])]

@@ -116,9 +116,11 @@ def _in_leaves(forest: Forest, batch: pa.RecordBatch) -> pa.RecordBatch:
 def _within_cores(placed: DataFrame) -> DataFrame:
     """Each member of a core links with all the others, which takes a count and no comparison."""
     members = placed.where((F.col("side") != ANY_SIDE) & (F.size("earlier_leaves") == 0))
-    members = staged(members.select("node", "weight", "side"))
-    cores = members.groupBy("side").agg(F.sum("weight").alias("total"), F.min("node").alias("target"))
-    members = members.join(lookup_table(cores, 2 * BYTES_PER_ID), "side")
+    members = staged(members.select("node", "weight", F.size("embedding").alias("length"), "side"))
+    # Every length has a forest of its own, which numbers its cores from 1.
+    core = ["length", "side"]
+    cores = members.groupBy(*core).agg(F.sum("weight").alias("total"), F.min("node").alias("target"))
+    members = members.join(lookup_table(cores, 3 * BYTES_PER_ID), core)
     return members.selectExpr("node", "total - weight AS links", "target")
 
 
