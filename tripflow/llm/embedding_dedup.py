@@ -8,15 +8,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripflow.llm.components import merge_labels, with_component_minimum
 from tripflow.llm.projection_trees import Forest, unit_vectors
 from tripflow.llm.tasks import Batches, equal_runs, map_batches, offsets_of, run_members, weighed_slices
 from tripflow.llm.tiles import ANY_SIDE, compare_in_tiles
 from tripflow.operators.keyed import BYTES_PER_ID, lookup_table
-from tripflow.sources.scratch import staged
+from tripflow.sources.scratch import release, staged
 
 _COMPONENTS_AT_ONCE = 2**17
+_PLACES = "length long, side long, leaves array<long>"
 _FINDINGS = "node long, links long, target long"
 
 
@@ -47,23 +49,17 @@ def embedding_groups(
     rows = embeddings.select(F.col("vec_id").cast("long"), F.when(is_usable, digest).alias("digest"), vector)
     copies = rows.dropna(subset="digest").groupBy("digest")
     nodes = copies.agg(F.first(vector).alias("embedding"), F.count("*").alias("weight"), F.min("vec_id").alias("first"))
-    nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    vectors = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    nodes = staged(_indexed(vectors, _forests(vectors, threshold, recall, leaf_size, sample_components)), "index")
+    release(vectors)
 
-    context = nodes.sparkSession.sparkContext
-    forests = context.broadcast(_forests(nodes, threshold, recall, leaf_size, sample_components))
-
-    def place(batches: Batches) -> Batches:
-        for batch in _by_length(batches):
-            if forest := forests.value.get(len(batch["embedding"][0])):
-                yield _in_leaves(forest, batch)
-
-    schema = f"node long, weight long, embedding {dict(nodes.dtypes)['embedding']}, bucket long, side long"
-    placed = map_batches(nodes.select("node", "weight", "embedding"), place, f"{schema}, earlier_leaves array<long>")
+    placed = nodes.select("node", "weight", vector, "side", "leaves", F.posexplode("leaves").alias("rank", "bucket"))
+    placed = placed.withColumn("earlier_leaves", F.slice("leaves", 1, F.col("rank"))).drop("leaves", "rank")
     in_leaves = compare_in_tiles(placed, partial(_verify, threshold), _FINDINGS, 2 * leaf_size)
-    found = staged(in_leaves.unionByName(_within_cores(placed)), "links")
+    found = staged(in_leaves.unionByName(_within_cores(nodes)), "links")
 
     links = found.selectExpr("node AS source", "target")
-    named = with_component_minimum(nodes.drop("embedding"), links, F.col("first"), "component_id")
+    named = with_component_minimum(nodes["node", "digest", "weight", "first"], links, F.col("first"), "component_id")
     counted = named.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = (F.zeroifnull("links") + F.col("weight") - 1).alias("n_links")
     linked = lookup_table(counted.select("digest", n_links, "component_id").where("n_links > 0"), 4 * BYTES_PER_ID)
@@ -102,23 +98,28 @@ def _vectors(rows: pa.RecordBatch) -> np.ndarray:
     return unit_vectors(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))
 
 
-def _in_leaves(forest: Forest, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """A row per vector and leaf. Its core is its side, and it lists the vector's leaves that have smaller ids."""
-    vectors = _vectors(batch)
-    rows, leaves = forest.leaves(vectors)
-    _, ranks = run_members(np.bincount(rows))
-    owners, back = run_members(ranks)
-    earlier = pa.ListArray.from_arrays(offsets_of(ranks), leaves[owners - back - 1])
-    placed = batch.take(rows).append_column("bucket", pa.array(leaves))
-    return placed.append_column("side", pa.array(forest.cores(vectors)[rows])).append_column("earlier_leaves", earlier)
+def _indexed(vectors: DataFrame, forests: dict[int, Forest]) -> DataFrame:
+    """Add each vector's ``length``, its core as its ``side``, and the sorted ids of its ``leaves``."""
+    shared = vectors.sparkSession.sparkContext.broadcast(forests)
+
+    def place(batches: Batches) -> Batches:
+        for batch in _by_length(batches):
+            length, sides = len(batch["embedding"][0]), np.full(len(batch), ANY_SIDE)
+            rows = leaves = np.zeros(0, np.int64)
+            if forest := shared.value.get(length):
+                directions = _vectors(batch)
+                sides, (rows, leaves) = forest.cores(directions), forest.leaves(directions)
+            lists = pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(batch))), leaves)
+            batch = batch.append_column("length", pa.repeat(length, len(batch)))
+            yield batch.append_column("side", pa.array(sides)).append_column("leaves", lists)
+
+    return map_batches(vectors, place, StructType([*vectors.schema, *StructType.fromDDL(_PLACES)]))
 
 
-def _within_cores(placed: DataFrame) -> DataFrame:
+def _within_cores(nodes: DataFrame) -> DataFrame:
     """Each member of a core links with all the others, which takes a count and no comparison."""
-    members = placed.where((F.col("side") != ANY_SIDE) & (F.size("earlier_leaves") == 0))
-    members = staged(members.select("node", "weight", F.size("embedding").alias("length"), "side"))
     # Every length has a forest of its own, which numbers its cores from 1.
-    core = ["length", "side"]
+    core, members = ["length", "side"], nodes.where(F.col("side") != ANY_SIDE)
     cores = members.groupBy(*core).agg(F.sum("weight").alias("total"), F.min("node").alias("target"))
     members = members.join(lookup_table(cores, 3 * BYTES_PER_ID), core)
     return members.selectExpr("node", "total - weight AS links", "target")
