@@ -72,6 +72,14 @@ def test_a_report_scans_few_columns_once_and_aggregates_before_it_shuffles(spark
     assert operators[operators.index("Exchange") - 1].endswith("Aggregate")
 
 
+def test_waits_and_the_pickups_that_open_a_slot_share_one_scan(spark, odd_city, capsys):
+    waits = QUERIES["next_pickup_wait"](spark, odd_city)
+    assert waits.collect()
+    waits.explain()
+    executed, _ = capsys.readouterr().out.split("Initial Plan")
+    assert executed.count("FileScan") == 1
+
+
 def test_trips_are_rated_without_a_shuffle(spark, odd_city, plan_of):
     operators, _ = plan_of(read_rater(spark, odd_city).rate(read_table(spark, odd_city, "meter_trips")))
     assert {name for name in operators if name.endswith("Join")} == {"BroadcastHashJoin"}

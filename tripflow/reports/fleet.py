@@ -153,12 +153,12 @@ def pickup_waits(rides: DataFrame, longest_wait: timedelta = clock.HOUR) -> Data
     """
     width, place = longest_wait // clock.MICROSECOND, ["taxi_company", "zone"]
     ends = _named_ends(rides.dropna(subset="taxi_company")).withColumn("time", clock.epoch_micros("datetime"))
-    moments = ends.groupBy(*place, "time").agg(
-        F.count_if(~F.col("is_pickup")).alias("dropoffs"), F.bool_or("is_pickup").alias("has_pickup")
-    )
+    counts = ends.groupBy(*place, "time").agg(F.count("*").alias("ends"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
+    # Both uses of the moments need both counts, so they share one scan and one shuffle of the rides.
+    moments = counts.withColumn("has_pickup", F.col("ends") > F.col("dropoffs")).drop("ends")
     slot = floor_div(F.col("time"), width)
     openers = (
-        ends.where("is_pickup")
+        moments.where("has_pickup")
         .groupBy(*place, (slot - 1).alias("slot"))
         .agg(F.min("time").alias("time"), F.lit(0).alias("dropoffs"), F.lit(True).alias("has_pickup"))
     )
