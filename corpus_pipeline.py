@@ -31,7 +31,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines within one edit of an earlier line, and count ``n_chars`` again where that changes a text.
+    """Take out lines within one character or word of an earlier line, and count ``n_chars`` of such texts again.
 
     A document that this leaves blank goes. One that was null or blank before stays as it is.
     """

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import odd_documents, prose, table, with_clashing_columns
-from tripflow.llm.line_dedup import remove_repeated_lines, variant_keys, within_edits
+from tripflow.llm.line_dedup import remove_repeated_lines, repeated_lines, variant_keys, within_edits
 from tripflow.operators import keyed
 
 
@@ -52,6 +53,43 @@ def test_removal_equals_comparing_every_line_with_all_before_it(spark, monkeypat
     assert_same_rows(remove_repeated_lines(table(spark, documents), edits, min_chars=6).collect(), expected)
 
 
+def test_by_default_a_line_of_ten_words_or_more_goes_if_only_one_word_is_new(spark):
+    # The sentences and their altered copies are made up for the test.
+    line = "the night ferry leaves the old harbour at nine every single evening"
+    short = "the morning train stops at every little village here"
+    near = [line.replace("old", "northern"), line.replace("night ", ""), f"{line} sharp", line.replace(" ", " \t")]
+    apart = [line.replace("leaves", "reaches").replace("nine", "eleven"), short.replace("little", "sleepy")]
+    documents = [(1, f"{line}\n{short}"), (2, "\n".join(near + apart))]
+    expected = [(*documents[0], 2, 0), (2, "\n".join(apart), 6, 4)]
+    assert_same_rows(remove_repeated_lines(table(spark, documents)).collect(), expected)
+
+
+@pytest.mark.parametrize(("word_edits", "min_words", "broadcast_limit"), [(1, 4, -1), (2, 3, 10**6)])
+def test_removal_by_words_equals_comparing_all_lines(spark, monkeypatch, word_edits, min_words, broadcast_limit):
+    # The lines and the damage done to them are made up for the test.
+    monkeypatch.setattr(keyed, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    rng = random.Random(word_edits)
+
+    def reworded(words: list[str]) -> str:
+        for _ in range(rng.randint(0, 3)):
+            place = rng.randint(0, len(words))
+            words[place : place + rng.randint(0, 1)] = rng.choice([[], ["é😀"], ["x\u00a0y"], [prose(rng, 1)]])
+        return rng.choice(["", " "]) + rng.choice([" ", " ", "\t", " \x0b\f\r"]).join(words)
+
+    def is_repeat(a: str, b: str) -> bool:
+        x, y = (re.findall(r"\S+", line, re.ASCII) for line in (a, b))
+        by_words = min(len(x), len(y)) >= min_words and distance(x, y) <= word_edits
+        return a == b or by_words or (min(len(a), len(b)) >= 6 and abs(len(a) - len(b)) <= 1 and distance(a, b) <= 1)
+
+    stock = [prose(rng, rng.randint(2, 12)) for _ in range(30)]
+    lines = [reworded(rng.choice(stock).split()) for _ in range(200)]
+    documents = [(n, "\n".join(lines[5 * n : 5 * n + 5])) for n in range(40)]
+    expected = {divmod(n, 5) for n, a in enumerate(lines) if a.strip() and any(is_repeat(a, b) for b in lines[:n])}
+    rng.shuffle(documents)
+    found = repeated_lines(table(spark, documents), min_chars=6, max_word_edits=word_edits, min_words=min_words)
+    assert {(row.doc_id, row.line_no) for row in found.collect()} == expected
+
+
 def test_odd_rows_and_other_columns_pass_while_a_very_long_near_repeat_goes(spark):
     documents = odd_documents()
     longest = max((text or "" for _, text in documents), key=len)
@@ -72,3 +110,5 @@ def test_no_documents_give_no_rows_and_a_bad_bound_is_refused(spark):
     assert remove_repeated_lines(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="max_edits"):
         remove_repeated_lines(table(spark, []), max_edits=-1)
+    with pytest.raises(ValueError, match="max_word_edits"):
+        remove_repeated_lines(table(spark, []), max_word_edits=10)

@@ -15,7 +15,7 @@ from tripflow.llm.tables import SCHEMAS, read_corpus_table
 from tripflow.sources import scratch
 from tripflow.sources.scratch import staged
 
-CLEAN, JUNK, COPY, NEAR_COPY, LEAK = range(5000, 5005)
+CLEAN, JUNK, COPY, TABBED_COPY, REWRAPPED_COPY, LEAK = range(5000, 5006)
 
 
 @pytest.fixture(scope="module")
@@ -24,16 +24,18 @@ def planted(spark, city) -> list[tuple]:
     words = " ".join(sorted(row.text for row in labelled.where("quality = 1 AND toxic = 0").collect())).split()
     clean, other = (" ".join(random.Random(seed).choices(words, k=400)) for seed in (1, 2))
     item = read_corpus_table(spark, city, "benchmark").first().text
-    return [*enumerate([clean, "BUY!! NOW!! " * 99, clean, clean.replace(" ", "\t"), f"{other} {item}"], CLEAN)]
+    *first_half, second_half = clean.split(" ", 200)
+    copies = [clean, clean.replace(" ", "\t"), " ".join(first_half) + "\n" + second_half]
+    return [*enumerate([clean, "BUY!! NOW!! " * 99, *copies, f"{other} {item}"], CLEAN)]
 
 
 def test_each_stage_removes_its_own_case_and_keeps_the_columns(spark, city, planted):
     added = table(spark, [*planted, *odd_documents()]).selectExpr("*", "bigint(length(text)) AS n_chars")
     docs = with_clashing_columns(read_corpus_table(spark, city, "documents").unionByName(added, True))
     left = set(range(CLEAN, LEAK + 1))
-    for (_, stage), case in zip(corpus_pipeline.STAGES, (JUNK, COPY, NEAR_COPY, LEAK)):
+    for (_, stage), cases in zip(corpus_pipeline.STAGES, ({JUNK}, {COPY, TABBED_COPY}, {REWRAPPED_COPY}, {LEAK})):
         given, docs = docs, staged(stage(spark, docs, city))
-        left, rows = left - {case}, docs.collect()
+        left, rows = left - cases, docs.collect()
         assert docs.dtypes == given.dtypes
         assert {row.doc_id for row in rows} & set(range(CLEAN, LEAK + 1)) == left
         assert all(row.n_chars == len(row.text) for row in rows if row.text is not None)

@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Remove lines that repeat an earlier line of the corpus, exactly or within a few edits of characters or words.
 
 Near repeats are found by a deletion-neighbourhood join. A *variant* of a line has ``max_edits`` gaps, each of
 which deletes one character or none, and its hashed key includes where the gaps are. Two lines are within the
@@ -8,9 +8,12 @@ to be verified only against the earliest of them, never against all.
 A line has far more variants than characters, so two exact steps come first. Equal lines are reduced to the
 earliest. And as ``max_edits`` edits leave one of ``max_edits + 1`` segments intact, a line that shares no segment
 with another has no neighbour and needs no variants.
+
+Edits of whole words are found in the same join: a line takes part a second time, with its words in the place of
+its characters.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from os.path import commonprefix
 
@@ -18,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tripflow.llm.documents import KEY, KEY_BYTES, keyed_texts, unwrapped, wrapped
 from tripflow.llm.tasks import Batches, map_batches, mixed
@@ -25,6 +29,9 @@ from tripflow.operators.id_filter import narrow_to_ids
 from tripflow.operators.keyed import BYTES_PER_ID, join_on, lookup_table
 from tripflow.sources.scratch import release, staged
 
+# What edits apply to: a line's characters, or its words in UTF-8.
+Units = str | tuple[bytes, ...]
+
 # Where a line stands; this is also the order in which one line is earlier than another.
 _PLACE = [*KEY, "line_no"]
 # Two independent 64-bit hashes, which stand in for a line's text.
@@ -32,15 +39,20 @@ _DIGEST = ["line_hash", "check_hash"]
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _VARIANTS_PER_BATCH = 2**18
+# What a struct of two small fields takes up in an array.
+_WANTED_LINE_BYTES = 32
 
 
-def remove_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 16) -> DataFrame:
+def remove_repeated_lines(
+    documents: DataFrame, max_edits: int = 1, min_chars: int = 16, max_word_edits: int = 1, min_words: int = 10
+) -> DataFrame:
     """Every row with the ``repeated_lines`` taken out of its ``text``, and with ``n_lines`` and ``n_removed``.
 
     The other lines keep their order and a null text stays null. ``n_lines`` counts before removal, and is 0 for
     a null or empty text. The package's rules on repeated rows, other columns and empty tables apply.
     """
-    removals = repeated_lines(documents, max_edits, min_chars).groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
+    repeats = repeated_lines(documents, max_edits, min_chars, max_word_edits, min_words)
+    removals = repeats.groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
     rows = join_on(wrapped(documents), lookup_table(removals, KEY_BYTES + 4 * F.size("gone")), KEY, "left")
     text = F.col("document.text").cast("string")
 
@@ -58,31 +70,42 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: i
     )
 
 
-def repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 16) -> DataFrame:
+def repeated_lines(
+    documents: DataFrame, max_edits: int = 1, min_chars: int = 16, max_word_edits: int = 1, min_words: int = 10
+) -> DataFrame:
     """The document key and ``line_no`` (from 0) of each line that repeats an earlier one, perhaps more than once.
 
     Lines end at line feeds and are ordered by ``doc_id`` (null first, ties by the text's hash) and then by
     number. A line repeats another if the two are equal, or if both have at least ``min_chars`` characters and
-    their Levenshtein distance is at most ``max_edits``; one edit makes a shorter line a different line. The
-    earlier line may itself be a repeat. Blank lines are layout and never count.
+    their Levenshtein distance is at most ``max_edits``; one edit makes a shorter line a different line. It also
+    does if both have at least ``min_words`` words and at most ``max_word_edits`` words are inserted, deleted or
+    replaced. Words are separated by ASCII white space, of whatever kind and amount. The earlier line may itself be
+    a repeat. Blank lines are layout and never count.
 
-    A line of n characters has about ``(2n) ** max_edits`` variants, so bounds over 1 suit only short lines.
+    With k edits, a line of n characters or words has about ``(2n) ** k`` variants, so bounds over 1 are costly.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars")
+    if not 0 <= max_word_edits < min_words:
+        raise ValueError("max_word_edits must be at least 0 and less than min_words")
     texts = keyed_texts(documents)
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     hashes = dict(zip(_DIGEST, [F.xxhash64("line"), F.xxhash64(F.lit(1), "line")]))
     lines = lines.where(F.col("line").rlike(r"\S")).withColumns(hashes).withColumn("chars", F.length("line"))
 
-    segments = _segment_keys(max_edits, min_chars)
+    words = F.array_remove(F.split("line", r"\s+"), "")
+    segments = F.struct(
+        _segment_keys(F.col("chars"), partial(F.substring, "line"), max_edits, min_chars).alias("of_chars"),
+        _segment_keys(F.size("words"), partial(F.slice, "words"), max_word_edits, min_words).alias("of_words"),
+    )
     distinct = staged(
-        lines.select(*_DIGEST, F.struct(*_PLACE).alias("first"), segments.alias("segments"))
+        lines.withColumn("words", words)
+        .select(*_DIGEST, F.struct(*_PLACE).alias("first"), segments.alias("segments"))
         .groupBy(*_DIGEST)
         .agg(F.min("first").alias("first"), F.count("*").alias("copies"), F.first("segments").alias("segments"))
     )
     suspects = staged(_with_lines(_sharing_a_segment(distinct), texts))
-    near = _near_repeats(suspects, max_edits)
+    near = _near_repeats(suspects, max_edits, max_word_edits)
 
     originals = lookup_table(distinct.where(F.col("copies") > 1).select(*_DIGEST, "first"), 2 * KEY_BYTES)
     exact = lines.join(originals, _DIGEST).where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE)
@@ -91,48 +114,55 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 16
     return repeats
 
 
-def _segment_keys(max_edits: int, min_chars: int) -> Column:
-    """Hashes of which any two lines within the bound share one.
+def _segment_keys(length: Column, segment: Callable[[Column, Column], Column], edits: int, min_length: int) -> Column:
+    """Hashes of which any two lines within the bound share one. ``segment`` cuts by a start (from 1) and a width.
 
     The shorter line's length fixes the width of the segments. There is an intact segment with as many edits
     before it as its number, so it has moved no further than that. The last one is counted from the end.
     """
     keys = []
-    for longer_by in range(max_edits + 1):
-        shorter = F.col("chars") - longer_by
-        width = F.floor(shorter / (max_edits + 1)).cast("int")
-        starts = [(n, n * width + shift + 1) for n in range(max_edits) for shift in range(-n, n + 1)]
-        for number, start in [*starts, (max_edits, F.col("chars") - width + 1)]:
-            keys.append(F.xxhash64(shorter, F.lit(number), F.substring("line", start, width)))
-    return F.when((F.col("chars") >= min_chars) & F.lit(max_edits > 0), F.array(*keys))
+    for longer_by in range(edits + 1):
+        shorter = length - longer_by
+        width = F.floor(shorter / (edits + 1)).cast("int")
+        starts = [(n, n * width + shift + 1) for n in range(edits) for shift in range(-n, n + 1)]
+        for number, start in [*starts, (edits, length - width + 1)]:
+            # Only an empty segment can start before the line, but a slice refuses that.
+            keys.append(F.xxhash64(shorter, F.lit(number), segment(F.greatest(start, F.lit(1)), width)))
+    return F.when((length >= min_length) & F.lit(edits > 0), F.array(*keys))
 
 
 def _sharing_a_segment(distinct: DataFrame) -> DataFrame:
-    segments = distinct.select("first.*", F.explode("segments").alias("segment"))
+    def exploded(field: str, by_words: bool) -> DataFrame:
+        return distinct.select("first.*", F.lit(by_words).alias("by_words"), F.explode(field).alias("segment"))
+
+    segments = exploded("segments.of_chars", False).union(exploded("segments.of_words", True))
     shared = segments.groupBy("segment").count().where(F.col("count") > 1).select("segment")
     return segments.join(lookup_table(shared, BYTES_PER_ID), "segment", "left_semi")
 
 
 def _with_lines(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the lines at the given places. Documents that hold none of them are not shuffled."""
-    wanted = places.groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted"))
-    wanted = lookup_table(wanted, KEY_BYTES + 4 * F.size("wanted"))
+    """Fetch the lines at the given places. Documents that hold none of them are not shuffled.
+
+    A line that is wanted both ``by_words`` and by characters gives two rows, each with a ``line_hash`` of its own.
+    """
+    wanted = places.groupBy(*KEY).agg(F.collect_set(F.struct("line_no", "by_words")).alias("wanted"))
+    wanted = lookup_table(wanted, KEY_BYTES + _WANTED_LINE_BYTES * F.size("wanted"))
     some_id = F.zeroifnull("doc_id").alias("some_id")
     holders = join_on(narrow_to_ids(texts.select("*", some_id), wanted.select(some_id)), wanted, KEY)
-    picked = F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.col("lines")[n].alias("line")))
+    picked = F.transform("wanted", lambda each: each.withField("line", F.col("lines")[each["line_no"]]))
     found = holders.withColumn("lines", F.split("text", "\n")).select(*KEY, F.inline(picked))
-    return found.select(F.xxhash64("line").alias("line_hash"), F.struct(*_PLACE).alias("first"), "line").distinct()
+    line_hash = F.xxhash64("line", "by_words").alias("line_hash")
+    return found.select(line_hash, F.struct(*_PLACE).alias("first"), "line", "by_words").distinct()
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _near_repeats(suspects: DataFrame, max_edits: int, max_word_edits: int) -> DataFrame:
     """Join equal variants, and verify each line against the earliest that it met."""
+    bounds = {False: max_edits, True: max_word_edits}
     spread = suspects.repartition(int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions")), "line_hash")
-    variants = map_batches(
-        spread.select("line_hash", "line"), partial(_variant_rows, max_edits), "variant long, line_hash long"
-    )
+    variants = map_batches(spread.drop("first"), partial(_variant_rows, bounds), "variant long, line_hash long")
     of_variant = Window.partitionBy("variant")
     shared = variants.withColumn("lines", F.count("*").over(of_variant)).where(F.col("lines") > 1)
-    met = shared.join(suspects.drop("line"), "line_hash")
+    met = shared.join(suspects.select("line_hash", "first"), "line_hash")
     met = met.withColumn("earliest", F.min(F.struct("first", "line_hash")).over(of_variant)["line_hash"])
     pairs = met.where(F.col("line_hash") != F.col("earliest")).select("line_hash", "earliest").distinct()
     earlier = suspects.selectExpr("line_hash AS earliest", "first AS earlier_place", "line AS earlier_line")
@@ -140,14 +170,20 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            lines = zip(batch["line"].to_pylist(), batch["earlier_line"].to_pylist())
-            yield batch.select(_PLACE).filter(pa.array([within_edits(*pair, max_edits) for pair in lines], pa.bool_()))
+            rows = zip(*(batch[name].to_pylist() for name in ("line", "earlier_line", "by_words")))
+            near = [within_edits(_units(a, by_words), _units(b, by_words), bounds[by_words]) for a, b, by_words in rows]
+            yield batch.select(_PLACE).filter(pa.array(near, pa.bool_()))
 
     schema = "doc_id long, text_hash long, line_no int"
-    return map_batches(compared.select("first.*", "line", "earlier_line"), verify, schema)
+    return map_batches(compared.select("first.*", "line", "earlier_line", "by_words"), verify, schema)
+
+
+def _units(line: str, by_words: bool) -> Units:
+    # Unlike a string, bytes split at just the white space of Spark's regular expressions.
+    return tuple(line.encode().split()) if by_words else line
 
 
-def within_edits(a: str, b: str, edits: int) -> bool:
+def within_edits(a: Units, b: Units, edits: int) -> bool:
     """Whether the Levenshtein distance is at most ``edits``. Unlike Spark's function, it takes linear time."""
     if a == b or not edits:
         return a == b
@@ -155,15 +191,15 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return any(within_edits(a[start + i :], b[start + j :], edits - 1) for i, j in ((1, 1), (0, 1), (1, 0)))
 
 
-def _variant_rows(max_edits: int, batches: Batches) -> Batches:
+def _variant_rows(bounds: dict[bool, int], batches: Batches) -> Batches:
     keys, owners, size = [], [], 0
 
     def gathered() -> pa.RecordBatch:
         return pa.record_batch({"variant": np.concatenate(keys), "line_hash": np.repeat(owners, [*map(len, keys)])})
 
     for batch in batches:
-        for line_hash, line in zip(batch["line_hash"].to_pylist(), batch["line"].to_pylist()):
-            for some_keys in variant_keys(line, max_edits):
+        for line_hash, line, by_words in zip(*(batch[name].to_pylist() for name in ("line_hash", "line", "by_words"))):
+            for some_keys in variant_keys(_units(line, by_words), bounds[by_words]):
                 keys.append(some_keys)
                 owners.append(line_hash)
                 if (size := size + len(some_keys)) >= _VARIANTS_PER_BATCH:
@@ -173,15 +209,18 @@ def _variant_rows(max_edits: int, batches: Batches) -> Batches:
         yield gathered()
 
 
-def variant_keys(line: str, gaps: int) -> Iterator[np.ndarray]:
-    """The polynomial hashes of all variants of a line, in which a gap counts as a character of value 0.
+def variant_keys(line: Units, gaps: int) -> Iterator[np.ndarray]:
+    """The polynomial hashes of all variants of a line, in which a gap counts as a character or word of value 0.
 
     Prefix sums give each hash in constant time. What follows an empty gap has moved one place to the right,
     which multiplies its share by the base.
     """
-    characters = mixed(np.frombuffer(line.encode("utf-32-le"), np.uint32))
+    if isinstance(line, str):
+        values = mixed(np.frombuffer(line.encode("utf-32-le"), np.uint32))
+    else:
+        values = np.fromiter(map(xxh3_64_intdigest, line), np.uint64, len(line))
     sums = np.zeros(len(line) + 1, np.uint64)
-    np.cumsum(characters * np.cumprod(np.full(len(line), _BASE)), out=sums[1:])
+    np.cumsum(values * np.cumprod(np.full(len(line), _BASE)), out=sums[1:])
 
     def place_gaps(head: np.ndarray, rest: np.ndarray, left: int) -> Iterator[np.ndarray]:
         heads, tails = head + (rest - rest[:1]), rest[-1:] - rest

@@ -28,7 +28,7 @@ SURROGATE_KEY_SETTING = "spark.tripflow.surrogates.secret"
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines that are within one edit of an earlier line of the corpus."""
+    """Every document's text without the lines that are within one character or word of an earlier line."""
     shortened = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
     return shortened.select("doc_id", "text", "n_lines", "n_removed")
 
