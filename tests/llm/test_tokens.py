@@ -14,11 +14,12 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import odd_documents, prose, table, with_clashing_columns
+from tripflow.llm import token_lookup
 from tripflow.llm.bin_completion import BinCompletion, best_fit, lower_bound
 from tripflow.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tripflow.llm.queries import TOKENIZER
 from tripflow.llm.token_counts import count_tokens
-from tripflow.llm.token_lookup import IDS, CompactTable, TierSizes, TwoTierLookup
+from tripflow.llm.token_lookup import IDS, CompactTable, TierSizes, TwoTierLookup, broadcast_lookup
 from tripflow.llm.vocabulary import Vocabulary, tokenizer_path
 
 FRAGMENTS = [
@@ -59,6 +60,20 @@ def test_the_compact_table_finds_all_its_keys_and_nothing_else():
     assert CompactTable(strings[:4000]).find(strings).tolist() == [*range(4000), *[-1] * 2000]
 
 
+def test_the_table_holds_the_frequent_pre_tokens_of_late_rows_and_of_the_ends_of_texts(spark):
+    texts = [*["early"] * 5000, prose(random.Random(3), 2000) + " tail" * 6000, *[" late" * 70] * 100]
+    lookup = broadcast_lookup(table(spark, enumerate(texts)), TOKENIZER, IDS, TierSizes(table_entries=3))
+    assert sorted(lookup.value._table._keys.to_pylist()) == [b" late", b" tail", b"early"]
+
+
+def test_a_task_hands_on_few_counts_and_keeps_a_pre_token_that_is_frequent_only_over_many_batches():
+    texts = [" a b c" * 10, *(f" steady w{n}" for n in range(200))]
+    batches = (pa.record_batch({"text": [text]}) for text in texts)
+    (counts,) = token_lookup._top_counts(Vocabulary(TOKENIZER), 3, batches)
+    assert len(counts) <= 3
+    assert 200 - 430 / 4 <= dict(zip(*counts.to_pydict().values()))[b" steady"] <= 200
+
+
 @pytest.mark.parametrize("tiers", [TierSizes(), TierSizes(table_entries=0, cache_entries=5)])
 def test_counts_equal_the_library_whatever_the_tiers_hold(spark, capsys, tiers):
     documents = [*odd_documents(), (1, "a " * 30), (2, "a " * 31), (3, "x<|endoftext|>y")]

@@ -1,4 +1,4 @@
-"""Count the tokens of every document in one map-side pass."""
+"""Count the tokens of every document map-side, after one pass that finds the frequent pre-tokens."""
 
 import pyarrow as pa
 import pyarrow.compute as pc

@@ -1,13 +1,14 @@
 """Tokenize where the texts are read, by looking pre-tokens up in two tiers.
 
 The first tier is a compact hash table of frequent pre-tokens, which is built once and broadcast. What it lacks is
-encoded by the tokenizer and kept in a cache of the Python worker. No pre-token is ever shuffled, and what the
-tiers happen to hold changes the speed but never a result.
+encoded by the tokenizer and kept in a cache of the Python worker. Only each task's top counts are shuffled, to build
+the table, and what the tiers happen to hold changes the speed but never a result.
 """
 
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.tasks import string_hashes
+from tripflow.llm.tasks import Batches, map_batches, string_hashes, text_chunks
 from tripflow.llm.vocabulary import Vocabulary
 
 _LONGEST_KEPT_BYTES = 64
-_SAMPLED_CHARS_PER_TEXT = 4096
 
 
 @dataclass(frozen=True)
 class TierSizes:
-    """Bounds on memory. The table's pre-tokens are the commonest in excerpts of ``sampled_texts`` texts."""
+    """Bounds on memory. ``table_entries`` also bounds the counts that each task hands on for the table."""
 
     table_entries: int = 2**18
     cache_entries: int = 2**18
-    sampled_texts: int = 4096
 
 
 @dataclass(frozen=True)
@@ -109,9 +108,37 @@ class TwoTierLookup:
 def broadcast_lookup(texts: DataFrame, tokenizer: str, entry: Entry, sizes: TierSizes) -> Broadcast:
     """A ``TwoTierLookup`` whose table suits the non-null ``text`` column. It has at most 64 bytes per key."""
     vocabulary = Vocabulary(tokenizer)
-    excerpts = texts.select(F.substring("text", 1, _SAMPLED_CHARS_PER_TEXT)).take(sizes.sampled_texts)
-    pre_tokens, _ = vocabulary.pre_tokens(pa.array([text for (text,) in excerpts], pa.string()))
-    seen = pre_tokens.filter(pc.less_equal(pc.binary_length(pre_tokens), _LONGEST_KEPT_BYTES)).value_counts()
-    commonest = np.argsort(-seen.field("counts").to_numpy(), kind="stable")[: sizes.table_entries]
-    lookup = TwoTierLookup(vocabulary, seen.field("values").take(commonest), entry, sizes.cache_entries)
+    lookup = TwoTierLookup(vocabulary, _commonest(texts, vocabulary, sizes.table_entries), entry, sizes.cache_entries)
     return texts.sparkSession.sparkContext.broadcast(lookup)
+
+
+def _commonest(texts: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Array:
+    """At most ``limit`` frequent pre-tokens, from one pass over all texts in which each task keeps its top counts."""
+    counts = map_batches(texts.select("text"), partial(_top_counts, vocabulary, limit), "pre_token binary, n long")
+    top = counts.groupBy("pre_token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "pre_token").limit(limit)
+    return top.toArrow()["pre_token"].combine_chunks().cast(pa.large_binary())
+
+
+def _top_counts(vocabulary: Vocabulary, limit: int, batches: Batches) -> Batches:
+    held = []
+    for chunk in text_chunks(batches):
+        pre_tokens, _ = vocabulary.pre_tokens(chunk["text"])
+        seen = pa.record_batch(pre_tokens.value_counts().flatten(), ["pre_token", "n"])
+        held.append(seen.filter(pc.less_equal(pc.binary_length(seen["pre_token"]), _LONGEST_KEPT_BYTES)))
+        if sum(map(len, held)) > 2 * limit:
+            held = [_merged(held, limit)]
+    if held:
+        yield _merged(held, limit)
+
+
+def _merged(counts: list[pa.RecordBatch], limit: int) -> pa.RecordBatch:
+    """Add counts up to a Misra-Gries summary: lower all of them alike until at most ``limit`` are above 0.
+
+    Whatever the order of the texts, no count ends up short by more than the total over ``limit + 1``.
+    """
+    rows = pa.concat_batches(counts)
+    coded = rows["pre_token"].dictionary_encode()
+    totals = np.bincount(coded.indices.to_numpy(), rows["n"].to_numpy()).astype(np.int64)
+    if len(totals) > limit:
+        totals -= np.partition(totals, -limit - 1)[-limit - 1]
+    return pa.record_batch({"pre_token": coded.dictionary, "n": totals}).filter(totals > 0)
