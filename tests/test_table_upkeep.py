@@ -1,5 +1,6 @@
 """Refreshes, corrections, batch extracts, compaction and cleaning."""
 
+import json
 import re
 import unicodedata
 from collections import Counter
@@ -11,11 +12,13 @@ from pyspark.errors import AnalysisException
 
 from tests.builders import at, frame, ride, stored_summary, write_file
 from tests.comparing import assert_same_rows, fetch
+from tests.tracing import started_jobs
 from tripflow.plans import cleaning, corrections, housekeeping
 from tripflow.plans.compaction import prepare_compaction
 from tripflow.plans.expiry import ExpiryReport, expire_versions
 from tripflow.plans.loads import RAW_RIDES
 from tripflow.plans.partitioned_totals import DAILY_TOTALS
+from tripflow.plans.progress import Followed, take_batch
 from tripflow.session import overridden
 from tripflow.sources import filesystem
 from tripflow.sources.schemas import PAIR, RIDES, SUMMARY
@@ -72,6 +75,64 @@ def test_compaction_leaves_large_files_and_keeps_a_load_that_overtakes_it(spark,
     assert sorted(row.ride_id for row in rides.collect()) == list(range(-3, 1000))
 
 
+@pytest.mark.parametrize("merged_files", [1, 2])
+def test_compaction_counts_repeated_and_empty_rows_without_reading_its_output(spark, table, merged_files):
+    rides = [ride(1), ride(1), ride(None), dict.fromkeys(RIDES.names), ride(2, pickup_borough="")]
+    for _ in range(4):
+        with table.change() as draft:
+            draft.append(RAW_RIDES, frame(spark, rides).coalesce(1))
+    target_bytes = sum(table.folder.data_files("data").values()) // merged_files
+    with started_jobs(spark) as jobs:
+        (swap,) = prepare_compaction(table, target_bytes).publish().swaps
+    assert (swap.files, swap.rows) == ((4, merged_files), (20, 20))
+    # One job samples the ids, two merge the rows and two count the small files.
+    assert len(jobs) <= 5
+    assert_same_rows(table.current().read(RAW_RIDES).collect(), frame(spark, rides * 4).collect())
+
+
+def test_a_merge_that_loses_rows_is_refused(spark, table, monkeypatch):
+    with table.change() as draft:
+        draft.append(RAW_RIDES, frame(spark, [ride(1)]))
+        draft.append(RAW_RIDES, frame(spark, [ride(2)]))
+    monkeypatch.setattr("tripflow.plans.compaction._in_id_order", lambda dataset, files, rows: rows.limit(1))
+    with pytest.raises(RuntimeError, match="made 1 rows of 2"):
+        prepare_compaction(table)
+
+
+def test_a_follower_knows_how_many_rows_were_loaded_without_reading_them(spark, table, tmp_path):
+    for rides in ([ride(1), ride(1)], [], [ride(None, trip_status=None, created_at=None)]):
+        with table.change() as draft:
+            draft.append(RAW_RIDES, frame(spark, rides))
+            draft.append(RAW_RIDES, frame(spark, rides))
+    prepare_compaction(table).publish()
+    follower = VersionedTable(spark, str(tmp_path / "follower")).current().draft()
+    with started_jobs(spark) as jobs:
+        batches = [take_batch(follower, Followed(table.current(), RAW_RIDES)) for _ in range(2)]
+        counts = [batch.row_count for batch in batches]
+    assert counts == [batch.rides.count() for batch in batches] == [6, 0]
+    assert jobs == []
+
+
+def test_a_follower_counts_the_rows_itself_where_the_loads_cannot_tell(spark, table, tmp_path):
+    def new_rows(**progress):
+        follower = VersionedTable(spark, str(tmp_path / "follower")).current().draft()
+        follower.progress.update(progress)
+        return take_batch(follower, Followed(table.current(), RAW_RIDES)).row_count
+
+    with table.change() as draft:
+        draft.append(RAW_RIDES, frame(spark, [ride(1, created_at=at(0)), ride(2)]))
+    assert new_rows(mark=at(0).isoformat()) == 1
+    with table.change() as draft:
+        draft.link(RAW_RIDES, write_file(tmp_path / "rides.parquet", [ride(3), ride(3)]))
+        draft.append(RAW_RIDES, frame(spark, [ride(4)]))
+    assert new_rows() == 5
+    draft = table.current().draft()
+    draft.append(RAW_RIDES, frame(spark, [ride(5)]))
+    without_counts = {"folders": draft.folders, "appended": draft.appended, "progress": {}}
+    table.folder.create_exclusively("_versions/0000000003.json", json.dumps(without_counts))
+    assert new_rows(source_version=2) == 1
+
+
 def test_expiry_keeps_shared_files_and_gives_up_a_run_that_is_under_way(spark, table):
     late = [ride(day, created_at=at(day * DAY)) for day in (3, 4)]
     rides = frame(spark, [ride(1), ride(2, pickup_datetime=at(DAY)), *late])

@@ -89,8 +89,7 @@ def prepare_compaction(table: VersionedTable, target_bytes: int = TARGET_FILE_BY
         old = {entry for entry, files in listed.items() if small.keys() & files.keys()}
         large = sorted(file for entry in old for file in listed[entry] if file not in small)
         arrange = partial(_in_id_order, dataset, max(1, sum(small.values()) // target_bytes))
-        (merged,) = draft.rewrite(dataset, small, arrange)
-        before, after = (table.spark.read.parquet(*table.paths(files)).count() for files in (small, [merged]))
+        (merged,), before, after = draft.rewrite(dataset, small, arrange)
         if before != after and dataset != CURRENT_RIDES:
             raise RuntimeError(f"merging made {after} rows of {before}; {table.path} is unchanged")
         files = len(small), len(table.folder.data_files(merged))

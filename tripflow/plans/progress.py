@@ -43,7 +43,9 @@ def take_batch(draft: Draft, source: Source, cutoff: datetime | None = None, lag
         rides = source.version.read_appended_after(source.rides, seen)
         if source.version.number > seen:
             draft.progress["source_version"] = source.version.number
-        return Batch(rides if seen else rides.where(is_after(draft.mark)), mark=None)
+        if draft.mark and not seen:
+            return Batch(rides.where(is_after(draft.mark)), mark=None)
+        return Batch(rides, mark=None, known_count=source.version.count_appended_after(source.rides, seen))
     if not goes_by_mark(draft):
         raise ValueError(f"{draft.table.path} follows a table or a stream; its mark does not say what it holds")
     settled = draft.note(_SETTLED)
