@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from tests.builders import at, frame, ride, write_file
 from tests.comparing import assert_matches_sql, fetch
 from tripflow.graphs.paths import shortest_paths
-from tripflow.operators import keyed
+from tripflow.operators import keyed, proximity
 from tripflow.operators.batches import next_batch
 from tripflow.operators.repeats import repeated_rides
 from tripflow.plans.loads import RAW_RIDES, read_rater, stored_near
@@ -80,6 +80,25 @@ def test_waits_and_the_pickups_that_open_a_slot_share_one_scan(spark, odd_city,
     assert executed.count("FileScan") == 1
 
 
+def test_the_partner_search_reads_the_points_twice_and_shuffles_their_outlines_once(
+    spark, odd_city, without_broadcast, monkeypatch, capsys
+):
+    steps = []
+
+    def record_step(rows):
+        steps.append(rows)
+        return scratch.staged(rows)
+
+    monkeypatch.setattr(proximity, "staged", record_step)
+    QUERIES["poolable_rides"](spark, odd_city)
+    (verdicts,) = steps
+    assert verdicts.collect()
+    verdicts.explain()
+    executed, _ = capsys.readouterr().out.split("Initial Plan")
+    assert executed.count("FileScan") == 2
+    assert re.search(r"ReusedExchange .*hashpartitioning\(_block", executed)
+
+
 def test_trips_are_rated_without_a_shuffle(spark, odd_city, plan_of):
     operators, _ = plan_of(read_rater(spark, odd_city).rate(read_table(spark, odd_city, "meter_trips")))
     assert {name for name in operators if name.endswith("Join")} == {"BroadcastHashJoin"}

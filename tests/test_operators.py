@@ -114,6 +114,17 @@ def test_partners_are_found_as_by_comparing_all_points(spark, monkeypatch, clust
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_a_point_without_an_owner_counts_only_in_a_crowd_and_one_without_a_position_never(spark):
+    crowd = [(1, 0, 0), (2, 1, 1), (None, 3, 3)]
+    across_blocks = [(3, 23, 23), (4, 24, 24), (3, -25, -22), (4, -22, -25)]
+    ownerless = [(None, 4, 0), (None, 100, 0), (5, 101, 0), (None, 200, 0), (None, 201, 0)]
+    others = [(6, 300, 0), (6, 301, 0), (6, 304, 0), (7, None, 0), (8, None, 0), (9, None, None)]
+    rows = local_table(spark, crowd + across_blocks + ownerless + others, record(owner=LONG, a=LONG, b=LONG))
+    found = proximity.points_with_partner(rows, "owner", {"a": 3, "b": 3})
+    assert Counter(map(tuple, found.collect())) == Counter(crowd + across_blocks)
+    assert proximity.points_with_partner(rows.limit(0), "owner", {"a": 3, "b": 3}).isEmpty()
+
+
 def test_catalogue_lookups_equal_a_search_of_the_whole_catalogue(spark):
     rng = random.Random(4)
 

@@ -1,10 +1,11 @@
 """Find the points that have a partner nearby on every axis, without comparing all points of a crowd."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions import ColumnOrName, as_column
 from tripflow.functions.exact import floor_div
 from tripflow.session import split_hot_join_keys
 from tripflow.sources.scratch import staged
@@ -27,52 +28,81 @@ def points_with_partner(points: DataFrame, owner: str, reach: Mapping[str, int])
     2. A point of an owner alone in its cell looks at the outlines of nearby cells, of which there is a
        bounded number. Another owner's outline that its reach cuts on at most one axis has a point in reach.
     3. Only a point that is still undecided is compared with the points of the cells that its reach cuts.
+
+    Nearby cells are found among the outlines alone. So ``points`` is read twice: to draw the outlines, and to
+    give each point those near its cell.
     """
     split_hot_join_keys(points.sparkSession)
-    cell_keys = [f"_cell_{axis}" for axis in reach]
-    located = points.withColumns({key: _index(F.col(a), reach[a]) for key, a in zip(cell_keys, reach)})
+    cell_keys = [_index(F.col(axis), limit).alias(f"_cell_{axis}") for axis, limit in reach.items()]
     spans = [F.expr(f"{edge}({name}) AS _{edge}_{name}") for name in (owner, *reach) for edge in ("min", "max")]
     parts = F.ceil(F.count("*") / _POINTS_PER_PART).alias("_parts")
-    outlines = staged(located.groupBy(*cell_keys).agg(*spans, parts))
-    shared = outlines.where(f"_min_{owner} != _max_{owner}").select(*cell_keys)
-    in_crowd = located.join(shared, cell_keys, "left_semi").select(*points.columns)
+    outlines = points.groupBy(*cell_keys).agg(*spans, parts)
+
+    located = points.withColumn("_cell", _grid_key(reach.keys(), reach))
+    inside = [f"{axis} BETWEEN _min_{axis} AND _max_{axis}" for axis in reach]
+    in_crowd = F.expr(" AND ".join([f"_min_{owner} != _max_{owner}", *inside]))
+    near = located.join(_near_outlines(outlines, owner, reach), "_cell")
+    near = near.where(in_crowd | _may_pair(owner, reach, "_min_", "_max_")).groupBy(*located.columns, "_parts")
 
-    alone = located.join(shared, cell_keys, "left_anti").select(*points.columns)
     cut_axes = " + ".join(f"int(_min_{a} < {a} - {limit} OR _max_{a} > {a} + {limit})" for a, limit in reach.items())
     # In a cell of several owners, the point on the outline's edge may be the owner's own.
     is_certain = F.expr(f"{cut_axes} <= int(_min_{owner} = _max_{owner})")
-    near = _near_outlines(alone, outlines, owner, reach).groupBy(*points.columns)
-    cell = F.xxhash64(*cell_keys).alias("_cell")
-    cut_cells = F.collect_list(F.when(~is_certain, F.struct(cell, "_parts")))
+    cut_cells = F.collect_list(F.when(~is_certain, F.struct("_near_cell", "_near_parts")))
     verdicts = staged(near.agg(F.bool_or(is_certain).alias("_is_certain"), cut_cells.alias("_cut")))
     certain = verdicts.where("_is_certain").select(*points.columns)
 
-    undecided = verdicts.where("NOT _is_certain").select(*points.columns, F.inline("_cut"))
-    compared = _with_partner_in_cell(undecided, located.select(cell, owner, *reach), owner, reach)
-    return in_crowd.unionByName(certain).unionByName(compared.select(*points.columns).distinct())
+    undecided = verdicts.where("NOT _is_certain").select(*points.columns, F.inline("_cut").alias("_cell", "_parts"))
+    # Reach is mutual, so every possible partner has a verdict of its own.
+    compared = _with_partner_in_cell(undecided, verdicts.select("_cell", "_parts", owner, *reach), owner, reach)
+    return certain.unionByName(compared.select(*points.columns).distinct())
+
 
+def _near_outlines(outlines: DataFrame, owner: str, reach: Mapping[str, int]) -> DataFrame:
+    """Each ``_cell`` with the outlines in its reach that have another owner; a cell of several only with its own.
 
-def _near_outlines(points: DataFrame, outlines: DataFrame, owner: str, reach: Mapping[str, int]) -> DataFrame:
-    """Each point with the outlines that overlap its reach, by an equi-join on the blocks that it reaches into."""
-    probes = points
+    An outline goes into the blocks that it reaches upward. Both sides of the join on blocks are thus the same
+    and share one shuffle. Two outlines that meet in several blocks count in the lowest.
+    """
+    spread = outlines
     for axis, limit in reach.items():
-        first, last = (_index(F.col(axis) + shift, limit, _CELLS_PER_BLOCK) for shift in (-limit, limit))
-        probes = probes.withColumn(f"_block_{axis}", F.explode(F.sequence(first, last)))
-    probes = probes.select(*points.columns, F.xxhash64(*(f"_block_{axis}" for axis in reach)).alias("_block"))
-    block = F.xxhash64(*(_index(F.col(f"_min_{axis}"), reach[axis], _CELLS_PER_BLOCK) for axis in reach))
-    return probes.join(outlines, (F.col("_block") == block) & _may_pair(owner, reach, "_min_", "_max_"))
+        ends = F.col(f"_min_{axis}"), F.col(f"_max_{axis}") + limit
+        first, last = (_index(end, limit, _CELLS_PER_BLOCK) for end in ends)
+        spread = spread.withColumn(f"_block_{axis}", F.explode(F.sequence(first, last)))
+    spread = spread.withColumn("_block", F.xxhash64(*(f"_block_{axis}" for axis in reach)))
+
+    overlaps = " AND ".join(
+        f"own._min_{axis} <= near._max_{axis} + {limit} AND near._min_{axis} <= own._max_{axis} + {limit}"
+        for axis, limit in reach.items()
+    )
+    is_itself = " AND ".join(f"own._min_{axis} = near._min_{axis}" for axis in reach)
+    has_stranger = f"own._min_{owner} != near._min_{owner} OR own._min_{owner} != near._max_{owner}"
+    is_near = F.expr(f"if(own._min_{owner} != own._max_{owner}, {is_itself}, {overlaps} AND ({has_stranger}))")
+    lowest = _grid_key((F.greatest(f"own._min_{a}", f"near._min_{a}") for a in reach), reach, _CELLS_PER_BLOCK)
+    block = F.col("own._block")
+    pairs = spread.alias("own").join(spread.alias("near"), [block == F.col("near._block"), is_near, block == lowest])
+    return pairs.select(
+        _grid_key((f"own._min_{axis}" for axis in reach), reach).alias("_cell"),
+        "own._parts",
+        _grid_key((f"near._min_{axis}" for axis in reach), reach).alias("_near_cell"),
+        F.col("near._parts").alias("_near_parts"),
+        *(f"near._{edge}_{name}" for name in (owner, *reach) for edge in ("min", "max")),
+    )
 
 
 def _with_partner_in_cell(probes: DataFrame, points: DataFrame, owner: str, reach: Mapping[str, int]) -> DataFrame:
     """The probes with a partner among the points of their ``_cell``, which is searched in ``_parts`` tasks."""
-    searched = points.join(probes.select("_cell", "_parts").distinct(), "_cell")
-    salted = searched.withColumn("_part", F.pmod(F.xxhash64(owner, *reach), F.col("_parts")))
+    salted = points.withColumn("_part", F.pmod(F.xxhash64(owner, *reach), F.col("_parts")))
     others = salted.toDF(*(f"_other_{name}" for name in salted.columns))
     same_part = [F.col(name) == F.col(f"_other_{name}") for name in ("_cell", "_part")]
     spread = probes.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     return spread.join(others, [*same_part, _may_pair(owner, reach, "_other_", "_other_")], "left_semi")
 
 
+def _grid_key(positions: Iterable[ColumnOrName], reach: Mapping[str, int], cells: int = 1) -> Column:
+    """A hash of the cell, or block of ``cells``, at one position per axis. Joins on it also compare positions."""
+    return F.xxhash64(*(_index(as_column(at), limit, cells) for at, limit in zip(positions, reach.values())))
+
+
 def _index(position: Column, reach: int, cells: int = 1) -> Column:
     return floor_div(position, (reach + 1) * cells)
 
